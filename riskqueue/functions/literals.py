@@ -8,6 +8,11 @@ def sql_double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def sql_array(items: Iterable[str]) -> str:
+    """A list of SQL expressions."""
+    return f"array({', '.join(items)})"
+
+
 def sql_weighted_sum(terms: Iterable[str], weights: Iterable[float]) -> str:
     """The sum of each SQL term times its weight."""
     pairs = zip(terms, weights, strict=True)

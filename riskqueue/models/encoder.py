@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskqueue.functions.literals import sql_double
+from riskqueue.functions.literals import sql_array, sql_double
 
 MAX_INPUTS = 2000
 
@@ -21,11 +21,15 @@ class ModelInput(NamedTuple):
     center: float = 0.0
     spread: float = 1.0
 
-    def sql(self) -> str:
-        """The input's value as an SQL expression."""
-        if self.kind == "cat":
-            return f"double(`{self.source_column}` <=> {self.category})"
-        return f"(`{self.source_column}` - {sql_double(self.center)}) / {sql_double(self.spread)}"
+    def unscaled_sql(self) -> str:
+        """The input's value before standardization, as an SQL expression."""
+        column = f"`{self.source_column}`"
+        return f"double({column} <=> {self.category})" if self.kind == "cat" else f"double({column})"
+
+    def scale_sql(self) -> str:
+        """The input's `center` and `spread` as an SQL struct; an indicator is left as it is."""
+        center, spread = (0, 1) if self.kind == "cat" else (self.center, self.spread)
+        return f"struct({sql_double(center)} AS center, {sql_double(spread)} AS spread)"
 
 
 @dataclass(frozen=True)
@@ -52,9 +56,15 @@ class Encoder:
         return positions
 
     def features(self) -> Column:
-        """The inputs of a complete account; an unknown category gives zeros in its group."""
-        values = ", ".join(item.sql() for item in self.inputs)
-        return F.expr(f"CAST(array({values}) AS array<double>)").alias("features")
+        """The inputs of a complete account; an unknown category gives zeros in its group.
+
+        Scaling is one loop over the list. Spelled out per input, it would make the generated code
+        of the stage too long for the JVM to compile, and eight times slower.
+        """
+        values = sql_array(item.unscaled_sql() for item in self.inputs)
+        scales = sql_array(item.scale_sql() for item in self.inputs)
+        scaling = "(value, scale) -> (value - scale.center) / scale.spread"
+        return F.expr(f"zip_with({values}, {scales}, {scaling})").alias("features")
 
     def name_of(self, feature_no: Column) -> Column:
         """The name of the input at position `feature_no`."""

@@ -10,7 +10,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskqueue.functions.literals import sql_double
+from riskqueue.functions.literals import sql_array, sql_double
 from riskqueue.functions.predicates import is_labelled
 
 
@@ -25,9 +25,9 @@ def calibrate(scores: DataFrame) -> DataFrame:
         return scores.withColumn("calibrated_score", F.lit(None).cast("double"))
     starts, rates = fit_steps(labelled)
     steps = Bucketizer(splits=[-np.inf, *starts, np.inf], inputCol="risk_score", outputCol="_step")
-    by_step = ", ".join(sql_double(rate) for rate in (rates[0], *rates))
+    by_step = sql_array(map(sql_double, (rates[0], *rates)))
     return steps.transform(scores).selectExpr(
-        *scores.columns, f"array({by_step})[int(_step)] AS calibrated_score"
+        *scores.columns, f"{by_step}[int(_step)] AS calibrated_score"
     )
 
 

@@ -7,14 +7,14 @@ from riskqueue.functions.history import pay_to_bill_ratio, row_mean
 from riskqueue.functions.predicates import is_complete, is_labelled
 from riskqueue.schema import BILLS, PAYMENTS, STATUSES
 
-# Undocumented codes, and the code for "other" that each is folded into.
-EDUCATION_RECODES = {0: 4, 5: 4, 6: 4}
-MARRIAGE_RECODES = {0: 3}
+# Per column: its undocumented codes, and the code for "other" that they are folded into.
+STRAY_CODES = {"education": ((0, 5, 6), 4), "marriage": ((0,), 3)}
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Make null the only way to say "missing"; Spark treats NaN as the largest number."""
-    return rows.replace(float("nan"), None)
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.withColumns({name: F.expr(f"nanvl(`{name}`, NULL)") for name in doubles})
 
 
 def clean(accounts: DataFrame) -> DataFrame:
@@ -22,12 +22,11 @@ def clean(accounts: DataFrame) -> DataFrame:
 
     No row is dropped and no value imputed, and cleaning twice changes nothing.
     """
-    return (
-        nan_to_null(accounts)
-        .withColumnRenamed("pay_0", "pay_1")
-        .replace(EDUCATION_RECODES, subset=["education"])
-        .replace(MARRIAGE_RECODES, subset=["marriage"])
-    )
+    folded = {
+        name: F.when(F.col(name).isin(*stray), other).otherwise(F.col(name))
+        for name, (stray, other) in STRAY_CODES.items()
+    }
+    return nan_to_null(accounts).withColumnRenamed("pay_0", "pay_1").withColumns(folded)
 
 
 def with_derived_features(cleaned: DataFrame) -> DataFrame:

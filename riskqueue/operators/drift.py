@@ -1,14 +1,16 @@
 """Whether newly delivered accounts still resemble the portfolio that the models know."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskqueue.functions.literals import sql_double
 from riskqueue.operators.cleaning import nan_to_null
 from riskqueue.operators.profiling import as_series
 from riskqueue.operators.selection import values_at, whole_spans
+from riskqueue.operators.sizing import local_table
 from riskqueue.schema import AMOUNTS, RAW_PREDICTORS
 from riskqueue.workspace import checkpoint
 
@@ -19,6 +21,8 @@ N_BINS = 10
 # An empty bin counts with this share, which keeps the index finite.
 MIN_SHARE = 0.0001
 
+_EDGES = range(1, N_BINS)
+
 
 def stability_index(baseline: DataFrame, current: DataFrame, period: str) -> DataFrame:
     """The population stability index, `psi`, of every raw predictor in each `period` of `current`.
@@ -46,30 +50,31 @@ def stability_index(baseline: DataFrame, current: DataFrame, period: str) -> Dat
     )
 
 
-def decile_edges(rows: DataFrame, names: Sequence[str]) -> dict[str, list[float]]:
-    """Per column, the smallest values with at least one to nine tenths of all at or below them."""
+def decile_edges(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per `series`: `edge_<k>`, the smallest value with at least k tenths of all at or below it."""
     values = as_series(rows, names)
     spans = whole_spans(values)
-    targets = [
-        (name, -(-tenths * span.size // N_BINS))
+    targets = {
+        (name, tenths): (name, math.ceil(Fraction(tenths * span.size, N_BINS)))
         for name, span in spans.items()
-        for tenths in range(1, N_BINS)
-    ]
-    found = values_at(values, spans, targets)
-    return {name: [found[target] for target in targets if target[0] == name] for name in names}
-
+        for tenths in _EDGES
+    }
+    found = values_at(values, spans, targets.values())
+    return local_table(
+        rows.sparkSession,
+        [(name, *(found.get(targets.get((name, tenths))) for tenths in _EDGES)) for name in names],
+        f"series string, {', '.join(f'edge_{tenths} double' for tenths in _EDGES)}",
+    )
 
-def _bin_shares(rows: DataFrame, edges: Mapping[str, list[float]], by: Sequence[str]) -> DataFrame:
-    def bin_of(name: str) -> str:
-        if name not in edges:
-            return name
-        edges_below = "".join(f" + int({name} > {sql_double(edge)})" for edge in edges[name])
-        return f"if({name} IS NULL, NULL, 0{edges_below}) AS {name}"
 
+def _bin_shares(rows: DataFrame, edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    edges_below = " ".join(f"WHEN value > edge_{tenths} THEN {tenths}" for tenths in _EDGES[::-1])
+    is_cut = F.col("series").isin(*CONTINUOUS) & F.col("value").isNotNull()
+    bin_no = F.when(is_cut, F.expr(f"CASE {edges_below} ELSE 0 END")).otherwise(F.col("value"))
     counts = (
-        rows.selectExpr(*by, *map(bin_of, RAW_PREDICTORS))
-        .unpivot(list(by), list(RAW_PREDICTORS), "column_name", "bin")
-        .groupBy(*by, "column_name", "bin")
+        as_series(rows, RAW_PREDICTORS, keep=by)
+        .join(F.broadcast(edges), "series", "left")
+        .groupBy(*by, F.col("series").alias("column_name"), bin_no.alias("bin"))
         .count()
     )
     population = F.sum("count").over(Window.partitionBy(*by, "column_name"))

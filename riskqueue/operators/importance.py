@@ -12,16 +12,13 @@ from riskqueue.functions.draws import SEED, draw
 from riskqueue.models.encoder import Encoder
 from riskqueue.models.trees import TreeEnsemble
 from riskqueue.operators.batches import broadcast_model, to_matrix
-from riskqueue.operators.evaluation import AUC_TOLERANCE, bounded_auc, evaluate
+from riskqueue.operators.evaluation import evaluate
 from riskqueue.operators.scoring import score
-from riskqueue.operators.sizing import local_table
+from riskqueue.operators.sizing import costly_groups, local_table
 
 SHUFFLES = 3
 ACCOUNTS_PER_DECK = 4096
 
-# No AUC is bounded more tightly than this, which keeps the grid of `bounded_auc` small.
-_FINEST_TOLERANCE = 1e-5
-
 
 def impurity_gains(encoded: DataFrame, model: TreeEnsemble, encoder: Encoder) -> DataFrame:
     """Per feature: the nodes that test it, and how much they lower the accounts' Gini impurity.
@@ -66,32 +63,36 @@ def permutation_losses(
     """Per source column: the exact `base_auc`, and the `auc_loss` when the column is shuffled.
 
     The accounts are dealt into random decks in random order, and each takes the column from an
-    account before it in its deck. That donor is uniformly random, and one shuffle of the table
-    serves all columns. The AUCs after shuffling are bounded more tightly than their own noise.
+    account before it in its deck, which is a uniformly random donor. The pairs within the decks
+    are a fair sample of all pairs, in which every account takes part, so the loss is counted on
+    those. One shuffle of the table thus serves all columns.
     """
     spark = encoded.sparkSession
     base = evaluate(score(encoded.select("label", "features"), model)).first()
     sources = encoder.positions_by_source()
-    columns = local_table(
-        spark,
-        [(number, source, base.auc) for number, source in enumerate(sources)],
-        "source_no int, source_column string, base_auc double",
-    )
     n_decks = math.ceil(max(base.n_accounts, 1) / ACCOUNTS_PER_DECK)
     shared, positions = broadcast_model(spark, model), list(sources.values())
-    shuffled = (
-        encoded.select("label", "features", draw("place", "id", seed=seed).alias("place"), "id")
-        .groupBy(F.pmod(draw("deck", "id", seed=seed), n_decks))
+    dealt = encoded.select(
+        F.pmod(draw("deck", "id", seed=seed), n_decks).alias("deck"),
+        draw("place", "id", seed=seed).alias("place"),
+        "label",
+        "features",
+    )
+    losses = (
+        costly_groups(dealt, "deck")
         .applyInArrow(
-            lambda deck: _score_shuffled(shared.value, positions, deck),
-            "source_no int, label int, risk_score double",
+            lambda deck: _count_lost_pairs(shared.value, positions, deck),
+            "source_no bigint, lost double, pairs double",
         )
+        .groupBy("source_no")
+        .agg(F.expr("try_divide(sum(lost), sum(pairs)) AS auc_loss"))
     )
-    noise = 1 / math.sqrt(max(base.n_accounts, 1))
-    after = bounded_auc(shuffled, ["source_no"], max(min(noise, AUC_TOLERANCE), _FINEST_TOLERANCE))
-    return columns.join(after, "source_no", "left").selectExpr(
-        "source_column", "base_auc", "base_auc - coalesce(auc_estimate, base_auc) AS auc_loss"
+    columns = local_table(
+        spark,
+        [(number, source, base.auc) for number, source in enumerate(sources)],
+        "source_no bigint, source_column string, base_auc double",
     )
+    return columns.join(losses, "source_no", "left").drop("source_no")
 
 
 def _count_branches(
@@ -122,25 +123,25 @@ def _count_branches(
     )
 
 
-def _score_shuffled(model: TreeEnsemble, sources: list[list[int]], deck: pa.Table) -> pa.Table:
-    """Only the trees that test a column are walked again; a column that none tests is left out."""
+def _count_lost_pairs(model: TreeEnsemble, sources: list[list[int]], deck: pa.Table) -> pa.Table:
+    """Per column, how many fewer pairs are won. Only the trees that test it are walked again."""
     deck = deck.sort_by("place")
-    inputs = to_matrix(deck["features"])
-    total, numbers, scores = model.leaf_sum(inputs), [], []
+    inputs, defaulted = to_matrix(deck["features"]), deck["label"].to_numpy() == 1
+    total, lost = model.leaf_sum(inputs), np.zeros(len(sources))
+    won = _pairs_won(total, defaulted)
     for source_no, positions in enumerate(sources):
         testing = model.nodes.tree_no[np.isin(model.nodes.feature_no, positions)]
         roots = model.roots[np.isin(model.nodes.tree_no[model.roots], testing)]
-        if not len(roots):
-            continue
         unshuffled, shuffled = model.leaf_sum(inputs, roots), inputs.copy()
         for shift in range(1, SHUFFLES + 1):
             shuffled[:, positions] = np.roll(inputs[:, positions], shift, axis=0)
-            scores.append(model.probability_of(total + (model.leaf_sum(shuffled, roots) - unshuffled)))
-            numbers.append(source_no)
-    return pa.table(
-        {
-            "source_no": np.repeat(np.array(numbers, dtype=np.int32), len(inputs)),
-            "label": np.tile(deck["label"].to_numpy(), len(numbers)),
-            "risk_score": np.ravel(scores),
-        }
-    )
+            change = model.leaf_sum(shuffled, roots) - unshuffled
+            lost[source_no] += won - _pairs_won(total + change, defaulted)
+    pairs = np.full(len(sources), float(SHUFFLES * defaulted.sum() * (~defaulted).sum()))
+    return pa.table({"source_no": np.arange(len(sources)), "lost": lost, "pairs": pairs})
+
+
+def _pairs_won(scores: np.ndarray, defaulted: np.ndarray) -> float:
+    """The (default, non-default) pairs in which the default scores higher; ties count half."""
+    others, defaults = np.sort(scores[~defaulted]), np.sort(scores[defaulted])
+    return (others.searchsorted(defaults, "left") + others.searchsorted(defaults, "right")).sum() / 2

@@ -10,13 +10,13 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskqueue.functions.draws import unit_draw
 from riskqueue.operators.batches import ship_package, to_lists, to_matrix
-from riskqueue.operators.sizing import broadcast_if_small
+from riskqueue.operators.sizing import broadcast_if_small, costly_groups
 from riskqueue.workspace import checkpoint
 
 NEIGHBORS = 25
@@ -125,17 +125,14 @@ def _visit(
     shards = broadcast_if_small(
         visitors.groupBy("cell").agg(F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("n_shards"))
     )
-    spark = visitors.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    own_shard = F.pmod(F.xxhash64("id"), F.col("n_shards"))
-    every_shard = F.explode(F.expr("sequence(0L, n_shards - 1)"))
-    left, right = (
-        side.join(shards, "cell")
-        .select(*(F.col(name).alias(name) for name in side.columns), shard.alias("shard"))
-        .repartition(n_tasks, "cell", "shard")
-        .groupBy("cell", "shard")
-        for side, shard in ((visitors, own_shard), (contents, every_shard))
-    )
+
+    def sharded(side: DataFrame, shard: Column) -> GroupedData:
+        rows = side.join(shards, "cell").select(*side.columns, shard.alias("shard"))
+        # Fresh names keep the two sides apart when both descend from one DataFrame.
+        return costly_groups(rows.toDF(*rows.columns), "cell", "shard")
+
+    left = sharded(visitors, F.pmod(F.xxhash64("id"), F.col("n_shards")))
+    right = sharded(contents, F.explode(F.expr("sequence(0L, n_shards - 1)")))
     return left.cogroup(right).applyInArrow(
         lambda some, content: work(some.drop_columns("shard"), content), schema
     )

@@ -86,10 +86,10 @@ def profile_columns(accounts: DataFrame) -> DataFrame:
     )
 
 
-def as_series(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def as_series(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Stack the columns `names` into `series`, the column's name, and `value`, a double."""
-    numbers = rows.selectExpr(*(f"double({name}) AS {name}" for name in names))
-    return numbers.unpivot([], list(names), "series", "value")
+    numbers = rows.selectExpr(*keep, *(f"double({name}) AS {name}" for name in names))
+    return numbers.unpivot(list(keep), list(names), "series", "value")
 
 
 def describe(rows: DataFrame, names: Sequence[str]) -> DataFrame:

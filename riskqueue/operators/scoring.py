@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskqueue.functions.history import delay_severity
-from riskqueue.functions.literals import sql_double, sql_weighted_sum
+from riskqueue.functions.literals import sql_array, sql_double
 from riskqueue.functions.predicates import is_complete
 from riskqueue.models.dense import DenseNetwork
 from riskqueue.models.encoder import Encoder
@@ -65,8 +65,8 @@ def risk_score(spark: SparkSession, model: RiskModel) -> Column:
     if len(model.layers) > 1:
         return _applied(spark, model, DenseNetwork.probability)
     ((weights, biases),) = model.layers
-    terms = [f"features[{position}]" for position in range(len(weights))]
-    log_odds = f"{sql_double(biases[0])} + {sql_weighted_sum(terms, weights[:, 0])}"
+    products = f"zip_with(features, {sql_array(map(sql_double, weights[:, 0]))}, (x, w) -> x * w)"
+    log_odds = f"aggregate({products}, {sql_double(biases[0])}, (total, term) -> total + term)"
     return probability_from(F.expr(log_odds))
 
 
@@ -92,9 +92,7 @@ def score_with_each(
         F.struct(F.lit(name).alias(key), risk_score(spark, model).alias("risk_score"))
         for name, model in models.items()
     ]
-    return encoded.withColumn("_scores", F.array(*scores)).select(
-        *(name for name in encoded.columns if name != "features"), F.inline("_scores")
-    )
+    return encoded.select("*", F.inline(F.array(*scores))).drop("features")
 
 
 def _applied(

@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -49,6 +49,12 @@ def spread(accounts: DataFrame) -> DataFrame:
     return accounts.repartition(cores, "id")
 
 
+def costly_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group for work that is heavy per byte, whose tasks adaptive execution must not merge."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_tasks, *keys).groupBy(*keys)
+
+
 def part_count(n_rows: int, wanted: int, min_rows: int, max_rows: int) -> int:
     """The number closest to `wanted` that cuts `n_rows` into parts within the given sizes."""
     return max(min(wanted, n_rows // min_rows), math.ceil(n_rows / max_rows), 1)

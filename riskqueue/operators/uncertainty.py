@@ -11,7 +11,7 @@ from riskqueue.functions.draws import SEED, draw
 from riskqueue.operators.batches import ship_package
 from riskqueue.operators.evaluation import score_counts
 from riskqueue.operators.ordering import sum_before, with_running_totals
-from riskqueue.operators.sizing import broadcast_if_small
+from riskqueue.operators.sizing import broadcast_if_small, costly_groups
 from riskqueue.workspace import checkpoint
 
 RESAMPLES = 200
@@ -101,7 +101,7 @@ def bootstrap_auc(
         "non_defaults",
     )
     part_type = dict(chunks.dtypes)["part"]
-    drawn = chunks.groupBy("part").applyInArrow(
+    drawn = costly_groups(chunks, "part").applyInArrow(
         _resample_chunk,
         f"part {part_type}, resample int, defaults double, non_defaults double, wins double",
     )

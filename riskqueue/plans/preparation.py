@@ -77,7 +77,7 @@ def encode_updated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the saved encoder to each account's newest update, one row per model input."""
     encoder = load_encoder(spark, data_dir)
     encoded = encode_complete(latest_updates(read_table(spark, data_dir, "account_updates")), encoder)
-    entries = encoded.select("id", F.posexplode("features").alias("feature_no", "feature_value"))
+    entries = encoded.select("id", F.posexplode_outer("features").alias("feature_no", "feature_value"))
     return entries.select("id", encoder.name_of(F.col("feature_no")), "feature_value")
 
 

@@ -11,7 +11,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time to build wide plans.
+    # HotSpot does not compile longer methods, so such stages run faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
