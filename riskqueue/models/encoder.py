@@ -23,8 +23,8 @@ class ModelInput(NamedTuple):
 
     def unscaled_sql(self) -> str:
         """The input's value before standardization, as an SQL expression."""
-        column = f"`{self.source_column}`"
-        return f"double({column} <=> {self.category})" if self.kind == "cat" else f"double({column})"
+        comparison = f" <=> {self.category}" if self.kind == "cat" else ""
+        return f"double(`{self.source_column}`{comparison})"
 
     def scale_sql(self) -> str:
         """The input's `center` and `spread` as an SQL struct; an indicator is left as it is."""

@@ -72,7 +72,8 @@ class TreeEnsemble:
     def cut(self, n_trees: int, max_depth: int) -> "TreeEnsemble":
         """The first `n_trees` trees down to `max_depth`; inner nodes must hold their own value."""
         first_too_deep = 2 ** (max_depth + 1)
-        nodes = self.nodes.take((self.nodes.tree_no < n_trees) & (self.nodes.node_no < first_too_deep))
+        kept = (self.nodes.tree_no < n_trees) & (self.nodes.node_no < first_too_deep)
+        nodes = self.nodes.take(kept)
         feature_no = np.where(nodes.node_no >= first_too_deep // 2, LEAF, nodes.feature_no)
         return TreeEnsemble(nodes._replace(feature_no=feature_no), self.boosted)
 

@@ -28,6 +28,7 @@ def rising_delays(delays: DataFrame, levels: DataFrame) -> DataFrame:
     met = with_running_max(states, ["received_at", "update_id"], "state", by=["id"])
     return (
         met.where("received_at IS NOT NULL AND (state_before IS NULL OR state > state_before)")
-        .selectExpr("update_id", "id", "coalesce(state_before.delay, 0) AS old_delay", "delay AS new_delay")
+        .withColumn("old_delay", F.coalesce("state_before.delay", F.lit(0)))
+        .selectExpr("update_id", "id", "old_delay", "delay AS new_delay")
         .where("new_delay > old_delay")
     )

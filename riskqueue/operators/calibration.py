@@ -38,10 +38,9 @@ def fit_steps(labelled: DataFrame) -> tuple[list[float], list[float]]:
     must differ in their rates, which are fractions, so few are left even of billions of rows.
     """
     points = labelled.groupBy("risk_score").agg(
-        F.avg("label").alias("rate"), F.count("*").alias("n_accounts")
+        F.avg("label").alias("label"), F.count("*").alias("n_accounts")
     )
-    regression = IsotonicRegression(featuresCol="risk_score", labelCol="rate", weightCol="n_accounts")
-    fitted = regression.fit(points)
+    fitted = IsotonicRegression(featuresCol="risk_score", weightCol="n_accounts").fit(points)
     scores, rates = fitted.boundaries.toArray(), fitted.predictions.toArray()
     is_start = np.diff(rates, prepend=-1) > 0
     return scores[is_start].tolist(), np.clip(rates[is_start], 0, 1).tolist()

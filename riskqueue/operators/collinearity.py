@@ -1,21 +1,19 @@
-"""Redundancy among numeric columns: inflation factors, correlations and principal components.
+"""Redundancy among numeric columns: inflation factors and principal components.
 
-All of them follow from sums of products. Spark reduces the accounts to these sums, whose number
+Both follow from sums of products. Spark reduces the accounts to these sums, whose number
 depends on the columns alone.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import combinations_with_replacement, count
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskqueue.functions.literals import sql_double, sql_weighted_sum
-from riskqueue.operators.batches import ship_package
+from riskqueue.functions.literals import sql_array, sql_double, sql_weighted_sum
 from riskqueue.operators.encoding import center_and_spread
 from riskqueue.operators.sizing import local_table
 
@@ -45,7 +43,8 @@ def inflation_factors(rows: DataFrame, names: Sequence[str], centered: bool = Fa
         (names[column], n_rows, factor, factor is not None and factor > STRONG_VIF)
         for column, factor in sorted(factors.items(), key=lambda item: -(item[1] or 0))
     ]
-    return local_table(rows.sparkSession, table, "feature string, n bigint, vif double, strong boolean")
+    schema = "feature string, n bigint, vif double, strong boolean"
+    return local_table(rows.sparkSession, table, schema)
 
 
 def eliminate_collinear(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -68,7 +67,9 @@ def eliminate_collinear(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return local_table(rows.sparkSession, table, schema)
 
 
-def principal_components(rows: DataFrame, names: Sequence[str], n_components: int = 2) -> Components:
+def principal_components(
+    rows: DataFrame, names: Sequence[str], n_components: int = 2
+) -> Components:
     """Project the standardized columns of the complete rows on their directions of most variance.
 
     A direction's sign is chosen to make its first non-zero loading positive.
@@ -85,7 +86,8 @@ def principal_components(rows: DataFrame, names: Sequence[str], n_components: in
     for number in range(1, n_components + 1):
         direction = directions[:, -number]
         direction = direction * np.sign(direction[np.abs(direction) > _NEGLIGIBLE][0])
-        projections.append(f"{sql_weighted_sum(centered, direction / spreads)} AS component_{number}")
+        projection = sql_weighted_sum(centered, direction / spreads)
+        projections.append(f"{projection} AS component_{number}")
         share = variances[-number] / variances.sum() if variances.sum() > _NEGLIGIBLE else None
         loadings += [(number, name, loading, share) for name, loading in zip(names, direction)]
     schema = "component_no int, feature string, loading double, variance_share double"
@@ -94,88 +96,9 @@ def principal_components(rows: DataFrame, names: Sequence[str], n_components: in
     )
 
 
-def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for each pair of columns, over the rows in which both have a value.
-
-    Hundreds of `corr` aggregates are more than Spark generates code for, so each task forms all
-    the sums with a few matrix products. Values are first shifted by their column's mean, which
-    keeps large amounts from cancelling. A column that is constant on a pair's rows gives null.
-    """
-    ship_package(rows.sparkSession)
-    names = sorted(names)
-    means = rows.selectExpr(*(f"coalesce(avg({name}), 0)" for name in names)).first()
-    shifted = rows.selectExpr(
-        *(f"{name} - {sql_double(mean)} AS {name}" for name, mean in zip(names, means))
-    )
-    sums = ("n", "sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
-    lows, highs = ("low_a", "low_b"), ("high_a", "high_b")
-    figures = ", ".join(f"{name} double" for name in (*sums, *lows, *highs))
-    return (
-        shifted.mapInArrow(_pair_sums, f"feature_a string, feature_b string, {figures}")
-        .unionByName(
-            local_table(
-                rows.sparkSession,
-                [(first, second) for first in names for second in names if first < second],
-                "feature_a string, feature_b string",
-            ),
-            allowMissingColumns=True,
-        )
-        .groupBy("feature_a", "feature_b")
-        .agg(
-            *(F.sum(name).alias(name) for name in sums),
-            *(F.min(name).alias(name) for name in lows),
-            *(F.max(name).alias(name) for name in highs),
-        )
-        .selectExpr(
-            "feature_a",
-            "feature_b",
-            "bigint(coalesce(n, 0)) AS n",
-            """CASE WHEN low_a < high_a AND low_b < high_b THEN greatest(-1, least(1, try_divide(
-                sum_ab - sum_a * sum_b / n,
-                sqrt(sum_aa - sum_a * sum_a / n) * sqrt(sum_bb - sum_b * sum_b / n)
-            ))) END AS correlation""",
-        )
-    )
-
-
-def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entry (a, b) of each matrix concerns column a on the rows that have both a and b."""
-    names, sums, low, high = None, 0.0, np.inf, -np.inf
-    for batch in batches:
-        names = np.array(batch.schema.names)
-        values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-        has_value = ~np.isnan(values)
-        present, filled = has_value.astype(float), np.where(has_value, values, 0)
-        products = present @ present.T, filled @ present.T, filled**2 @ present.T, filled @ filled.T
-        sums = sums + np.stack(products)
-        beside = [values.compress(mask, axis=1) for mask in has_value]
-        low = np.fmin(low, np.stack([np.fmin.reduce(part, 1, initial=np.inf) for part in beside], 1))
-        high = np.fmax(high, np.stack([np.fmax.reduce(part, 1, initial=-np.inf) for part in beside], 1))
-    if names is None:
-        return
-    a, b = np.triu_indices(len(names), 1)
-    counts, totals, squares, cross = sums
-    yield pa.record_batch(
-        {
-            "feature_a": names[a],
-            "feature_b": names[b],
-            "n": counts[a, b],
-            "sum_a": totals[a, b],
-            "sum_b": totals[b, a],
-            "sum_aa": squares[a, b],
-            "sum_bb": squares[b, a],
-            "sum_ab": cross[a, b],
-            "low_a": low[a, b],
-            "low_b": low[b, a],
-            "high_a": high[a, b],
-            "high_b": high[b, a],
-        }
-    )
-
-
 def _upper_triangle(aggregate: str, names: Sequence[str]) -> str:
     pairs = combinations_with_replacement(names, 2)
-    return f"array({', '.join(f'coalesce({aggregate.format(*pair)}, 0)' for pair in pairs)})"
+    return sql_array(f"coalesce({aggregate.format(*pair)}, 0)" for pair in pairs)
 
 
 def _symmetric(upper_triangle: Sequence[float]) -> np.ndarray:

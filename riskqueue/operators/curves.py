@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from riskqueue.functions.metrics import DECISION_THRESHOLD
 from riskqueue.operators.evaluation import confusion_table, score_counts
+from riskqueue.operators.lookups import join_lookup
 from riskqueue.operators.ordering import with_rank, with_running_totals
-from riskqueue.operators.sizing import broadcast_if_small
 from riskqueue.workspace import checkpoint
 
 
@@ -72,9 +72,7 @@ def tuned_thresholds(val: DataFrame, test: DataFrame, by: Sequence[str]) -> Data
         .agg(F.max(F.struct("f1", "threshold")).alias("best"))
         .select(*by, "best.threshold", F.col("best.f1").alias("val_f1"))
     )
-    both_rules = test.join(broadcast_if_small(best), list(by)).withColumn(
-        "tuned", F.explode(F.lit([True, False]))
-    )
+    both_rules = join_lookup(test, best, by).withColumn("tuned", F.explode(F.lit([True, False])))
     threshold = F.when(F.col("tuned"), F.col("threshold")).otherwise(DECISION_THRESHOLD)
     tested = (
         confusion_table(both_rules, [*by, "tuned"], threshold)

@@ -32,11 +32,11 @@ def stability_index(baseline: DataFrame, current: DataFrame, period: str) -> Dat
     """
     baseline, current = nan_to_null(baseline), nan_to_null(current)
     edges = decile_edges(baseline, CONTINUOUS)
-    expected = _bin_shares(baseline, edges, []).selectExpr("column_name", "bin", "share AS expected")
+    expected = _bin_shares(baseline, edges, []).drop("count").withColumnRenamed("share", "expected")
     actual = checkpoint(_bin_shares(current, edges, [period]))
-    expected_per_period = actual.select(period, "column_name").distinct().join(expected, "column_name")
+    periods = actual.select(period, "column_name").distinct()
     bins = (
-        actual.unionByName(expected_per_period, allowMissingColumns=True)
+        actual.unionByName(periods.join(expected, "column_name"), allowMissingColumns=True)
         .groupBy(period, "column_name", "bin")
         .agg(
             F.sum("count").alias("count"),

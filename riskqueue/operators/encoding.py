@@ -34,8 +34,8 @@ def center_and_spread(name: str) -> Column:
 def _indicators(train: DataFrame, names: Sequence[str]) -> list[ModelInput]:
     if not names:
         return []
-    seen = train.select(F.posexplode(F.array(*names)).alias("source_no", "code")).dropna().distinct()
-    rows = collect_bounded(seen, MAX_INPUTS, "category values").to_pydict()
+    codes = train.select(F.posexplode(F.array(*names)).alias("source_no", "code"))
+    rows = collect_bounded(codes.dropna().distinct(), MAX_INPUTS, "category values").to_pydict()
     return [
         ModelInput(f"cat__{names[source_no].upper()}_{code}", names[source_no], "cat", code)
         for source_no, code in sorted(zip(rows["source_no"], rows["code"]))
@@ -46,4 +46,7 @@ def _standardized(train: DataFrame, names: Sequence[str]) -> list[ModelInput]:
     if not names:
         return []
     scales = train.agg(*(center_and_spread(name).alias(name) for name in names)).first()
-    return [ModelInput(f"num__{name.upper()}", name, "num", **scales[name].asDict()) for name in names]
+    return [
+        ModelInput(f"num__{name.upper()}", name, "num", center=center, spread=spread)
+        for name, (center, spread) in zip(names, scales)
+    ]

@@ -16,8 +16,8 @@ from riskqueue.functions.metrics import (
     confusion_cells,
     confusion_measures,
 )
+from riskqueue.operators.lookups import join_lookup
 from riskqueue.operators.ordering import SLICE, sliced, sum_before
-from riskqueue.operators.sizing import broadcast_if_small
 from riskqueue.workspace import checkpoint
 
 AUC_TOLERANCE = 0.005
@@ -95,14 +95,15 @@ def bounded_auc(
     too_wide = (F.col("auc_high") - F.col("auc_low") > tolerance).eqNullSafe(True)
     if coarse.where(too_wide).isEmpty():
         return coarse
-    crowded = broadcast_if_small(coarse.where(too_wide).select(F.struct(*by).alias("crowded")))
-    exact = evaluate(scores.join(crowded, F.struct(*by) == F.col("crowded"), "left_semi"), by)
+    group = F.struct(*by).alias("group")
+    crowded = coarse.where(too_wide).select(group)
+    exact = evaluate(join_lookup(scores.select("*", group), crowded, ["group"], "left_semi"), by)
     bounds = [F.col("auc").alias(name) for name in ("auc_estimate", "auc_low", "auc_high")]
     return coarse.where(~too_wide).unionByName(exact.select(*by, "n_accounts", *bounds))
 
 
 def _grid_auc(scores: DataFrame, by: Sequence[str], steps: int) -> DataFrame:
-    """Pairs are undecided only within a cell of mixed scores; grid points are cells of their own."""
+    """Only pairs within a cell of mixed scores are undecided; each grid point is its own cell."""
     scaled = F.col("risk_score") * steps
     defaults, non_defaults = F.col("defaults"), F.col("non_defaults")
     cells = scores.groupBy(*by, (F.floor(scaled) + F.ceil(scaled)).alias("cell")).agg(

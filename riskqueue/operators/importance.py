@@ -51,9 +51,8 @@ def impurity_gains(encoded: DataFrame, model: TreeEnsemble, encoder: Encoder) ->
     return (
         features.join(gains, "feature_no", "left")
         .fillna({"gain": 0.0})
-        .selectExpr(
-            "feature", "n_nodes", "gain", "coalesce(try_divide(gain, sum(gain) OVER ()), 0) importance"
-        )
+        .select("feature", "n_nodes", "gain")
+        .withColumn("importance", F.expr("coalesce(try_divide(gain, sum(gain) OVER ()), 0)"))
     )
 
 
@@ -144,4 +143,4 @@ def _count_lost_pairs(model: TreeEnsemble, sources: list[list[int]], deck: pa.Ta
 def _pairs_won(scores: np.ndarray, defaulted: np.ndarray) -> float:
     """The (default, non-default) pairs in which the default scores higher; ties count half."""
     others, defaults = np.sort(scores[~defaulted]), np.sort(scores[defaulted])
-    return (others.searchsorted(defaults, "left") + others.searchsorted(defaults, "right")).sum() / 2
+    return sum(others.searchsorted(defaults, side).sum() for side in ("left", "right")) / 2

@@ -2,35 +2,59 @@
 
 The known accounts are divided into cells around centres, and cells are divided again until all
 are small. An account first searches its own cell, which bounds the distance of its last
-neighbour, and then only the cells whose border lies within that distance. Centres and cells
-meet the accounts in shuffles, so nothing that grows with the data is broadcast or collected.
+neighbour, and then only the cells whose border lies within that radius. Centres and cells meet
+the accounts in shuffles, so nothing that grows with the data is broadcast or collected.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskqueue.functions.draws import unit_draw
-from riskqueue.operators.batches import ship_package, to_lists, to_matrix
-from riskqueue.operators.sizing import broadcast_if_small, costly_groups
+from riskqueue.models import cells
+from riskqueue.operators.batches import ship_package
+from riskqueue.operators.lookups import join_lookup
+from riskqueue.operators.sizing import costly_groups
 from riskqueue.workspace import checkpoint
 
 NEIGHBORS = 25
 REACH = 0.4
 MAX_CELL_ROWS = 4096
 
-_MAX_CENTERS = 64
 _CENTER_SAMPLE = 8192
-_CENTER_ITERATIONS = 6
 _VISITORS_PER_TASK = 16_384
-_ROWS_PER_STEP = 256
 _FOUND = "found array<struct<distance: double, id: bigint, label: int>>"
 
 
+@dataclass(frozen=True)
+class _Division:
+    """The known accounts with their final `cell`, and per level the centres that divide cells."""
+
+    members: DataFrame
+    levels: Sequence[DataFrame]
+
+    def route(self, accounts: DataFrame, reach: float) -> DataFrame:
+        """Repeat each account for its own `cell` and those within `reach` times its `radius`."""
+        rows = _at_root(accounts)
+        for centers in self.levels:
+            rows = _descend(rows, centers, reach)
+        return rows
+
+    def search(self, visitors: DataFrame, count: int, keep: Sequence[str]) -> DataFrame:
+        """The columns `keep` of each visitor, and what it has `found` in its cell."""
+
+        def look(rows: pa.Table, members: pa.Table) -> pa.Table:
+            return rows.select(keep).append_column("found", cells.nearest(rows, members, count))
+
+        schema = StructType([*visitors.select(*keep).schema, *StructType.fromDDL(_FOUND)])
+        return _visit(visitors, self.members, look, schema)
+
+
 def nearest_neighbors(
     accounts: DataFrame,
     known: DataFrame,
@@ -41,33 +65,29 @@ def nearest_neighbors(
     """For each account: `neighbor_ids` among `known`, nearest first, and their default rate.
 
     Both frames have `id`, `label` and `features`, and no account is its own neighbour. Cells are
-    searched up to `reach` times the bounding distance: 1 is exact, and the default finds nearly
-    all true neighbours in a fraction of the cells.
+    searched up to `reach` times the radius: 1 is exact, and the default finds nearly all true
+    neighbours in a fraction of the cells.
     """
     if max_cell_rows < 8 * (count + 1):
         raise ValueError("Cells must be able to hold eight times the number of neighbours")
     ship_package(accounts.sparkSession)
-    cells, levels = _divide(_without_spare_copies(known, count + 1), count + 1, max_cell_rows)
+    columns = ["id", "label", "features"]
+    division = _divide(_without_spare_copies(known, count + 1), count + 1, max_cell_rows)
 
-    def search(visitors: DataFrame, *keep: str) -> DataFrame:
-        schema = StructType([*visitors.select(*keep).schema, *StructType.fromDDL(_FOUND)])
-        return _visit(
-            visitors,
-            cells,
-            lambda rows, cell: rows.select(keep).append_column("found", _nearest(rows, cell, count)),
-            schema,
-        )
+    unbounded = accounts.select(*columns, F.lit(math.inf).alias("radius"))
+    at_home = checkpoint(division.search(division.route(unbounded, 0), count, [*columns, "cell"]))
+
+    radius = F.coalesce(F.get("found", count - 1)["distance"], F.lit(math.inf))
+    bounded = at_home.select(*columns, F.col("cell").alias("home"), radius.alias("radius"))
+    visits = division.route(bounded.where("radius > 0"), reach).where("cell <> home")
+    away = division.search(visits, count, ["id", "label"]).where(F.size("found") > 0)
 
-    at_home = _route(_at_root(accounts), levels, reach=0)
-    first = checkpoint(search(at_home, "id", "label", "features", "cell"))
-    radius = F.coalesce(F.get("found", count - 1)["distance"], F.lit(np.inf))
-    bounded = first.select("id", "label", "features", F.col("cell").alias("home"), radius.alias("r"))
-    away = _route(_at_root(bounded, F.col("r"), "home"), levels, reach).where("cell <> home")
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, count)
     return (
-        first.select("id", "label", "found")
-        .unionByName(search(away, "id", "label").where(F.size("found") > 0))
+        at_home.select(*away.columns)
+        .union(away)
         .groupBy("id", "label")
-        .agg(F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, count).alias("found"))
+        .agg(nearest.alias("found"))
         .selectExpr(
             "id",
             "label",
@@ -77,41 +97,39 @@ def nearest_neighbors(
     )
 
 
-def _at_root(rows: DataFrame, radius=np.inf, *keep: str) -> DataFrame:
-    root = F.lit(0).cast("bigint").alias("cell")
-    return rows.select("id", "label", "features", *keep, root, F.lit(radius).alias("radius"))
-
-
 def _without_spare_copies(known: DataFrame, needed: int) -> DataFrame:
-    """Of identical accounts, `needed` fill any list as well as all would, and no cell can part them."""
+    """No cell can part identical accounts, and `needed` of them fill any list as well as all."""
     copies = Window.partitionBy(F.xxhash64("features")).orderBy("id")
-    return known.withColumn("copy_no", F.row_number().over(copies)).where(F.col("copy_no") <= needed)
+    numbered = known.select("id", "label", "features", F.row_number().over(copies).alias("copy_no"))
+    return numbered.where(F.col("copy_no") <= needed).drop("copy_no")
+
 
+def _at_root(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cell", F.lit(0).cast("bigint"))
 
-def _divide(known: DataFrame, min_rows: int, max_rows: int) -> tuple[DataFrame, list[DataFrame]]:
-    """The known accounts with their final `cell`, and per level the centres of each cell's parts."""
-    rows, levels = checkpoint(_at_root(known)), []
-    while not (crowded := rows.groupBy("cell").count().where(F.col("count") > max_rows)).isEmpty():
-        centers = (
-            rows.join(broadcast_if_small(crowded), "cell")
+
+def _divide(known: DataFrame, min_rows: int, max_rows: int) -> _Division:
+    """Divide all crowded cells at once, around centres learned from a sample of each."""
+    members, levels = checkpoint(_at_root(known)), []
+    while True:
+        crowded = members.groupBy("cell").count().where(F.col("count") > max_rows)
+        if crowded.isEmpty():
+            return _Division(members, levels)
+        samples = (
+            join_lookup(members, crowded, ["cell"])
             .withColumn("lot", unit_draw("centers", "cell", "id"))
             .where(F.col("lot") * F.col("count") < _CENTER_SAMPLE)
-            .groupBy("cell")
-            .applyInArrow(
-                lambda sample: _choose_centers(sample, min_rows, max_rows),
-                "cell bigint, part_no bigint, center array<double>",
-            )
-            .withColumn("part", F.xxhash64("cell", "part_no"))
         )
-        levels.append(checkpoint(centers))
-        rows = checkpoint(_route(rows, levels[-1:], reach=0))
-    return rows, levels
+        centers = costly_groups(samples, "cell").applyInArrow(
+            lambda sample: cells.choose_centers(sample, min_rows, max_rows),
+            "cell bigint, part_no bigint, center array<double>",
+        )
+        levels.append(checkpoint(centers.withColumn("part", F.xxhash64("cell", "part_no"))))
+        members = checkpoint(_descend(members, levels[-1], reach=0))
 
 
-def _route(rows: DataFrame, levels: Sequence[DataFrame], reach: float) -> DataFrame:
-    for centers in levels:
-        rows = _visit(rows, centers, lambda some, parts: _descend(some, parts, reach), rows.schema)
-    return rows
+def _descend(rows: DataFrame, centers: DataFrame, reach: float) -> DataFrame:
+    return _visit(rows, centers, lambda some, parts: cells.descend(some, parts, reach), rows.schema)
 
 
 def _visit(
@@ -122,13 +140,12 @@ def _visit(
 ) -> DataFrame:
     """Run `work` on the visitors and contents of each `cell`; a popular cell gets several tasks."""
     visitors = checkpoint(visitors)
-    shards = broadcast_if_small(
-        visitors.groupBy("cell").agg(F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("n_shards"))
-    )
+    n_shards = F.ceil(F.count("*") / _VISITORS_PER_TASK).alias("n_shards")
+    shards = checkpoint(visitors.groupBy("cell").agg(n_shards))
 
     def sharded(side: DataFrame, shard: Column) -> GroupedData:
-        rows = side.join(shards, "cell").select(*side.columns, shard.alias("shard"))
-        # Fresh names keep the two sides apart when both descend from one DataFrame.
+        rows = join_lookup(side, shards, ["cell"]).select(*side.columns, shard.alias("shard"))
+        # Fresh columns keep the two sides apart when both descend from one DataFrame.
         return costly_groups(rows.toDF(*rows.columns), "cell", "shard")
 
     left = sharded(visitors, F.pmod(F.xxhash64("id"), F.col("n_shards")))
@@ -136,63 +153,3 @@ def _visit(
     return left.cogroup(right).applyInArrow(
         lambda some, content: work(some.drop_columns("shard"), content), schema
     )
-
-
-def _squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    origin = np.median(others, axis=0)
-    rows, others = rows - origin, others - origin
-    return (rows**2).sum(axis=1)[:, None] - 2 * rows @ others.T + (others**2).sum(axis=1)
-
-
-def _choose_centers(sample: pa.Table, min_rows: int, max_rows: int) -> pa.Table:
-    """Run k-means on a cell's sample, and keep the centres that attract at least `min_rows`."""
-    points = to_matrix(sample.sort_by("lot")["features"])
-    _, distinct = np.unique(points, axis=0, return_index=True)
-    centers = points[np.sort(distinct)[: min(4 * sample["count"][0].as_py() // max_rows, _MAX_CENTERS)]]
-    for iteration in range(_CENTER_ITERATIONS + 1):
-        members = np.eye(len(centers))[_squared_distances(points, centers).argmin(axis=1)]
-        sizes = members.sum(axis=0)
-        if iteration < _CENTER_ITERATIONS:
-            centers = (members.T @ points)[sizes > 0] / sizes[sizes > 0, None]
-    centers = centers[sizes >= min(min_rows, np.sort(sizes)[-2])]
-    cell = pa.repeat(sample["cell"][0], len(centers))
-    return pa.table({"cell": cell, "part_no": np.arange(len(centers)), "center": to_lists(centers)})
-
-
-def _descend(rows: pa.Table, parts: pa.Table, reach: float) -> pa.Table:
-    """Move each row to its nearest part, and copy it to the parts whose border is within reach."""
-    if not len(parts):
-        return rows
-    parts = parts.sort_by("part_no")
-    centers = to_matrix(parts["center"])
-    squared = _squared_distances(to_matrix(rows["features"]), centers)
-    nearest = squared.argmin(axis=1)
-    enters = np.eye(len(centers), dtype=bool)[nearest]
-    if reach:
-        apart = np.linalg.norm(centers[:, None] - centers, axis=2) + np.eye(len(centers))
-        to_border = (squared - squared.min(axis=1, keepdims=True)) / (2 * apart[nearest])
-        enters |= to_border < reach * rows["radius"].to_numpy()[:, None]
-    row_nos, part_nos = np.nonzero(enters)
-    return rows.drop_columns("cell").take(row_nos).append_column("cell", parts["part"].take(part_nos))
-
-
-def _nearest(rows: pa.Table, cell: pa.Table, count: int) -> pa.ListArray:
-    """For each row, up to `count` other accounts of the cell within its radius, nearest first."""
-    cell = cell.sort_by("id")
-    points, ids = to_matrix(cell["features"]), cell["id"].to_numpy()
-    inputs, own_ids = to_matrix(rows["features"]), rows["id"].to_numpy()
-    width = min(count + 1, len(points))
-    picks, distances = np.empty((len(inputs), width), dtype=int), np.empty((len(inputs), width))
-    for start in range(0, len(inputs), _ROWS_PER_STEP):
-        step = slice(start, start + _ROWS_PER_STEP)
-        picks[step] = _squared_distances(inputs[step], points).argpartition(width - 1)[:, :width]
-        distances[step] = np.linalg.norm(points[picks[step]] - inputs[step, None], axis=2)
-    distances[ids[picks] == own_ids[:, None]] = np.inf
-    order = distances.argsort(axis=1, kind="stable")[:, :count]
-    picks, distances = (np.take_along_axis(part, order, axis=1) for part in (picks, distances))
-    within = distances < rows["radius"].to_numpy()[:, None]
-    found = pa.StructArray.from_arrays(
-        [distances[within], ids[picks[within]], cell["label"].to_numpy()[picks[within]]],
-        ["distance", "id", "label"],
-    )
-    return pa.ListArray.from_arrays(np.append(0, within.sum(axis=1).cumsum()).astype(np.int32), found)

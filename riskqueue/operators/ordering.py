@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskqueue.operators.sizing import broadcast_if_small
+from riskqueue.operators.lookups import join_lookup
 from riskqueue.workspace import checkpoint
 
 SLICE = "_slice"
@@ -66,7 +66,7 @@ def with_rank(
 
 
 def first_ranked(frame: DataFrame, order: Order, name: str, count: int) -> DataFrame:
-    """The first `count` rows of `with_rank`. Each task keeps only its best, so nothing is sorted."""
+    """The first `count` rows of `with_rank`; each task passes on only its best `count`."""
     rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return frame.orderBy(*order).limit(count).select(rank.alias(name), *frame.columns)
 
@@ -74,7 +74,7 @@ def first_ranked(frame: DataFrame, order: Order, name: str, count: int) -> DataF
 def with_running_totals(
     frame: DataFrame, order: Order, names: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each of `names`, add its sums `<name>_before` this row and `<name>_total` in the group."""
+    """Add each name's sum `<name>_before` this row, and the group's `<name>_total`."""
     rows = checkpoint(sliced(frame, order, by))
     slices = rows.groupBy(SLICE, *by).agg(*(F.sum(name).alias(name) for name in names))
     carried = slices.select(
@@ -108,9 +108,9 @@ def with_running_max(
 
 def _join_slices(rows: DataFrame, per_slice: DataFrame, by: Sequence[str]) -> DataFrame:
     """Attach the figures of each row's slice and group; null is a group like any other."""
-    renamed = {key: f"_of_{key}" for key in (SLICE, *by)}
-    lookup = per_slice.withColumnsRenamed(renamed)
-    # Without groups there is one row per partition, however large the table is.
-    lookup = broadcast_if_small(lookup) if by else F.broadcast(lookup)
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(lookup, same, "left").drop(*renamed.values())
+    if not by:
+        # There is one row per partition, however large the table is.
+        return rows.join(F.broadcast(per_slice), SLICE, "left")
+    group = F.struct(*by).alias("_group")
+    lookup = per_slice.select(group, *per_slice.drop(*by).columns)
+    return join_lookup(rows.select("*", group), lookup, [SLICE, "_group"], "left").drop("_group")

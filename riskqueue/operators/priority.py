@@ -35,7 +35,7 @@ def with_priority(scored: DataFrame) -> DataFrame:
 
 
 def prioritize(accounts: DataFrame, scores: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The cleaned accounts with a valid score, their priority, and the columns `keep` of `scores`."""
+    """The cleaned accounts with a valid score, their priority, and `keep` from their scores."""
     valid = scores.where(has_valid_score()).select(*keep, "id", "risk_score")
     cleaned = clean(accounts).withColumn("delay_severity", delay_severity())
     return with_priority(cleaned.join(valid, "id"))
@@ -70,7 +70,8 @@ def rank_by_priority(priorities: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def most_urgent(priorities: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The first `count` rows of `rank_by_priority`, without ranking the rest."""
-    return first_ranked(priorities.select(*PRIORITY_COLUMNS), priority_order(), "priority_rank", count)
+    narrow = priorities.select(*PRIORITY_COLUMNS)
+    return first_ranked(narrow, priority_order(), "priority_rank", count)
 
 
 def case_study(priorities: DataFrame, count: int = 3) -> DataFrame:
@@ -84,14 +85,17 @@ def case_study(priorities: DataFrame, count: int = 3) -> DataFrame:
         risky = most_urgent(never_late, count).collect()
         ahead = rows.agg(F.array(*(F.count_if(_is_ahead_of(row)) for row in risky))).first()[0]
     cases = [("top_priority", row.priority_rank, *row) for row in urgent]
-    cases += [("high_risk_no_delay", place, n + 1, *rest) for (place, *rest), n in zip(risky, ahead)]
-    return local_table(priorities.sparkSession, cases, f"case_group string, place int, {RANKING_DDL}")
+    for (place, *account), n_ahead in zip(risky, ahead, strict=True):
+        cases.append(("high_risk_no_delay", place, n_ahead + 1, *account))
+    schema = f"case_group string, place int, {RANKING_DDL}"
+    return local_table(priorities.sparkSession, cases, schema)
 
 
 def _is_ahead_of(account: Row) -> Column:
-    priority, risk = F.col("priority_score"), F.col("risk_score")
-    wins_tie = (risk > account.risk_score) | (risk == account.risk_score) & (F.col("id") < account.id)
-    return (priority > account.priority_score) | (priority == account.priority_score) & wins_tie
+    ahead = F.col("id") < account.id
+    for name in ("risk_score", "priority_score"):
+        ahead = F.when(F.col(name) == account[name], ahead).otherwise(F.col(name) > account[name])
+    return ahead
 
 
 def rank_by_recent_delay(

@@ -1,6 +1,5 @@
 """First looks at a portfolio. Each profile is one scan that shuffles nothing but partial counts."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from riskqueue.functions.history import delay_severity
 from riskqueue.functions.predicates import is_complete, is_labelled
 from riskqueue.operators.cleaning import clean, nan_to_null
-from riskqueue.operators.selection import Span, values_at
+from riskqueue.operators.selection import Span, interpolated_quantiles
 from riskqueue.operators.sizing import local_table
 from riskqueue.schema import CATEGORIES, PAYMENTS, RAW_PREDICTORS, RAW_STATUSES, STATUSES
 
@@ -40,6 +39,16 @@ def overview(accounts: DataFrame) -> DataFrame:
     )
 
 
+def layout(accounts: DataFrame) -> DataFrame:
+    """One row: the number of columns, and which name the latest status has after cleaning."""
+    cleaned = clean(accounts).columns
+    return local_table(
+        accounts.sparkSession,
+        [(len(accounts.columns), "pay_1" in cleaned, "pay_0" in cleaned)],
+        "n_columns int, cleaned_has_pay_1 boolean, cleaned_has_pay_0 boolean",
+    )
+
+
 def preview(accounts: DataFrame, count: int = 5) -> DataFrame:
     """The `count` accounts with the lowest ids."""
     return accounts.orderBy("id").limit(count)
@@ -88,8 +97,11 @@ def profile_columns(accounts: DataFrame) -> DataFrame:
 
 def as_series(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Stack the columns `names` into `series`, the column's name, and `value`, a double."""
-    numbers = rows.selectExpr(*keep, *(f"double({name}) AS {name}" for name in names))
-    return numbers.unpivot(list(keep), list(names), "series", "value")
+    return _as_doubles(rows, names).unpivot(list(keep), list(names), "series", "value")
+
+
+def _as_doubles(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(f"double({name})") for name in names})
 
 
 def describe(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -101,28 +113,13 @@ def describe(rows: DataFrame, names: Sequence[str]) -> DataFrame:
             for name in names
         )
     ).first()
-    spans = {name: Span(name, 0, item.n, item.low, item.high) for name, item in zip(names, summaries)}
-    places = {name: [1 + share * (span.size - 1) for share in QUARTILES] for name, span in spans.items()}
-    neighbours = [
-        (name, nearest(place))
-        for name in names
-        for place in places[name]
-        for nearest in (math.floor, math.ceil)
-        if spans[name].size
-    ]
-    found = values_at(as_series(rows, names), spans, neighbours)
-
-    def interpolate(name: str, place: float) -> float | None:
-        if not spans[name].size:
-            return None
-        below, above = found[name, math.floor(place)], found[name, math.ceil(place)]
-        return below + (above - below) * (place % 1)
-
+    spans = {name: Span(name, 0, own.n, own.low, own.high) for name, own in zip(names, summaries)}
+    quartiles = interpolated_quantiles(as_series(rows, names), spans, QUARTILES)
     return local_table(
         rows.sparkSession,
         [
-            (name, n, mean, deviation, low, *(interpolate(name, at) for at in places[name]), high)
-            for name, (n, mean, deviation, low, high) in zip(names, summaries)
+            (name, own.n, own.mean, own.deviation, own.low, *quartiles[name], own.high)
+            for name, own in zip(names, summaries)
         ],
         "feature string, n bigint, mean_value double, std_value double, min_value double, "
         "q25 double, q50 double, q75 double, max_value double",
@@ -132,18 +129,19 @@ def describe(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def sketch_quantiles(
     rows: DataFrame, names: Sequence[str], pcts: Sequence[int] = SKETCH_PCTS
 ) -> DataFrame:
-    """Percentiles of each column from a single scan, off by at most 1 / `SKETCH_ACCURACY` in rank."""
+    """Each column's percentiles from one scan, off by at most 1 / `SKETCH_ACCURACY` in rank."""
     shares = [pct / 100 for pct in pcts]
     sketches = [
         F.struct(
             F.lit(name).alias("feature"),
             F.count(name).alias("n"),
-            F.percentile_approx(F.col(name).cast("double"), shares, SKETCH_ACCURACY).alias("values"),
+            F.percentile_approx(name, shares, SKETCH_ACCURACY).alias("values"),
         )
         for name in names
     ]
     return (
-        rows.agg(F.array(*sketches).alias("sketches"))
+        _as_doubles(rows, names)
+        .agg(F.array(*sketches).alias("sketches"))
         .select(F.inline("sketches"))
         .select("*", F.posexplode(F.lit(list(pcts))).alias("position", "pct"))
         .selectExpr("feature", "pct", "n", "values[position] AS quantile_value")
@@ -152,12 +150,15 @@ def sketch_quantiles(
 
 def by_segment(rows: DataFrame, dimensions: Mapping[str, Column], keep: Sequence[str]) -> DataFrame:
     """Repeat the columns `keep` once per `dimension`, with the row's code there as `segment`."""
-    stacked = rows.withColumns(dict(dimensions)).unpivot(keep, list(dimensions), "dimension", "code")
-    return stacked.selectExpr(*keep, "dimension", "coalesce(string(code), 'missing') AS segment")
+    return (
+        rows.withColumns(dict(dimensions))
+        .unpivot(list(keep), list(dimensions), "dimension", "code")
+        .selectExpr(*keep, "dimension", "coalesce(string(code), 'missing') AS segment")
+    )
 
 
 def segment_default_rates(accounts: DataFrame) -> DataFrame:
-    """The default rate and mean limit by sex, education, marriage, decade of age and worst delay."""
+    """The default rate and mean limit by each category, decade of age and worst delay."""
     dimensions = {
         **{name: F.col(name) for name in CATEGORIES},
         "age_band": F.floor(F.col("age") / 10) * 10,

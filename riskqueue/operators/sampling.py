@@ -16,6 +16,7 @@ from riskqueue.functions.draws import SEED, draw
 from riskqueue.functions.predicates import is_labelled
 from riskqueue.operators.ordering import first_ranked, with_rank
 from riskqueue.operators.selection import values_at, whole_spans
+from riskqueue.workspace import cached
 
 # The share of the labelled accounts that goes to each set.
 SPLIT_FRACTIONS = {"train": 0.6, "val": 0.2, "test": 0.2}
@@ -37,7 +38,8 @@ class LabelCounts(NamedTuple):
 
     def balanced_weights(self) -> ClassWeights:
         """Weights by label that give each outcome half of the total."""
-        return self.total / (2 * max(self.non_defaults, 1)), self.total / (2 * max(self.defaults, 1))
+        half = self.total / 2
+        return half / max(self.non_defaults, 1), half / max(self.defaults, 1)
 
     def boosting_weights(self) -> ClassWeights:
         """Weights by label that lift the defaults to the weight of the non-defaults."""
@@ -123,17 +125,17 @@ def _deal(
     """
     labelled = accounts.where(is_labelled())
     lot = draw(name, "id", seed=seed)
-    lots = labelled.select(F.col("label").alias("series"), lot.alias("value"))
-    spans = whole_spans(lots)
-    quotas = share_out(LabelCounts(*(spans[n].size if n in spans else 0 for n in (0, 1))))
-    *earlier, last = quotas
-    ends = {
-        (label, end): part
-        for label in spans
-        for part, end in zip(earlier, accumulate(quota[label] for quota in quotas.values()))
-        if quotas[part][label]
-    }
-    cuts = values_at(lots, spans, ends)
+    with cached(labelled.select(F.col("label").alias("series"), lot.alias("value"))) as lots:
+        spans = whole_spans(lots)
+        quotas = share_out(LabelCounts(*(spans[n].size if n in spans else 0 for n in (0, 1))))
+        *earlier, last = quotas
+        ends = {
+            (label, end): part
+            for label in spans
+            for part, end in zip(earlier, accumulate(quota[label] for quota in quotas.values()))
+            if quotas[part][label]
+        }
+        cuts = values_at(lots, spans, ends)
     assigned = F.lit(last)
     for (label, end), part in reversed(ends.items()):
         within = (F.col("label") == label) & (lot <= cuts[label, end])

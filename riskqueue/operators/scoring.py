@@ -72,7 +72,8 @@ def risk_score(spark: SparkSession, model: RiskModel) -> Column:
 
 def score(encoded: DataFrame, model: RiskModel) -> DataFrame:
     """Replace the column `features` by `risk_score`."""
-    return encoded.withColumn("risk_score", risk_score(encoded.sparkSession, model)).drop("features")
+    risk = risk_score(encoded.sparkSession, model)
+    return encoded.withColumn("risk_score", risk).drop("features")
 
 
 def score_priorities(

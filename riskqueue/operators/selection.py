@@ -4,12 +4,12 @@ Each pass counts the values in equal bins of the spans that still hold a wanted
 bin with the position becomes the next span. A span shrinks about `BINS`-fold per pass, so even a
 trillion values take a handful of scans, and only bin counts leave the tasks.
 
-Both functions take a frame with the columns `series` and `value`. The caller lists the series,
+The functions take a frame with the columns `series` and `value`. The caller lists the series,
 such as column names or outcomes, so their number does not depend on the data.
 """
 
 import math
-from collections.abc import Hashable, Iterable, Mapping
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -65,12 +65,37 @@ def values_at(
         current.update(_narrow(values, pending))
 
 
+def interpolated_quantiles(
+    values: DataFrame, spans: Mapping[Hashable, Span], shares: Sequence[float]
+) -> dict[Hashable, list[float | None]]:
+    """Per series, the value that lies each of `shares` of the way from its first to its last.
+
+    Between two values it is interpolated linearly. An empty series gives None.
+    """
+    places = {
+        (series, share): 1 + share * (span.size - 1)
+        for series, span in spans.items()
+        for share in shares
+        if span.size
+    }
+    targets = [
+        (series, side(place))
+        for (series, _), place in places.items()
+        for side in (math.floor, math.ceil)
+    ]
+    found, quantiles = values_at(values, spans, targets), {}
+    for (series, share), place in places.items():
+        below, above = found[series, math.floor(place)], found[series, math.ceil(place)]
+        quantiles[series, share] = below + (above - below) * (place % 1)
+    return {series: [quantiles.get((series, share)) for share in shares] for series in spans}
+
+
 def _narrow(values: DataFrame, pending: Mapping[Target, Span]) -> dict[Target, Span]:
     spans = list(dict.fromkeys(pending.values()))
     types = dict(values.dtypes)
     grid = local_table(
         values.sparkSession,
-        [(number, span.series, span.low, span.high, *_grid(span)) for number, span in enumerate(spans)],
+        [(no, span.series, span.low, span.high, *_grid(span)) for no, span in enumerate(spans)],
         "span_no int, series {series}, low {value}, high {value}, middle {value}, "
         "width double".format(**types),
     )
@@ -82,7 +107,7 @@ def _narrow(values: DataFrame, pending: Mapping[Target, Span]) -> dict[Target, S
         .toArrow()
         .sort_by([("span_no", "ascending"), ("bin", "ascending")])
     )
-    span_no, sizes, lows, highs = (bins[name].to_numpy() for name in ("span_no", "n", "low", "high"))
+    span_no, _, sizes, lows, highs = (column.to_numpy() for column in bins.columns)
     narrowed = {}
     for (series, position), span in pending.items():
         own = np.flatnonzero(span_no == spans.index(span))

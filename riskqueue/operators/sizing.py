@@ -5,12 +5,9 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_BROADCAST_ROWS = 200_000
-
 
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
@@ -29,18 +26,6 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     return rows
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Prepare the narrow lookup side of a join.
-
-    Up to `MAX_BROADCAST_ROWS` rows are broadcast, so that the other side stays where it is. More
-    are left to a shuffle join, in which adaptive execution splits the partitions of hot keys.
-    """
-    rows = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if rows.num_rows > MAX_BROADCAST_ROWS:
-        return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
-
-
 def spread(accounts: DataFrame) -> DataFrame:
     """Give every core some accounts before costly per-row work; large tables are not moved."""
     cores = accounts.sparkSession.sparkContext.defaultParallelism

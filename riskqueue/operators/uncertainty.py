@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from riskqueue.functions.draws import SEED, draw
 from riskqueue.operators.batches import ship_package
 from riskqueue.operators.evaluation import score_counts
+from riskqueue.operators.lookups import join_lookup
 from riskqueue.operators.ordering import sum_before, with_running_totals
-from riskqueue.operators.sizing import broadcast_if_small, costly_groups
-from riskqueue.workspace import checkpoint
+from riskqueue.operators.sizing import costly_groups
 
 RESAMPLES = 200
 ACCOUNTS_PER_CHUNK = 32_768
@@ -23,48 +23,42 @@ _RARE_OUTCOME = 30
 _RARE_OUTCOME_FACTOR = 4
 
 
-def placements(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add `placement`: the share of the other outcome's accounts that a row is rightly ordered
-    against, with ties counting half. Over either outcome, its mean is the AUC.
-    """
-    counts = with_running_totals(
-        score_counts(scores, by), ["risk_score"], ["defaults", "non_defaults"], by
-    )
-    per_score = counts.selectExpr(
-        *by,
-        "risk_score",
-        "try_divide(non_defaults_before + non_defaults / 2, non_defaults_total) AS of_default",
-        "try_divide(defaults_total - defaults_before - defaults / 2, defaults_total) AS of_other",
-    )
-    return scores.join(per_score, [*by, "risk_score"]).selectExpr(
-        *scores.columns, "if(label = 1, of_default, of_other) AS placement"
-    )
-
-
 def auc_differences(scores: DataFrame, pairs: DataFrame) -> DataFrame:
     """DeLong's paired comparison for each row (`model_a`, `model_b`) of `pairs`.
 
     `scores` has one row per `model` and `id`. A pair is compared on the accounts that both models
     scored with the same label, which gives `n_accounts`, `auc_difference` and its `std_error`.
+
+    An account's placement is the share of the other outcome's accounts that it is rightly ordered
+    against. Ties count half, so it is the mean of two running counts: one with tied defaults
+    first and one with them last. Even a score that most accounts share is thus split over tasks.
     """
     pair = ["model_a", "model_b"]
     sides = pairs.select(*pair, F.explode(F.array(*pair)).alias("model"))
-    shared = checkpoint(
-        scores.join(broadcast_if_small(sides), "model")
-        .groupBy(*pair, "id", "label")
+    shared = (
+        join_lookup(scores, sides, ["model"])
+        .groupBy("id", *pair, "label")
         .agg(
             F.expr("max(if(model = model_a, risk_score, NULL)) AS score_a"),
             F.expr("max(if(model = model_b, risk_score, NULL)) AS score_b"),
         )
         .dropna()
     )
-    signed = shared.selectExpr(
-        *pair, "id", "label", "stack(2, 1, score_a, -1, score_b) AS (sign, risk_score)"
-    )
+    versions = shared.selectExpr(
+        *pair,
+        "id",
+        "label",
+        "1 - label AS other",
+        "stack(2, 1, score_a, -1, score_b) AS (sign, risk_score)",
+    ).withColumn("ties", F.explode(F.lit([1, -1])))
+    order = ["risk_score", F.col("label") * F.col("ties"), "id"]
+    placement = """CASE label
+        WHEN 1 THEN try_divide(other_before, other_total)
+        ELSE try_divide(label_total - label_before, label_total) END"""
     gaps = (
-        placements(signed, [*pair, "sign"])
-        .groupBy(*pair, "id", "label")
-        .agg(F.sum(F.col("sign") * F.col("placement")).alias("gap"))
+        with_running_totals(versions, order, ["label", "other"], [*pair, "sign", "ties"])
+        .groupBy("id", *pair, "label")
+        .agg(F.expr(f"sum(sign * {placement}) / 2 AS gap"))
     )
     of_others, of_defaults = (F.when(F.col("label") == label, F.col("gap")) for label in (0, 1))
     variance = sum(F.try_divide(F.var_samp(gap), F.count(gap)) for gap in (of_others, of_defaults))
@@ -105,11 +99,12 @@ def bootstrap_auc(
         _resample_chunk,
         f"part {part_type}, resample int, defaults double, non_defaults double, wins double",
     )
+    all_wins = F.expr("sum(wins + defaults * lower)")
     aucs = (
         drawn.select("part.*", "resample", "defaults", "non_defaults", "wins")
         .withColumn("lower", sum_before("non_defaults", ["chunk"], [*by, "resample"]))
         .groupBy(*by, "resample")
-        .agg(F.expr("try_divide(sum(wins + defaults * lower), sum(defaults) * sum(non_defaults)) auc"))
+        .agg(F.try_divide(all_wins, F.sum("defaults") * F.sum("non_defaults")).alias("auc"))
     )
     resampled = F.when(F.col("resample") > 0, F.col("auc"))
     return aucs.groupBy(*by).agg(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskqueue.functions.history import RECENCY_WEIGHTS, weighted_delay
+from riskqueue.functions.literals import sql_double
 from riskqueue.functions.predicates import is_labelled
 from riskqueue.operators.ordering import with_rank
 from riskqueue.operators.priority import priority_order
@@ -45,9 +46,8 @@ def workload_by_cutoff(priorities: DataFrame, cutoffs: Sequence[float] = CUTOFFS
     Each account is counted once, at the highest cut-off that it passes, and the counts are then
     summed downwards. Those that pass none are counted under null.
     """
-    passed = " ".join(
-        f"WHEN priority_score > {cutoff}D THEN {cutoff}D" for cutoff in sorted(cutoffs, reverse=True)
-    )
+    highest_first = map(sql_double, sorted(cutoffs, reverse=True))
+    passed = " ".join(f"WHEN priority_score > {cutoff} THEN {cutoff}" for cutoff in highest_first)
     levels = priorities.groupBy(F.expr(f"CASE {passed} END AS cutoff")).agg(
         F.count("*").alias("accounts"),
         F.sum(F.greatest("bill_amt1", F.lit(0.0))).alias("owed"),
@@ -149,8 +149,8 @@ def tune_formula(
     """
     needed = priorities.select("id", "label", "risk_score", "delay_severity", *STATUSES)
     halves = stratified_split(checkpoint(needed), {"tune": 0.5, "check": 0.5}, "half").rows
-    candidates = [_priority_under(weights) for weights in formulas.values()]
-    values = halves.select("half", "label", F.posexplode(F.array(*candidates)).alias("series", "value"))
+    candidates = F.array(*map(_priority_under, formulas.values()))
+    values = halves.select("half", "label", F.posexplode(candidates).alias("series", "value"))
     cutoffs = _capacity_cutoffs(values.where(F.col("half") == "tune"), capacity_pct)
     settings = local_table(
         priorities.sparkSession,

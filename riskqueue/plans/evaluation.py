@@ -8,7 +8,7 @@ from riskqueue.operators import baselines, curves, evaluation, trials, uncertain
 from riskqueue.operators.cleaning import clean
 from riskqueue.operators.latest import labelled_scores
 from riskqueue.operators.profiling import by_segment
-from riskqueue.operators.sizing import broadcast_if_small
+from riskqueue.plans.inputs import evaluable_scores, log_of, logged_choices
 from riskqueue.schema import CATEGORIES
 from riskqueue.sources.reports import write_csv_report, write_json_report
 from riskqueue.sources.tables import read_table
@@ -22,7 +22,7 @@ HELD_OUT_SPLITS = ("test", "serve")
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC and the lift chart's area ratio of every logged model and split."""
-    return evaluation.evaluate(_scores(spark, data_dir), PER_MODEL_AND_SPLIT).select(
+    return evaluation.evaluate(evaluable_scores(spark, data_dir), PER_MODEL_AND_SPLIT).select(
         *PER_MODEL_AND_SPLIT,
         "n_defaults",
         "n_non_defaults",
@@ -33,40 +33,40 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all logged models cheaply by an AUC with guaranteed bounds."""
-    return evaluation.bounded_auc(_scores(spark, data_dir), PER_MODEL_AND_SPLIT)
+    return evaluation.bounded_auc(evaluable_scores(spark, data_dir), PER_MODEL_AND_SPLIT)
 
 
 def auc_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a resampled 95% interval around each model's held-out AUC."""
-    held_out = _scores(spark, data_dir).where(F.col("split").isin(*HELD_OUT_SPLITS))
+    held_out = evaluable_scores(spark, data_dir).where(F.col("split").isin(*HELD_OUT_SPLITS))
     return uncertainty.bootstrap_auc(held_out, ["model"])
 
 
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion matrix, accuracy, precision, recall and F1 of every logged model and split."""
-    return evaluation.confusion_table(_scores(spark, data_dir), PER_MODEL_AND_SPLIT)
+    return evaluation.confusion_table(evaluable_scores(spark, data_dir), PER_MODEL_AND_SPLIT)
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ROC and precision-recall curve of every logged model and split."""
-    return curves.curve_points(_scores(spark, data_dir), PER_MODEL_AND_SPLIT).drop("f1")
+    return curves.curve_points(evaluable_scores(spark, data_dir), PER_MODEL_AND_SPLIT).drop("f1")
 
 
 def lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lift chart of every logged model and split, by tenths of the accounts."""
-    return curves.lift_by_decile(_scores(spark, data_dir), PER_MODEL_AND_SPLIT)
+    return curves.lift_by_decile(evaluable_scores(spark, data_dir), PER_MODEL_AND_SPLIT)
 
 
 def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each model's threshold by validation F1, and compare it with 0.5 on test."""
-    scores = checkpoint(_scores(spark, data_dir).select("model", "split", "label", "risk_score"))
+    scores = checkpoint(evaluable_scores(spark, data_dir).drop("id", "score_id"))
     val, test = (scores.where(F.col("split") == split) for split in ("val", "test"))
     return curves.tuned_thresholds(val, test, ["model"])
 
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether each model works equally well for every sex, education and marriage group."""
-    held_out = _scores(spark, data_dir).where(F.col("split").isin(*HELD_OUT_SPLITS))
+    held_out = evaluable_scores(spark, data_dir).where(F.col("split").isin(*HELD_OUT_SPLITS))
     groups = clean(read_table(spark, data_dir, "accounts")).select("id", *CATEGORIES)
     segmented = by_segment(
         held_out.join(groups, "id"),
@@ -85,7 +85,8 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every logged tuning candidate by validation AUC, and mark each family's choice."""
-    ranked = trials.rank_candidates(_scores(spark, data_dir), read_table(spark, data_dir, "model_trials"))
+    logged_trials = read_table(spark, data_dir, "model_trials")
+    ranked = trials.rank_candidates(evaluable_scores(spark, data_dir), logged_trials)
     return ranked.select(
         "model", "run_name", "model_family", "grid_index", "n_val", "val_auc", "place", "chosen"
     )
@@ -128,8 +129,8 @@ def run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def winner_against_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each run's winner against all six published techniques, by AUC and by accuracy."""
     winners = trials.winners(logged_choices(spark, data_dir))
-    compared = baselines.against_all_published(winners.withColumnRenamed("test_auc_roc", "test_auc"))
-    return compared.select(
+    tested = winners.withColumnRenamed("test_auc_roc", "test_auc")
+    return baselines.against_all_published(tested).select(
         "run_name",
         "technique",
         "model",
@@ -148,19 +149,3 @@ def auc_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return uncertainty.auc_differences(tested, trials.rival_pairs(chosen)).select(
         "run_name", "model_a", "model_b", "n_accounts", "auc_difference", "std_error"
     )
-
-
-def logged_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chosen candidate of every logged run and family, computed once for further use."""
-    logged_trials = read_table(spark, data_dir, "model_trials")
-    return checkpoint(trials.chosen_models(_scores(spark, data_dir), logged_trials))
-
-
-def log_of(spark: SparkSession, data_dir: str, models: DataFrame) -> DataFrame:
-    """The rows of the score log that belong to `models`, picked before anything is shuffled."""
-    names = broadcast_if_small(models.select("model"))
-    return read_table(spark, data_dir, "model_scores").join(names, "model", "left_semi")
-
-
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_scores(read_table(spark, data_dir, "model_scores"))

@@ -159,7 +159,8 @@ JOIN published USING (technique)
 
 def _others_below(score: str) -> str:
     """How many accounts of the other outcome score lower than a row, with ties counting half."""
-    return f"({mean_rank('model_a, model_b', score)} - {mean_rank('model_a, model_b, label', score)})"
+    pair = "model_a, model_b"
+    return f"({mean_rank(pair, score)} - {mean_rank(f'{pair}, label', score)})"
 
 
 AUC_DIFFERENCES = f"""

@@ -5,14 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskqueue.functions.predicates import is_labelled
 from riskqueue.operators import attributions, importance, shapley
 from riskqueue.operators.latest import LIVE_MODEL
 from riskqueue.operators.priority import rank_by_priority
 from riskqueue.operators.sampling import fixed_size_sample
 from riskqueue.operators.scoring import encode_complete
 from riskqueue.operators.sizing import spread
-from riskqueue.plans.ranking import live_priorities
+from riskqueue.plans.inputs import labelled_accounts, live_priorities
 from riskqueue.sources.model_store import load_encoder, load_model, load_models
 from riskqueue.sources.reports import write_csv_report
 from riskqueue.sources.tables import read_table
@@ -21,7 +20,8 @@ from riskqueue.workspace import checkpoint, output_folder
 
 def explain_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the fixed-size random sample of encoded accounts that a quick explanation works on."""
-    encoded = encode_complete(read_table(spark, data_dir, "accounts"), load_encoder(spark, data_dir))
+    encoder = load_encoder(spark, data_dir)
+    encoded = encode_complete(read_table(spark, data_dir, "accounts"), encoder)
     return fixed_size_sample(encoded.select("id", "features"), shapley.EXPLAINED_SAMPLE)
 
 
@@ -36,7 +36,7 @@ def shap_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shap_model_agnostic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the saved logistic model and network for every account by estimated Shapley values."""
+    """Estimate every account's Shapley values under the saved logistic model and network."""
     encoder = load_encoder(spark, data_dir)
     encoded = encode_complete(spread(read_table(spark, data_dir, "accounts")), encoder)
     pool = shapley.background_pool(encoded)
@@ -52,27 +52,29 @@ def shap_model_agnostic(spark: SparkSession, data_dir: str) -> DataFrame:
 def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank features by how well the saved forest's splits on them separate today's defaults."""
     encoder = load_encoder(spark, data_dir)
-    labelled = read_table(spark, data_dir, "accounts").where(is_labelled())
-    encoded = encode_complete(labelled, encoder, keep=["label"])
+    encoded = encode_complete(labelled_accounts(spark, data_dir), encoder, keep=["label"])
     return importance.impurity_gains(encoded, load_model(spark, data_dir, "forest"), encoder)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank columns by the AUC that the saved boosted model loses when each is shuffled."""
     encoder = load_encoder(spark, data_dir)
-    labelled = read_table(spark, data_dir, "accounts").where(is_labelled())
-    encoded = encode_complete(labelled, encoder, keep=["id", "label"])
+    encoded = encode_complete(labelled_accounts(spark, data_dir), encoder, keep=["id", "label"])
     return importance.permutation_losses(encoded, load_model(spark, data_dir, "boosted"), encoder)
 
 
-def shap_top_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def shap_top_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Report the 15 features that weigh most in each model's logged explanations."""
     encoder = load_encoder(spark, data_dir)
     whole = attributions.whole_explanations(read_table(spark, data_dir, "attributions"), encoder)
-    strongest = attributions.strongest_features(whole, encoder, ["model"])
-    report = checkpoint(strongest.select("model", "place", "feature", "mean_abs_shap", "n_accounts"))
-    write_csv_report(report.orderBy("model", "place"), output_folder(spark, output_dir), "top_features")
-    return report
+    strongest = checkpoint(attributions.strongest_features(whole, encoder, ["model"])).select(
+        "model", "place", "feature", "mean_abs_shap", "n_accounts"
+    )
+    report = strongest.orderBy("model", "place")
+    write_csv_report(report, output_folder(spark, output_dir), "top_features")
+    return strongest
 
 
 def shap_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,8 @@ def priority_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     # These accounts are the head of the ranking, so their ranks do not depend on the others.
     late = live_priorities(spark, data_dir).where(F.col("priority_score") > 0)
     listed = rank_by_priority(late).select("id", "priority_rank")
-    return attributions.with_reasons(listed, attributions.whole_explanations(live, encoder), encoder)
+    explained = attributions.whole_explanations(live, encoder)
+    return attributions.with_reasons(listed, explained, encoder)
 
 
 def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ logged AS (
     SELECT *,
         coalesce(len(feature_values) = len(shap_values)
             AND len(shap_values) = (SELECT count(*) FROM saved_encoder), false) AS has_width,
-        len([x FOR x IN feature_values || shap_values IF x IS NULL OR isnan(x)]) > 0 AS has_gaps
+        len([x FOR x IN feature_values || shap_values IF isfinite(x) IS NOT TRUE]) > 0 AS has_gaps
     FROM attributions QUALIFY row_number() OVER (PARTITION BY model, id) = 1
 ),
 entries AS (
@@ -20,7 +20,9 @@ entries AS (
 ),
 strongest AS (
     SELECT model,
-        row_number() OVER (PARTITION BY model ORDER BY mean_abs_shap DESC, feature_no)::INT AS place,
+        row_number() OVER (
+            PARTITION BY model ORDER BY mean_abs_shap DESC, feature_no
+        )::INT AS place,
         feature, mean_abs_shap, n_accounts
     FROM (
         SELECT model, feature, feature_no, avg(abs(shap_value) ORDER BY id) AS mean_abs_shap,
@@ -58,7 +60,7 @@ summed AS (SELECT *, base_value + list_sum(shap_values) - model_output AS differ
 SELECT model, id,
     CASE
         WHEN NOT has_width THEN 'wrong_length'
-        WHEN has_gaps OR coalesce(isnan(base_value + model_output), true) THEN 'missing_value'
+        WHEN has_gaps OR isfinite(base_value + model_output) IS NOT TRUE THEN 'missing_value'
         WHEN abs(difference) > 0.0001 THEN 'not_additive'
     END AS fault,
     if(fault = 'not_additive', difference, NULL) AS gap

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskqueue.functions.predicates import is_labelled
 from riskqueue.operators import cleaning, sampling
 from riskqueue.operators.encoding import learn_encoder
 from riskqueue.operators.latest import latest_updates
 from riskqueue.operators.profiling import balance_by_split
 from riskqueue.operators.scoring import encode_complete
+from riskqueue.plans.inputs import labelled_accounts
 from riskqueue.sources.model_store import load_encoder, save_encoder
 from riskqueue.sources.tables import read_table, write_table
 from riskqueue.training.dataset import prepare_dataset
@@ -20,7 +20,9 @@ def clean_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean(read_table(spark, data_dir, "accounts"))
 
 
-def derived_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def derived_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build the table `features`: cleaned accounts with six summaries of their history."""
     features = cleaning.feature_table(read_table(spark, data_dir, "accounts"))
     return write_table(features, output_folder(spark, output_dir), "features")
@@ -28,7 +30,7 @@ def derived_features(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the labelled accounts to sets of exactly 60, 20 and 20 percent."""
-    return sampling.stratified_split(_outcomes(spark, data_dir)).rows
+    return sampling.stratified_split(labelled_accounts(spark, data_dir).select("id", "label")).rows
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each labelled account the training weights that offset the rarity of defaults."""
-    outcomes = _outcomes(spark, data_dir)
+    outcomes = labelled_accounts(spark, data_dir).select("id", "label")
     counts = sampling.count_labels(outcomes)
     return outcomes.withColumns(
         {
@@ -50,8 +52,9 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversample_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance the labelled accounts by drawing defaults with replacement, then shuffle them."""
-    outcomes = _outcomes(spark, data_dir)
-    return sampling.shuffled(sampling.oversample_defaults(outcomes, sampling.count_labels(outcomes)))
+    outcomes = labelled_accounts(spark, data_dir).select("id", "label")
+    balanced = sampling.oversample_defaults(outcomes, sampling.count_labels(outcomes))
+    return sampling.shuffled(balanced)
 
 
 def fit_encoder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -76,10 +79,9 @@ def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def encode_updated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the saved encoder to each account's newest update, one row per model input."""
     encoder = load_encoder(spark, data_dir)
-    encoded = encode_complete(latest_updates(read_table(spark, data_dir, "account_updates")), encoder)
-    entries = encoded.select("id", F.posexplode_outer("features").alias("feature_no", "feature_value"))
-    return entries.select("id", encoder.name_of(F.col("feature_no")), "feature_value")
-
-
-def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "accounts").where(is_labelled()).select("id", "label")
+    updated = latest_updates(read_table(spark, data_dir, "account_updates"))
+    return (
+        encode_complete(updated, encoder)
+        .select("id", F.posexplode_outer("features").alias("feature_no", "feature_value"))
+        .select("id", encoder.name_of(F.col("feature_no")), "feature_value")
+    )

@@ -1,18 +1,15 @@
 """Jobs that describe a portfolio before anything is modelled."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskqueue.operators import collinearity, profiling
 from riskqueue.operators.cleaning import clean, feature_table
+from riskqueue.operators.correlation import correlations
 from riskqueue.schema import BILLS, DERIVED, NUMERIC_INPUTS
-from riskqueue.sources.reports import write_csv_report
+from riskqueue.sources.reports import write_csv_report, write_json_report
 from riskqueue.sources.tables import read_table
 from riskqueue.workspace import output_folder
 
-logger = logging.getLogger(__name__)
-
 
 def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's shape, the number of usable accounts and the default rate, in one row."""
@@ -24,17 +21,18 @@ def preview_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.preview(read_table(spark, data_dir, "accounts"))
 
 
-def portfolio_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Count the outcomes, and the education and marriage codes before and after cleaning.
 
-    The number of columns, a preview and the effect of cleaning on the names go to the log.
+    The report `preview` shows five accounts. The report `layout` gives the number of columns and
+    confirms that cleaning has renamed `pay_0` to `pay_1`.
     """
+    output_dir = output_folder(spark, output_dir)
     accounts = read_table(spark, data_dir, "accounts")
-    cleaned_names = clean(accounts).columns
-    if "pay_0" in cleaned_names or "pay_1" not in cleaned_names:
-        raise ValueError("Cleaning must leave the latest status under the name pay_1 alone")
-    logger.info("Accounts have %d columns; cleaning renames pay_0 to pay_1", len(accounts.columns))
-    logger.info("First accounts:\n%s", profiling.preview(accounts).toPandas().to_string(index=False))
+    write_csv_report(profiling.preview(accounts), output_dir, "preview")
+    write_json_report(profiling.layout(accounts), output_dir, "layout")
     return profiling.code_counts(accounts)
 
 
@@ -50,7 +48,8 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_features_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of the six derived features, from a single scan."""
-    return profiling.sketch_quantiles(feature_table(read_table(spark, data_dir, "accounts")), DERIVED)
+    features = feature_table(read_table(spark, data_dir, "accounts"))
+    return profiling.sketch_quantiles(features, DERIVED)
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +83,4 @@ def bill_components(spark: SparkSession, data_dir: str, output_dir: str | None =
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate all numeric model inputs and the label, to find redundant and predictive ones."""
     features = feature_table(read_table(spark, data_dir, "accounts"))
-    return collinearity.correlations(features, [*NUMERIC_INPUTS, "label"])
+    return correlations(features, [*NUMERIC_INPUTS, "label"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskqueue.functions.metrics import CONFUSION_CELLS, is_flagged
-from riskqueue.functions.predicates import has_valid_score, is_labelled
+from riskqueue.functions.predicates import has_valid_score
 from riskqueue.operators import scoring
 from riskqueue.operators.calibration import calibrate
 from riskqueue.operators.evaluation import evaluate
@@ -12,6 +12,7 @@ from riskqueue.operators.latest import scores_of
 from riskqueue.operators.neighbors import nearest_neighbors
 from riskqueue.operators.priority import match_scores
 from riskqueue.operators.sizing import local_table
+from riskqueue.plans.inputs import labelled_accounts
 from riskqueue.sources.model_store import load_encoder, load_model, load_models
 from riskqueue.sources.tables import read_table
 from riskqueue.workspace import checkpoint
@@ -36,12 +37,13 @@ def score_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every account with the saved boosted trees, as log-odds and as a probability."""
     margin = scoring.margin(spark, load_model(spark, data_dir, "boosted"))
     margins = _encoded(spark, data_dir).select("id", margin.alias("margin"))
-    return _with_prediction(margins.withColumn("risk_score", scoring.probability_from(F.col("margin"))))
+    risk = scoring.probability_from(F.col("margin"))
+    return _with_prediction(margins.withColumn("risk_score", risk))
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the labelled accounts with all four saved models in one pass, and evaluate each."""
-    labelled = read_table(spark, data_dir, "accounts").where(is_labelled())
+    labelled = labelled_accounts(spark, data_dir)
     encoded = scoring.encode_complete(labelled, load_encoder(spark, data_dir), keep=["label"])
     models = load_models(spark, data_dir)
     measured = evaluate(scoring.score_with_each(encoded, models, "model_family"), ["model_family"])
@@ -56,7 +58,7 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_neighbor_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each labelled account by the default rate of the 25 most similar other accounts."""
-    labelled = read_table(spark, data_dir, "accounts").where(is_labelled())
+    labelled = labelled_accounts(spark, data_dir)
     encoded = scoring.encode_complete(labelled, load_encoder(spark, data_dir), keep=["id", "label"])
     return nearest_neighbors(encoded, encoded)
 

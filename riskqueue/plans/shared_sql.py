@@ -11,8 +11,8 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def nan_as_null(name: str) -> str:
-    """Select a double with NaN as null. Parquet statistics hide NaN from DuckDB's comparisons."""
-    return f"if(isnan({name}), NULL, {name}) AS {name}"
+    """Select a double with NaN as null. Parquet statistics can hide NaN from DuckDB's `isnan`."""
+    return f"if(isfinite({name}), {name}, NULL) AS {name}"
 
 
 RAW_VALUES = ", ".join(nan_as_null(name) if name in AMOUNTS else name for name in RAW_PREDICTORS)

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskqueue.operators import profiling
@@ -35,20 +35,20 @@ def study_accounts(accounts: DataFrame, grids: Mapping[str, Grid] = GRIDS) -> di
     features = feature_table(accounts)
     dataset = prepare_dataset(accounts).checkpointed()
     contest = hold_contest(dataset, grids)
+    balance = profiling.balance_by_split(dataset.rows, list(dataset.sizes))
+    plot_points = summary_points(contest.explanations, dataset.encoder).drop("model", "place")
     return {
         "overview": Section(profiling.overview(accounts)),
         "preview": Section(profiling.preview(accounts), ["id"]),
         "codes": Section(profiling.code_counts(accounts).drop("n_rows"), ["item", "code"]),
         "bill_collinearity": Section(inflation_factors(features, BILLS), ["feature"]),
         "derived_features": Section(profiling.describe(features, DERIVED), ["feature"]),
-        "split_balance": Section(profiling.balance_by_split(dataset.rows, list(dataset.sizes)), ["split"]),
+        "split_balance": Section(balance, ["split"]),
         "model_metrics": Section(contest.metrics, ["model"]),
         "baseline_comparison": Section(contest.comparison, ["model"]),
         "winner": Section(contest.summary.withColumn("n_inputs", F.lit(dataset.encoder.width))),
         "top_features": Section(contest.top_features, ["feature"]),
-        "summary_plot": Section(
-            summary_points(contest.explanations, dataset.encoder).drop("model", "place"), ["feature", "id"]
-        ),
+        "summary_plot": Section(plot_points, ["feature", "id"]),
         "top_priority": Section(most_urgent(contest.ranking), ["id"]),
         "case_study": Section(case_study(contest.ranking), ["case_group", "id"]),
     }
@@ -56,29 +56,28 @@ def study_accounts(accounts: DataFrame, grids: Mapping[str, Grid] = GRIDS) -> di
 
 def as_findings(sections: Mapping[str, Section]) -> DataFrame:
     """All sections in one table, with a row per `subject` and `measure`: a `value` or a `text`."""
-    tables = []
-    for section_no, (name, (table, keys)) in enumerate(sections.items(), start=1):
-        cells = [
-            f"struct('{column}' AS measure, double({'NULL' if kind == 'string' else column}) AS value, "
-            f"string({column if kind == 'string' else 'NULL'}) AS text)"
-            for column, kind in table.dtypes
-            if column not in keys
-        ]
-        tables.append(
-            table.select(
-                F.lit(section_no).alias("section_no"),
-                F.lit(name).alias("section"),
-                (F.concat_ws(" ", *keys) if keys else F.lit("portfolio")).alias("subject"),
-                F.expr(f"inline(array({', '.join(cells)}))"),
-            )
+    tables = [
+        table.select(
+            F.lit(section_no).alias("section_no"),
+            F.lit(name).alias("section"),
+            (F.concat_ws(" ", *keys) if keys else F.lit("portfolio")).alias("subject"),
+            F.inline(F.array(*(_finding(*column) for column in table.drop(*keys).dtypes))),
         )
+        for section_no, (name, (table, keys)) in enumerate(sections.items(), start=1)
+    ]
     return reduce(DataFrame.unionByName, tables)
 
 
+def _finding(column: str, kind: str) -> Column:
+    value, text = ("NULL", column) if kind == "string" else (column, "NULL")
+    fields = f"'{column}' AS measure, double({value}) AS value, string({text}) AS text"
+    return F.expr(f"struct({fields})")
+
+
 def exploratory_study(
     spark: SparkSession, data_dir: str, grids: Mapping[str, Grid] = GRIDS
 ) -> DataFrame:
     """Study the archived CSV lines in one session, and return the findings instead of reports."""
     checked = deliveries.check_archived_lines(read_table(spark, data_dir, "account_lines"))
-    accounts = deliveries.accepted_accounts(checked).select(*ACCOUNT_COLUMNS)
-    return as_findings(study_accounts(accounts, grids))
+    accounts = deliveries.accepted_accounts(deliveries.mark_superseded(checked))
+    return as_findings(study_accounts(accounts.select(*ACCOUNT_COLUMNS), grids))

@@ -8,9 +8,9 @@ from riskqueue.operators.cleaning import nan_to_null
 from riskqueue.operators.drift import stability_index
 from riskqueue.operators.evaluation import evaluate
 from riskqueue.operators.latest import latest_updates, monthly_updates
+from riskqueue.operators.lookups import join_lookup
 from riskqueue.operators.priority import rank_by_priority, rank_changes
 from riskqueue.operators.scoring import encode_complete, score_priorities, score_with_each
-from riskqueue.operators.sizing import broadcast_if_small
 from riskqueue.schema import ACCOUNT_COLUMNS, UPDATE_RECENCY
 from riskqueue.sources import stores
 from riskqueue.sources.model_store import load_encoder, load_model, load_models
@@ -35,11 +35,8 @@ def upsert_accounts(spark: SparkSession, data_dir: str, output_dir: str | None =
         .when(F.col("update_id").isNotNull(), "updated")
         .otherwise("kept")
     )
-    return (
-        store.read()
-        .join(broadcast_if_small(new_ids.withColumn("is_new", F.lit(True))), "id", "left")
-        .select(*ACCOUNT_COLUMNS, "update_id", change_kind.alias("change_kind"))
-    )
+    merged = join_lookup(store.read(), new_ids.withColumn("is_new", F.lit(True)), ["id"], "left")
+    return merged.select(*ACCOUNT_COLUMNS, "update_id", change_kind.alias("change_kind"))
 
 
 def refresh_ranking(
@@ -73,7 +70,8 @@ def predictor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check month by month how well the saved models predict the delivered accounts' outcomes."""
     delivered = monthly_updates(read_table(spark, data_dir, "account_updates")).where(is_labelled())
-    encoded = encode_complete(delivered, load_encoder(spark, data_dir), keep=["month_start", "label"])
+    encoder = load_encoder(spark, data_dir)
+    encoded = encode_complete(delivered, encoder, keep=["month_start", "label"])
     scores = score_with_each(encoded, load_models(spark, data_dir), "model_family")
     return evaluate(scores, ["month_start", "model_family"]).selectExpr(
         "month_start",

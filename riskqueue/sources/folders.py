@@ -32,6 +32,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def publish_folder(spark: SparkSession, unfinished: str, final: str) -> None:
+    """Give a folder that the caller has just written its final name, which must be free."""
+    file_system, source = _locate(spark, unfinished)
+    _, target = _locate(spark, final)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"Could not move {unfinished} to {final}")
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a uniquely named folder that the caller itself wrote earlier in this run."""
     file_system, location = _locate(spark, folder)

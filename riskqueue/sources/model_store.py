@@ -46,32 +46,32 @@ def load_models(
 
 def save_encoder(spark: SparkSession, model_dir: str, encoder: Encoder) -> DataFrame:
     """Replace the encoder in `model_dir` and return its table."""
-    rows = [
-        (item.feature, number, item.source_column, item.kind, item.category, item.center, item.spread)
-        for number, item in enumerate(encoder.inputs)
-    ]
-    return write_table(local_table(spark, rows, SCHEMAS["saved_encoder"]), model_dir, "saved_encoder")
+    rows = [(name, number, *rest) for number, (name, *rest) in enumerate(encoder.inputs)]
+    table = local_table(spark, rows, SCHEMAS["saved_encoder"])
+    return write_table(table.coalesce(1), model_dir, "saved_encoder")
 
 
 def save_models(
     spark: SparkSession, model_dir: str, encoder: Encoder, models: Mapping[str, RiskModel]
 ) -> None:
-    """Store one model per family together with their encoder, ready for `load_model`."""
+    """Replace all models in `model_dir`, so that none is left beside an encoder it does not fit."""
     check_families(models)
     save_encoder(spark, model_dir, encoder)
-    trees = [_tree_rows(name, model) for name, model in models.items() if name in TREE_FAMILIES]
-    if trees:
-        table = spark.createDataFrame(pa.concat_tables(trees), SCHEMAS["saved_trees"])
-        write_table(table, model_dir, "saved_trees")
-    units = [
-        (family, layer_no, unit_no, bias, weights)
-        for family, model in models.items()
-        if family not in TREE_FAMILIES
-        for layer_no, layer in enumerate(model.layers, start=1)
-        for unit_no, (bias, weights) in enumerate(zip(layer.biases, layer.weights.T.tolist()))
-    ]
-    if units:
-        write_table(local_table(spark, units, SCHEMAS["saved_weights"]), model_dir, "saved_weights")
+    trees, units = local_table(spark, [], SCHEMAS["saved_trees"]), []
+    for family, model in models.items():
+        if family in TREE_FAMILIES:
+            names = pa.repeat(family, len(model.nodes.node_no))
+            nodes = pa.table({"model_family": names, **model.nodes._asdict()})
+            trees = trees.union(spark.createDataFrame(nodes, SCHEMAS["saved_trees"]))
+        else:
+            units += [
+                (family, layer_no, unit_no, bias, layer.weights[:, unit_no].tolist())
+                for layer_no, layer in enumerate(model.layers, start=1)
+                for unit_no, bias in enumerate(layer.biases)
+            ]
+    weights = local_table(spark, units, SCHEMAS["saved_weights"])
+    write_table(weights.coalesce(1), model_dir, "saved_weights")
+    write_table(trees, model_dir, "saved_trees")
 
 
 def nodes_of(rows: pa.Table) -> Nodes:
@@ -94,8 +94,3 @@ def _network(rows: pa.Table) -> DenseNetwork:
         weights, biases = zip(*((unit["weights"], unit["bias"]) for unit in units))
         layers.append(Layer(np.array(weights).T, np.array(biases)))
     return DenseNetwork(tuple(layers))
-
-
-def _tree_rows(family: str, model: TreeEnsemble) -> pa.Table:
-    names = pa.repeat(family, len(model.nodes.node_no))
-    return pa.table({"model_family": names, **model.nodes._asdict()})

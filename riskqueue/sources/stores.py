@@ -1,6 +1,7 @@
 """The stored tables that account updates are merged into, by batch jobs and streams alike."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskqueue.operators.priority import PRIORITY_DDL, RANKING_DDL
 from riskqueue.schema import ACCOUNT_DDL, UPDATE_RECENCY
@@ -35,6 +36,5 @@ def published_ranking(spark: SparkSession, folder: str, name: str) -> VersionedT
 def seed(store: KeyedTable, rows: DataFrame) -> None:
     """Start a new store with `rows`, as older than any update. An existing one is left as it is."""
     if not store.exists():
-        store.replace(
-            rows.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS updated_at", "bigint(NULL) AS update_id")
-        )
+        never = {name: F.lit(None).cast(store.schema[name].dataType) for name in store.recency}
+        store.replace(rows.withColumns(never))

@@ -50,7 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """Read Parquet files with the columns of table `name` as they arrive in `inbox`."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(inbox)
+    return spark.readStream.schema(SCHEMAS[name]).parquet(inbox, recursiveFileLookup=True)
 
 
 def write_table(rows: DataFrame, data_dir: str, name: str, per: Sequence[str] = ()) -> DataFrame:

@@ -23,7 +23,7 @@ def feature_store(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def quarantine(spark: SparkSession, folder: str) -> VersionedTable:
-    """The lines that were turned away on arrival."""
+    """The faulty lines. A sound line that a later one supersedes is just an older version."""
     schema = f"{_LINE_DDL}, reason string, line_text string"
     return VersionedTable(spark, f"{folder}/quarantine", schema)
 
@@ -33,7 +33,8 @@ def load_writer(text: DataFrame, folder: str) -> DataStreamWriter:
 
     Files must appear whole, for example by being moved into the watched folder.
     """
-    features, rejected = feature_store(text.sparkSession, folder), quarantine(text.sparkSession, folder)
+    features = feature_store(text.sparkSession, folder)
+    rejected = quarantine(text.sparkSession, folder)
 
     def load(batch: DataFrame, batch_no: int) -> None:
         checked = deliveries.check_lines(batch)
@@ -54,7 +55,7 @@ def stream_load_accounts(
 ) -> DataFrame:
     """Keep the feature table current while the archived CSV files arrive in a folder."""
     folder = output_folder(spark, output_dir)
-    replay_deliveries(spark, data_dir, f"{folder}/inbox/load", lambda text: load_writer(text, folder))
+    replay_deliveries(spark, data_dir, load_writer, folder)
     return (
         feature_store(spark, folder)
         .read()
@@ -69,7 +70,5 @@ def stream_upsert_accounts(
     folder = output_folder(spark, output_dir)
     store = stores.account_store(spark, folder)
     stores.seed(store, nan_to_null(read_table(spark, data_dir, "accounts")))
-    replay_feed(
-        spark, data_dir, "account_updates", f"{folder}/inbox/upsert", lambda feed: upsert_writer(feed, folder)
-    )
+    replay_feed(spark, data_dir, "account_updates", upsert_writer, folder)
     return store.read().select(*ACCOUNT_COLUMNS, "update_id")

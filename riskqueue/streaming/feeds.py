@@ -1,12 +1,16 @@
 """What all streaming jobs share: arrival times, repeated rows and checkpoints."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-MAX_DISORDER = "7 days"
+from riskqueue.operators.batches import ship_package
+
+MAX_DISORDER = "1 day"
 
 
 def received_micros() -> Column:
@@ -22,12 +26,24 @@ def once_each(feed: DataFrame, key: str, max_disorder: str = MAX_DISORDER) -> Da
     has moved `max_disorder` past it. The feed must keep to the order of `received_at` within that
     margin. How old the reported event itself is does not matter.
     """
-    timed = feed.withColumn("_arrival", F.timestamp_micros(received_micros()))
-    return timed.withWatermark("_arrival", max_disorder).dropDuplicates([key, "_arrival"]).drop("_arrival")
+    ship_package(feed.sparkSession)
+
+    # Spark shuffles a stream before it removes any copy, so a flood of them would hit one task.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return (
+        feed.mapInArrow(thin_out, feed.schema)
+        .withColumn("_arrival", F.timestamp_micros(received_micros()))
+        .withWatermark("_arrival", max_disorder)
+        .dropDuplicates([key, "_arrival"])
+        .drop("_arrival")
+    )
 
 
 def resumable(stream: DataFrame, folder: str, job: str) -> DataStreamWriter:
-    """A writer that keeps its progress in `folder`, so a restart neither skips nor repeats input."""
+    """A writer that keeps its progress in `folder`, so a restart skips and repeats nothing."""
     return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoints/{job}")
 
 

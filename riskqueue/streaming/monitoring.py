@@ -24,7 +24,8 @@ MAX_LATENESS_HOURS = 168
 def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per model and day: the scores, failures, flagged accounts and mean score seen so far."""
     mean_score = F.try_divide("score_sum", F.col("n_scores") - F.col("n_failed"))
-    return _daily_totals(spark, folder).read().withColumn("mean_score", mean_score).drop("score_sum")
+    totals = _daily_totals(spark, folder).read()
+    return totals.withColumn("mean_score", mean_score).drop("score_sum")
 
 
 def current_confusion(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,11 +90,9 @@ def confusion_writer(score_log: DataFrame, folder: str) -> DataStreamWriter:
 def stream_score_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Watch each model's daily volume, failures and score level, counting rows up to a week late."""
+    """Watch each model's daily volume, failures and score level; rows may be a week late."""
     folder = output_folder(spark, output_dir)
-    replay_feed(
-        spark, data_dir, "model_scores", f"{folder}/inbox/activity", lambda log: activity_writer(log, folder)
-    )
+    replay_feed(spark, data_dir, "model_scores", activity_writer, folder)
     return daily_activity(spark, folder)
 
 
@@ -102,9 +101,7 @@ def stream_confusion_metrics(
 ) -> DataFrame:
     """Keep each model's confusion matrix current while second scorings replace first ones."""
     folder = output_folder(spark, output_dir)
-    replay_feed(
-        spark, data_dir, "model_scores", f"{folder}/inbox/confusion", lambda log: confusion_writer(log, folder)
-    )
+    replay_feed(spark, data_dir, "model_scores", confusion_writer, folder)
     return current_confusion(spark, folder)
 
 

@@ -38,7 +38,8 @@ def score_writer(
 ) -> DataStreamWriter:
     """Append the risk and priority of every update to the score log, exactly once."""
     scored = score_priorities(once_each(updates, "update_id"), encoder, model, ["update_id", "id"])
-    return resumable(scored, folder, "score").format("parquet").option("path", f"{folder}/score_log")
+    writer = resumable(scored, folder, "score")
+    return writer.format("parquet").option("path", f"{folder}/score_log")
 
 
 def top_priority_writer(
@@ -52,7 +53,8 @@ def top_priority_writer(
     top_list = stores.published_ranking(updates.sparkSession, folder, TOP_LIST)
 
     def refresh(batch: DataFrame, _: int) -> None:
-        store.merge(score_priorities(latest_updates(batch), encoder, model, ["id", *UPDATE_RECENCY]))
+        updated = latest_updates(batch)
+        store.merge(score_priorities(updated, encoder, model, ["id", *UPDATE_RECENCY]))
         top_list.replace(most_urgent(store.read().where(has_valid_score())))
 
     return per_batch(updates, folder, "top_priority", refresh)
@@ -60,7 +62,8 @@ def top_priority_writer(
 
 def alert_writer(updates: DataFrame, folder: str) -> DataStreamWriter:
     """Append to `alert_log` whenever an update raises the level in `stores.delay_store`."""
-    levels, alerts = stores.delay_store(updates.sparkSession, folder), alert_log(updates.sparkSession, folder)
+    levels = stores.delay_store(updates.sparkSession, folder)
+    alerts = alert_log(updates.sparkSession, folder)
 
     def check(batch: DataFrame, batch_no: int) -> None:
         # Version 0 of the levels is the portfolio that the stream started from.
@@ -78,13 +81,7 @@ def stream_score_updates(
     """Score each account update as it arrives, and append its risk and priority to a log."""
     folder = output_folder(spark, output_dir)
     encoder, model = load_encoder(spark, data_dir), load_model(spark, data_dir, family)
-    replay_feed(
-        spark,
-        data_dir,
-        "account_updates",
-        f"{folder}/inbox/score",
-        lambda feed: score_writer(feed, folder, encoder, model),
-    )
+    replay_feed(spark, data_dir, "account_updates", score_writer, folder, encoder, model)
     return read_score_log(spark, folder)
 
 
@@ -96,13 +93,7 @@ def stream_top_priority(
     encoder, model = load_encoder(spark, data_dir), load_model(spark, data_dir, family)
     portfolio = score_priorities(read_table(spark, data_dir, "accounts"), encoder, model)
     stores.seed(stores.priority_store(spark, folder), portfolio)
-    replay_feed(
-        spark,
-        data_dir,
-        "account_updates",
-        f"{folder}/inbox/top_priority",
-        lambda feed: top_priority_writer(feed, folder, encoder, model),
-    )
+    replay_feed(spark, data_dir, "account_updates", top_priority_writer, folder, encoder, model)
     return stores.published_ranking(spark, folder, TOP_LIST).read()
 
 
@@ -113,7 +104,5 @@ def stream_delay_alerts(
     folder = output_folder(spark, output_dir)
     portfolio = current_delays(read_table(spark, data_dir, "accounts"))
     stores.seed(stores.delay_store(spark, folder), portfolio)
-    replay_feed(
-        spark, data_dir, "account_updates", f"{folder}/inbox/alerts", lambda feed: alert_writer(feed, folder)
-    )
+    replay_feed(spark, data_dir, "account_updates", alert_writer, folder)
     return alert_log(spark, folder).read()

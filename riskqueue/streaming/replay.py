@@ -1,23 +1,27 @@
 """Backfilling a streaming job from an archived feed.
 
 The archive is delivered to the job's inbox in instalments. After each, the job is started from
-its checkpoint, works off what has arrived and stops, just as it would on a schedule.
+its checkpoint, works off what has arrived and stops, just as it would on a schedule. A backfill
+that was itself interrupted can be run again: no instalment is delivered twice.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskqueue.sources import deliveries
+from riskqueue.sources import deliveries, folders
 from riskqueue.sources.tables import read_feed, read_table
 from riskqueue.streaming.feeds import received_micros
 
 INSTALMENTS = 3
 
-Job = Callable[[DataFrame], DataStreamWriter]
+# Takes a stream and the job's folder, followed by whatever else the job needs.
+Job = Callable[..., DataStreamWriter]
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -26,28 +30,36 @@ def drain(writer: DataStreamWriter) -> None:
 
 
 def replay_feed(
-    spark: SparkSession, data_dir: str, name: str, inbox: str, job: Job, instalments: int = INSTALMENTS
+    spark: SparkSession, data_dir: str, name: str, job: Job, folder: str, *arguments: object
 ) -> None:
     """Feed the table `name` to `job` in the order of `received_at`."""
-    for rows in _instalments(read_table(spark, data_dir, name), received_micros(), instalments):
-        rows.write.mode("append").parquet(inbox)
-        drain(job(read_feed(spark, inbox, name)))
+    inbox = f"{folder}/inbox/{job.__name__}"
+    for number, rows in _instalments(read_table(spark, data_dir, name), received_micros()):
+        _deliver(spark, inbox, number, rows.write.parquet)
+        drain(job(read_feed(spark, inbox, name), folder, *arguments))
 
 
-def replay_deliveries(
-    spark: SparkSession, data_dir: str, inbox: str, job: Job, instalments: int = INSTALMENTS
-) -> None:
+def replay_deliveries(spark: SparkSession, data_dir: str, job: Job, folder: str) -> None:
     """Feed the archived CSV files to `job`, each file whole and in no particular order."""
+    inbox = f"{folder}/inbox/{job.__name__}"
     archive = read_table(spark, data_dir, "account_lines")
-    for lines in _instalments(archive, F.xxhash64("file_name"), instalments):
-        deliveries.restore_files(lines, inbox)
-        drain(job(deliveries.read_text(spark.readStream, inbox)))
-
-
-def _instalments(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
-    """Cut `rows` into at most `count` consecutive ranges of `order`, of about equal size."""
-    position = order.cast("double")
-    shares = [number / count for number in range(1, count)]
-    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-    bounds = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    return [rows.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]
+    for number, lines in _instalments(archive, F.xxhash64("file_name")):
+        _deliver(spark, inbox, number, partial(deliveries.restore_files, lines))
+        drain(job(deliveries.read_text(spark.readStream, inbox), folder))
+
+
+def _instalments(rows: DataFrame, position: Column) -> Iterator[tuple[int, DataFrame]]:
+    """Cut `rows` into consecutive, equally wide ranges of the whole number `position`."""
+    low, high = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
+    starts = [low + (high + 1 - low) * number // INSTALMENTS for number in range(INSTALMENTS + 1)]
+    for number, (start, end) in enumerate(pairwise(starts)):
+        yield number, rows.where(position.between(start, end - 1))
+
+
+def _deliver(spark: SparkSession, inbox: str, number: int, write: Callable[[str], None]) -> None:
+    """Write an instalment beside the inbox, and then move all its files in at once."""
+    name = f"instalment-{number}"
+    if name not in folders.child_names(spark, inbox):
+        unfinished = f"{inbox}-unfinished-{uuid.uuid4().hex[:12]}"
+        write(unfinished)
+        folders.publish_folder(spark, unfinished, f"{inbox}/{name}")

@@ -53,13 +53,12 @@ class Blocks:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _summed(vector for batch in batches for vector in to_matrix(batch["total"]))
 
-        totals, n_totals = self.packed.mapInArrow(measure_all, "total array<double>"), self.n_partitions
+        totals = self.packed.mapInArrow(measure_all, "total array<double>")
+        n_totals = self.n_partitions
         while n_totals > FAN_IN:
             n_totals = math.ceil(n_totals / FAN_IN)
-            gathered = totals.withColumn("source", F.spark_partition_id()).repartitionById(
-                n_totals, "source"
-            )
-            totals = gathered.mapInArrow(add_up, "total array<double>")
+            numbered = totals.withColumn("source", F.spark_partition_id())
+            totals = numbered.repartitionById(n_totals, "source").mapInArrow(add_up, totals.schema)
         return np.sum([row.total for row in totals.collect()], axis=0)
 
 
@@ -106,4 +105,4 @@ def _unpack(batch: pa.RecordBatch) -> Iterator[Block]:
 def _summed(vectors: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     first = next(vectors, None)
     if first is not None:
-        yield pa.record_batch({"total": to_lists(sum(vectors, first)[None])})
+        yield pa.record_batch({"total": to_lists(sum(vectors, first.astype(float))[None])})

@@ -1,19 +1,20 @@
 """The six classical techniques of the published baseline, all fitted without rebalancing."""
 
+import math
 from functools import reduce
 
 import numpy as np
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskqueue.functions.draws import SEED
+from riskqueue.functions.literals import sql_array, sql_double
 from riskqueue.models.dense import DenseNetwork
 from riskqueue.operators.neighbors import nearest_neighbors
 from riskqueue.operators.sampling import EQUAL_WEIGHTS
-from riskqueue.operators.scoring import score
+from riskqueue.operators.scoring import probability_from, score
 from riskqueue.training.blocks import Block, blocks_of
 from riskqueue.training.concurrency import side_by_side
 from riskqueue.training.dataset import TrainingSet
@@ -25,6 +26,10 @@ from riskqueue.training.search import DEFAULT_PARAMS
 TREE_DEPTH = 6
 TREE_MIN_LEAF_SHARE = 0.01
 
+# Naive Bayes has one bin on each side beyond BAYES_RANGE deviations, and equal ones in between.
+BAYES_BINS = 10
+BAYES_RANGE = 2
+
 
 def classical_scores(train: TrainingSet, accounts: DataFrame) -> DataFrame:
     """Score `accounts`, which have `id`, `label` and `features`, once for every `technique`."""
@@ -35,7 +40,8 @@ def classical_scores(train: TrainingSet, accounts: DataFrame) -> DataFrame:
         scores = _TECHNIQUES[technique](train, accounts.select("id", "label", "features"))
         return scores.select(F.lit(technique).alias("technique"), "id", "label", "risk_score")
 
-    return reduce(DataFrame.unionByName, side_by_side(accounts.sparkSession, scores_of, _TECHNIQUES))
+    scores = side_by_side(accounts.sparkSession, scores_of, _TECHNIQUES)
+    return reduce(DataFrame.unionByName, scores)
 
 
 def fit_discriminant(train: TrainingSet) -> DenseNetwork:
@@ -47,8 +53,11 @@ def fit_discriminant(train: TrainingSet) -> DenseNetwork:
     covariance = (moments[2:] - means.T @ (counts * means)) / train.counts.total
     # Indicators and derived features depend linearly on other inputs, so the matrix is singular.
     direction = np.linalg.pinv(covariance, rcond=1e-10, hermitian=True) @ (means[1] - means[0])
-    prior_log_odds = np.log(train.counts.defaults / train.counts.non_defaults)
-    return DenseNetwork.linear(direction, prior_log_odds - direction @ means.mean(axis=0))
+    return DenseNetwork.linear(direction, _prior_log_odds(train) - direction @ means.mean(axis=0))
+
+
+def _prior_log_odds(train: TrainingSet) -> float:
+    return math.log(train.counts.defaults / train.counts.non_defaults)
 
 
 def _moments(block: Block) -> np.ndarray:
@@ -57,7 +66,7 @@ def _moments(block: Block) -> np.ndarray:
 
 
 def _logistic(train: TrainingSet, accounts: DataFrame) -> DataFrame:
-    (model,) = fit_logistic(train, [DEFAULT_PARAMS["logistic"]], EQUAL_WEIGHTS)
+    (model,) = fit_logistic(train, [{**DEFAULT_PARAMS["logistic"], "balanced": False}])
     return score(accounts, model)
 
 
@@ -67,9 +76,20 @@ def _network(train: TrainingSet, accounts: DataFrame) -> DataFrame:
 
 
 def _naive_bayes(train: TrainingSet, accounts: DataFrame) -> DataFrame:
-    model = NaiveBayes(modelType="gaussian").fit(_with_vectors(train.rows))
-    scored = model.transform(_with_vectors(accounts))
-    return scored.withColumn("risk_score", vector_to_array("probability")[1])
+    """Count bins of the inputs; amounts are far too skewed for the Gaussian form of the method."""
+    cells = F.expr(
+        f"transform(features, (value, feature_no) -> feature_no * {BAYES_BINS} "
+        f"+ width_bucket(value, -{BAYES_RANGE}, {BAYES_RANGE}, {BAYES_BINS - 2}))"
+    )
+    seen = train.rows.select("label", F.explode(cells)).groupBy("label", "col").count()
+    counts = np.ones((2, train.width * BAYES_BINS))
+    for label, cell, count in seen.collect():
+        counts[label, cell] += count
+    shares = counts / counts.sum(axis=1, keepdims=True)
+    evidence = F.expr(sql_array(map(sql_double, np.log(shares[1] / shares[0]))))
+    prior = F.lit(_prior_log_odds(train))
+    log_odds = F.aggregate(cells, prior, lambda total, cell: total + evidence[cell.cast("int")])
+    return accounts.withColumn("risk_score", probability_from(log_odds))
 
 
 def _tree(train: TrainingSet, accounts: DataFrame) -> DataFrame:
@@ -79,11 +99,8 @@ def _tree(train: TrainingSet, accounts: DataFrame) -> DataFrame:
         predictionCol="risk_score",
         seed=SEED,
     )
-    return tree.fit(mllib_rows(train, EQUAL_WEIGHTS)).transform(_with_vectors(accounts))
-
-
-def _with_vectors(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector("features"))
+    vectors = accounts.withColumn("features", array_to_vector("features"))
+    return tree.fit(mllib_rows(train, EQUAL_WEIGHTS)).transform(vectors)
 
 
 _TECHNIQUES = {

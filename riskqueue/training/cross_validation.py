@@ -1,19 +1,17 @@
 """Choosing a candidate by cross-validation instead of one validation set."""
 
-from functools import reduce
+from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskqueue.operators.cleaning import trainable
 from riskqueue.operators.encoding import learn_encoder
-from riskqueue.operators.evaluation import evaluate
 from riskqueue.operators.sampling import LabelCounts, stratified_folds
-from riskqueue.operators.scoring import score_with_each
 from riskqueue.operators.sizing import local_table
 from riskqueue.training.concurrency import side_by_side
 from riskqueue.training.dataset import TrainingSet
-from riskqueue.training.search import Grid, fit_family
+from riskqueue.training.search import Grid, aucs_of, fit_family, index_of_best
 from riskqueue.workspace import checkpoint
 
 N_FOLDS = 5
@@ -26,34 +24,28 @@ def cross_validate(
 
     Each fold gets an encoder of its own, so nothing of the held-out accounts reaches the fit.
     """
-    spark = accounts.sparkSession
     assigned, sizes = stratified_folds(checkpoint(trainable(accounts)), n_folds)
 
-    def held_out_scores(fold_no: int) -> DataFrame:
-        others = assigned.where(F.col("fold_no") != fold_no)
-        encoder = learn_encoder(others)
-        counts = map(sum, zip(*(size for fold, size in sizes.items() if fold != fold_no)))
-        train = TrainingSet(
-            others.select("id", "label", encoder.features()), LabelCounts(*counts), encoder.width
-        )
-        held_out = assigned.where(F.col("fold_no") == fold_no)
-        return score_with_each(
-            held_out.select("fold_no", "label", encoder.features()),
-            dict(enumerate(fit_family(train, family, candidates))),
-            "grid_index",
-        )
-
-    scores = reduce(DataFrame.unionByName, side_by_side(spark, held_out_scores, sizes))
-    cases = local_table(
-        spark,
-        [(index, fold, size.total) for index in range(len(candidates)) for fold, size in sizes.items()],
-        "grid_index int, fold_no int, n_held_out bigint",
-    )
-    return (
-        cases.join(evaluate(scores, ["grid_index", "fold_no"]), ["grid_index", "fold_no"], "left")
-        .selectExpr(*cases.columns, "auc", "avg(auc) OVER (PARTITION BY grid_index ORDER BY fold_no "
-                    "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS mean_auc")
-        .selectExpr(
-            "*", "grid_index = first(grid_index) OVER (ORDER BY mean_auc DESC, grid_index) AS chosen"
-        )
+    def held_out_aucs(fold_no: int) -> list[float | None]:
+        is_held_out = F.col("fold_no") == fold_no
+        encoder = learn_encoder(assigned.where(~is_held_out))
+        columns = ["id", "label", encoder.features()]
+        other_sizes = [size for other, size in sizes.items() if other != fold_no]
+        counts = LabelCounts(*map(sum, zip(*other_sizes)))
+        train = TrainingSet(assigned.where(~is_held_out).select(*columns), counts, encoder.width)
+        models = fit_family(train, family, candidates)
+        return aucs_of(models, assigned.where(is_held_out).select(*columns))
+
+    by_candidate = list(zip(*side_by_side(accounts.sparkSession, held_out_aucs, sizes)))
+    means = [None if None in aucs else fmean(aucs) for aucs in by_candidate]
+    rows = [
+        (index, fold_no, size.total, auc, means[index], index == index_of_best(means))
+        for index, aucs in enumerate(by_candidate)
+        for (fold_no, size), auc in zip(sizes.items(), aucs, strict=True)
+    ]
+    return local_table(
+        accounts.sparkSession,
+        rows,
+        "grid_index int, fold_no int, n_held_out bigint, auc double, mean_auc double, "
+        "chosen boolean",
     )

@@ -74,14 +74,15 @@ def fit_forests(train: TrainingSet, candidates: Sequence[Mapping]) -> list[TreeE
 
 
 def fit_boosted(train: TrainingSet, candidates: Sequence[Mapping]) -> list[TreeEnsemble]:
-    """Log-loss boosting, with the defaults weighted up to the non-defaults, for each candidate's
-    `n_estimators`, `max_depth` and `learning_rate`.
+    """Boosted trees for each candidate's `n_estimators`, `max_depth` and `learning_rate`.
+
+    They minimize the log-loss, with the defaults weighted up to equal the non-defaults.
     """
     spark = train.rows.sparkSession
     rows = mllib_rows(train, train.counts.boosting_weights())
-    most_trees: dict[tuple[int, float], int] = {}
-    for params in sorted(candidates, key=lambda params: params["n_estimators"]):
-        most_trees[params["max_depth"], params["learning_rate"]] = params["n_estimators"]
+    settings = [(params["max_depth"], params["learning_rate"]) for params in candidates]
+    sizes = [params["n_estimators"] for params in candidates]
+    most_trees = dict(sorted(zip(settings, sizes)))
 
     def boost(setting: tuple[int, float]) -> TreeEnsemble:
         depth, rate = setting
@@ -99,10 +100,7 @@ def fit_boosted(train: TrainingSet, candidates: Sequence[Mapping]) -> list[TreeE
         return TreeEnsemble.of(nodes._replace(leaf_value=log_odds), boosted=True)
 
     longest = dict(zip(most_trees, side_by_side(spark, boost, most_trees)))
-    return [
-        longest[params["max_depth"], params["learning_rate"]].cut(params["n_estimators"], DEPTH_LIMIT)
-        for params in candidates
-    ]
+    return [longest[setting].cut(size, DEPTH_LIMIT) for setting, size in zip(settings, sizes)]
 
 
 def mllib_rows(train: TrainingSet, weights: ClassWeights) -> DataFrame:

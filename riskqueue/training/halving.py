@@ -40,7 +40,10 @@ class Contender:
 
 
 def timeboxed_halving(
-    dataset: Dataset, budget_seconds: float = BUDGET_SECONDS, brackets: int = BRACKETS, seed: int = SEED
+    dataset: Dataset,
+    budget_seconds: float = BUDGET_SECONDS,
+    brackets: int = BRACKETS,
+    seed: int = SEED,
 ) -> list[Contender]:
     """Search until the brackets or the time are used up.
 
@@ -58,10 +61,8 @@ def timeboxed_halving(
             if contenders:
                 nearby = best_contender(contenders).position + (positions - 0.5) / bracket_no
                 positions = np.clip(nearby, 0, 1)
-            bracket = [
-                Contender(bracket_no, position, Candidate(dataset.encoder.width, _params_at(position)))
-                for position in positions
-            ]
+            networks = [Candidate(dataset.encoder.width, _params_at(at)) for at in positions]
+            bracket = [Contender(bracket_no, *pair) for pair in zip(positions, networks)]
             _run_bracket(bracket, trainer, dataset, deadline)
             contenders += bracket
             if time.monotonic() >= deadline:
@@ -77,26 +78,32 @@ def best_contender(contenders: list[Contender]) -> Contender:
 def _run_bracket(
     alive: list[Contender], trainer: NetworkTrainer, dataset: Dataset, deadline: float
 ) -> None:
-    for epochs in RUNG_EPOCHS:
+    for rung, epochs in enumerate(RUNG_EPOCHS):
+        if rung:
+            ranked = sorted(alive, key=lambda contender: -(contender.val_auc or 0))
+            alive = ranked[: math.ceil(len(ranked) / SURVIVAL)]
+            for contender in ranked[len(alive) :]:
+                contender.outcome = "abandoned"
         networks = [contender.network for contender in alive]
-        out_of_time = False
-        while not out_of_time and (
-            active := [each for each in networks if each.epochs < epochs and not each.finished]
-        ):
-            trainer.run_epoch(active)
-            out_of_time = time.monotonic() >= deadline
+        in_time = _train_up_to(epochs, networks, trainer, deadline)
         aucs = aucs_of([network.best_model() for network in networks], dataset.part("val"))
         for contender, auc in zip(alive, aucs):
             contender.val_auc = auc
-        if out_of_time:
+        if not in_time:
             return
-        for contender in alive:
-            contender.outcome = "completed" if epochs == RUNG_EPOCHS[-1] else "abandoned"
-        if epochs != RUNG_EPOCHS[-1]:
-            ranked = sorted(alive, key=lambda contender: -(contender.val_auc or 0))
-            alive = ranked[: math.ceil(len(alive) / SURVIVAL)]
-            for contender in alive:
-                contender.outcome = "out_of_time"
+    for contender in alive:
+        contender.outcome = "completed"
+
+
+def _train_up_to(
+    epochs: int, networks: list[Candidate], trainer: NetworkTrainer, deadline: float
+) -> bool:
+    """Train until every network has had `epochs` or has finished; false if time ran out first."""
+    while active := [each for each in networks if each.epochs < epochs and not each.finished]:
+        trainer.run_epoch(active)
+        if time.monotonic() >= deadline:
+            return False
+    return True
 
 
 def _params_at(position: np.ndarray) -> dict:

@@ -7,11 +7,12 @@ penalty. Summing the exact curvature as well takes about seven, and all penaltie
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 from riskqueue.models.dense import DenseNetwork, log_loss, sigmoid
-from riskqueue.operators.sampling import ClassWeights
+from riskqueue.operators.sampling import EQUAL_WEIGHTS
 from riskqueue.training.blocks import Block, blocks_of
 from riskqueue.training.dataset import TrainingSet
 
@@ -28,6 +29,7 @@ class _Descent:
     """The search for one penalty. A point holds the coefficients, then the intercept."""
 
     c_value: float
+    weight_by_label: np.ndarray
     trial: np.ndarray
     best: np.ndarray
     best_objective: float = np.inf
@@ -47,35 +49,42 @@ class _Descent:
         self.finished = gradient @ step / 2 < TOLERANCE * objective
 
 
-def fit_logistic(
-    train: TrainingSet, candidates: Sequence[Mapping], weights: ClassWeights | None = None
-) -> list[DenseNetwork]:
-    """For each candidate's `C`, minimize C times the weighted log-losses plus half the squared
-    coefficients. The intercept is free, and the outcomes are balanced unless `weights` are given.
+def fit_logistic(train: TrainingSet, candidates: Sequence[Mapping]) -> list[DenseNetwork]:
+    """Fit one logistic model per candidate.
+
+    Each minimizes its `C` times the weighted log-losses plus half the squared coefficients; the
+    intercept is free. Both outcomes get the same total weight, unless `balanced` is false.
     """
-    by_label = np.array(weights or train.counts.balanced_weights())
-    size = train.width + 1
-    descents = [_Descent(params["C"], np.zeros(size), np.zeros(size)) for params in candidates]
+    size, balanced = train.width + 1, train.counts.balanced_weights()
+    descents = [
+        _Descent(
+            params["C"],
+            np.array(balanced if params.get("balanced", True) else EQUAL_WEIGHTS),
+            trial=np.zeros(size),
+            best=np.zeros(size),
+        )
+        for params in candidates
+    ]
     with blocks_of(train) as blocks:
         for _ in range(MAX_ITERATIONS):
             active = [descent for descent in descents if not descent.finished]
             if not active:
                 break
-            points = [descent.trial for descent in active]
-            totals = blocks.total(lambda block, points=points: _derivatives(block, points, by_label))
-            for descent, row in zip(active, totals.reshape(len(active), -1), strict=True):
+            totals = blocks.total(partial(_derivatives, active)).reshape(len(active), -1)
+            for descent, row in zip(active, totals, strict=True):
                 descent.advance(row[0], row[1 : size + 1], row[size + 1 :].reshape(size, size))
         else:
             logger.warning("Logistic regression stopped after %d iterations", MAX_ITERATIONS)
     return [DenseNetwork.linear(descent.trial[:-1], descent.trial[-1]) for descent in descents]
 
 
-def _derivatives(block: Block, points: list[np.ndarray], by_label: np.ndarray) -> np.ndarray:
-    """Per point: the block's weighted log-loss, its gradient and its Hessian, in one row."""
+def _derivatives(descents: Sequence[_Descent], block: Block) -> np.ndarray:
+    """Per descent: the block's weighted log-loss, its gradient and its Hessian, in one row."""
     design = np.column_stack([block.inputs, np.ones(len(block.labels))])
-    weights, rows = by_label[block.labels], []
-    for point in points:
-        log_odds = design @ point
+    rows = []
+    for descent in descents:
+        weights = descent.weight_by_label[block.labels]
+        log_odds = design @ descent.trial
         risk = sigmoid(log_odds)
         scaled = design * np.sqrt(weights * risk * (1 - risk))[:, None]
         slope = (weights * (risk - block.labels)) @ design

@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskqueue.functions.draws import SEED
 from riskqueue.models.dense import DenseNetwork, Layer, log_loss, sigmoid
-from riskqueue.operators.sampling import LabelCounts, stratified_split
+from riskqueue.operators.sampling import EQUAL_WEIGHTS, stratified_split
 from riskqueue.training.blocks import Block, Blocks, blocks_of
 from riskqueue.training.dataset import TrainingSet
 
@@ -89,8 +90,10 @@ class Candidate:
 
     def _trained_on(self, block: Block) -> np.ndarray:
         weights, mean, square = state = self.state.copy()
-        rate, (mean_decay, square_decay) = self.params.get("learning_rate", LEARNING_RATE), MOMENT_DECAYS
-        order = np.random.default_rng([self.seed, self.epochs, block.number]).permutation(len(block.labels))
+        rate = self.params.get("learning_rate", LEARNING_RATE)
+        mean_decay, square_decay = MOMENT_DECAYS
+        random = np.random.default_rng([self.seed, self.epochs, block.number])
+        order = random.permutation(len(block.labels))
         batches = np.array_split(order, math.ceil(len(order) / BATCH_SIZE))
         for step, batch in enumerate(batches, start=self.epochs * len(batches) + 1):
             gradient = self.gradient(weights, block.inputs[batch], block.labels[batch])
@@ -102,9 +105,12 @@ class Candidate:
 
     def _layers(self, flat: np.ndarray) -> tuple[Layer, ...]:
         """Views of `flat` as layers."""
-        ends = np.cumsum([(n_in + 1) * n_out for n_in, n_out in self.shapes])
-        tables = [part.reshape(-1, n_out) for part, (_, n_out) in zip(np.split(flat, ends), self.shapes)]
-        return tuple(Layer(table[:-1], table[-1]) for table in tables)
+        layers, start = [], 0
+        for n_in, n_out in self.shapes:
+            table = flat[start : start + (n_in + 1) * n_out].reshape(n_in + 1, n_out)
+            layers.append(Layer(table[:-1], table[-1]))
+            start += table.size
+        return tuple(layers)
 
 
 @dataclass(frozen=True)
@@ -113,14 +119,11 @@ class NetworkTrainer:
 
     blocks: Blocks
     n_fitted: int
-    held_out: LabelCounts
+    loss_weights: np.ndarray
 
     def run_epoch(self, candidates: Sequence[Candidate]) -> None:
         """Advance all `candidates` by one pass over the data."""
-        loss_weights = np.array(self.held_out.balanced_weights()) / self.held_out.total
-        totals = self.blocks.total(
-            lambda block: np.concatenate([each.visit(block, loss_weights) for each in candidates])
-        )
+        totals = self.blocks.total(partial(_visit_with_all, candidates, self.loss_weights))
         ends = np.cumsum([1 + candidate.state.size for candidate in candidates])
         for candidate, total in zip(candidates, np.split(totals, ends)):
             candidate.record_epoch(total[0], total[1:] / self.n_fitted)
@@ -128,13 +131,18 @@ class NetworkTrainer:
 
 @contextmanager
 def network_trainer(train: TrainingSet, rebalance: bool = True) -> Iterator[NetworkTrainer]:
-    """Hold out a tenth of `train`, and only then `rebalance` the rest by oversampling."""
+    """Hold out a tenth of `train`, and only then `rebalance` the rest by oversampling.
+
+    The hold-out is weighted to match, so that it measures the loss that is being minimized.
+    """
     assigned, sizes = stratified_split(train.rows, HOLD_OUT_FRACTIONS, "role")
     fit, hold_out = (assigned.where(F.col("role") == role).drop("role") for role in sizes)
-    rest = TrainingSet(fit, sizes["fit"], train.width)
-    fitted = rest.oversampled() if rebalance and all(rest.counts) else rest
+    fitted, weights = TrainingSet(fit, sizes["fit"], train.width), EQUAL_WEIGHTS
+    if rebalance and all(fitted.counts):
+        fitted, weights = fitted.oversampled(), sizes["hold_out"].balanced_weights()
     with blocks_of(fitted, hold_out) as blocks:
-        yield NetworkTrainer(blocks, fitted.counts.total, sizes["hold_out"])
+        loss_weights = np.array(weights) / sizes["hold_out"].total
+        yield NetworkTrainer(blocks, fitted.counts.total, loss_weights)
 
 
 def fit_networks(
@@ -148,6 +156,12 @@ def fit_networks(
     return [network.best_model() for network in networks]
 
 
+def _visit_with_all(
+    candidates: Sequence[Candidate], loss_weights: np.ndarray, block: Block
+) -> np.ndarray:
+    return np.concatenate([candidate.visit(block, loss_weights) for candidate in candidates])
+
+
 def _activations(layers: Sequence[Layer], inputs: np.ndarray) -> list[np.ndarray]:
     """The inputs, the output of each hidden layer, and the log-odds."""
     signals = [inputs]
