@@ -1,5 +1,6 @@
 """Builders for test rows, and comparisons with DuckDB and with brute force."""
 
+import csv
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -7,19 +8,31 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskqueue.operators.scoring import encode_complete
 from riskqueue.schema import BILLS, PAYMENTS, RAW_STATUSES
-from riskqueue.sources.tables import SCHEMAS, table_path
+from riskqueue.sources.model_store import load_encoder
+from riskqueue.sources.tables import SCHEMAS, read_table, table_path
+from riskqueue.training.search import grid
+
+# Small candidates, for tests of how a search is put together rather than of how well it fits.
+QUICK_GRIDS = {
+    "logistic": grid(C=[0.01, 10.0]),
+    "forest": grid(n_estimators=[10, 20], max_depth=[4, None]),
+    "boosted": grid(n_estimators=[5, 15], max_depth=[2, 3], learning_rate=[0.2]),
+    "network": grid(hidden_layer_sizes=[(8,), (8, 4)], alpha=[0.001]),
+}
 
 
 def account(account_id: int, statuses=0, bills=100.0, payments=10.0, **values) -> dict:
     """A made-up raw account; a single value stands for all six months."""
-    row = {"id": account_id, "limit_bal": 1000.0, "sex": 1, "education": 2, "marriage": 1, "age": 30}
+    row = dict(id=account_id, limit_bal=1000.0, sex=1, education=2, marriage=1, age=30)
     for names, given in ((RAW_STATUSES, statuses), (BILLS, bills), (PAYMENTS, payments)):
         row.update(zip(names, given if isinstance(given, list) else [given] * 6, strict=True))
     return {**row, "label": 0, **values}
@@ -87,6 +100,22 @@ def _agree(got: object, wanted: object) -> bool:
     return got == wanted
 
 
+def report_rows(folder: Path) -> list[dict]:
+    """A report as any CSV reader sees it: the rows of its parts, in the order of their names."""
+    rows = []
+    for part in sorted(folder.glob("part-*.csv")):
+        with part.open(newline="") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
+def encoded_accounts(spark: SparkSession, data_dir: str) -> pd.DataFrame:
+    """The complete accounts' model inputs under the saved encoder, indexed by id."""
+    encoder = load_encoder(spark, data_dir)
+    rows = encode_complete(read_table(spark, data_dir, "accounts"), encoder).toPandas()
+    return pd.DataFrame(np.stack(rows.features), rows.id, encoder.feature_names).sort_index()
+
+
 def pairwise_auc(labels, scores) -> float:
     """The AUC by its definition: look at every (default, non-default) pair."""
     labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
