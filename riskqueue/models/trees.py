@@ -1,5 +1,6 @@
 """Forests and boosted trees as flat arrays of nodes."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -12,7 +13,7 @@ LEAF = -1
 MAX_NODES = 16_000_000
 
 # How many (tree, row) pairs are walked together; chosen to stay within the processor's cache.
-_WALK_SIZE = 32_768
+_WALK_SIZE = 16_000
 
 
 class Nodes(NamedTuple):
@@ -51,6 +52,11 @@ class TreeEnsemble:
         """The position of each tree's root."""
         return np.flatnonzero(self.nodes.node_no == 1)
 
+    @cached_property
+    def depth(self) -> int:
+        """The number of tests on the longest path."""
+        return int(self.nodes.node_no.max()).bit_length() - 1
+
     @cached_property
     def is_leaf(self) -> np.ndarray:
         """Which nodes are leaves."""
@@ -77,34 +83,34 @@ class TreeEnsemble:
         feature_no = np.where(nodes.node_no >= first_too_deep // 2, LEAF, nodes.feature_no)
         return TreeEnsemble(nodes._replace(feature_no=feature_no), self.boosted)
 
-    def leaves(self, inputs: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        """The position of the leaf that each row reaches, in a matrix of trees by rows."""
+    def leaves(self, inputs: np.ndarray, roots: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """The position of the leaf that each row reaches from `roots`, or from all roots.
+
+        Yields matrices of trees by rows, a few trees at a time.
+        """
+        roots = self.roots if roots is None else roots
         feature_no, threshold = self._tests
+        columns = np.ascontiguousarray(inputs.T)
         values, row_starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
-        at = np.repeat(roots[:, None], len(inputs), axis=1)
-        while not self.is_leaf.take(at).all():
-            goes_right = values.take(row_starts + feature_no.take(at)) > threshold.take(at)
-            at = self.left.take(at) + goes_right
-        return at
-
-    def root_groups(self, n_rows: int, roots: np.ndarray | None = None) -> list[np.ndarray]:
-        """`roots`, or all of them, in groups that `leaves` handles well for `n_rows` rows."""
-        roots = self.roots if roots is None else roots
-        step = max(_WALK_SIZE // max(n_rows, 1), 1)
-        return [roots[start : start + step] for start in range(0, len(roots), step)]
+        step = max(_WALK_SIZE // max(len(inputs), 1), 1)
+        for start in range(0, len(roots), step):
+            some = roots[start : start + step]
+            at = self.left[some, None] + (columns[feature_no[some]] > threshold[some, None])
+            for _ in range(self.depth - 1):
+                goes_right = values.take(row_starts + feature_no.take(at)) > threshold.take(at)
+                at = self.left.take(at)
+                at += goes_right
+            yield at
 
     def leaf_sum(self, inputs: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
         """The sum of each row's leaves, added in tree order so that equal rows get equal sums."""
         total = np.zeros(len(inputs))
-        for group in self.root_groups(len(inputs), roots):
-            for values in self.nodes.leaf_value.take(self.leaves(inputs, group)):
+        for reached in self.leaves(inputs, roots):
+            for values in self.nodes.leaf_value.take(reached):
                 total += values
         return total
 
-    def probability_of(self, leaf_sums: np.ndarray) -> np.ndarray:
-        """The probabilities of default that sums over all trees stand for."""
-        return sigmoid(leaf_sums) if self.boosted else leaf_sums / len(self.roots)
-
     def probability(self, inputs: np.ndarray) -> np.ndarray:
         """The probability of default for each row of `inputs`."""
-        return self.probability_of(self.leaf_sum(inputs))
+        total = self.leaf_sum(inputs)
+        return sigmoid(total) if self.boosted else total / len(self.roots)

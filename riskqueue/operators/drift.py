@@ -22,6 +22,7 @@ N_BINS = 10
 MIN_SHARE = 0.0001
 
 _EDGES = range(1, N_BINS)
+_SERIES = [*CONTINUOUS, *(name for name in RAW_PREDICTORS if name not in CONTINUOUS)]
 
 
 def stability_index(baseline: DataFrame, current: DataFrame, period: str) -> DataFrame:
@@ -34,17 +35,17 @@ def stability_index(baseline: DataFrame, current: DataFrame, period: str) -> Dat
     edges = decile_edges(baseline, CONTINUOUS)
     expected = _bin_shares(baseline, edges, []).drop("count").withColumnRenamed("share", "expected")
     actual = checkpoint(_bin_shares(current, edges, [period]))
-    periods = actual.select(period, "column_name").distinct()
+    periods = actual.select(period, "series").distinct()
     bins = (
-        actual.unionByName(periods.join(expected, "column_name"), allowMissingColumns=True)
-        .groupBy(period, "column_name", "bin")
+        actual.unionByName(periods.join(expected, "series"), allowMissingColumns=True)
+        .groupBy(period, "series", "bin")
         .agg(
             F.sum("count").alias("count"),
             F.greatest(F.sum("share"), F.lit(MIN_SHARE)).alias("actual"),
             F.greatest(F.sum("expected"), F.lit(MIN_SHARE)).alias("expected"),
         )
     )
-    return bins.groupBy(period, "column_name").agg(
+    return bins.groupBy(period, F.lit(_SERIES)[F.col("series")].alias("column_name")).agg(
         F.sum("count").alias("n_accounts"),
         F.expr("sum((actual - expected) * ln(actual / expected)) AS psi"),
     )
@@ -55,27 +56,28 @@ def decile_edges(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     values = as_series(rows, names)
     spans = whole_spans(values)
     targets = {
-        (name, tenths): (name, math.ceil(Fraction(tenths * span.size, N_BINS)))
-        for name, span in spans.items()
+        (series, tenths): (series, math.ceil(Fraction(tenths * span.size, N_BINS)))
+        for series, span in spans.items()
         for tenths in _EDGES
     }
     found = values_at(values, spans, targets.values())
-    return local_table(
-        rows.sparkSession,
-        [(name, *(found.get(targets.get((name, tenths))) for tenths in _EDGES)) for name in names],
-        f"series string, {', '.join(f'edge_{tenths} double' for tenths in _EDGES)}",
-    )
+    edges = [
+        (series, *(found.get(targets.get((series, tenths))) for tenths in _EDGES))
+        for series in range(len(names))
+    ]
+    edge_columns = ", ".join(f"edge_{tenths} double" for tenths in _EDGES)
+    return local_table(rows.sparkSession, edges, f"series int, {edge_columns}")
 
 
 def _bin_shares(rows: DataFrame, edges: DataFrame, by: Sequence[str]) -> DataFrame:
     edges_below = " ".join(f"WHEN value > edge_{tenths} THEN {tenths}" for tenths in _EDGES[::-1])
-    is_cut = F.col("series").isin(*CONTINUOUS) & F.col("value").isNotNull()
+    is_cut = (F.col("series") < len(CONTINUOUS)) & F.col("value").isNotNull()
     bin_no = F.when(is_cut, F.expr(f"CASE {edges_below} ELSE 0 END")).otherwise(F.col("value"))
     counts = (
-        as_series(rows, RAW_PREDICTORS, keep=by)
+        as_series(rows, _SERIES, keep=by)
         .join(F.broadcast(edges), "series", "left")
-        .groupBy(*by, F.col("series").alias("column_name"), bin_no.alias("bin"))
+        .groupBy(*by, "series", bin_no.alias("bin"))
         .count()
     )
-    population = F.sum("count").over(Window.partitionBy(*by, "column_name"))
+    population = F.sum("count").over(Window.partitionBy(*by, "series"))
     return counts.withColumn("share", F.col("count") / population)

@@ -101,8 +101,8 @@ def _count_branches(
     reached = np.zeros((size, 2))
     for batch in batches:
         inputs, labels = to_matrix(batch["features"]), batch["label"].to_numpy()
-        for roots in model.root_groups(len(inputs)):
-            cells = 2 * model.leaves(inputs, roots) + labels
+        for leaves in model.leaves(inputs):
+            cells = 2 * leaves + labels
             reached += np.bincount(cells.ravel(), minlength=2 * size).reshape(size, 2)
     inner = np.flatnonzero(~model.is_leaf)
     _, depths = np.frexp(model.nodes.node_no[inner])

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskqueue.functions.literals import sql_array
 from riskqueue.operators.lookups import join_lookup
 from riskqueue.workspace import checkpoint
 
@@ -54,15 +55,9 @@ def with_rank(
     slices = ordered.groupBy(SLICE, *by).agg(
         F.count("*").alias("_rows"), F.min("_position").alias("_first")
     )
-    offsets = slices.select(
-        SLICE,
-        *by,
-        (sum_before("_rows", [SLICE], by) + 1 - F.col("_first")).alias("_offset"),
-        F.sum("_rows").over(Window.partitionBy(*by)).alias("_size"),
-    )
+    located = _with_group_offsets(ordered, slices, by) if by else _with_offsets(ordered, slices)
     rank = (F.col("_position") + F.col("_offset")).alias(name)
-    sizes = [F.col("_size").alias(size)] if size else []
-    return _join_slices(ordered, offsets, by).select(rank, *frame.columns, *sizes)
+    return located.select(rank, *frame.columns, *([F.col("_size").alias(size)] if size else []))
 
 
 def first_ranked(frame: DataFrame, order: Order, name: str, count: int) -> DataFrame:
@@ -106,11 +101,29 @@ def with_running_max(
     return _join_slices(rows, carried, by).withColumn(before, running).drop(SLICE)
 
 
+def _with_offsets(ordered: DataFrame, slices: DataFrame) -> DataFrame:
+    """Without groups there is one slice per partition, so the offsets fit in the plan."""
+    found = {row[SLICE]: row for row in slices.collect()}
+    offsets, size = [0] * (max(found, default=0) + 1), 0
+    for number, (_, n_rows, first_position) in sorted(found.items()):
+        offsets[number] = size + 1 - first_position
+        size += n_rows
+    by_slice = sql_array(f"{offset}L" for offset in offsets)
+    return ordered.selectExpr("*", f"{by_slice}[{SLICE}] AS _offset", f"{size}L AS _size")
+
+
+def _with_group_offsets(ordered: DataFrame, slices: DataFrame, by: Sequence[str]) -> DataFrame:
+    offsets = slices.select(
+        SLICE,
+        *by,
+        (sum_before("_rows", [SLICE], by) + 1 - F.col("_first")).alias("_offset"),
+        F.sum("_rows").over(Window.partitionBy(*by)).alias("_size"),
+    )
+    return _join_slices(ordered, offsets, by)
+
+
 def _join_slices(rows: DataFrame, per_slice: DataFrame, by: Sequence[str]) -> DataFrame:
     """Attach the figures of each row's slice and group; null is a group like any other."""
-    if not by:
-        # There is one row per partition, however large the table is.
-        return rows.join(F.broadcast(per_slice), SLICE, "left")
-    group = F.struct(*by).alias("_group")
-    lookup = per_slice.select(group, *per_slice.drop(*by).columns)
-    return join_lookup(rows.select("*", group), lookup, [SLICE, "_group"], "left").drop("_group")
+    group = F.struct(SLICE, *by).alias("_group")
+    lookup = per_slice.select(group, *per_slice.drop(SLICE, *by).columns)
+    return join_lookup(rows.select("*", group), lookup, ["_group"], "left").drop("_group")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskqueue.functions.history import delay_severity
 from riskqueue.functions.predicates import is_complete, is_labelled
 from riskqueue.operators.cleaning import clean, nan_to_null
-from riskqueue.operators.selection import Span, interpolated_quantiles
+from riskqueue.operators.selection import Span, as_series, interpolated_quantiles
 from riskqueue.operators.sizing import local_table
 from riskqueue.schema import CATEGORIES, PAYMENTS, RAW_PREDICTORS, RAW_STATUSES, STATUSES
 
@@ -74,15 +74,17 @@ def code_counts(accounts: DataFrame) -> DataFrame:
 
 def profile_columns(accounts: DataFrame) -> DataFrame:
     """Per raw column: missing, distinct and undocumented values, range and mean."""
-    values = as_series(nan_to_null(accounts), [*RAW_PREDICTORS, "label"])
+    columns = [*RAW_PREDICTORS, "label"]
     outside = F.lit(False)
     for names, documented in DOMAINS.items():
-        outside |= F.col("series").isin(*names) & ~F.expr(documented)
+        outside |= F.col("column_name").isin(*names) & ~F.expr(documented)
     return (
-        values.groupBy("series", "value")
+        as_series(nan_to_null(accounts), columns)
+        .groupBy("series", "value")
         .agg(F.count("*").alias("n"))
+        .withColumn("column_name", F.lit(columns)[F.col("series")])
         .withColumn("outside", outside)
-        .groupBy(F.col("series").alias("column_name"))
+        .groupBy("column_name")
         .agg(
             F.expr("sum(if(value IS NULL, 0, n)) AS n_present"),
             F.expr("sum(if(value IS NULL, n, 0)) AS n_missing"),
@@ -95,15 +97,6 @@ def profile_columns(accounts: DataFrame) -> DataFrame:
     )
 
 
-def as_series(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Stack the columns `names` into `series`, the column's name, and `value`, a double."""
-    return _as_doubles(rows, names).unpivot(list(keep), list(names), "series", "value")
-
-
-def _as_doubles(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    return rows.withColumns({name: F.expr(f"double({name})") for name in names})
-
-
 def describe(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, range and exact interpolated quartiles of each column."""
     summaries = rows.selectExpr(
@@ -113,13 +106,13 @@ def describe(rows: DataFrame, names: Sequence[str]) -> DataFrame:
             for name in names
         )
     ).first()
-    spans = {name: Span(name, 0, own.n, own.low, own.high) for name, own in zip(names, summaries)}
+    spans = {no: Span(no, 0, own.n, own.low, own.high) for no, own in enumerate(summaries)}
     quartiles = interpolated_quantiles(as_series(rows, names), spans, QUARTILES)
     return local_table(
         rows.sparkSession,
         [
-            (name, own.n, own.mean, own.deviation, own.low, *quartiles[name], own.high)
-            for name, own in zip(names, summaries)
+            (names[no], own.n, own.mean, own.deviation, own.low, *quartiles[no], own.high)
+            for no, own in enumerate(summaries)
         ],
         "feature string, n bigint, mean_value double, std_value double, min_value double, "
         "q25 double, q50 double, q75 double, max_value double",
@@ -140,7 +133,7 @@ def sketch_quantiles(
         for name in names
     ]
     return (
-        _as_doubles(rows, names)
+        rows.selectExpr(*(f"double({name}) AS {name}" for name in names))
         .agg(F.array(*sketches).alias("sketches"))
         .select(F.inline("sketches"))
         .select("*", F.posexplode(F.lit(list(pcts))).alias("position", "pct"))

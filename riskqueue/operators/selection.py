@@ -5,7 +5,7 @@ bin with the position becomes the next span. A span shrinks about `BINS`-fold pe
 trillion values take a handful of scans, and only bin counts leave the tasks.
 
 The functions take a frame with the columns `series` and `value`. The caller lists the series,
-such as column names or outcomes, so their number does not depend on the data.
+such as columns or outcomes, so their number does not depend on the data.
 """
 
 import math
@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskqueue.functions.literals import sql_array
 from riskqueue.operators.sizing import collect_bounded, local_table
 
 BINS = 1024
@@ -41,6 +42,12 @@ class Span(NamedTuple):
         return self.high if position == self.before + self.size else None
 
 
+def as_series(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Stack the columns `names` as doubles; `series` is a column's position among them."""
+    values = F.expr(sql_array(f"double({name})" for name in names))
+    return rows.select(*keep, F.posexplode(values).alias("series", "value"))
+
+
 def whole_spans(values: DataFrame) -> dict[Hashable, Span]:
     """The count and range of each series that has non-null values."""
     summary = (

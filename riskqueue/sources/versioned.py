@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskqueue.operators.latest import latest_rows
-from riskqueue.operators.lookups import join_lookup
 from riskqueue.operators.sizing import local_table
 from riskqueue.sources import folders
 
@@ -126,7 +125,7 @@ class KeyedTable(VersionedTable):
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of `read` whose keys occur in `wanted`."""
         stored, keys = self._scan(self._writes(before)), wanted.select(*self.keys).distinct()
-        return self._latest(join_lookup(stored, keys, self.keys, "left_semi"))
+        return self._latest(stored.join(keys, self.keys, "left_semi"))
 
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert `rows`, or let them replace the older rows of their keys."""

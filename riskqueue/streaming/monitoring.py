@@ -75,14 +75,12 @@ def confusion_writer(score_log: DataFrame, folder: str) -> DataStreamWriter:
     )
 
     def recount(batch: DataFrame, batch_no: int) -> None:
-        arrived = batch.select(*scores.schema.names)
-        with cached(scores.lookup(arrived, before=batch_no)) as old:
-            new = current_scores(old.unionByName(arrived))
-            signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
-            cells = confusion_cells(F.expr("sign * label"), F.expr("sign * (1 - label)"))
+        with cached(current_scores(batch)) as arrived:
+            signed = _replacements(arrived, scores.lookup(arrived, before=batch_no))
             usable = signed.where(is_labelled() & has_valid_score())
+            cells = confusion_cells(F.expr("sign * label"), F.expr("sign * (1 - label)"))
             totals.add(usable.groupBy(*totals.keys).agg(*cells), batch_no)
-        scores.merge(arrived, batch_no)
+            scores.merge(arrived, batch_no)
 
     return per_batch(score_log, folder, "confusion", recount)
 
@@ -105,6 +103,21 @@ def stream_confusion_metrics(
     return current_confusion(spark, folder)
 
 
+def _replacements(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each arrived score that is the newest with `sign` 1, and the one it replaces with -1."""
+
+    def entries(scores: DataFrame, name: str, sign: int) -> DataFrame:
+        entry = f"struct(score_id, split, label, risk_score, {sign} AS sign) AS {name}"
+        return scores.selectExpr(*SCORE_KEYS, entry)
+
+    return (
+        entries(arrived, "later", 1)
+        .join(entries(stored, "earlier", -1), list(SCORE_KEYS), "left")
+        .where("earlier IS NULL OR later.score_id > earlier.score_id")
+        .selectExpr("model", "inline(array(later, earlier))")
+    )
+
+
 def _daily_totals(spark: SparkSession, folder: str) -> TotalsTable:
     schema = (
         "model string, score_day date, n_scores bigint, n_failed bigint, n_flagged bigint, "

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskqueue.models.families import RiskModel
 from riskqueue.operators.sizing import local_table
-from riskqueue.sources.model_store import load_model, save_models
+from riskqueue.sources.model_store import load_encoder, load_model, save_models
 from riskqueue.sources.versioned import VersionedTable
 from riskqueue.training.dataset import Dataset
 from riskqueue.training.search import Grid, aucs_of, fit_family, index_of_best
@@ -49,11 +48,14 @@ class ResumableSearch:
         """One row per finished candidate, with the number of the attempt that fitted it."""
         return self._table().read()
 
-    def best(self) -> tuple[int, RiskModel]:
-        """The grid index and saved model of the best candidate so far."""
+    def deliver_best(self, model_dir: str) -> int:
+        """Copy the best candidate so far and its encoder to `model_dir`, and return its index."""
         records = sorted(self.records().select("grid_index", "val_auc").collect())
         index = records[index_of_best(row.val_auc for row in records)].grid_index
-        return index, load_model(self.spark, self._model_dir(index), self.family)
+        encoder = load_encoder(self.spark, self._model_dir(index))
+        model = load_model(self.spark, self._model_dir(index), self.family)
+        save_models(self.spark, model_dir, encoder, {self.family: model})
+        return index
 
     def _table(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/records", _RECORD_SCHEMA)

@@ -217,7 +217,8 @@ def test_a_crashed_search_resumes_without_refitting(spark, dataset, tmp_path, mo
     unbroken = search.grid_search(dataset, "logistic", candidates)
     assert list(records.attempt_no) == [1, 2, 2, 2]
     assert list(records.val_auc) == pytest.approx([trial.val_auc for trial in unbroken])
-    assert reopened(candidates).best()[0] == search.best_trial(unbroken).grid_index
+    best_index = reopened(candidates).deliver_best(str(tmp_path / "best"))
+    assert best_index == search.best_trial(unbroken).grid_index
     with pytest.raises(ValueError, match="another grid"):
         reopened(candidates[::-1]).run(dataset)
 
