@@ -85,8 +85,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
+    print("\n".join(f"{name:28}{summary}" for name, summary in summaries.items()))
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -1,4 +1,8 @@
-"""Jobs that evaluate the models in the score log, and the tuning runs that they belong to."""
+"""Jobs that evaluate the models in the score log, and the tuning runs that they belong to.
+
+Only a model's last scoring of an account counts, and only if the score lies in [0, 1] and the
+outcome is known.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +25,11 @@ HELD_OUT_SPLITS = ("test", "serve")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact AUC and the lift chart's area ratio of every logged model and split."""
+    """Measure how well each logged model orders defaults above non-defaults, per split.
+
+    `auc` is exact and null unless both outcomes occur. `area_ratio` is the same figure on the
+    scale that the published baseline uses.
+    """
     return evaluation.evaluate(evaluable_scores(spark, data_dir), PER_MODEL_AND_SPLIT).select(
         *PER_MODEL_AND_SPLIT,
         "n_defaults",
@@ -32,40 +40,66 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen all logged models cheaply by an AUC with guaranteed bounds."""
+    """Bracket each logged model's AUC without sorting its scores.
+
+    The exact AUC is sure to lie between `auc_low` and `auc_high`, which are at most 0.005 apart.
+    """
     return evaluation.bounded_auc(evaluable_scores(spark, data_dir), PER_MODEL_AND_SPLIT)
 
 
 def auc_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a resampled 95% interval around each model's held-out AUC."""
+    """Show how far each model's held-out AUC might move on other accounts.
+
+    Test and serving scores count together. `auc_low` and `auc_high` span the middle 95% of at
+    least 200 resamples. A model with only one outcome has no row.
+    """
     held_out = evaluable_scores(spark, data_dir).where(F.col("split").isin(*HELD_OUT_SPLITS))
     return uncertainty.bootstrap_auc(held_out, ["model"])
 
 
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The confusion matrix, accuracy, precision, recall and F1 of every logged model and split."""
+    """Count each logged model's right and wrong calls at a threshold of 0.5, per split.
+
+    Precision, recall and F1 concern the defaults, and are 0 where they are undefined.
+    """
     return evaluation.confusion_table(evaluable_scores(spark, data_dir), PER_MODEL_AND_SPLIT)
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full ROC and precision-recall curve of every logged model and split."""
+    """List what every possible threshold would catch, per logged model and split.
+
+    Each distinct score is a `threshold`; `tp` and `fp` count the defaults and non-defaults at or
+    above it. The rates are the points of the ROC and precision-recall curves.
+    """
     return curves.curve_points(evaluable_scores(spark, data_dir), PER_MODEL_AND_SPLIT).drop("f1")
 
 
 def lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lift chart of every logged model and split, by tenths of the accounts."""
+    """Show how strongly defaults concentrate among the highest scores.
+
+    Each logged model and split is cut into tenths, with `decile` 1 the riskiest. `captured_share`
+    adds up the defaults so far, and `lift` compares a tenth's default rate with the whole's.
+    """
     return curves.lift_by_decile(evaluable_scores(spark, data_dir), PER_MODEL_AND_SPLIT)
 
 
 def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each model's threshold by validation F1, and compare it with 0.5 on test."""
+    """Find each logged model's best threshold, since 0.5 is arbitrary.
+
+    The threshold with the highest validation F1 is picked without a look at the test set.
+    `test_f1` and `test_f1_at_half` then show whether it was worth it.
+    """
     scores = checkpoint(evaluable_scores(spark, data_dir).drop("id", "score_id"))
     val, test = (scores.where(F.col("split") == split) for split in ("val", "test"))
     return curves.tuned_thresholds(val, test, ["model"])
 
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check whether each model works equally well for every sex, education and marriage group."""
+    """Look for customer groups that a model serves worse than others.
+
+    Held-out scores are divided by sex, cleaned education and marriage. Each group gets its AUC and
+    the shares of its defaults and non-defaults that are flagged at 0.5.
+    """
     held_out = evaluable_scores(spark, data_dir).where(F.col("split").isin(*HELD_OUT_SPLITS))
     groups = clean(read_table(spark, data_dir, "accounts")).select("id", *CATEGORIES)
     segmented = by_segment(
@@ -84,7 +118,11 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every logged tuning candidate by validation AUC, and mark each family's choice."""
+    """Replay the model selection of earlier tuning runs from their logged scores.
+
+    Every trial gets its `place` within its run and family by validation AUC, the earlier in the
+    grid on ties. The first is `chosen` unless it has no AUC.
+    """
     logged_trials = read_table(spark, data_dir, "model_trials")
     ranked = trials.rank_candidates(evaluable_scores(spark, data_dir), logged_trials)
     return ranked.select(
@@ -93,7 +131,10 @@ def select_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report each run's chosen candidate per family, with its five test metrics."""
+    """Publish `model_metrics`: how each family's chosen candidate did on the test set.
+
+    There is one row per tuning run and family, and `place` orders a run's rows by test AUC.
+    """
     chosen = logged_choices(spark, data_dir)
     report = chosen.orderBy("run_name", "place")
     write_csv_report(report, output_folder(spark, output_dir), "model_metrics")
@@ -103,7 +144,11 @@ def metrics_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def baseline_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare each chosen model with the published result for the same technique."""
+    """Publish `baseline_comparison`: each chosen model's gain over its published counterpart.
+
+    Only the logistic and network families have one; the others keep their row and say so in
+    `note`.
+    """
     tested = logged_choices(spark, data_dir).selectExpr(
         "run_name", "model_family", "model", "test_auc_roc AS test_auc"
     )
@@ -114,7 +159,11 @@ def baseline_comparison(
 
 
 def run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Name each run's winner and split sizes, and what validation alone would have picked."""
+    """Publish `summary`: one record per tuning run, with its winner and the sizes of its sets.
+
+    The winner has the best test AUC among the chosen candidates. Where `best_on_val` differs, the
+    choice leaned on the test set.
+    """
     sizes = trials.split_sizes(
         read_table(spark, data_dir, "model_scores"), read_table(spark, data_dir, "model_trials")
     )
@@ -127,7 +176,11 @@ def run_summary(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def winner_against_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each run's winner against all six published techniques, by AUC and by accuracy."""
+    """Answer whether a run's winner beats the classical techniques, whatever its family.
+
+    There is one row per run and published technique; `improvement_pct` is the relative gain in
+    AUC.
+    """
     winners = trials.winners(logged_choices(spark, data_dir))
     tested = winners.withColumnRenamed("test_auc_roc", "test_auc")
     return baselines.against_all_published(tested).select(
@@ -143,7 +196,11 @@ def winner_against_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auc_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell whether one chosen model's lead in test AUC over another is more than noise."""
+    """Test whether the gaps between a run's chosen models are real.
+
+    Each pair is compared on the test accounts that both scored. An `auc_difference` within about
+    twice its `std_error` could be chance.
+    """
     chosen = logged_choices(spark, data_dir)
     tested = labelled_scores(log_of(spark, data_dir, chosen)).where(F.col("split") == "test")
     return uncertainty.auc_differences(tested, trials.rival_pairs(chosen)).select(

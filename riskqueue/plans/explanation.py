@@ -19,24 +19,37 @@ from riskqueue.workspace import checkpoint, output_folder
 
 
 def explain_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw the fixed-size random sample of encoded accounts that a quick explanation works on."""
+    """Pick 500 random complete accounts with their model inputs, for a quick explanation.
+
+    The same accounts are picked on every run; a smaller portfolio is taken whole.
+    """
     encoder = load_encoder(spark, data_dir)
     encoded = encode_complete(read_table(spark, data_dir, "accounts"), encoder)
     return fixed_size_sample(encoded.select("id", "features"), shapley.EXPLAINED_SAMPLE)
 
 
 def shap_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the saved boosted model's log-odds for every account by exact Shapley values."""
+    """Break each complete account's boosted log-odds down into one share per input.
+
+    The shares are exact Shapley values, and with `base_value` they add up to the account's margin.
+    """
     return _explain_trees(spark, data_dir, "boosted")
 
 
 def shap_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the saved forest's probability for every account by exact Shapley values."""
+    """Break each complete account's forest probability down into one share per input.
+
+    The shares are exact Shapley values, and with `base_value` they add up to the account's risk.
+    """
     return _explain_trees(spark, data_dir, "forest")
 
 
 def shap_model_agnostic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every account's Shapley values under the saved logistic model and network."""
+    """Break each complete account's logistic and network probabilities down by input.
+
+    These models have no exact method, so the Shapley values are estimated against accounts that
+    represent the portfolio. With `base_value` they still add up to the risk.
+    """
     encoder = load_encoder(spark, data_dir)
     encoded = encode_complete(spread(read_table(spark, data_dir, "accounts")), encoder)
     pool = shapley.background_pool(encoded)
@@ -50,14 +63,22 @@ def shap_model_agnostic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank features by how well the saved forest's splits on them separate today's defaults."""
+    """Measure which inputs do the work in the saved forest, on today's accounts.
+
+    `gain` is the Gini impurity that an input's `n_nodes` splits remove among the complete,
+    labelled accounts, and `importance` is its share of all gains.
+    """
     encoder = load_encoder(spark, data_dir)
     encoded = encode_complete(labelled_accounts(spark, data_dir), encoder, keep=["label"])
     return importance.impurity_gains(encoded, load_model(spark, data_dir, "forest"), encoder)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank columns by the AUC that the saved boosted model loses when each is shuffled."""
+    """Measure which columns the saved boosted model cannot do without.
+
+    `auc_loss` is the drop in AUC when accounts swap a column's values at random. A category's
+    indicators move together, and derived features are not recomputed.
+    """
     encoder = load_encoder(spark, data_dir)
     encoded = encode_complete(labelled_accounts(spark, data_dir), encoder, keep=["id", "label"])
     return importance.permutation_losses(encoded, load_model(spark, data_dir, "boosted"), encoder)
@@ -66,7 +87,10 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_top_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Report the 15 features that weigh most in each model's logged explanations."""
+    """Publish `top_features`: the 15 inputs that move each logged model's scores most.
+
+    Strength is the mean absolute Shapley value over the model's well-formed explanations.
+    """
     encoder = load_encoder(spark, data_dir)
     whole = attributions.whole_explanations(read_table(spark, data_dir, "attributions"), encoder)
     strongest = checkpoint(attributions.strongest_features(whole, encoder, ["model"])).select(
@@ -78,14 +102,22 @@ def shap_top_features(
 
 
 def shap_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points of a summary plot: every account's value and contribution for the top features."""
+    """Show in which direction each model's 15 strongest inputs push the risk.
+
+    Every well-formed explanation gives one point per input, its value against its contribution,
+    ready for a beeswarm plot.
+    """
     encoder = load_encoder(spark, data_dir)
     whole = attributions.whole_explanations(read_table(spark, data_dir, "attributions"), encoder)
     return attributions.summary_points(checkpoint(whole), encoder)
 
 
 def priority_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give collectors the three columns that raise the risk most, for each late account."""
+    """Tell a collector why each late account is considered risky.
+
+    Up to three source columns are named, from the live model's logged explanation. An account
+    without one stays on the list, with `reason_no` 0.
+    """
     encoder = load_encoder(spark, data_dir)
     live = read_table(spark, data_dir, "attributions").where(F.col("model") == LIVE_MODEL)
     # These accounts are the head of the ranking, so their ranks do not depend on the others.
@@ -96,7 +128,11 @@ def priority_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the logged explanations that are malformed or do not add up to the model's output."""
+    """List the logged explanations that must not be relied on.
+
+    The `fault` is wrong_length, missing_value, or not_additive if the contributions miss the
+    model's output by more than 0.0001.
+    """
     log = read_table(spark, data_dir, "attributions")
     return attributions.faulty_explanations(log, load_encoder(spark, data_dir))
 

@@ -16,30 +16,46 @@ from riskqueue.workspace import output_folder
 
 
 def clean_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring raw accounts to the documented codes and names, dropping and imputing nothing."""
+    """Give raw accounts consistent column names and codes.
+
+    `pay_0` becomes `pay_1`, stray education and marriage codes become "other", and NaN becomes
+    null. Every account and every other value stays.
+    """
     return cleaning.clean(read_table(spark, data_dir, "accounts"))
 
 
 def derived_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the table `features`: cleaned accounts with six summaries of their history."""
+    """Publish the table `features`: cleaned accounts with six summaries of their history.
+
+    The summaries condense eighteen monthly columns into the mean bill, mean payment, change in the
+    bill, worst and mean status, and the ratio of payments to bills.
+    """
     features = cleaning.feature_table(read_table(spark, data_dir, "accounts"))
     return write_table(features, output_folder(spark, output_dir), "features")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign the labelled accounts to sets of exactly 60, 20 and 20 percent."""
+    """Decide which labelled accounts train, validate and test the models.
+
+    The sets hold exactly 60, 20 and 20 percent and have the same default rate. Membership is
+    random, yet depends only on the ids and labels, so every run agrees.
+    """
     return sampling.stratified_split(labelled_accounts(spark, data_dir).select("id", "label")).rows
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stratified split by the size and default rate of each set."""
+    """Confirm that the split is fair by counting the accounts and defaults in each set."""
     return balance_by_split(stratified_split(spark, data_dir), list(sampling.SPLIT_FRACTIONS))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each labelled account the training weights that offset the rarity of defaults."""
+    """Weigh the labelled accounts so that rare defaults count as much as the rest.
+
+    `balanced_weight` averages 1 and suits logistic models and forests. `boosting_weight` leaves
+    the non-defaults at 1 and lifts only the defaults.
+    """
     outcomes = labelled_accounts(spark, data_dir).select("id", "label")
     counts = sampling.count_labels(outcomes)
     return outcomes.withColumns(
@@ -51,22 +67,31 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oversample_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance the labelled accounts by drawing defaults with replacement, then shuffle them."""
+    """Even out the outcomes by repetition, for models that take no weights.
+
+    Every non-default appears once, beside as many random draws from the defaults, so a default may
+    appear often or never. `row_no` is a shuffled order to train in.
+    """
     outcomes = labelled_accounts(spark, data_dir).select("id", "label")
     balanced = sampling.oversample_defaults(outcomes, sampling.count_labels(outcomes))
     return sampling.shuffled(balanced)
 
 
 def fit_encoder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn categories and scaling from all complete accounts, and save them as an encoder."""
+    """Learn how accounts become model inputs, and publish it as `saved_encoder`.
+
+    All complete accounts count, with or without an outcome. Each category value that occurs gets
+    an indicator, and each number its mean and population deviation.
+    """
     encoder = learn_encoder(cleaning.scorable(read_table(spark, data_dir, "accounts")))
     return save_encoder(spark, output_folder(spark, output_dir), encoder)
 
 
 def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Model-ready train, validation and test sets, encoded with what train alone shows.
+    """Produce the input lists that all four model families are trained and judged on.
 
-    The encoder is saved, and accounts that cannot be used go to the table `set_aside_accounts`.
+    The encoder is learned from the train set alone, so nothing leaks from validation or test, and
+    is published as `saved_encoder`. Incomplete and unlabelled accounts go to `set_aside_accounts`.
     """
     output_dir = output_folder(spark, output_dir)
     accounts = read_table(spark, data_dir, "accounts")
@@ -77,7 +102,11 @@ def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def encode_updated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the saved encoder to each account's newest update, one row per model input."""
+    """Show each updated account as the saved models would see it, one row per input.
+
+    Only an account's newest update counts, and the account is left out if that one is incomplete.
+    A code that the encoder has never met gives zeros, not an error.
+    """
     encoder = load_encoder(spark, data_dir)
     updated = latest_updates(read_table(spark, data_dir, "account_updates"))
     return (

@@ -12,22 +12,27 @@ from riskqueue.workspace import output_folder
 
 
 def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table's shape, the number of usable accounts and the default rate, in one row."""
+    """Say in one row how large the portfolio is and how much of it can be modelled.
+
+    `n_complete` accounts lack no predictor, `n_labelled` have a known outcome, and `default_rate`
+    is taken over the latter.
+    """
     return profiling.overview(read_table(spark, data_dir, "accounts"))
 
 
 def preview_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five raw accounts with the lowest ids."""
+    """Show the five raw accounts with the lowest ids."""
     return profiling.preview(read_table(spark, data_dir, "accounts"))
 
 
 def portfolio_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Count the outcomes, and the education and marriage codes before and after cleaning.
+    """Show how rare defaults are and which stray codes cleaning removes.
 
-    The report `preview` shows five accounts. The report `layout` gives the number of columns and
-    confirms that cleaning has renamed `pay_0` to `pay_1`.
+    There is one row per code of the label, and of education and marriage both raw and cleaned;
+    `share` leaves out accounts without a code. The report `preview` holds five accounts, and
+    `layout` gives the number of columns and confirms that `pay_0` has become `pay_1`.
     """
     output_dir = output_folder(spark, output_dir)
     accounts = read_table(spark, data_dir, "accounts")
@@ -37,43 +42,77 @@ def portfolio_profile(
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw column: missing, distinct and undocumented values, range and mean."""
+    """Check the quality of each raw column before it is trusted.
+
+    Null and NaN count as missing. `n_outside` counts the values that the documentation does not
+    allow, such as a negative payment; they still enter the range, the mean and the exact
+    `n_distinct`.
+    """
     return profiling.profile_columns(read_table(spark, data_dir, "accounts"))
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary statistics of the six derived features, with exact quartiles."""
+    """Summarize the distribution of each derived feature, with exact quartiles.
+
+    Missing values are skipped, `std_value` is the sample deviation, and quartiles are interpolated
+    between neighbouring values.
+    """
     return profiling.describe(feature_table(read_table(spark, data_dir, "accounts")), DERIVED)
 
 
 def describe_features_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of the six derived features, from a single scan."""
+    """Estimate five percentiles of each derived feature in a single scan.
+
+    Use it instead of `describe_features` when a few more scans are too dear. Every
+    `quantile_value` is a value that really occurs.
+    """
     features = feature_table(read_table(spark, data_dir, "accounts"))
     return profiling.sketch_quantiles(features, DERIVED)
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default rate and mean limit by sex, education, marriage, age band and worst delay."""
+    """Find out which kinds of customer default most.
+
+    Each `dimension` divides all accounts: by sex, cleaned education and marriage, decade of age,
+    or worst delay. Accounts without a value form the segment "missing", and only known outcomes
+    enter `default_rate`.
+    """
     return profiling.segment_default_rates(read_table(spark, data_dir, "accounts"))
 
 
 def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How repayment statuses move from each month to the next."""
+    """Measure how often accounts recover or slip further from one month to the next.
+
+    `roll_rate` is the share of those with `from_status` that had `to_status` a month later.
+    `to_month` is 1 for the latest month, and a move with a missing end is not counted.
+    """
     return profiling.roll_rates(read_table(spark, data_dir, "accounts"))
 
 
 def bill_vif(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The variance inflation factor of each monthly bill given the other five."""
+    """Measure how far each monthly bill is just a blend of the other five.
+
+    A high `vif` makes the bill's logistic coefficient unreliable, and above 10 it is marked
+    `strong`. The regressions have no intercept and use the `n` accounts that have all six bills.
+    """
     return collinearity.inflation_factors(clean(read_table(spark, data_dir, "accounts")), BILLS)
 
 
 def drop_collinear_bills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove redundant bills one at a time until no strong collinearity remains."""
+    """Work out which bills to leave out of a linear model.
+
+    Each `round_no` lists the inflation factors of the remaining bills and marks the highest as
+    `dropped`, until none is above 10.
+    """
     return collinearity.eliminate_collinear(clean(read_table(spark, data_dir, "accounts")), BILLS)
 
 
 def bill_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reduce each account's six bills to two principal components, and report their loadings."""
+    """Replace the six overlapping bills by two uncorrelated numbers per account.
+
+    They are the first principal components of the standardized bills, for accounts that have all
+    six. The report `bill_loadings` shows what each is made of and how much variance it keeps.
+    """
     accounts = clean(read_table(spark, data_dir, "accounts"))
     scores, loadings = collinearity.principal_components(accounts, BILLS)
     write_csv_report(loadings.coalesce(1), output_folder(spark, output_dir), "bill_loadings")
@@ -81,6 +120,10 @@ def bill_components(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate all numeric model inputs and the label, to find redundant and predictive ones."""
+    """Show which numeric inputs move together, and which move with the label.
+
+    Each pair appears once, with the names in order, and is measured on the `n` accounts that have
+    both values.
+    """
     features = feature_table(read_table(spark, data_dir, "accounts"))
     return correlations(features, [*NUMERIC_INPUTS, "label"])

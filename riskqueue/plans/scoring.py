@@ -19,22 +19,34 @@ from riskqueue.workspace import checkpoint
 
 
 def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every account with the saved logistic model; incomplete accounts get null."""
+    """Give each account its risk under the saved logistic model.
+
+    `predicted` is 1 from a risk of 0.5 up. An incomplete account keeps its row, with nulls.
+    """
     return _score_all(spark, data_dir, "logistic")
 
 
 def score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every account with the saved random forest; incomplete accounts get null."""
+    """Give each account its risk under the saved forest: the mean of the leaves it reaches.
+
+    `predicted` is 1 from a risk of 0.5 up. An incomplete account keeps its row, with nulls.
+    """
     return _score_all(spark, data_dir, "forest")
 
 
 def score_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every account with the saved neural network; incomplete accounts get null."""
+    """Give each account its risk under the saved network.
+
+    `predicted` is 1 from a risk of 0.5 up. An incomplete account keeps its row, with nulls.
+    """
     return _score_all(spark, data_dir, "network")
 
 
 def score_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every account with the saved boosted trees, as log-odds and as a probability."""
+    """Give each account its risk under the saved boosted trees, and the log-odds as `margin`.
+
+    `predicted` is 1 from a risk of 0.5 up. An incomplete account keeps its row, with nulls.
+    """
     margin = scoring.margin(spark, load_model(spark, data_dir, "boosted"))
     margins = _encoded(spark, data_dir).select("id", margin.alias("margin"))
     risk = scoring.probability_from(F.col("margin"))
@@ -42,7 +54,11 @@ def score_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the labelled accounts with all four saved models in one pass, and evaluate each."""
+    """Find out how good the four saved models are on this portfolio.
+
+    The complete, labelled accounts are scored by all four in one pass. Each family gets its exact
+    AUC and its confusion matrix at 0.5.
+    """
     labelled = labelled_accounts(spark, data_dir)
     encoded = scoring.encode_complete(labelled, load_encoder(spark, data_dir), keep=["label"])
     models = load_models(spark, data_dir)
@@ -57,20 +73,32 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbor_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each labelled account by the default rate of the 25 most similar other accounts."""
+    """Estimate risk without a model, from the outcomes of the 25 most similar accounts.
+
+    Similarity is distance between the saved encoder's inputs, among complete and labelled
+    accounts. A few of the listed neighbours may be only nearly the nearest.
+    """
     labelled = labelled_accounts(spark, data_dir)
     encoded = scoring.encode_complete(labelled, load_encoder(spark, data_dir), keep=["id", "label"])
     return nearest_neighbors(encoded, encoded)
 
 
 def attach_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line up the live model's scores with their accounts, and expose what fails to match."""
+    """Reconcile the live model's scores with the account table.
+
+    Every id on either side gets a `match_status`: unknown_account, unscored, bad_score or ok. Only
+    the last scoring counts, so a failed one is never hidden by an older result.
+    """
     scores = scores_of(read_table(spark, data_dir, "model_scores"))
     return match_scores(read_table(spark, data_dir, "accounts"), scores)
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the live model's inflated scores into default probabilities, keeping their order."""
+    """Translate the live model's scores into real chances of default.
+
+    The model was fitted on rebalanced outcomes, so its scores run high. `calibrated_score` never
+    reverses two accounts and averages to the observed default rate.
+    """
     valid = scores_of(read_table(spark, data_dir, "model_scores")).where(has_valid_score())
     return calibrate(checkpoint(valid.select("id", "label", "risk_score"))).drop("label")
 

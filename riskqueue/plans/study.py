@@ -77,7 +77,11 @@ def _finding(column: str, kind: str) -> Column:
 def exploratory_study(
     spark: SparkSession, data_dir: str, grids: Mapping[str, Grid] = GRIDS
 ) -> DataFrame:
-    """Study the archived CSV lines in one session, and return the findings instead of reports."""
+    """Walk through the archived portfolio as an analyst would, and publish nothing.
+
+    The result holds every table of `study_accounts` in the form of `as_findings`: profile,
+    collinearity, split, model results, explanation and the head of the ranking.
+    """
     checked = deliveries.check_archived_lines(read_table(spark, data_dir, "account_lines"))
     accounts = deliveries.accepted_accounts(deliveries.mark_superseded(checked))
     return as_findings(study_accounts(accounts.select(*ACCOUNT_COLUMNS), grids))

@@ -19,10 +19,11 @@ from riskqueue.workspace import output_folder
 
 
 def upsert_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the updates into the stored accounts, and return the store with each `change_kind`.
+    """Apply the update feed to the stored accounts.
 
-    The job can be stopped and run again: the store stays readable, and updates that it has
-    already seen change nothing.
+    An account's newest update replaces its whole row, nulls included, and `change_kind` says
+    whether it was inserted, updated or kept. The job can be stopped and run again: the store stays
+    readable, and updates that it has seen change nothing.
     """
     accounts = read_table(spark, data_dir, "accounts")
     updates = read_table(spark, data_dir, "account_updates")
@@ -42,10 +43,10 @@ def upsert_accounts(spark: SparkSession, data_dir: str, output_dir: str | None =
 def refresh_ranking(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "boosted"
 ) -> DataFrame:
-    """Bring the published ranking up to date after account updates, and show who moved.
+    """Publish a new ranking after account updates, and list each account's old and new rank.
 
-    The portfolio is scored only if `output_dir` holds no scores yet. After that, only the updated
-    accounts are scored again.
+    The portfolio is scored only if `output_dir` holds no scores yet; after that, only updated
+    accounts are. An account that enters or leaves the ranking has one null rank.
     """
     output_dir = output_folder(spark, output_dir)
     encoder, model = load_encoder(spark, data_dir), load_model(spark, data_dir, family)
@@ -62,13 +63,21 @@ def refresh_ranking(
 
 
 def predictor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check month by month whether the delivered accounts still resemble the portfolio."""
+    """Warn when newly delivered accounts stop looking like the portfolio.
+
+    For each month of updates and each raw predictor, `psi` is the population stability index
+    against `accounts`. An account counts once per month, with its newest update.
+    """
     delivered = monthly_updates(read_table(spark, data_dir, "account_updates"))
     return stability_index(read_table(spark, data_dir, "accounts"), delivered, "month_start")
 
 
 def monthly_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check month by month how well the saved models predict the delivered accounts' outcomes."""
+    """Track whether the saved models get worse over time.
+
+    Each month's newest update per account is scored if it is complete and has an outcome. Every
+    month and family gets its AUC, and its mean score beside the real default rate.
+    """
     delivered = monthly_updates(read_table(spark, data_dir, "account_updates")).where(is_labelled())
     encoder = load_encoder(spark, data_dir)
     encoded = encode_complete(delivered, encoder, keep=["month_start", "label"])

@@ -53,7 +53,11 @@ def upsert_writer(updates: DataFrame, folder: str) -> DataStreamWriter:
 def stream_load_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the feature table current while the archived CSV files arrive in a folder."""
+    """Backfill the feature table by streaming the archived CSV files through `load_writer`.
+
+    Each account ends up as its last line describes it, whichever file arrived first. Faulty lines
+    go to the quarantine and never stop the stream.
+    """
     folder = output_folder(spark, output_dir)
     replay_deliveries(spark, data_dir, load_writer, folder)
     return (
@@ -66,7 +70,11 @@ def stream_load_accounts(
 def stream_upsert_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the stored accounts current from the update feed, despite repeated and late rows."""
+    """Backfill the account store by streaming the update feed through `upsert_writer`.
+
+    The store starts as `accounts`. `update_id` names the update that an account holds now; an
+    older one that arrives later never displaces it.
+    """
     folder = output_folder(spark, output_dir)
     store = stores.account_store(spark, folder)
     stores.seed(store, nan_to_null(read_table(spark, data_dir, "accounts")))

@@ -88,7 +88,11 @@ def confusion_writer(score_log: DataFrame, folder: str) -> DataStreamWriter:
 def stream_score_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Watch each model's daily volume, failures and score level; rows may be a week late."""
+    """Backfill the daily health table by streaming the score log through `activity_writer`.
+
+    Per model and day of scoring, it counts all scorings, those without a valid score and those
+    that flag a default. Rows that arrive over a week late are ignored.
+    """
     folder = output_folder(spark, output_dir)
     replay_feed(spark, data_dir, "model_scores", activity_writer, folder)
     return daily_activity(spark, folder)
@@ -97,7 +101,11 @@ def stream_score_monitor(
 def stream_confusion_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each model's confusion matrix current while second scorings replace first ones."""
+    """Backfill live confusion matrices by streaming the score log through `confusion_writer`.
+
+    A new scoring of an account takes the place of the old, so the counts end up equal to those of
+    the batch job `confusion_metrics`.
+    """
     folder = output_folder(spark, output_dir)
     replay_feed(spark, data_dir, "model_scores", confusion_writer, folder)
     return current_confusion(spark, folder)

@@ -78,7 +78,10 @@ def alert_writer(updates: DataFrame, folder: str) -> DataStreamWriter:
 def stream_score_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "boosted"
 ) -> DataFrame:
-    """Score each account update as it arrives, and append its risk and priority to a log."""
+    """Backfill the score log by streaming the update feed through `score_writer`.
+
+    Every update is logged once, even a late or superseded one. An incomplete update has no risk.
+    """
     folder = output_folder(spark, output_dir)
     encoder, model = load_encoder(spark, data_dir), load_model(spark, data_dir, family)
     replay_feed(spark, data_dir, "account_updates", score_writer, folder, encoder, model)
@@ -88,7 +91,10 @@ def stream_score_updates(
 def stream_top_priority(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, family: str = "boosted"
 ) -> DataFrame:
-    """Keep the ten most urgent accounts current as updates raise and lower priorities."""
+    """Backfill the live top ten by streaming the update feed through `top_priority_writer`.
+
+    The list starts from `accounts` and ends as the head of the ranking of everyone's newest state.
+    """
     folder = output_folder(spark, output_dir)
     encoder, model = load_encoder(spark, data_dir), load_model(spark, data_dir, family)
     portfolio = score_priorities(read_table(spark, data_dir, "accounts"), encoder, model)
@@ -100,7 +106,11 @@ def stream_top_priority(
 def stream_delay_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Alert collections whenever an update shows an account falling further behind."""
+    """Backfill the alert log by streaming the update feed through `alert_writer`.
+
+    An alert means that the latest month's delay rose from `old_delay` to `new_delay`. Stale
+    updates raise none, and none is ever withdrawn.
+    """
     folder = output_folder(spark, output_dir)
     portfolio = current_delays(read_table(spark, data_dir, "accounts"))
     stores.seed(stores.delay_store(spark, folder), portfolio)
