@@ -21,6 +21,16 @@ class ModelInput(NamedTuple):
     center: float = 0.0
     spread: float = 1.0
 
+    @classmethod
+    def indicator(cls, column: str, category: int) -> "ModelInput":
+        """The input that is 1 where `column` equals `category`, named like `cat__SEX_2`."""
+        return cls(f"cat__{column.upper()}_{category}", column, "cat", category)
+
+    @classmethod
+    def standardized(cls, column: str, center: float = 0.0, spread: float = 1.0) -> "ModelInput":
+        """The input (`column` - `center`) / `spread`, named like `num__AGE`."""
+        return cls(f"num__{column.upper()}", column, "num", center=center, spread=spread)
+
     def unscaled_sql(self) -> str:
         """The input's value before standardization, as an SQL expression."""
         comparison = f" <=> {self.category}" if self.kind == "cat" else ""

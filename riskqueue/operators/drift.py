@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskqueue.operators.cleaning import nan_to_null
-from riskqueue.operators.profiling import as_series
-from riskqueue.operators.selection import values_at, whole_spans
+from riskqueue.operators.selection import as_series, values_at, whole_spans
 from riskqueue.operators.sizing import local_table
 from riskqueue.schema import AMOUNTS, RAW_PREDICTORS
 from riskqueue.workspace import checkpoint

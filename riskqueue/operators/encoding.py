@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskqueue.models.encoder import MAX_INPUTS, Encoder, ModelInput
+from riskqueue.operators.selection import as_series
 from riskqueue.operators.sizing import collect_bounded
 from riskqueue.schema import CATEGORIES, NUMERIC_INPUTS
 
@@ -17,10 +18,28 @@ def learn_encoder(
 ) -> Encoder:
     """One indicator per category value seen in `train`, then each number standardized.
 
-    `train` is a feature table of complete accounts. Categories that it lacks are skipped.
+    `train` is a feature table of complete accounts, and is scanned once. Categories that it
+    lacks are skipped.
     """
-    present = [name for name in categories if name in train.columns]
-    return Encoder((*_indicators(train, present), *_standardized(train, numbers)))
+    categories = [name for name in categories if name in train.columns]
+    sources = [*categories, *numbers]
+    code = F.when(F.col("series") < len(categories), F.col("value").cast("int"))
+    per_input = (
+        as_series(train, sources)
+        .dropna()
+        .groupBy("series", code.alias("code"))
+        .agg(center_and_spread("value").alias("scale"))
+    )
+    found = collect_bounded(per_input, MAX_INPUTS, "numbers and category values")
+    indicators, scales = [], {}
+    for row in found.sort_by([("series", "ascending"), ("code", "ascending")]).to_pylist():
+        name = sources[row["series"]]
+        if name in categories:
+            indicators.append(ModelInput.indicator(name, row["code"]))
+        else:
+            scales[name] = row["scale"]
+    standardized = [ModelInput.standardized(name, **scales.get(name, {})) for name in numbers]
+    return Encoder((*indicators, *standardized))
 
 
 def center_and_spread(name: str) -> Column:
@@ -29,24 +48,3 @@ def center_and_spread(name: str) -> Column:
     varies = f"min({name}) < max({name})"
     center = f"if({varies}, avg({name}), coalesce(double(min({name})), 0))"
     return F.expr(f"struct({center} AS center, if({varies}, stddev_pop({name}), 1) AS spread)")
-
-
-def _indicators(train: DataFrame, names: Sequence[str]) -> list[ModelInput]:
-    if not names:
-        return []
-    codes = train.select(F.posexplode(F.array(*names)).alias("source_no", "code"))
-    rows = collect_bounded(codes.dropna().distinct(), MAX_INPUTS, "category values").to_pydict()
-    return [
-        ModelInput(f"cat__{names[source_no].upper()}_{code}", names[source_no], "cat", code)
-        for source_no, code in sorted(zip(rows["source_no"], rows["code"]))
-    ]
-
-
-def _standardized(train: DataFrame, names: Sequence[str]) -> list[ModelInput]:
-    if not names:
-        return []
-    scales = train.agg(*(center_and_spread(name).alias(name) for name in names)).first()
-    return [
-        ModelInput(f"num__{name.upper()}", name, "num", center=center, spread=spread)
-        for name, (center, spread) in zip(names, scales)
-    ]

@@ -17,7 +17,7 @@ from riskqueue.functions.metrics import (
     confusion_measures,
 )
 from riskqueue.operators.lookups import join_lookup
-from riskqueue.operators.ordering import SLICE, sliced, sum_before
+from riskqueue.operators.ordering import SLICE, slice_per_task, sliced, sum_before
 from riskqueue.workspace import checkpoint
 
 AUC_TOLERANCE = 0.005
@@ -51,7 +51,7 @@ def evaluate(
     """
     defaults, non_defaults = F.col("defaults"), F.col("non_defaults")
     slices = (
-        sliced(score_counts(scores, by), ["risk_score"], by)
+        slice_per_task(sliced(score_counts(scores, by), ["risk_score"], by))
         .withColumn("lower", sum_before("non_defaults", ["risk_score"], [SLICE, *by]))
         .groupBy(SLICE, *by)
         .agg(

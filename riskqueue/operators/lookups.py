@@ -12,22 +12,28 @@ HOT_KEYS = 10_000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join `rows` with a narrow `lookup` that has a few rows per key: inner, left or left_semi.
 
-    A lookup of up to `MAX_BROADCAST_ROWS` is broadcast, so `rows` stay where they are. Of a
-    larger one, only the entries for the `HOT_KEYS` most frequent keys are. The other rows are
-    shuffled, and none of their keys can hold more than one in `HOT_KEYS` of them.
+    A lookup of up to `max_rows` is broadcast, so `rows` stay where they are. Of a larger one,
+    only the entries for the `HOT_KEYS` most frequent keys are. The other rows are shuffled, and
+    none of their keys can hold more than one in `HOT_KEYS` of all rows.
     """
     keys = list(keys)
-    entries = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if entries.num_rows <= MAX_BROADCAST_ROWS:
+    entries = lookup.limit(max_rows + 1).toArrow()
+    if entries.num_rows <= max_rows:
         whole = rows.sparkSession.createDataFrame(entries, lookup.schema)
         return rows.join(F.broadcast(whole), keys, how)
     lookup = checkpoint(lookup)
-    frequent = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS).drop("count")
-    hot = F.broadcast(checkpoint(frequent))
-    hot_entries = F.broadcast(lookup.join(hot, keys, "left_semi"))
-    hot_rows = rows.join(hot, keys, "left_semi").join(hot_entries, keys, how)
-    return rows.join(hot, keys, "left_anti").join(lookup, keys, how).unionByName(hot_rows)
+    # Wrapped in a struct, null is a key like any other, and may be the hottest.
+    key = F.struct(*keys)
+    frequent = rows.groupBy(key.alias("_hot")).count().orderBy(F.desc("count")).limit(HOT_KEYS)
+    hot, is_hot = F.broadcast(checkpoint(frequent.select("_hot"))), key == F.col("_hot")
+    hot_entries = F.broadcast(lookup.join(hot, is_hot, "left_semi"))
+    hot_rows = rows.join(hot, is_hot, "left_semi").join(hot_entries, keys, how)
+    return rows.join(hot, is_hot, "left_anti").join(lookup, keys, how).unionByName(hot_rows)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskqueue.functions.literals import sql_array
 from riskqueue.operators.lookups import join_lookup
+from riskqueue.operators.sizing import shuffle_partitions
 from riskqueue.workspace import checkpoint
 
 SLICE = "_slice"
@@ -29,6 +30,11 @@ def sliced(frame: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
     return frame.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def slice_per_task(rows: DataFrame) -> DataFrame:
+    """Prepare for a window within slices, whose own hashing would put several in one task."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+
+
 def preceding(order: Order, by: Sequence[str]) -> WindowSpec:
     """The window of the rows before the current one."""
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -82,7 +88,7 @@ def with_running_totals(
         f"{name}_before": F.col(f"{name}_before") + sum_before(name, order, [SLICE, *by])
         for name in names
     }
-    return _join_slices(rows, carried, by).withColumns(running).drop(SLICE)
+    return slice_per_task(_join_slices(rows, carried, by)).withColumns(running).drop(SLICE)
 
 
 def with_running_max(
@@ -98,7 +104,7 @@ def with_running_max(
         .where(F.col(before).isNotNull())
     )
     running = F.greatest(before, F.max(name).over(preceding(order, [SLICE, *by])))
-    return _join_slices(rows, carried, by).withColumn(before, running).drop(SLICE)
+    return slice_per_task(_join_slices(rows, carried, by)).withColumn(before, running).drop(SLICE)
 
 
 def _with_offsets(ordered: DataFrame, slices: DataFrame) -> DataFrame:

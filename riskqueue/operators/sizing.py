@@ -34,10 +34,14 @@ def spread(accounts: DataFrame) -> DataFrame:
     return accounts.repartition(cores, "id")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def costly_groups(rows: DataFrame, *keys: str) -> GroupedData:
     """Group for work that is heavy per byte, whose tasks adaptive execution must not merge."""
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_tasks, *keys).groupBy(*keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
 
 def part_count(n_rows: int, wanted: int, min_rows: int, max_rows: int) -> int:

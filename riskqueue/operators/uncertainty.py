@@ -120,12 +120,13 @@ def _resample_chunk(chunk: pa.Table) -> pa.Table:
     chunk = chunk.sort_by("risk_score")
     random = np.random.default_rng(chunk["seed"][0].as_py() % 2**64)
     observed = np.stack([chunk["defaults"].to_numpy(), chunk["non_defaults"].to_numpy()])
-    occupied, drawn = np.flatnonzero(observed), observed.astype(float)
-    means, (defaults, others) = drawn.take(occupied), drawn
+    occupied, counts = np.flatnonzero(observed), observed.astype(float)
     totals = np.empty((chunk["resamples"][0].as_py() + 1, 3))
     for resample in range(len(totals)):
+        if resample:
+            counts.put(occupied, random.poisson(observed.take(occupied)))
+        defaults, others = counts
         totals[resample] = defaults.sum(), others.sum(), defaults @ (others.cumsum() - others / 2)
-        drawn.put(occupied, random.poisson(means))
     return pa.table(
         {
             "part": pa.repeat(chunk["part"][0], len(totals)),

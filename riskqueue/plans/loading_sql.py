@@ -1,7 +1,7 @@
 """What the jobs in `loading` return, in DuckDB SQL."""
 
 from riskqueue.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, AMOUNTS
-from riskqueue.sources.deliveries import HEADER_NAMES
+from riskqueue.sources.records import HEADER_NAMES
 
 _SPACE = "chr(32) || chr(9) || chr(11) || chr(12) || chr(13)"
 _INTEGER = "[+-]?[0-9]+"

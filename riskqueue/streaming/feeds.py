@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskqueue.operators.batches import ship_package
-
 MAX_DISORDER = "1 day"
 
 
@@ -26,7 +24,6 @@ def once_each(feed: DataFrame, key: str, max_disorder: str = MAX_DISORDER) -> Da
     has moved `max_disorder` past it. The feed must keep to the order of `received_at` within that
     margin. How old the reported event itself is does not matter.
     """
-    ship_package(feed.sparkSession)
 
     # Spark shuffles a stream before it removes any copy, so a flood of them would hit one task.
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
