@@ -146,7 +146,8 @@ def _deal(
 def oversample_defaults(accounts: DataFrame, counts: LabelCounts, seed: int = SEED) -> DataFrame:
     """Keep every non-default and draw as many defaults, with replacement.
 
-    `copy_no` tells the copies of one account apart. `counts` must be those of `accounts`.
+    `copy_no` tells the copies of one account apart. `counts` must be those of `accounts`. Draws
+    pile up on one default only if there are few, and then adaptive execution broadcasts those.
     """
     kept = accounts.where(F.col("label") == 0).withColumn("copy_no", F.lit(0).cast("bigint"))
     if not counts.defaults:

@@ -5,7 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskqueue.models.encoder import Encoder
 from riskqueue.operators import attributions, importance, shapley
+from riskqueue.operators.cleaning import scorable
 from riskqueue.operators.latest import LIVE_MODEL
 from riskqueue.operators.priority import rank_by_priority
 from riskqueue.operators.sampling import fixed_size_sample
@@ -23,9 +25,9 @@ def explain_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The same accounts are picked on every run; a smaller portfolio is taken whole.
     """
-    encoder = load_encoder(spark, data_dir)
-    encoded = encode_complete(read_table(spark, data_dir, "accounts"), encoder)
-    return fixed_size_sample(encoded.select("id", "features"), shapley.EXPLAINED_SAMPLE)
+    complete = scorable(read_table(spark, data_dir, "accounts"))
+    sample = fixed_size_sample(complete, shapley.EXPLAINED_SAMPLE)
+    return sample.select("sample_no", "id", load_encoder(spark, data_dir).features())
 
 
 def shap_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def shap_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The shares are exact Shapley values, and with `base_value` they add up to the account's margin.
     """
-    return _explain_trees(spark, data_dir, "boosted")
+    return attributions.by_feature(*_explain_portfolio(spark, data_dir, "boosted"))
 
 
 def shap_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,7 @@ def shap_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The shares are exact Shapley values, and with `base_value` they add up to the account's risk.
     """
-    return _explain_trees(spark, data_dir, "forest")
+    return attributions.by_feature(*_explain_portfolio(spark, data_dir, "forest"))
 
 
 def shap_model_agnostic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +64,18 @@ def shap_model_agnostic(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def portfolio_top_features(
+    spark: SparkSession, data_dir: str, family: str = "boosted"
+) -> DataFrame:
+    """Name the 15 inputs that move a saved model's scores most, over the whole portfolio.
+
+    This is the full run's `top_features` without the sampling: every complete account is
+    explained, and only the means of the absolute Shapley values leave the tasks.
+    """
+    strongest = attributions.strongest_features(*_explain_portfolio(spark, data_dir, family))
+    return strongest.select("place", "feature", "mean_abs_shap", "n_accounts")
+
+
 def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure which inputs do the work in the saved forest, on today's accounts.
 
@@ -137,8 +151,9 @@ def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributions.faulty_explanations(log, load_encoder(spark, data_dir))
 
 
-def _explain_trees(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
+def _explain_portfolio(
+    spark: SparkSession, data_dir: str, family: str
+) -> tuple[DataFrame, Encoder]:
     encoder = load_encoder(spark, data_dir)
     encoded = encode_complete(spread(read_table(spark, data_dir, "accounts")), encoder)
-    explained = shapley.explain_trees(encoded, load_model(spark, data_dir, family))
-    return attributions.by_feature(explained, encoder)
+    return shapley.explain(encoded, load_model(spark, data_dir, family)), encoder

@@ -117,6 +117,15 @@ def test_saved_tree_models_are_explained_additively(spark, tiny_dir):
         np.testing.assert_allclose(totals, output(inputs.to_numpy()), atol=1e-10)
 
 
+def test_the_strongest_features_follow_from_all_accounts_values(spark, tiny_dir):
+    explained = explanation.shap_boosted(spark, tiny_dir).toPandas()
+    expected = explained.shap_value.abs().groupby(explained.feature).mean().nlargest(15)
+    found = explanation.portfolio_top_features(spark, tiny_dir).toPandas().sort_values("place")
+    assert list(found.feature) == list(expected.index)
+    np.testing.assert_allclose(found.mean_abs_shap, expected)
+    assert set(found.n_accounts) == {explained.id.nunique()}
+
+
 def test_saved_dense_models_are_explained_close_to_a_long_simulation(spark, small_dir):
     inputs = encoded_accounts(spark, small_dir)
     rows, random = inputs.to_numpy(), np.random.default_rng(7)

@@ -1,6 +1,7 @@
 """Model fitting and search, judged by optimality conditions and held-out accuracy."""
 
 import json
+import math
 from functools import partial
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from riskqueue.functions.draws import SEED
 from riskqueue.models.dense import log_loss, sigmoid
 from riskqueue.models.families import FAMILIES
+from riskqueue.operators import shapley
 from riskqueue.operators.cleaning import trainable
 from riskqueue.operators.encoding import learn_encoder
 from riskqueue.operators.sampling import LabelCounts
@@ -23,7 +25,7 @@ from riskqueue.sources.model_store import load_encoder, load_model
 from riskqueue.sources.tables import read_table
 from riskqueue.training import blocks, ensembles, halving, network, resumable, search
 from riskqueue.training.dataset import TrainingSet
-from tests.helpers import QUICK_GRIDS, pairwise_auc
+from tests.helpers import QUICK_GRIDS, account, pairwise_auc, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +57,24 @@ def test_each_family_learns_and_delivers_its_model(spark, small_dir, delay_auc,
     assert again.risk_score[scores.index].equals(scores.risk_score)
 
 
+def test_all_families_find_a_planted_rule_among_odd_rows(spark, tmp_path):
+    random = np.random.default_rng(1)
+    histories = random.integers(-2, 4, (600, 6)).tolist()
+    rows = [
+        account(2**40 + number, statuses, random.normal(0, 1e4), label=int(statuses[0] > 1))
+        for number, statuses in enumerate(histories)
+    ]
+    rows += [account(number, bills=1e15, education=99) for number in range(5)]
+    rows += [account(10 + number) for number in range(300)]
+    unusable = [account(-1, bills=math.nan), account(-2, None), account(-3, label=None)]
+    data_dir = write_tables(tmp_path, accounts=rows + unusable)
+    trials = training.train_all_models(spark, data_dir, grids=QUICK_GRIDS).where("chosen")
+    assert [row.test_auc > 0.97 for row in trials.collect()] == [True] * 4
+    scores = training.train_logistic(spark, data_dir).toPandas().set_index("id").risk_score
+    assert sorted(scores.index) == sorted(row["id"] for row in rows)
+    assert scores.between(0, 1).all() and scores[range(10, 310)].nunique() == 1
+
+
 def test_newton_reaches_the_same_optimum_as_mllib(dataset):
     train = dataset.train
     (model,) = search.fit_family(train, "logistic", [{"C": 0.1}])
@@ -127,6 +147,14 @@ def test_forests_have_their_shape_and_a_bounded_size(dataset, monkeypatch):
     assert np.bincount(bounded.nodes.tree_no[bounded.is_leaf]).max() <= 16
 
 
+def test_a_fully_grown_forest_is_explained_additively(dataset):
+    (forest,) = ensembles.fit_forests(dataset.train, [{"n_estimators": 3, "max_depth": None}])
+    found = shapley.explain(dataset.part("val"), forest).toPandas()
+    totals = found.base_value + np.stack(found.shap_values).sum(axis=1)
+    risks = forest.probability(np.stack(found.feature_values))
+    np.testing.assert_allclose(totals, risks, atol=1e-10)
+
+
 def test_the_network_gradient_matches_finite_differences():
     candidate = network.Candidate(4, {"hidden_layer_sizes": (5, 3), "alpha": 0.3})
     random = np.random.default_rng(0)
