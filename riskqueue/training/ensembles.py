@@ -51,7 +51,8 @@ def fit_forests(train: TrainingSet, candidates: Sequence[Mapping]) -> list[TreeE
     shapes = [(params["n_estimators"], params["max_depth"] or DEPTH_LIMIT) for params in candidates]
     n_trees, depth = map(max, zip(*shapes))
     is_bounded = train.counts.total <= FULL_GROWTH_ROWS or 2**depth <= MAX_LEAVES
-    rows = mllib_rows(train, train.counts.balanced_weights())
+    first_trees = range(0, n_trees, TREES_PER_FIT)
+    rows = mllib_rows(train, train.counts.balanced_weights(), n_fits=len(first_trees))
 
     def grow(first_tree: int) -> Nodes:
         forest = RandomForestRegressor(
@@ -68,7 +69,7 @@ def fit_forests(train: TrainingSet, candidates: Sequence[Mapping]) -> list[TreeE
         nodes = export_nodes(spark, forest.fit(rows))
         return nodes._replace(tree_no=nodes.tree_no + first_tree)
 
-    parts = side_by_side(spark, grow, range(0, n_trees, TREES_PER_FIT))
+    parts = side_by_side(spark, grow, first_trees)
     forest = TreeEnsemble.of(Nodes(*map(np.concatenate, zip(*parts))), boosted=False)
     return [forest.cut(*shape) for shape in shapes]
 
@@ -79,10 +80,10 @@ def fit_boosted(train: TrainingSet, candidates: Sequence[Mapping]) -> list[TreeE
     They minimize the log-loss, with the defaults weighted up to equal the non-defaults.
     """
     spark = train.rows.sparkSession
-    rows = mllib_rows(train, train.counts.boosting_weights())
     settings = [(params["max_depth"], params["learning_rate"]) for params in candidates]
     sizes = [params["n_estimators"] for params in candidates]
     most_trees = dict(sorted(zip(settings, sizes)))
+    rows = mllib_rows(train, train.counts.boosting_weights(), n_fits=len(most_trees))
 
     def boost(setting: tuple[int, float]) -> TreeEnsemble:
         depth, rate = setting
@@ -103,10 +104,15 @@ def fit_boosted(train: TrainingSet, candidates: Sequence[Mapping]) -> list[TreeE
     return [longest[setting].cut(size, DEPTH_LIMIT) for setting, size in zip(settings, sizes)]
 
 
-def mllib_rows(train: TrainingSet, weights: ClassWeights) -> DataFrame:
-    """The training set as MLlib reads it. Its draws follow the row order, so that is fixed here."""
+def mllib_rows(train: TrainingSet, weights: ClassWeights, n_fits: int = 1) -> DataFrame:
+    """The training set as MLlib reads it. Its draws follow the row order, so that is fixed here.
+
+    Every partition sends a histogram for every node, so there are only as many as `n_fits`
+    concurrent fits need to keep the cores busy.
+    """
     cores = train.rows.sparkSession.sparkContext.defaultParallelism
-    n_partitions = part_count(train.counts.total, cores, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS)
+    wanted = min(cores, math.ceil(2 * cores / n_fits))
+    n_partitions = part_count(train.counts.total, wanted, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS)
     ordered = train.rows.repartition(n_partitions, "id").sortWithinPartitions("id")
     return checkpoint(
         ordered.select(
