@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskqueue.functions.literals import sql_double
+from riskqueue.functions.predicates import is_complete
 from riskqueue.operators.batches import ship_package
 from riskqueue.operators.sizing import local_table
 
@@ -29,12 +30,14 @@ _FIGURES = {
 def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each pair of columns, over the rows in which both have a value.
 
-    Values are first shifted by their column's mean, which keeps large amounts from cancelling. A
-    column that is constant on a pair's rows gives null.
+    Values are first shifted by their mean, which keeps large amounts from cancelling. Where
+    possible it is taken over the rows without gaps, since those belong to every pair. A column
+    that is constant on a pair's rows gives null.
     """
     ship_package(rows.sparkSession)
     names = sorted(names)
-    means = rows.selectExpr(*(f"coalesce(avg({name}), 0)" for name in names)).first()
+    typical = [f"coalesce(avg({name}) FILTER (WHERE whole), avg({name}), 0)" for name in names]
+    means = rows.withColumn("whole", is_complete(names)).selectExpr(*typical).first()
     shifted = rows.selectExpr(
         *(f"{name} - {sql_double(mean)} AS {name}" for name, mean in zip(names, means))
     )

@@ -88,7 +88,7 @@ def fit_encoder(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def design_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Produce the input lists that all four model families are trained and judged on.
+    """Produce the input lists that all four model families are trained and tested on.
 
     The encoder is learned from the train set alone, so nothing leaks from validation or test, and
     is published as `saved_encoder`. Incomplete and unlabelled accounts go to `set_aside_accounts`.

@@ -28,7 +28,7 @@ class Section(NamedTuple):
 
 
 def study_accounts(accounts: DataFrame, grids: Mapping[str, Grid] = GRIDS) -> dict[str, Section]:
-    """Profile raw accounts, tune and explain models, and review the ranking.
+    """Profile raw accounts, tune and explain models, and look over the ranking.
 
     In a notebook, show or plot the tables one by one; they are in the order of the work.
     """

@@ -37,7 +37,7 @@ TREES_PER_FIT = 50
 FOREST_BINS = 32
 BOOSTING_BINS = 64
 
-_MIN_PARTITION_ROWS = 20_000
+_MIN_PARTITION_ROWS = 8192
 _MAX_PARTITION_ROWS = 250_000
 
 

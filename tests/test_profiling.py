@@ -87,6 +87,13 @@ def test_correlations_survive_gaps_large_offsets_and_constant_columns(spark):
     }
 
 
+def test_a_huge_amount_outside_a_pairs_rows_does_not_blur_it(spark):
+    made = [(0.1, 0.3), (0.2, 0.1), (0.4, 0.9), (0.8, 0.7)]
+    rows = local_table(spark, [*made, (1e15, None)], "a double, b double")
+    expected = np.corrcoef(np.transpose(made))[0, 1]
+    assert correlations(rows, "ab").first().correlation == pytest.approx(expected, rel=1e-12)
+
+
 def test_describing_columns_with_one_value_or_none(spark):
     rows = local_table(spark, [(3, None), (None, None)], "one int, none double")
     assert describe(rows, ["one", "none"]).collect() == [

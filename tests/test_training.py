@@ -1,4 +1,4 @@
-"""Model fitting and search, judged by optimality conditions and held-out accuracy."""
+"""Model fitting and search, checked by optimality conditions and held-out accuracy."""
 
 import json
 import math
