@@ -22,7 +22,7 @@ def once_each(feed: DataFrame, key: str, max_disorder: str = MAX_DISORDER) -> Da
 
     Copies are identical, their `received_at` included, so a key is remembered only until the feed
     has moved `max_disorder` past it. The feed must keep to the order of `received_at` within that
-    margin. How old the reported event itself is does not matter.
+    margin, or its stragglers are dropped. How old the reported event itself is does not matter.
     """
 
     # Spark shuffles a stream before it removes any copy, so a flood of them would hit one task.
@@ -30,9 +30,11 @@ def once_each(feed: DataFrame, key: str, max_disorder: str = MAX_DISORDER) -> Da
         for batch in batches:
             yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
+    # The watermark starts at 1970, so a placeholder time of that day would count as late.
+    arrival = F.timestamp_micros(F.greatest(received_micros(), F.lit(1_000_000)))
     return (
         feed.mapInArrow(thin_out, feed.schema)
-        .withColumn("_arrival", F.timestamp_micros(received_micros()))
+        .withColumn("_arrival", arrival)
         .withWatermark("_arrival", max_disorder)
         .dropDuplicates([key, "_arrival"])
         .drop("_arrival")

@@ -96,6 +96,15 @@ def test_a_copy_in_a_later_batch_is_not_scored_again(spark, tiny_dir, tmp_path):
     assert [(row.update_id, row.risk_score is None) for row in log] == [(1, False), (2, True)]
 
 
+def test_an_update_with_a_placeholder_arrival_time_is_scored(spark, tiny_dir, tmp_path):
+    undated = {**update(1, 7, 2, true_at=0, arrives=0), "received_at": datetime(1970, 1, 1)}
+    model = load_encoder(spark, tiny_dir), load_model(spark, tiny_dir, "logistic")
+    batches = [[undated], [undated, update(2, 7, 2, true_at=1, arrives=1)]]
+    run_in_batches(spark, tmp_path, "account_updates", batches, priorities.score_writer, *model)
+    log = priorities.read_score_log(spark, str(tmp_path))
+    assert sorted(row.update_id for row in log.collect()) == [1, 2]
+
+
 def test_an_account_that_recovers_gives_way_on_the_top_list(spark, tiny_dir, tmp_path):
     portfolio = [account(number, statuses=3) for number in range(11)]
     feed = [update(1, 0, status=9, true_at=0, arrives=0), update(2, 0, -1, true_at=1, arrives=90)]
