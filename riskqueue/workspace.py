@@ -4,6 +4,7 @@ Checkpoints, scratch tables and default outputs all go to the shared folder that
 names in `spark.checkpoint.dir`.
 """
 
+import logging
 import re
 import tempfile
 import threading
@@ -13,9 +14,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskqueue.sources.folders import remove_own_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A local property, which threads that run fits side by side inherit.
+_SCOPE_PROPERTY = "riskqueue.temporary.scope"
+
+logger = logging.getLogger(__name__)
+
 _setup_lock = threading.Lock()
+_folders_by_scope: dict[str, list[str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,14 +50,49 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job publishes: the caller's folder, or else a new one."""
-    return output_dir or scratch_folder(spark, "output")
+    """Where a job publishes: the caller's folder, or else a new one, which is logged."""
+    if not output_dir:
+        output_dir = scratch_folder(spark, "output")
+        logger.warning("No output folder was given; publishing to %s", output_dir)
+    return output_dir
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, keeping its partitions and their order."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (folders := _temporary_folders(frame.sparkSession)) is not None:
+        folders.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
+
+
+def staged(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once into the shared folder as Parquet, for readers of a few columns each."""
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "staged")
+    if (folders := _temporary_folders(spark)) is not None:
+        folders.append(path)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove what `checkpoint` and `staged` store within a block of code when the block ends."""
+    context, scope = spark.sparkContext, uuid.uuid4().hex
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    _folders_by_scope[scope] = []
+    context.setLocalProperty(_SCOPE_PROPERTY, scope)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        for folder in _folders_by_scope.pop(scope):
+            remove_own_folder(spark, folder)
+
+
+def _temporary_folders(spark: SparkSession) -> list[str] | None:
+    return _folders_by_scope.get(spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY))
 
 
 @contextmanager

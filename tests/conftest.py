@@ -30,6 +30,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,6 +47,12 @@ def small_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root: Path) -> str:
+    """Tables with some tens of thousands of accounts."""
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture
 def many_tasks(spark: SparkSession) -> Iterator[None]:
     """Keep small shuffles from being merged into one task, so that groups really get split."""
