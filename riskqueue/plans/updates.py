@@ -8,12 +8,11 @@ from riskqueue.operators.cleaning import nan_to_null
 from riskqueue.operators.drift import stability_index
 from riskqueue.operators.evaluation import evaluate
 from riskqueue.operators.latest import latest_updates, monthly_updates
-from riskqueue.operators.lookups import join_lookup
 from riskqueue.operators.priority import rank_by_priority, rank_changes
 from riskqueue.operators.scoring import encode_complete, score_priorities, score_with_each
 from riskqueue.schema import ACCOUNT_COLUMNS, UPDATE_RECENCY
 from riskqueue.sources import stores
-from riskqueue.sources.model_store import load_encoder, load_model, load_models
+from riskqueue.sources.model_store import load_encoder, load_models, load_scorer
 from riskqueue.sources.tables import read_table
 from riskqueue.workspace import output_folder
 
@@ -36,7 +35,7 @@ def upsert_accounts(spark: SparkSession, data_dir: str, output_dir: str | None =
         .when(F.col("update_id").isNotNull(), "updated")
         .otherwise("kept")
     )
-    merged = join_lookup(store.read(), new_ids.withColumn("is_new", F.lit(True)), ["id"], "left")
+    merged = store.read().join(new_ids.withColumn("is_new", F.lit(True)), "id", "left")
     return merged.select(*ACCOUNT_COLUMNS, "update_id", change_kind.alias("change_kind"))
 
 
@@ -49,7 +48,7 @@ def refresh_ranking(
     accounts are. An account that enters or leaves the ranking has one null rank.
     """
     output_dir = output_folder(spark, output_dir)
-    encoder, model = load_encoder(spark, data_dir), load_model(spark, data_dir, family)
+    encoder, model = load_scorer(spark, data_dir, family)
     store = stores.priority_store(spark, output_dir)
     ranking = stores.published_ranking(spark, output_dir, "ranking")
     stores.seed(store, score_priorities(read_table(spark, data_dir, "accounts"), encoder, model))

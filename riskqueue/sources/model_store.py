@@ -1,9 +1,12 @@
 """Encoders and models as the Parquet tables `saved_encoder`, `saved_trees` and `saved_weights`.
 
-Training jobs write the same tables that scoring jobs read. Loading checks a model's size, which
-is what makes it safe to broadcast.
+Training jobs publish the three together, by renaming a finished folder to `saved_models/<number>`.
+Readers take the highest number, so a stop never leaves a model beside the wrong encoder. Earlier
+editions stay for a rollback. Without any edition, the tables are read from the model folder itself.
+Loading checks a model's size, which is what makes it safe to broadcast.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -18,12 +21,27 @@ from riskqueue.models.encoder import MAX_INPUTS, Encoder, ModelInput
 from riskqueue.models.families import FAMILIES, TREE_FAMILIES, RiskModel, check_families
 from riskqueue.models.trees import MAX_NODES, Nodes, TreeEnsemble
 from riskqueue.operators.sizing import collect_bounded, local_table
+from riskqueue.sources import folders
 from riskqueue.sources.tables import SCHEMAS, read_table, write_table
 
+EDITIONS = "saved_models"
+
+
+def current_edition(spark: SparkSession, model_dir: str) -> str:
+    """The folder of the newest tables; whatever is loaded from it belongs together."""
+    numbers = _edition_numbers(spark, model_dir)
+    return f"{model_dir}/{EDITIONS}/{max(numbers)}" if numbers else model_dir
+
+
+def load_scorer(spark: SparkSession, model_dir: str, family: str) -> tuple[Encoder, RiskModel]:
+    """The saved model of one family with its own encoder, even while another is being published."""
+    edition = current_edition(spark, model_dir)
+    return load_encoder(spark, edition), load_model(spark, edition, family)
+
 
 def load_encoder(spark: SparkSession, model_dir: str) -> Encoder:
     """Read the encoder that belongs to the models in `model_dir`."""
-    table = read_table(spark, model_dir, "saved_encoder")
+    table = read_table(spark, current_edition(spark, model_dir), "saved_encoder")
     rows = collect_bounded(table, MAX_INPUTS, "model inputs").sort_by("feature_no")
     return Encoder(tuple(ModelInput(**row) for row in rows.drop_columns("feature_no").to_pylist()))
 
@@ -31,6 +49,7 @@ def load_encoder(spark: SparkSession, model_dir: str) -> Encoder:
 def load_model(spark: SparkSession, model_dir: str, family: str) -> RiskModel:
     """Read the saved model of one family."""
     check_families([family])
+    model_dir = current_edition(spark, model_dir)
     if family in TREE_FAMILIES:
         rows = _family_rows(read_table(spark, model_dir, "saved_trees"), family, MAX_NODES)
         return TreeEnsemble.of(nodes_of(rows), boosted=family == "boosted")
@@ -45,18 +64,37 @@ def load_models(
 
 
 def save_encoder(spark: SparkSession, model_dir: str, encoder: Encoder) -> DataFrame:
-    """Replace the encoder in `model_dir` and return its table."""
-    rows = [(name, number, *rest) for number, (name, *rest) in enumerate(encoder.inputs)]
-    table = local_table(spark, rows, SCHEMAS["saved_encoder"])
-    return write_table(table.coalesce(1), model_dir, "saved_encoder")
+    """Publish an encoder that has no models yet, and return its table."""
+    save_models(spark, model_dir, encoder, {})
+    return read_table(spark, current_edition(spark, model_dir), "saved_encoder")
 
 
 def save_models(
     spark: SparkSession, model_dir: str, encoder: Encoder, models: Mapping[str, RiskModel]
 ) -> None:
-    """Replace all models in `model_dir`, so that none is left beside an encoder it does not fit."""
+    """Publish `models` with their encoder, in place of all that `model_dir` served before."""
     check_families(models)
-    save_encoder(spark, model_dir, encoder)
+    unfinished = f"{model_dir}/{EDITIONS}/unfinished-{uuid.uuid4().hex[:12]}"
+    for name, table in _tables(spark, encoder, models).items():
+        write_table(table, unfinished, name)
+    number = max(_edition_numbers(spark, model_dir), default=0) + 1
+    folders.publish_folder(spark, unfinished, f"{model_dir}/{EDITIONS}/{number}")
+
+
+def nodes_of(rows: pa.Table) -> Nodes:
+    """The nodes in a collected table with the columns of `saved_trees`."""
+    return Nodes(*(rows[name].to_numpy() for name in Nodes._fields))
+
+
+def _edition_numbers(spark: SparkSession, model_dir: str) -> list[int]:
+    names = folders.child_names(spark, f"{model_dir}/{EDITIONS}")
+    return [int(name) for name in names if name.isdecimal()]
+
+
+def _tables(
+    spark: SparkSession, encoder: Encoder, models: Mapping[str, RiskModel]
+) -> dict[str, DataFrame]:
+    inputs = [(name, number, *rest) for number, (name, *rest) in enumerate(encoder.inputs)]
     trees, units = local_table(spark, [], SCHEMAS["saved_trees"]), []
     for family, model in models.items():
         if family in TREE_FAMILIES:
@@ -69,14 +107,11 @@ def save_models(
                 for layer_no, layer in enumerate(model.layers, start=1)
                 for unit_no, bias in enumerate(layer.biases)
             ]
-    weights = local_table(spark, units, SCHEMAS["saved_weights"])
-    write_table(weights.coalesce(1), model_dir, "saved_weights")
-    write_table(trees, model_dir, "saved_trees")
-
-
-def nodes_of(rows: pa.Table) -> Nodes:
-    """The nodes in a collected table with the columns of `saved_trees`."""
-    return Nodes(*(rows[name].to_numpy() for name in Nodes._fields))
+    return {
+        "saved_encoder": local_table(spark, inputs, SCHEMAS["saved_encoder"]).coalesce(1),
+        "saved_weights": local_table(spark, units, SCHEMAS["saved_weights"]).coalesce(1),
+        "saved_trees": trees,
+    }
 
 
 def _family_rows(table: DataFrame, family: str, max_rows: int) -> pa.Table:
