@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,15 +19,20 @@ from riskqueue.operators.latest import latest_rows
 from riskqueue.operators.sizing import local_table
 from riskqueue.sources import folders
 
-# A keyed table is rewritten once this many merges lie on top of its last snapshot.
+# Once this many merges lie on top of a keyed table's snapshot, they are combined into one digest.
+# The snapshot itself is rewritten only when they hold REWRITE_SHARE of its rows.
 MAX_PENDING_MERGES = 16
+REWRITE_SHARE = 0.25
 
-_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|changes)-\w+")
+BUCKET = "_bucket"
+N_BUCKETS = 4096
+
+_FOLDER_NAME = re.compile(r"(\d+)-(snapshot|digest|changes)-\w+")
 
 
 class _Write(NamedTuple):
     version: int
-    is_snapshot: bool
+    kind: str
     path: str
 
 
@@ -38,6 +43,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._stored_schema = self.schema
         self._own_writes: list[_Write] = []
 
     def exists(self) -> bool:
@@ -50,7 +56,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add `rows`; of several writes with one version, only one counts."""
-        self._write(rows, self._number(version), is_snapshot=False)
+        self._write(rows, self._number(version), "changes")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table.
@@ -60,40 +66,45 @@ class VersionedTable:
         """
         version = self._number(version)
         replaced = self._writes(before=version)
-        self._write(rows, version, is_snapshot=True)
+        self._write(rows, version, "snapshot")
         while replaced and self._own_writes[0].version < replaced[0].version:
             folders.remove_own_folder(self.spark, self._own_writes.pop(0).path)
 
-    def _number(self, version: int | None) -> int:
-        if version is not None:
-            return version
+    def next_version(self) -> int:
+        """The number after that of the last complete write."""
         return max((write.version + 1 for write in self._writes()), default=0)
 
-    def _write(self, rows: DataFrame, version: int, is_snapshot: bool) -> None:
-        kind = "snapshot" if is_snapshot else "changes"
+    def _number(self, version: int | None) -> int:
+        return self.next_version() if version is None else version
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         path = f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.select(*self.schema.names).write.parquet(path)
-        self._own_writes.append(_Write(version, is_snapshot, path))
+        self._as_stored(rows).write.parquet(path)
+        self._own_writes.append(_Write(version, kind, path))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names)
 
     def _writes(self, before: int | None = None) -> list[_Write]:
-        """The last complete snapshot and the complete writes after it, oldest first."""
+        """The last complete snapshot and the writes that count after it, oldest first."""
         found: list[_Write] = []
         for name in reversed(folders.child_names(self.spark, self.path)):
             match = _FOLDER_NAME.fullmatch(name)
             if not match or (before is not None and int(match[1]) >= before):
                 continue
-            write = _Write(int(match[1]), match[2] == "snapshot", f"{self.path}/{name}")
-            if folders.is_complete(self.spark, write.path):
+            write = _Write(int(match[1]), match[2], f"{self.path}/{name}")
+            is_digested = found and found[-1].kind == "digest" and write.kind != "snapshot"
+            if not is_digested and folders.is_complete(self.spark, write.path):
                 found.append(write)
                 before = write.version
-                if write.is_snapshot:
+                if write.kind == "snapshot":
                     break
         return found[::-1]
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         if not writes:
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(write.path for write in writes))
+            return local_table(self.spark, [], self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).parquet(*(own.path for own in writes))
 
 
 class KeyedTable(VersionedTable):
@@ -101,6 +112,9 @@ class KeyedTable(VersionedTable):
 
     A merge writes only the delivered rows, so its cost follows the delivery and not the table.
     Since the greatest row always wins, repeated and late deliveries change nothing.
+
+    Files are sorted by a bucket, which hashes the first key or else the SQL expression `bucket_by`.
+    Parquet's statistics thus let a read of a few buckets skip the pages of all others.
     """
 
     def __init__(
@@ -110,31 +124,55 @@ class KeyedTable(VersionedTable):
         schema: StructType | str,
         keys: Sequence[str],
         recency: Sequence[str],
+        bucket_by: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.recency = list(recency)
+        self._bucket_by = bucket_by or self.keys[0]
+        self._stored_schema = StructType([*self.schema, *StructType.fromDDL(f"{BUCKET} int")])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """One row per key, now or just `before` the given version."""
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.expr(f"int(pmod(xxhash64({self._bucket_by}), {N_BUCKETS}))")
+
+    def read(self, before: int | None = None, where: str = "true") -> DataFrame:
+        """One row per key, now or just `before` a version; `where` is a condition on `BUCKET`."""
         writes = self._writes(before)
-        snapshot = self._scan([write for write in writes if write.is_snapshot])
-        pending = [write for write in writes if not write.is_snapshot]
-        return self._overlay(snapshot, self._scan(pending)) if pending else snapshot
+        snapshot = self._rows([write for write in writes if write.kind == "snapshot"], where)
+        pending = [write for write in writes if write.kind != "snapshot"]
+        return self._overlay(snapshot, self._rows(pending, where)) if pending else snapshot
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of `read` whose keys occur in `wanted`."""
-        stored, keys = self._scan(self._writes(before)), wanted.select(*self.keys).distinct()
+        """The rows of `read` whose keys occur in `wanted`; only their buckets are read."""
+        stored = self._rows(self._writes(before), _among(wanted.select(self.bucket())))
+        keys = wanted.select(*self.keys).distinct()
         return self._latest(stored.join(keys, self.keys, "left_semi"))
 
+    def changed_since(self, version: int) -> str:
+        """A condition on `BUCKET` that holds wherever a write from `version` on may have fallen."""
+        recent = [write for write in self._writes() if write.version >= version]
+        return _among(self._scan(recent).select(BUCKET))
+
     def merge(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert `rows`, or let them replace the older rows of their keys."""
-        version = self._number(version)
-        changes = self._latest(rows.select(*self.schema.names))
-        if len(self._writes(before=version)) > MAX_PENDING_MERGES:
-            self.replace(self._overlay(self.read(before=version), changes), version)
+        version, rows = self._number(version), rows.select(*self.schema.names)
+        writes = self._writes(before=version)
+        if len(writes) <= MAX_PENDING_MERGES:
+            self.append(self._latest(rows), version)
+            return
+        pending = self._rows([write for write in writes if write.kind != "snapshot"])
+        if pending.count() < REWRITE_SHARE * self._scan(writes).count():
+            self._write(self._latest(pending.unionByName(rows)), version, "digest")
         else:
-            self.append(changes, version)
+            self.replace(self._overlay(self.read(before=version), self._latest(rows)), version)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        bucketed = rows.select(*self.schema.names, self.bucket().alias(BUCKET))
+        return bucketed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET)
+
+    def _rows(self, writes: Sequence[_Write], where: str = "true") -> DataFrame:
+        return self._scan(writes).where(where).drop(BUCKET)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.keys, self.recency)
@@ -161,3 +199,11 @@ class TotalsTable(VersionedTable):
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
         rows = self.read(before=version).unionByName(amounts)
         self.replace(rows.groupBy(*self.keys).agg(*sums), version)
+
+
+def _among(buckets: DataFrame) -> str:
+    """A condition that admits these buckets; it admits all if hardly a page could be skipped."""
+    numbers = [str(number) for (number,) in buckets.distinct().collect()]
+    if len(numbers) > N_BUCKETS // 2:
+        return "true"
+    return f"{BUCKET} IN ({', '.join(numbers)})" if numbers else "false"

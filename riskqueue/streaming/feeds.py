@@ -1,14 +1,16 @@
 """What all streaming jobs share: arrival times, repeated rows and checkpoints."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-MAX_DISORDER = "1 day"
+from riskqueue.sources.versioned import KeyedTable
+from riskqueue.workspace import checkpoint, temporary_results
+
+# Takes a micro-batch and its number.
+BatchAction = Callable[[DataFrame, int], None]
 
 
 def received_micros() -> Column:
@@ -17,40 +19,42 @@ def received_micros() -> Column:
     return F.expr(f"bigint(CAST({since_epoch} AS decimal(20, 6)) * 1000000)")
 
 
-def once_each(feed: DataFrame, key: str, max_disorder: str = MAX_DISORDER) -> DataFrame:
-    """Pass on only the first copy of each `key`.
+def per_batch(stream: DataFrame, folder: str, job: str, apply: BatchAction) -> DataStreamWriter:
+    """A writer that hands each micro-batch to `apply`, and keeps its progress in `folder`.
 
-    Copies are identical, their `received_at` included, so a key is remembered only until the feed
-    has moved `max_disorder` past it. The feed must keep to the order of `received_at` within that
-    margin, or its stragglers are dropped. How old the reported event itself is does not matter.
+    After a failure the last micro-batch may come again, so `apply` must be safe to repeat.
     """
 
-    # Spark shuffles a stream before it removes any copy, so a flood of them would hit one task.
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    # The watermark starts at 1970, so a placeholder time of that day would count as late.
-    arrival = F.timestamp_micros(F.greatest(received_micros(), F.lit(1_000_000)))
-    return (
-        feed.mapInArrow(thin_out, feed.schema)
-        .withColumn("_arrival", arrival)
-        .withWatermark("_arrival", max_disorder)
-        .dropDuplicates([key, "_arrival"])
-        .drop("_arrival")
-    )
-
+    def apply_and_tidy_up(batch: DataFrame, batch_no: int) -> None:
+        with temporary_results(batch.sparkSession):
+            apply(batch, batch_no)
 
-def resumable(stream: DataFrame, folder: str, job: str) -> DataStreamWriter:
-    """A writer that keeps its progress in `folder`, so a restart skips and repeats nothing."""
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoints/{job}")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoints/{job}")
+    return writer.foreachBatch(apply_and_tidy_up)
 
 
-def per_batch(
-    stream: DataFrame, folder: str, job: str, apply: Callable[[DataFrame, int], None]
+def once_each(
+    feed: DataFrame, key: str, folder: str, job: str, apply: BatchAction
 ) -> DataStreamWriter:
-    """A `resumable` writer that hands each micro-batch and its number to `apply`.
+    """Like `per_batch`, but `apply` gets only the first copy of each `key`, however late it comes.
 
-    After a failure the last micro-batch may come again, so `apply` must be safe to repeat.
+    The keys seen so far are stored by the hour of their `received_at`. Copies share that, so a
+    micro-batch reads only the hours that it touches. No watermark is involved, and no row is lost
+    to disorder or to a wrong clock.
     """
-    return resumable(stream, folder, job).foreachBatch(apply)
+    seen = KeyedTable(
+        feed.sparkSession,
+        f"{folder}/seen/{job}",
+        f"{key} bigint, received_at timestamp_ntz",
+        [key],
+        ["received_at"],
+        bucket_by="date(received_at), hour(received_at)",
+    )
+
+    def apply_to_new_rows(batch: DataFrame, batch_no: int) -> None:
+        earlier = seen.lookup(batch, before=batch_no)
+        new_rows = checkpoint(batch.dropDuplicates([key]).join(earlier, key, "left_anti"))
+        apply(new_rows, batch_no)
+        seen.merge(new_rows, batch_no)
+
+    return per_batch(feed, folder, job, apply_to_new_rows)

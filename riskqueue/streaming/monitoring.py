@@ -55,7 +55,7 @@ def activity_writer(score_log: DataFrame, folder: str) -> DataStreamWriter:
         )
         totals.add(amounts, batch_no)
 
-    return per_batch(once_each(events, "score_id"), folder, "activity", count)
+    return once_each(events, "score_id", folder, "activity", count)
 
 
 def confusion_writer(score_log: DataFrame, folder: str) -> DataStreamWriter:

@@ -1,6 +1,7 @@
 """Streams that tell collections about account updates as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskqueue.functions.predicates import has_valid_score
@@ -8,14 +9,14 @@ from riskqueue.models.encoder import Encoder
 from riskqueue.models.families import RiskModel
 from riskqueue.operators.alerts import current_delays, rising_delays
 from riskqueue.operators.latest import latest_updates
-from riskqueue.operators.priority import PRIORITY_DDL, most_urgent
+from riskqueue.operators.priority import PRIORITY_DDL, TOP_COUNT, most_urgent, priority_order
 from riskqueue.operators.scoring import score_priorities
 from riskqueue.schema import UPDATE_RECENCY
 from riskqueue.sources import stores
-from riskqueue.sources.model_store import load_encoder, load_model
+from riskqueue.sources.model_store import load_scorer
 from riskqueue.sources.tables import read_table
-from riskqueue.sources.versioned import VersionedTable
-from riskqueue.streaming.feeds import once_each, per_batch, resumable
+from riskqueue.sources.versioned import BUCKET, VersionedTable
+from riskqueue.streaming.feeds import once_each, per_batch
 from riskqueue.streaming.replay import replay_feed
 from riskqueue.workspace import output_folder
 
@@ -24,7 +25,7 @@ TOP_LIST = "top_priority"
 
 def read_score_log(spark: SparkSession, folder: str) -> DataFrame:
     """What `score_writer` has committed."""
-    return spark.read.schema(f"update_id bigint, {PRIORITY_DDL}").parquet(f"{folder}/score_log")
+    return _score_log(spark, folder).read()
 
 
 def alert_log(spark: SparkSession, folder: str) -> VersionedTable:
@@ -37,9 +38,12 @@ def score_writer(
     updates: DataFrame, folder: str, encoder: Encoder, model: RiskModel
 ) -> DataStreamWriter:
     """Append the risk and priority of every update to the score log, exactly once."""
-    scored = score_priorities(once_each(updates, "update_id"), encoder, model, ["update_id", "id"])
-    writer = resumable(scored, folder, "score")
-    return writer.format("parquet").option("path", f"{folder}/score_log")
+    log = _score_log(updates.sparkSession, folder)
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        log.append(score_priorities(batch, encoder, model, ["update_id", "id"]), batch_no)
+
+    return once_each(updates, "update_id", folder, "score", append)
 
 
 def top_priority_writer(
@@ -47,15 +51,23 @@ def top_priority_writer(
 ) -> DataStreamWriter:
     """Merge updates into `stores.priority_store`, and replace the top ten after each micro-batch.
 
-    All priorities are kept, because any account may move up when one on the list falls.
+    All priorities are kept, because any account may move up when one on the list falls. So is the
+    top ten of each of the store's buckets, and a micro-batch revisits only those that it changed.
     """
     store = stores.priority_store(updates.sparkSession, folder)
     top_list = stores.published_ranking(updates.sparkSession, folder, TOP_LIST)
+    leaders = VersionedTable(updates.sparkSession, f"{folder}/bucket_leaders", PRIORITY_DDL)
 
     def refresh(batch: DataFrame, _: int) -> None:
         updated = latest_updates(batch)
         store.merge(score_priorities(updated, encoder, model, ["id", *UPDATE_RECENCY]))
-        top_list.replace(most_urgent(store.read().where(has_valid_score())))
+        changed = store.changed_since(leaders.next_version())
+        place = F.row_number().over(Window.partitionBy(store.bucket()).orderBy(*priority_order()))
+        revisited = store.read(where=changed).where(has_valid_score()).withColumn("place", place)
+        unchanged = leaders.read().withColumn(BUCKET, store.bucket()).where(f"NOT ({changed})")
+        leading = revisited.where(F.col("place") <= TOP_COUNT).select(*leaders.schema.names)
+        leaders.replace(leading.union(unchanged.drop(BUCKET)), store.next_version() - 1)
+        top_list.replace(most_urgent(leaders.read()))
 
     return per_batch(updates, folder, "top_priority", refresh)
 
@@ -83,7 +95,7 @@ def stream_score_updates(
     Every update is logged once, even a late or superseded one. An incomplete update has no risk.
     """
     folder = output_folder(spark, output_dir)
-    encoder, model = load_encoder(spark, data_dir), load_model(spark, data_dir, family)
+    encoder, model = load_scorer(spark, data_dir, family)
     replay_feed(spark, data_dir, "account_updates", score_writer, folder, encoder, model)
     return read_score_log(spark, folder)
 
@@ -96,7 +108,7 @@ def stream_top_priority(
     The list starts from `accounts` and ends as the head of the ranking of everyone's newest state.
     """
     folder = output_folder(spark, output_dir)
-    encoder, model = load_encoder(spark, data_dir), load_model(spark, data_dir, family)
+    encoder, model = load_scorer(spark, data_dir, family)
     portfolio = score_priorities(read_table(spark, data_dir, "accounts"), encoder, model)
     stores.seed(stores.priority_store(spark, folder), portfolio)
     replay_feed(spark, data_dir, "account_updates", top_priority_writer, folder, encoder, model)
@@ -116,3 +128,7 @@ def stream_delay_alerts(
     stores.seed(stores.delay_store(spark, folder), portfolio)
     replay_feed(spark, data_dir, "account_updates", alert_writer, folder)
     return alert_log(spark, folder).read()
+
+
+def _score_log(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/score_log", f"update_id bigint, {PRIORITY_DDL}")

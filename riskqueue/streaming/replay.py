@@ -1,12 +1,14 @@
 """Backfilling a streaming job from an archived feed.
 
 The archive is delivered to the job's inbox in instalments. After each, the job is started from
-its checkpoint, works off what has arrived and stops, just as it would on a schedule. A backfill
-that was itself interrupted can be run again: no instalment is delivered twice.
+its checkpoint, works off what has arrived and stops, just as it would on a schedule. Every
+instalment lists the keys of its rows. A backfill that is run again, after a stop or because the
+archive has grown, therefore delivers exactly the rows that are still missing.
 """
 
+import math
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -18,7 +20,17 @@ from riskqueue.sources import deliveries, folders
 from riskqueue.sources.tables import read_feed, read_table
 from riskqueue.streaming.feeds import received_micros
 
+# There are at least INSTALMENTS, and more if they would exceed about MAX_INSTALMENT_ROWS each.
 INSTALMENTS = 3
+MAX_INSTALMENT_ROWS = 100_000_000
+
+_KEYS = {
+    "account_updates": ["update_id"],
+    "model_scores": ["score_id"],
+    "account_lines": ["file_name", "line_no"],
+}
+# Spark's readers of the inbox pass over names that begin with an underscore.
+_KEYS_FOLDER = "_delivered/keys"
 
 # Takes a stream and the job's folder, followed by whatever else the job needs.
 Job = Callable[..., DataStreamWriter]
@@ -33,33 +45,50 @@ def replay_feed(
     spark: SparkSession, data_dir: str, name: str, job: Job, folder: str, *arguments: object
 ) -> None:
     """Feed the table `name` to `job` in the order of `received_at`."""
-    inbox = f"{folder}/inbox/{job.__name__}"
-    for number, rows in _instalments(read_table(spark, data_dir, name), received_micros()):
-        _deliver(spark, inbox, number, rows.write.parquet)
+    inbox, keys = f"{folder}/inbox/{job.__name__}", _KEYS[name]
+    for rows in _instalments(read_table(spark, data_dir, name), keys, received_micros(), inbox):
+        _deliver(rows.select(*keys), inbox, rows.write.parquet)
         drain(job(read_feed(spark, inbox, name), folder, *arguments))
 
 
 def replay_deliveries(spark: SparkSession, data_dir: str, job: Job, folder: str) -> None:
-    """Feed the archived CSV files to `job`, each file whole and in no particular order."""
-    inbox = f"{folder}/inbox/{job.__name__}"
+    """Feed the archived CSV files to `job`, each file whole and in no particular order.
+
+    Of a file that has grown since its delivery, the new lines come under the old header.
+    """
+    inbox, keys = f"{folder}/inbox/{job.__name__}", _KEYS["account_lines"]
     archive = read_table(spark, data_dir, "account_lines")
-    for number, lines in _instalments(archive, F.xxhash64("file_name")):
-        _deliver(spark, inbox, number, partial(deliveries.restore_files, lines))
+    for lines in _instalments(archive, keys, F.hash("file_name"), inbox):
+        names = lines.select("file_name").distinct()
+        headers = archive.where("line_no = 1").join(names, "file_name", "left_semi")
+        files = lines.where("line_no <> 1").unionByName(headers)
+        _deliver(lines.select(*keys), inbox, partial(deliveries.restore_files, files))
         drain(job(deliveries.read_text(spark.readStream, inbox), folder))
 
 
-def _instalments(rows: DataFrame, position: Column) -> Iterator[tuple[int, DataFrame]]:
-    """Cut `rows` into consecutive, equally wide ranges of the whole number `position`."""
-    low, high = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
-    starts = [low + (high + 1 - low) * number // INSTALMENTS for number in range(INSTALMENTS + 1)]
-    for number, (start, end) in enumerate(pairwise(starts)):
-        yield number, rows.where(position.between(start, end - 1))
-
-
-def _deliver(spark: SparkSession, inbox: str, number: int, write: Callable[[str], None]) -> None:
-    """Write an instalment beside the inbox, and then move all its files in at once."""
-    name = f"instalment-{number}"
-    if name not in folders.child_names(spark, inbox):
-        unfinished = f"{inbox}-unfinished-{uuid.uuid4().hex[:12]}"
-        write(unfinished)
-        folders.publish_folder(spark, unfinished, f"{inbox}/{name}")
+def _instalments(
+    archive: DataFrame, keys: Sequence[str], position: Column, inbox: str
+) -> Iterator[DataFrame]:
+    """Cut the rows that `inbox` lacks into one or more consecutive ranges of `position`."""
+    spark, rows = archive.sparkSession, archive
+    if earlier := [f"{inbox}/{name}/{_KEYS_FOLDER}" for name in folders.child_names(spark, inbox)]:
+        delivered = spark.read.schema(archive.select(*keys).schema).parquet(*earlier)
+        rows = archive.join(delivered, list(keys), "left_anti")
+    count = max(INSTALMENTS, math.ceil(rows.count() / MAX_INSTALMENT_ROWS))
+    shares = [number / count for number in range(count)]
+    (starts,) = rows.agg(F.percentile_approx(position, shares, max(10 * count, 1000))).first()
+    yield from (rows.where(own) for own in _ranges(position, sorted(set((starts or [])[1:]))))
+
+
+def _ranges(position: Column, cuts: Sequence[int]) -> Iterator[Column]:
+    """Conditions for the stretches up to each cut, and for the rest."""
+    reached = [F.lit(False), *(position <= cut for cut in cuts), F.lit(True)]
+    return (up_to & ~before for before, up_to in pairwise(reached))
+
+
+def _deliver(keys: DataFrame, inbox: str, write: Callable[[str], None]) -> None:
+    """Write an instalment and its keys beside the inbox, and then move them in at once."""
+    name = f"instalment-{uuid.uuid4().hex[:12]}"
+    write(unfinished := f"{inbox}-unfinished-{name}")
+    keys.write.parquet(f"{unfinished}/{_KEYS_FOLDER}")
+    folders.publish_folder(keys.sparkSession, unfinished, f"{inbox}/{name}")

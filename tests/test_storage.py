@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from riskqueue import workspace
+from riskqueue.models.encoder import Encoder
 from riskqueue.operators.sizing import local_table
 from riskqueue.plans import updates
 from riskqueue.sources import model_store, versioned
-from tests.helpers import assert_same_table, encoded_accounts
+from tests.helpers import assert_same_table, encoded_accounts, settings
 
 SCHEMA = "id bigint, revision int, note string"
 
@@ -82,6 +83,53 @@ def test_compaction_keeps_the_rows_and_removes_only_its_own_folders(spark, table
     assert earlier.exists() and len(list(Path(table.path).iterdir())) == 4
 
 
+def test_small_merges_are_combined_without_rewriting_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PENDING_MERGES", 2)
+    table.replace(spark.range(100).selectExpr("id", "0 AS revision", "'stored' AS note"))
+    for revision in range(1, 7):
+        table.merge(rows(spark, (revision % 4, revision, "merged")))
+    assert len(list(Path(table.path).glob("*snapshot*"))) == 1
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    merged = table.read().where("note = 'merged'").select("id", "revision")
+    assert sorted(merged.collect()) == [(0, 4), (1, 5), (2, 6), (3, 3)]
+
+
+def test_a_small_batch_reads_a_small_part_of_the_table(spark, table):
+    def rows_scanned(result) -> int:
+        assert result.collect()
+        scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+        counts = (scans.apply(n).metrics().get("numOutputRows") for n in range(scans.size()))
+        return sum(count.get().value() for count in counts if count.isDefined())
+
+    table.replace(spark.range(1_000_000).selectExpr("id", "0 AS revision", "'stored' AS note"))
+    table.merge(batch := rows(spark, (123, 1, "merged")))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert rows_scanned(table.lookup(batch)) < 200_000
+        assert rows_scanned(table.read(before=1, where=table.changed_since(1))) < 200_000
+
+
+def test_a_stop_while_saving_leaves_the_earlier_models_with_their_encoder(
+    spark, tiny_dir, tmp_path, monkeypatch
+):
+    encoder, model = model_store.load_scorer(spark, tiny_dir, "logistic")
+    model_store.save_models(spark, str(tmp_path), encoder, {"logistic": model})
+    write_table = model_store.write_table
+
+    def write_only_the_encoder(table, folder, name):
+        if name != "saved_encoder":
+            raise ConnectionError("made-up failure")
+        write_table(table, folder, name)
+
+    monkeypatch.setattr(model_store, "write_table", write_only_the_encoder)
+    with pytest.raises(ConnectionError):
+        model_store.save_encoder(spark, str(tmp_path), Encoder(encoder.inputs[:3]))
+    assert model_store.load_scorer(spark, str(tmp_path), "logistic")[0] == encoder
+
+
+def test_a_default_output_folder_is_logged(spark, caplog):
+    assert workspace.output_folder(spark, None) in caplog.text
+
+
 def test_a_repeated_version_counts_once(spark, tmp_path):
     schema = "id bigint, amount bigint"
     totals = versioned.TotalsTable(spark, str(tmp_path / "totals"), schema, ["id"])

@@ -8,9 +8,9 @@ import pytest
 
 from riskqueue.sources import stores
 from riskqueue.sources.model_store import load_encoder, load_model
-from riskqueue.sources.tables import read_feed
+from riskqueue.sources.tables import SCHEMAS, read_feed
 from riskqueue.streaming import accounts, final_state_sql, monitoring, priorities, replay
-from tests.helpers import account, arrow_rows, assert_same_table, run_sql, write_tables
+from tests.helpers import account, arrow_rows, assert_same_table, rows_of, run_sql, write_tables
 
 START = datetime(2025, 3, 8, 23, 30)
 
@@ -69,6 +69,32 @@ def test_a_crash_before_every_commit_loses_and_doubles_nothing(
     assert_same_table(job(spark, tiny_dir, str(tmp_path)).toArrow(), expected)
 
 
+@pytest.mark.parametrize("job", FINAL_STATES, ids=lambda job: job.__name__)
+def test_a_rerun_on_a_grown_feed_takes_in_the_new_rows(spark, tiny_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(replay, "INSTALMENTS", 1)
+    tables = {name: rows_of(tiny_dir, name) for name in SCHEMAS}
+    for name in ("account_updates", "model_scores"):
+        tables[name] = [row for row in tables[name] if row["received_at"] < datetime(2025, 2, 20)]
+    tables["account_lines"] = [row for row in tables["account_lines"] if row["line_no"] < 12]
+    folder, expected = str(tmp_path / "out"), run_sql(FINAL_STATES[job], tiny_dir)
+    job(spark, write_tables(tmp_path / "early", **tables), folder)
+    assert_same_table(job(spark, tiny_dir, folder).toArrow(), expected)
+
+
+def test_rows_count_once_however_disordered_and_despite_a_wrong_clock(spark, tiny_dir, tmp_path):
+    arrivals = [[(1, 500), (2, 900_000)], [(3, 400), (1, 500)], [(4, 0), (3, 400), (4, 0)]]
+    updates = [[update(key, 7, 2, true_at=at, arrives=at) for key, at in own] for own in arrivals]
+    model = load_encoder(spark, tiny_dir), load_model(spark, tiny_dir, "logistic")
+    run_in_batches(spark, tmp_path, "account_updates", updates, priorities.score_writer, *model)
+    log = priorities.read_score_log(spark, str(tmp_path))
+    assert sorted(row.update_id for row in log.collect()) == [1, 2, 3, 4]
+
+    scores = [[logged(key, 7, 0.9, at, at) for key, at in own] for own in arrivals]
+    run_in_batches(spark, tmp_path / "b", "model_scores", scores, monitoring.activity_writer)
+    activity = monitoring.daily_activity(spark, str(tmp_path / "b"))
+    assert [row.n_scores for row in activity.collect()] == [1] * 4
+
+
 @pytest.mark.parametrize("batch_size", [2, 8])
 def test_alerts_ignore_stale_and_repeated_updates(spark, tmp_path, batch_size):
     feed = [
