@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from riskqueue.functions.literals import sql_array, sql_double
 from riskqueue.functions.predicates import is_labelled
 
+MAX_STEPS = 100_000
+
 
 def calibrate(scores: DataFrame) -> DataFrame:
     """Add `calibrated_score`: the default rate of the step that a valid `risk_score` falls on.
@@ -43,4 +45,6 @@ def fit_steps(labelled: DataFrame) -> tuple[list[float], list[float]]:
     fitted = IsotonicRegression(featuresCol="risk_score", weightCol="n_accounts").fit(points)
     scores, rates = fitted.boundaries.toArray(), fitted.predictions.toArray()
     is_start = np.diff(rates, prepend=-1) > 0
+    if is_start.sum() > MAX_STEPS:
+        raise ValueError(f"Expected at most {MAX_STEPS} calibration steps")
     return scores[is_start].tolist(), np.clip(rates[is_start], 0, 1).tolist()

@@ -8,16 +8,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskqueue.functions.draws import SEED, draw
+from riskqueue.functions.draws import SEED
 from riskqueue.models.encoder import Encoder
 from riskqueue.models.trees import TreeEnsemble
 from riskqueue.operators.batches import broadcast_model, to_matrix
 from riskqueue.operators.evaluation import evaluate
-from riskqueue.operators.scoring import score
-from riskqueue.operators.sizing import costly_groups, local_table
+from riskqueue.operators.ordering import sum_before
+from riskqueue.operators.sampling import fixed_size_sample, random_decks
+from riskqueue.operators.scoring import margin
+from riskqueue.operators.sizing import local_table
+from riskqueue.workspace import checkpoint
 
 SHUFFLES = 3
 ACCOUNTS_PER_DECK = 4096
+SCORE_MARKS = 2048
+
+_SCORE_DECIMALS = 10
 
 
 def impurity_gains(encoded: DataFrame, model: TreeEnsemble, encoder: Encoder) -> DataFrame:
@@ -62,36 +68,41 @@ def permutation_losses(
     """Per source column: the exact `base_auc`, and the `auc_loss` when the column is shuffled.
 
     The accounts are dealt into random decks in random order, and each takes the column from an
-    account before it in its deck, which is a uniformly random donor. The pairs within the decks
-    are a fair sample of all pairs, in which every account takes part, so the loss is counted on
-    those. One shuffle of the table thus serves all columns.
+    account before it in its deck, which is a uniformly random donor. One shuffle of the table thus
+    serves all columns. The decks count their scores between the same few thousand quantiles, and
+    the merged counts give the AUC over all pairs of the whole table.
     """
     spark = encoded.sparkSession
-    base = evaluate(score(encoded.select("label", "features"), model)).first()
+    leaf_sum = margin(spark, model).alias("risk_score")
+    scores = checkpoint(encoded.select("id", "label", leaf_sum))
+    base = evaluate(scores).first()
     sources = encoder.positions_by_source()
     n_decks = math.ceil(max(base.n_accounts, 1) / ACCOUNTS_PER_DECK)
     shared, positions = broadcast_model(spark, model), list(sources.values())
-    dealt = encoded.select(
-        F.pmod(draw("deck", "id", seed=seed), n_decks).alias("deck"),
-        draw("place", "id", seed=seed).alias("place"),
-        "label",
-        "features",
-    )
-    losses = (
-        costly_groups(dealt, "deck")
+    marks = fixed_size_sample(scores, SCORE_MARKS).toArrow()["risk_score"].to_numpy()
+    marks = np.unique(marks.round(_SCORE_DECIMALS))
+    counts = (
+        random_decks(encoded.select("id", "label", "features"), n_decks, seed)
         .applyInArrow(
-            lambda deck: _count_lost_pairs(shared.value, positions, deck),
-            "source_no bigint, lost double, pairs double",
+            lambda deck: _count_scores(shared.value, [*positions, []], marks, deck),
+            "source_no bigint, cell bigint, non_defaults double, defaults double",
         )
-        .groupBy("source_no")
-        .agg(F.expr("try_divide(sum(lost), sum(pairs)) AS auc_loss"))
+        .groupBy("source_no", "cell")
+        .agg(*(F.sum(name).alias(name) for name in ("non_defaults", "defaults")))
     )
-    columns = local_table(
-        spark,
-        [(number, source, base.auc) for number, source in enumerate(sources)],
-        "source_no bigint, source_column string, base_auc double",
+    won = "sum(defaults * (lower + non_defaults / 2))"
+    aucs = dict(
+        counts.withColumn("lower", sum_before("non_defaults", ["cell"], ["source_no"]))
+        .groupBy("source_no")
+        .agg(F.expr(f"try_divide({won}, sum(defaults) * sum(non_defaults))"))
+        .collect()
     )
-    return columns.join(losses, "source_no", "left").drop("source_no")
+    # The last entry shuffles nothing, so the coarseness of the cells cancels out of each loss.
+    losses = [
+        (source, base.auc, None if base.auc is None else aucs[len(sources)] - aucs[number])
+        for number, source in enumerate(sources)
+    ]
+    return local_table(spark, losses, "source_column string, base_auc double, auc_loss double")
 
 
 def _count_branches(
@@ -122,25 +133,22 @@ def _count_branches(
     )
 
 
-def _count_lost_pairs(model: TreeEnsemble, sources: list[list[int]], deck: pa.Table) -> pa.Table:
-    """Per column, how many fewer pairs are won. Only the trees that test it are walked again."""
+def _count_scores(
+    model: TreeEnsemble, sources: list[list[int]], marks: np.ndarray, deck: pa.Table
+) -> pa.Table:
+    """Per shuffled column, the outcomes at and between the marks; only its trees are walked."""
     deck = deck.sort_by("place")
-    inputs, defaulted = to_matrix(deck["features"]), deck["label"].to_numpy() == 1
-    total, lost = model.leaf_sum(inputs), np.zeros(len(sources))
-    won = _pairs_won(total, defaulted)
-    for source_no, positions in enumerate(sources):
+    inputs, labels = to_matrix(deck["features"]), deck["label"].to_numpy()
+    total, counts = model.leaf_sum(inputs), np.zeros((len(sources), 2 * len(marks) + 1, 2))
+    for own, positions in zip(counts, sources):
         testing = model.nodes.tree_no[np.isin(model.nodes.feature_no, positions)]
         roots = model.roots[np.isin(model.nodes.tree_no[model.roots], testing)]
         unshuffled, shuffled = model.leaf_sum(inputs, roots), inputs.copy()
         for shift in range(1, SHUFFLES + 1):
             shuffled[:, positions] = np.roll(inputs[:, positions], shift, axis=0)
-            change = model.leaf_sum(shuffled, roots) - unshuffled
-            lost[source_no] += won - _pairs_won(total + change, defaulted)
-    pairs = np.full(len(sources), float(SHUFFLES * defaulted.sum() * (~defaulted).sum()))
-    return pa.table({"source_no": np.arange(len(sources)), "lost": lost, "pairs": pairs})
-
-
-def _pairs_won(scores: np.ndarray, defaulted: np.ndarray) -> float:
-    """The (default, non-default) pairs in which the default scores higher; ties count half."""
-    others, defaults = np.sort(scores[~defaulted]), np.sort(scores[defaulted])
-    return sum(others.searchsorted(defaults, side).sum() for side in ("left", "right")) / 2
+            scores = (total + (model.leaf_sum(shuffled, roots) - unshuffled)).round(_SCORE_DECIMALS)
+            cells = marks.searchsorted(scores, "left") + marks.searchsorted(scores, "right")
+            np.add.at(own, (cells, labels), 1)
+    source_nos, cells = np.nonzero(counts.any(axis=2))
+    names = ["source_no", "cell", "non_defaults", "defaults"]
+    return pa.table([source_nos, cells, *counts[source_nos, cells].T], names)

@@ -9,13 +9,15 @@ from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskqueue.functions.draws import SEED, draw
 from riskqueue.functions.predicates import is_labelled
+from riskqueue.operators.lookups import MAX_BROADCAST_ROWS
 from riskqueue.operators.ordering import first_ranked, with_rank
 from riskqueue.operators.selection import values_at, whole_spans
+from riskqueue.operators.sizing import costly_groups
 from riskqueue.workspace import cached
 
 # The share of the labelled accounts that goes to each set.
@@ -147,12 +149,14 @@ def oversample_defaults(accounts: DataFrame, counts: LabelCounts, seed: int = SE
     """Keep every non-default and draw as many defaults, with replacement.
 
     `copy_no` tells the copies of one account apart. `counts` must be those of `accounts`. Draws
-    pile up on one default only if there are few, and then adaptive execution broadcasts those.
+    pile up on one default only if there are few, and then those are broadcast.
     """
     kept = accounts.where(F.col("label") == 0).withColumn("copy_no", F.lit(0).cast("bigint"))
     if not counts.defaults:
         return kept
     defaults = with_rank(accounts.where(F.col("label") == 1), ["id"], "_pick")
+    if counts.defaults <= MAX_BROADCAST_ROWS:
+        defaults = F.broadcast(defaults)
     draws = accounts.sparkSession.range(counts.non_defaults).select(
         F.col("id").alias("copy_no"),
         (F.pmod(draw("oversample", "id", seed=seed), counts.defaults) + 1).alias("_pick"),
@@ -166,6 +170,12 @@ def shuffled(copies: DataFrame, seed: int = SEED) -> DataFrame:
     return with_rank(copies, order, "row_no").drop("copy_no")
 
 
+def random_decks(accounts: DataFrame, n_decks: int, seed: int = SEED) -> GroupedData:
+    """Deal the accounts into random groups, each with a random `place` to sort its deck by."""
+    deck, place = F.pmod(draw("deck", "id", seed=seed), n_decks), draw("place", "id", seed=seed)
+    return costly_groups(accounts.withColumns({"deck": deck, "place": place}), "deck")
+
+
 def fixed_size_sample(accounts: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """Draw `size` accounts without replacement, or all if fewer; `sample_no` counts from 1."""
     sample = first_ranked(accounts, [draw("sample", "id", seed=seed)], "sample_no", size)

@@ -49,14 +49,13 @@ def shap_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_model_agnostic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each complete account's logistic and network probabilities down by input.
 
-    These models have no exact method, so the Shapley values are estimated against accounts that
-    represent the portfolio. With `base_value` they still add up to the risk.
+    These models have no exact method, so the Shapley values are estimated against donors from the
+    whole portfolio. With `base_value` they still add up to the risk.
     """
     encoder = load_encoder(spark, data_dir)
-    encoded = encode_complete(spread(read_table(spark, data_dir, "accounts")), encoder)
-    pool = shapley.background_pool(encoded)
+    encoded = encode_complete(read_table(spark, data_dir, "accounts"), encoder)
     explained = [
-        shapley.explain_by_sampling(encoded, model, pool).withColumn("model_family", F.lit(family))
+        shapley.explain_by_sampling(encoded, model).withColumn("model_family", F.lit(family))
         for family, model in load_models(spark, data_dir, ["logistic", "network"]).items()
     ]
     return attributions.by_feature(
@@ -69,8 +68,8 @@ def portfolio_top_features(
 ) -> DataFrame:
     """Name the 15 inputs that move a saved model's scores most, over the whole portfolio.
 
-    This is the full run's `top_features` without the sampling: every complete account is
-    explained, and only the means of the absolute Shapley values leave the tasks.
+    This is the full run's `top_features` for a saved model: every complete account is explained,
+    and only the means of the absolute Shapley values leave the tasks.
     """
     strongest = attributions.strongest_features(*_explain_portfolio(spark, data_dir, family))
     return strongest.select("place", "feature", "mean_abs_shap", "n_accounts")
