@@ -5,46 +5,57 @@ import pyarrow as pa
 
 from riskqueue.operators.batches import to_lists, to_matrix
 
-_MAX_CENTERS = 64
+_MAX_CENTERS = 512
+_PARTS_PER_FULL_CELL = 16
 _CENTER_ITERATIONS = 6
 _ROWS_PER_STEP = 256
 
 
 def choose_centers(sample: pa.Table, min_rows: int, max_rows: int) -> pa.Table:
-    """Run k-means on the sample of a cell of `count` accounts, aiming at parts a quarter full.
+    """Run k-means on the sample of a cell of `count` accounts, aiming at far smaller parts.
 
     Centres that attract fewer than `min_rows` are given up, as long as two remain.
     """
-    points = to_matrix(sample.sort_by("lot")["features"])
-    n_centers = min(4 * sample["count"][0].as_py() // max_rows, _MAX_CENTERS)
+    points, n_accounts = to_matrix(sample.sort_by("lot")["features"]), sample["count"][0].as_py()
+    n_centers = min(n_accounts // max(max_rows // _PARTS_PER_FULL_CELL, 2 * min_rows), _MAX_CENTERS)
     _, first_copies = np.unique(points, axis=0, return_index=True)
     centers = points[np.sort(first_copies)[:n_centers]]
     for _ in range(_CENTER_ITERATIONS):
-        belongs = _membership(_remoteness(points, centers)).astype(float)
-        sizes = belongs.sum(axis=0)
-        centers = (belongs.T @ points)[sizes > 0] / sizes[sizes > 0, None]
-    sizes = _membership(_remoteness(points, centers)).sum(axis=0)
-    centers = centers[sizes >= min(min_rows, np.sort(sizes)[-2])]
+        closest = _remoteness(points, centers).argmin(axis=1)
+        sums = np.transpose([np.bincount(closest, column) for column in points.T])
+        sizes = np.bincount(closest)
+        centers = sums[sizes > 0] / sizes[sizes > 0, None]
+    sizes = np.bincount(_remoteness(points, centers).argmin(axis=1), minlength=len(centers))
+    centers = centers[sizes >= min(min_rows * len(points) / n_accounts, np.sort(sizes)[-2])]
     cell = pa.repeat(sample["cell"][0], len(centers))
     return pa.table({"cell": cell, "part_no": np.arange(len(centers)), "center": to_lists(centers)})
 
 
-def descend(rows: pa.Table, parts: pa.Table, reach: float) -> pa.Table:
-    """Move each row to its nearest part, and copy it to the parts whose border is within reach."""
+def descend(rows: pa.Table, parts: pa.Table) -> pa.Table:
+    """Move each row to its nearest part, and copy it to those whose border is within its `reach`.
+
+    `border` keeps the farthest one that a row has crossed.
+    """
     if not len(parts):
         return rows
     parts = parts.sort_by("part_no")
-    centers = to_matrix(parts["center"])
-    remoteness = _remoteness(to_matrix(rows["features"]), centers)
-    enters = _membership(remoteness)
-    if reach:
-        apart = np.linalg.norm(centers[:, None] - centers, axis=2)[remoteness.argmin(axis=1)]
+    centers, inputs = to_matrix(parts["center"]), to_matrix(rows["features"])
+    apart = np.array([np.linalg.norm(centers - center, axis=1) for center in centers])
+    reach, moves = rows["reach"].to_numpy(), []
+    for start in range(0, len(rows), _ROWS_PER_STEP):
+        step = slice(start, start + _ROWS_PER_STEP)
+        remoteness = _remoteness(inputs[step], centers)
+        closest = remoteness.argmin(axis=1)
         # Divided by twice `apart`, this is the distance to the plane between the two centres.
-        detour = remoteness - remoteness.min(axis=1, keepdims=True)
-        to_border = np.divide(detour, 2 * apart, out=np.zeros_like(detour), where=apart > 0)
-        enters |= to_border < reach * rows["radius"].to_numpy()[:, None]
-    row_nos, part_nos = np.nonzero(enters)
-    copies = rows.drop_columns("cell").take(row_nos)
+        to_border = remoteness - remoteness.min(axis=1, keepdims=True)
+        np.divide(to_border, 2 * apart[closest], out=to_border, where=apart[closest] > 0)
+        enters = to_border < reach[step, None]
+        enters[np.arange(len(closest)), closest] = True
+        row_nos, part_nos = np.nonzero(enters)
+        moves.append((start + row_nos, part_nos, to_border[enters]))
+    row_nos, part_nos, crossed = map(np.concatenate, zip(*moves))
+    borders = np.maximum(rows["border"].to_numpy()[row_nos], crossed)
+    copies = rows.drop_columns(["cell", "border"]).take(row_nos).append_column("border", [borders])
     return copies.append_column("cell", parts["part"].take(part_nos))
 
 
@@ -77,7 +88,3 @@ def _remoteness(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     remoteness = (rows - origin) @ (-2 * offsets.T)
     remoteness += (offsets**2).sum(axis=1)
     return remoteness
-
-
-def _membership(remoteness: np.ndarray) -> np.ndarray:
-    return remoteness.argmin(axis=1)[:, None] == np.arange(remoteness.shape[1])

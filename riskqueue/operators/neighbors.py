@@ -2,14 +2,18 @@
 
 The known accounts are divided into cells around centres, and cells are divided again until all
 are small. An account first searches its own cell, which bounds the distance of its last
-neighbour, and then only the cells whose border lies within that radius. Centres and cells meet
-the accounts in shuffles, so nothing that grows with the data is broadcast or collected.
+neighbour. A nearer one can only be in a cell whose border lies within that radius, and is the less
+likely the farther out the border lies. A random probe of accounts searches all those cells, which
+shows how far the others must reach for the wanted recall on these very data. Centres and cells
+meet the accounts in shuffles, so nothing that grows with the data is broadcast or collected.
 """
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -19,17 +23,21 @@ from riskqueue.functions.draws import unit_draw
 from riskqueue.models import cells
 from riskqueue.operators.batches import ship_package
 from riskqueue.operators.lookups import join_lookup
+from riskqueue.operators.sampling import fixed_size_sample
 from riskqueue.operators.sizing import costly_groups
 from riskqueue.workspace import checkpoint
 
 NEIGHBORS = 25
-REACH = 0.4
+RECALL = 0.94
+PROBES = 500
 MAX_CELL_ROWS = 4096
 
-_CENTER_SAMPLE = 8192
+_CENTER_SAMPLE = 16_384
 _VISITORS_PER_TASK = 16_384
 _FOUND = "found array<struct<distance: double, id: bigint, label: int>>"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class _Division:
@@ -38,11 +46,11 @@ class _Division:
     members: DataFrame
     levels: Sequence[DataFrame]
 
-    def route(self, accounts: DataFrame, reach: float) -> DataFrame:
-        """Repeat each account for its own `cell` and those within `reach` times its `radius`."""
+    def route(self, accounts: DataFrame) -> DataFrame:
+        """Repeat each account for its own `cell` and those whose `border` is within `reach`."""
         rows = _at_root(accounts)
         for centers in self.levels:
-            rows = _descend(rows, centers, reach)
+            rows = _descend(rows, centers)
         return rows
 
     def search(self, visitors: DataFrame, count: int, keep: Sequence[str]) -> DataFrame:
@@ -54,19 +62,27 @@ class _Division:
         schema = StructType([*visitors.select(*keep).schema, *StructType.fromDDL(_FOUND)])
         return _visit(visitors, self.members, look, schema)
 
+    def search_around(self, at_home: DataFrame, count: int, share: float) -> DataFrame:
+        """Search the other cells whose border lies within a `share` of each account's radius."""
+        radius = F.coalesce(F.get("found", count - 1)["distance"], F.lit(math.inf))
+        reach = F.when(radius < math.inf, share * radius).otherwise(radius)
+        bounded = at_home.withColumns({"home": F.col("cell"), "radius": radius, "reach": reach})
+        visitors = bounded.select("id", "label", "features", "home", "radius", "reach")
+        visits = self.route(visitors.where("reach > 0")).where("cell <> home")
+        return self.search(visits, count, ["id", "label", "border"]).where(F.size("found") > 0)
+
 
 def nearest_neighbors(
     accounts: DataFrame,
     known: DataFrame,
     count: int = NEIGHBORS,
-    reach: float = REACH,
+    recall: float = RECALL,
     max_cell_rows: int = MAX_CELL_ROWS,
 ) -> DataFrame:
     """For each account: `neighbor_ids` among `known`, nearest first, and their default rate.
 
-    Both frames have `id`, `label` and `features`, and no account is its own neighbour. Cells are
-    searched up to `reach` times the radius: 1 is exact, and the default finds nearly all true
-    neighbours in a fraction of the cells.
+    Both frames have `id`, `label` and `features`, and no account is its own neighbour. `recall` is
+    the share of the listed neighbours that should be true ones; with 1, the search is exact.
     """
     if max_cell_rows < 8 * (count + 1):
         raise ValueError("Cells must be able to hold eight times the number of neighbours")
@@ -74,13 +90,12 @@ def nearest_neighbors(
     columns = ["id", "label", "features"]
     division = _divide(_without_spare_copies(known, count + 1), count + 1, max_cell_rows)
 
-    unbounded = accounts.select(*columns, F.lit(math.inf).alias("radius"))
-    at_home = checkpoint(division.search(division.route(unbounded, 0), count, [*columns, "cell"]))
-
-    radius = F.coalesce(F.get("found", count - 1)["distance"], F.lit(math.inf))
-    bounded = at_home.select(*columns, F.col("cell").alias("home"), radius.alias("radius"))
-    visits = division.route(bounded.where("radius > 0"), reach).where("cell <> home")
-    away = division.search(visits, count, ["id", "label"]).where(F.size("found") > 0)
+    unbounded = accounts.selectExpr(*columns, "double('inf') AS radius", "0D AS reach")
+    at_home = checkpoint(division.search(division.route(unbounded), count, [*columns, "cell"]))
+    share = 1.0
+    if division.levels and recall < 1:
+        share = _share_for(recall, checkpoint(fixed_size_sample(at_home, PROBES)), division, count)
+    away = division.search_around(at_home, count, share).drop("border")
 
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, count)
     return (
@@ -97,6 +112,21 @@ def nearest_neighbors(
     )
 
 
+def _share_for(recall: float, probes: DataFrame, division: _Division, count: int) -> float:
+    """The share of the radius within which the probes' exact search found `recall` of its hits."""
+    hits = {row.id: [(own.distance, 0.0) for own in row.found] for row in probes.collect()}
+    radii = {key: own[-1][0] if len(own) == count else math.inf for key, own in hits.items()}
+    entries = F.expr("transform(found, own -> struct(own.distance, border))")
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list(entries))), 1, count)
+    everywhere = division.search_around(probes, count, share=1.0)
+    for key, away in everywhere.groupBy("id").agg(nearest).collect():
+        hits[key] += [(distance, border / radii[key]) for distance, border in away]
+    needed = [share for own in hits.values() for _, share in sorted(own)[:count]]
+    share = float(np.quantile(needed or [1.0], recall, method="higher"))
+    logger.info("A recall of %s needs %.3f of the search radius", recall, share)
+    return share
+
+
 def _without_spare_copies(known: DataFrame, needed: int) -> DataFrame:
     """No cell can part identical accounts, and `needed` of them fill any list as well as all."""
     copies = Window.partitionBy(F.xxhash64("features")).orderBy("id")
@@ -105,12 +135,12 @@ def _without_spare_copies(known: DataFrame, needed: int) -> DataFrame:
 
 
 def _at_root(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("cell", F.lit(0).cast("bigint"))
+    return rows.withColumns({"cell": F.lit(0).cast("bigint"), "border": F.lit(0.0)})
 
 
 def _divide(known: DataFrame, min_rows: int, max_rows: int) -> _Division:
     """Divide all crowded cells at once, around centres learned from a sample of each."""
-    members, levels = checkpoint(_at_root(known)), []
+    members, levels = checkpoint(_at_root(known).withColumn("reach", F.lit(0.0))), []
     while True:
         crowded = members.groupBy("cell").count().where(F.col("count") > max_rows)
         if crowded.isEmpty():
@@ -125,11 +155,11 @@ def _divide(known: DataFrame, min_rows: int, max_rows: int) -> _Division:
             "cell bigint, part_no bigint, center array<double>",
         )
         levels.append(checkpoint(centers.withColumn("part", F.xxhash64("cell", "part_no"))))
-        members = checkpoint(_descend(members, levels[-1], reach=0))
+        members = checkpoint(_descend(members, levels[-1]))
 
 
-def _descend(rows: DataFrame, centers: DataFrame, reach: float) -> DataFrame:
-    return _visit(rows, centers, lambda some, parts: cells.descend(some, parts, reach), rows.schema)
+def _descend(rows: DataFrame, centers: DataFrame) -> DataFrame:
+    return _visit(rows, centers, cells.descend, rows.schema)
 
 
 def _visit(

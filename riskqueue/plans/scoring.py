@@ -76,7 +76,8 @@ def nearest_neighbor_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate risk without a model, from the outcomes of the 25 most similar accounts.
 
     Similarity is distance between the saved encoder's inputs, among complete and labelled
-    accounts. A few of the listed neighbours may be only nearly the nearest.
+    accounts. The search goes as far as it must for about 94% of the listed neighbours to be
+    true ones.
     """
     labelled = labelled_accounts(spark, data_dir)
     encoded = scoring.encode_complete(labelled, load_encoder(spark, data_dir), keep=["id", "label"])

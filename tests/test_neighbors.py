@@ -17,11 +17,11 @@ def as_frame(spark, points: pd.DataFrame):
     return local_table(spark, rows, SCHEMA)
 
 
-def share_right(found: pd.DataFrame, points: pd.DataFrame, count: int) -> float:
+def share_right(found: pd.DataFrame, points: pd.DataFrame, count: int, every: int = 1) -> float:
     """Check each list's form, and give the share of entries that are true nearest neighbours."""
     assert sorted(found.id) == sorted(points.index)
     labels, matrix, right = found.set_index("id").label, points.to_numpy(), []
-    for row in found.itertuples():
+    for row in found[::every].itertuples():
         own, listed = points.index.get_loc(row.id), points.index.get_indexer(row.neighbor_ids)
         distances = np.linalg.norm(matrix - matrix[own], axis=1)
         assert len(set(listed) - {own}) == len(listed) == count
@@ -31,17 +31,17 @@ def share_right(found: pd.DataFrame, points: pd.DataFrame, count: int) -> float:
     return float(np.mean(right))
 
 
-def test_full_reach_is_exact_despite_copies_and_outliers(spark, monkeypatch):
+def test_full_recall_is_exact_despite_copies_and_outliers(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "_VISITORS_PER_TASK", 100)
     matrix = np.random.default_rng(0).standard_t(2, (3000, 4))
     matrix[:1000], matrix[-1] = matrix[0], 1e4
     points = pd.DataFrame(matrix)
     accounts = as_frame(spark, points)
-    found = neighbors.nearest_neighbors(accounts, accounts, count=3, reach=1, max_cell_rows=32)
+    found = neighbors.nearest_neighbors(accounts, accounts, count=3, recall=1, max_cell_rows=32)
     assert share_right(found.toPandas(), points, 3) == 1
 
 
-def test_the_default_reach_finds_nearly_all_neighbours_of_accounts(spark, small_dir):
+def test_the_default_recall_finds_nearly_all_neighbours_of_accounts(spark, small_dir):
     points = encoded_accounts(spark, small_dir)
     accounts = as_frame(spark, points)
     found = neighbors.nearest_neighbors(accounts, accounts, max_cell_rows=256).toPandas()
@@ -53,6 +53,20 @@ def test_the_job_lists_neighbours_among_the_labelled_accounts(spark, tiny_dir):
     assert share_right(found, encoded_accounts(spark, tiny_dir).loc[found.id], 25) == 1
 
 
+def test_the_recall_holds_on_a_larger_portfolio(spark, large_dir):
+    found = scoring.nearest_neighbor_risk(spark, large_dir).toPandas()
+    points = encoded_accounts(spark, large_dir).loc[found.id]
+    assert share_right(found, points, 25, every=40) > 0.91
+
+
+def test_the_search_reaches_farther_where_the_data_need_it(spark):
+    """On a line, a fixed share of the radius would miss the many neighbours beyond a border."""
+    points = pd.DataFrame(np.random.default_rng(1).normal(size=(3000, 1)))
+    accounts = as_frame(spark, points)
+    found = neighbors.nearest_neighbors(accounts, accounts, recall=0.99, max_cell_rows=256)
+    assert 0.98 < share_right(found.toPandas(), points, 25) < 1
+
+
 def test_few_accounts_give_short_lists(spark):
     accounts = as_frame(spark, pd.DataFrame([[0.0], [5.0], [1.0]]))
     found = neighbors.nearest_neighbors(accounts, accounts)

@@ -56,7 +56,11 @@ def test_models_are_applied_once(plan_of, job):
     evaluation.auc_difference_test,
     scoring.nearest_neighbor_risk,
 )
-def test_nothing_is_gathered_in_one_task_or_joined_with_everything(plan_of, job):
+def test_nothing_is_gathered_in_one_task_or_cross_joined(spark, plan_of, monkeypatch, job):
+    frame_class = type(spark.range(0))
+    store = frame_class.checkpoint
+    # The plans that end in a checkpoint hold most of the work, so they are printed as well.
+    monkeypatch.setattr(frame_class, "checkpoint", lambda frame: frame.explain() or store(frame))
     assert not re.search("SinglePartition|NestedLoop|Cartesian", plan_of(job))
 
 
