@@ -1,11 +1,11 @@
 """Conditions that decide which rows a job can use."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskqueue.schema import PREDICTORS
+from riskqueue.schema import DERIVED, PREDICTORS
 
 
 def is_labelled() -> Column:
@@ -13,9 +13,14 @@ def is_labelled() -> Column:
     return F.col("label").isNotNull() & F.col("label").isin(0, 1)
 
 
-def is_complete(names: Sequence[str] = PREDICTORS) -> Column:
-    """A cleaned account has a value in all of `names`."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
+def is_complete(also: Iterable[str] = ()) -> Column:
+    """A cleaned account has all predictors, and any extra columns that `also` names."""
+    return has_values(dict.fromkeys(name for name in (*PREDICTORS, *also) if name not in DERIVED))
+
+
+def has_values(names: Iterable[str]) -> Column:
+    """None of the columns is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def has_valid_score() -> Column:

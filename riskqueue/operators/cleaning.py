@@ -1,5 +1,7 @@
 """From raw accounts to the feature table. Everything here is one projection, without a shuffle."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,17 +51,17 @@ def feature_table(accounts: DataFrame) -> DataFrame:
     return with_derived_features(clean(accounts))
 
 
-def scorable(accounts: DataFrame) -> DataFrame:
-    """The feature table of the accounts that lack no predictor."""
-    return with_derived_features(clean(accounts).where(is_complete()))
+def scorable(accounts: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The feature table of the accounts that lack no predictor, nor any column in `also`."""
+    return with_derived_features(clean(accounts).where(is_complete(also)))
 
 
-def trainable(accounts: DataFrame) -> DataFrame:
+def trainable(accounts: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The feature table of the accounts that lack neither a predictor nor their outcome."""
-    return scorable(accounts.where(is_labelled()))
+    return scorable(accounts.where(is_labelled()), also)
 
 
-def set_aside(accounts: DataFrame) -> DataFrame:
+def set_aside(accounts: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The cleaned accounts that `trainable` leaves out, with the first `reason` that applies."""
-    reason = F.when(~is_complete(), "incomplete").when(~is_labelled(), "unlabelled")
+    reason = F.when(~is_complete(also), "incomplete").when(~is_labelled(), "unlabelled")
     return clean(accounts).withColumn("reason", reason).where(F.col("reason").isNotNull())

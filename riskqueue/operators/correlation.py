@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskqueue.functions.literals import sql_double
-from riskqueue.functions.predicates import is_complete
+from riskqueue.functions.predicates import has_values
 from riskqueue.operators.batches import ship_package
 from riskqueue.operators.sizing import local_table
 
@@ -37,7 +37,7 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     ship_package(rows.sparkSession)
     names = sorted(names)
     typical = [f"coalesce(avg({name}) FILTER (WHERE whole), avg({name}), 0)" for name in names]
-    means = rows.withColumn("whole", is_complete(names)).selectExpr(*typical).first()
+    means = rows.withColumn("whole", has_values(names)).selectExpr(*typical).first()
     shifted = rows.selectExpr(
         *(f"{name} - {sql_double(mean)} AS {name}" for name, mean in zip(names, means))
     )

@@ -30,7 +30,7 @@ def encode(accounts: DataFrame, encoder: Encoder, keep: Sequence[str] = ("id",))
     return feature_table(accounts).select(
         *keep,
         delay_severity().alias("delay_severity"),
-        F.when(is_complete(), encoder.features()).alias("features"),
+        F.when(is_complete(encoder.positions_by_source()), encoder.features()).alias("features"),
     )
 
 
@@ -38,7 +38,7 @@ def encode_complete(
     accounts: DataFrame, encoder: Encoder, keep: Sequence[str] = ("id",)
 ) -> DataFrame:
     """Like `encode`, but without the accounts that lack a predictor."""
-    complete = feature_table(accounts).where(is_complete())
+    complete = feature_table(accounts).where(is_complete(encoder.positions_by_source()))
     return complete.select(*keep, delay_severity().alias("delay_severity"), encoder.features())
 
 

@@ -8,16 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskqueue.operators import profiling
-from riskqueue.operators.attributions import summary_points
+from riskqueue.operators.attributions import summary_bands
 from riskqueue.operators.cleaning import feature_table
 from riskqueue.operators.collinearity import inflation_factors
 from riskqueue.operators.priority import case_study, most_urgent
+from riskqueue.operators.sizing import collect_bounded
 from riskqueue.schema import ACCOUNT_COLUMNS, BILLS, DERIVED
 from riskqueue.sources import deliveries
 from riskqueue.sources.tables import read_table
-from riskqueue.training.contest import hold_contest
-from riskqueue.training.dataset import prepare_dataset
+from riskqueue.training.contest import Explaining, hold_contest
+from riskqueue.training.dataset import Design, prepare_dataset
 from riskqueue.training.search import GRIDS, Grid
+from riskqueue.workspace import temporary_results
+
+# The findings are summaries, whose number does not grow with the portfolio.
+MAX_FINDINGS = 100_000
 
 
 class Section(NamedTuple):
@@ -27,16 +32,21 @@ class Section(NamedTuple):
     keys: Sequence[str] = ()
 
 
-def study_accounts(accounts: DataFrame, grids: Mapping[str, Grid] = GRIDS) -> dict[str, Section]:
+def study_accounts(
+    accounts: DataFrame,
+    grids: Mapping[str, Grid] = GRIDS,
+    design: Design = Design(),
+    explaining: Explaining = Explaining(),
+) -> dict[str, Section]:
     """Profile raw accounts, tune and explain models, and look over the ranking.
 
     In a notebook, show or plot the tables one by one; they are in the order of the work.
     """
     features = feature_table(accounts)
-    dataset = prepare_dataset(accounts).checkpointed()
-    contest = hold_contest(dataset, grids)
+    dataset = prepare_dataset(accounts, design).checkpointed()
+    contest = hold_contest(dataset, grids, explaining=explaining)
     balance = profiling.balance_by_split(dataset.rows, list(dataset.sizes))
-    plot_points = summary_points(contest.explanations, dataset.encoder).drop("model", "place")
+    plot = summary_bands(contest.explanations, dataset.encoder, explaining.top_n).drop("model")
     return {
         "overview": Section(profiling.overview(accounts)),
         "preview": Section(profiling.preview(accounts), ["id"]),
@@ -48,7 +58,7 @@ def study_accounts(accounts: DataFrame, grids: Mapping[str, Grid] = GRIDS) -> di
         "baseline_comparison": Section(contest.comparison, ["model"]),
         "winner": Section(contest.summary.withColumn("n_inputs", F.lit(dataset.encoder.width))),
         "top_features": Section(contest.top_features, ["feature"]),
-        "summary_plot": Section(plot_points, ["feature", "id"]),
+        "summary_plot": Section(plot, ["feature", "value_band"]),
         "top_priority": Section(most_urgent(contest.ranking), ["id"]),
         "case_study": Section(case_study(contest.ranking), ["case_group", "id"]),
     }
@@ -80,8 +90,11 @@ def exploratory_study(
     """Walk through the archived portfolio as an analyst would, and publish nothing.
 
     The result holds every table of `study_accounts` in the form of `as_findings`: profile,
-    collinearity, split, model results, explanation and the head of the ranking.
+    collinearity, split, model results, explanation and the head of the ranking. No intermediate
+    result is left in the shared folder.
     """
-    checked = deliveries.check_archived_lines(read_table(spark, data_dir, "account_lines"))
-    accounts = deliveries.accepted_accounts(deliveries.mark_superseded(checked))
-    return as_findings(study_accounts(accounts.select(*ACCOUNT_COLUMNS), grids))
+    with temporary_results(spark):
+        checked = deliveries.check_archived_lines(read_table(spark, data_dir, "account_lines"))
+        accounts = deliveries.accepted_accounts(deliveries.mark_superseded(checked))
+        findings = as_findings(study_accounts(accounts.select(*ACCOUNT_COLUMNS), grids))
+        return spark.createDataFrame(collect_bounded(findings, MAX_FINDINGS, "findings"))

@@ -1,7 +1,8 @@
 """Training rows packed into dense blocks, for fits that pass over them many times.
 
-Each partition caches its accounts as a ready matrix, so a pass converts no rows. A pass maps
-every block to a vector of fixed length and adds the vectors up.
+Blocks are cached as ready matrices, so a pass converts no rows. A pass maps every block to a vector
+of fixed length and adds the vectors up. The layout follows from the number of rows and the settings
+below, never from the cluster, so the same accounts and seed give the same model anywhere.
 """
 
 import math
@@ -21,8 +22,10 @@ from riskqueue.operators.sizing import part_count
 from riskqueue.training.dataset import TrainingSet
 from riskqueue.workspace import cached
 
-MIN_BLOCK_ROWS = 8192
-MAX_BLOCK_ROWS = 250_000
+# Blocks have about BLOCK_ROWS accounts. Beyond TASKS blocks, a task takes up to BLOCKS_PER_TASK.
+BLOCK_ROWS = 8192
+TASKS = 64
+BLOCKS_PER_TASK = 32
 
 # No task, and no final collect, receives more vectors than this.
 FAN_IN = 64
@@ -67,20 +70,20 @@ def blocks_of(train: TrainingSet, held_out: DataFrame | None = None) -> Iterator
     """Pack `train`, and optionally `held_out` accounts beside it, for the duration of a fit."""
     spark = train.rows.sparkSession
     ship_package(spark)
-    n_blocks = part_count(
-        train.counts.total, spark.sparkContext.defaultParallelism, MIN_BLOCK_ROWS, MAX_BLOCK_ROWS
-    )
+    n_blocks = max(math.ceil(train.counts.total / BLOCK_ROWS), 1)
+    n_tasks = part_count(n_blocks, TASKS, 1, BLOCKS_PER_TASK)
     rows = train.rows.withColumn("held_out", F.lit(False))
     if held_out is not None:
         rows = rows.unionByName(held_out.withColumn("held_out", F.lit(True)))
+    number = F.pmod(draw("block", "id", seed=train.seed), n_blocks).cast("int")
     packed = (
-        rows.withColumn("number", F.pmod(draw("block", "id"), n_blocks).cast("int"))
-        .repartitionById(n_blocks, "number")
+        rows.withColumn("number", number)
+        .repartitionById(n_tasks, "number")
         .groupBy("number", "held_out")
         .applyInArrow(_pack, "number int, held_out boolean, inputs binary, labels binary")
     )
     with cached(packed):
-        yield Blocks(packed, n_blocks)
+        yield Blocks(packed, n_tasks)
 
 
 def _pack(rows: pa.Table) -> pa.Table:

@@ -1,5 +1,6 @@
 """Model-ready train, validation and test sets."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -10,24 +11,70 @@ from riskqueue.functions.history import delay_severity
 from riskqueue.models.encoder import Encoder
 from riskqueue.operators.cleaning import trainable
 from riskqueue.operators.encoding import learn_encoder
-from riskqueue.operators.sampling import LabelCounts, Quotas, oversample_defaults, stratified_split
+from riskqueue.operators.sampling import (
+    SPLIT_FRACTIONS,
+    Assignment,
+    LabelCounts,
+    Quotas,
+    check_fractions,
+    oversample_defaults,
+    stratified_split,
+)
+from riskqueue.schema import CATEGORIES, NUMERIC_INPUTS
 from riskqueue.workspace import checkpoint
 
 
+@dataclass(frozen=True)
+class Design:
+    """The choices of a run that come before any model.
+
+    `fractions` are the shares of train, validation and test. `seed` decides the split and every
+    random choice of the fits. `predictors` name columns of the feature table, which include any
+    extra numeric column of the accounts.
+    """
+
+    fractions: Sequence[float] = tuple(SPLIT_FRACTIONS.values())
+    seed: int = SEED
+    predictors: Sequence[str] = (*CATEGORIES, *NUMERIC_INPUTS)
+
+    def __post_init__(self) -> None:
+        check_fractions(self.shares)
+        names = set(self.predictors)
+        if not names or len(names) < len(self.predictors) or names & {"id", "label", "split"}:
+            raise ValueError("Predictors must be distinct columns other than id, label and split")
+
+    @property
+    def shares(self) -> dict[str, float]:
+        """The fractions by the name of their set."""
+        return dict(zip(SPLIT_FRACTIONS, self.fractions, strict=True))
+
+    def without(self, *names: str) -> "Design":
+        """The same design with fewer predictors."""
+        return replace(self, predictors=[name for name in self.predictors if name not in names])
+
+    def including(self, *names: str) -> "Design":
+        """The same design with further predictors."""
+        return replace(self, predictors=[*self.predictors, *names])
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with `id`, `label` and `width` inputs in `features`, and their count per outcome."""
+    """Rows with `id`, `label` and `width` inputs in `features`, and their count per outcome.
+
+    Fits on these rows draw their random numbers from `seed`.
+    """
 
     rows: DataFrame
     counts: LabelCounts
     width: int
+    seed: int = SEED
 
-    def oversampled(self, seed: int = SEED) -> "TrainingSet":
+    def oversampled(self) -> "TrainingSet":
         """The set with its defaults redrawn to equal the non-defaults; each copy gets a new id."""
-        copies = oversample_defaults(self.rows, self.counts, seed)
+        copies = oversample_defaults(self.rows, self.counts, self.seed)
         rows = copies.select(F.xxhash64("id", "copy_no").alias("id"), "label", "features")
         n_drawn = self.counts.non_defaults if self.counts.defaults else 0
-        return TrainingSet(rows, LabelCounts(self.counts.non_defaults, n_drawn), self.width)
+        return replace(self, rows=rows, counts=LabelCounts(self.counts.non_defaults, n_drawn))
 
 
 @dataclass(frozen=True)
@@ -37,6 +84,8 @@ class Dataset:
     rows: DataFrame
     encoder: Encoder
     sizes: Quotas
+    unencoded: DataFrame
+    seed: int = SEED
 
     def part(self, split: str) -> DataFrame:
         """The accounts of one set."""
@@ -46,18 +95,42 @@ class Dataset:
     def train(self) -> TrainingSet:
         """The only accounts that a model may be fitted on."""
         rows = self.part("train").select("id", "label", "features")
-        return TrainingSet(rows, self.sizes["train"], self.encoder.width)
+        return TrainingSet(rows, self.sizes["train"], self.encoder.width, self.seed)
+
+    def with_split(self, accounts: DataFrame) -> DataFrame:
+        """Add each account's `split`, which is "serve" if it is in none of the sets."""
+        return accounts.join(self.rows.select("id", "split"), "id", "left").fillna("serve", "split")
 
     def checkpointed(self) -> "Dataset":
         """The same dataset, encoded once for jobs that read it many times."""
         return replace(self, rows=checkpoint(self.rows))
 
+    def fingerprint(self) -> str:
+        """A hash of the accounts as they were before encoding, whatever their order."""
+        hashed = F.xxhash64(*self.unencoded.columns).cast("decimal(20, 0)")
+        return str(self.unencoded.agg(F.sum(hashed)).first()[0])
 
-def prepare_dataset(accounts: DataFrame, seed: int = SEED) -> Dataset:
+
+def prepare_dataset(accounts: DataFrame, design: Design = Design()) -> Dataset:
     """Split the complete, labelled accounts, and encode all with what the train set shows."""
-    assigned, sizes = stratified_split(trainable(accounts), seed=seed)
-    encoder = learn_encoder(assigned.where(F.col("split") == "train"))
+    return encode_sets(split_accounts(accounts, design), design)
+
+
+def split_accounts(accounts: DataFrame, design: Design) -> Assignment:
+    """The feature table of the accounts that can be trained on, with the `split` of each."""
+    return stratified_split(trainable(accounts, design.predictors), design.shares, seed=design.seed)
+
+
+def encode_sets(assignment: Assignment, design: Design) -> Dataset:
+    """Encode the result of `split_accounts` with what its train set shows."""
+    assigned, sizes = assignment
+    encoder = learn_encoder(
+        assigned.where(F.col("split") == "train"),
+        [name for name in design.predictors if name in CATEGORIES],
+        [name for name in design.predictors if name not in CATEGORIES],
+    )
     rows = assigned.select(
         "id", "split", "label", delay_severity().alias("delay_severity"), encoder.features()
     )
-    return Dataset(rows, encoder, sizes)
+    unencoded = assigned.select("id", "split", "label", *design.predictors)
+    return Dataset(rows, encoder, sizes, unencoded, design.seed)

@@ -1,10 +1,9 @@
 """Random forests and boosted trees, fitted by MLlib and converted to `TreeEnsemble`.
 
 Candidates share fits where one contains the other: fewer trees are the first of more trees, and
-a shallow forest is the top of a deep one.
+a shallow forest is the top of a deeper one. Forests of unlimited depth are always fitted apart.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -15,7 +14,6 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskqueue.functions.draws import SEED
 from riskqueue.models.trees import MAX_NODES, Nodes, TreeEnsemble
 from riskqueue.operators.sampling import ClassWeights, weight_by_label
 from riskqueue.operators.sizing import collect_bounded, part_count
@@ -28,50 +26,64 @@ from riskqueue.workspace import checkpoint, scratch_folder
 # The deepest tree that MLlib grows; it stands in for a `max_depth` of None.
 DEPTH_LIMIT = 30
 
-# A fully grown tree has about as many nodes as its training set has rows. Beyond FULL_GROWTH_ROWS
-# a leaf must therefore hold 1 / MAX_LEAVES of the rows, which bounds the model at any scale.
-FULL_GROWTH_ROWS = 20_000
-MAX_LEAVES = 4096
-
 TREES_PER_FIT = 50
 FOREST_BINS = 32
 BOOSTING_BINS = 64
 
-_MIN_PARTITION_ROWS = 8192
-_MAX_PARTITION_ROWS = 250_000
+# MLlib's random draws follow the partitions, so their number ignores the cluster: it is as close to
+# PARTITIONS as the least and the most PARTITION_ROWS allow.
+PARTITIONS = 64
+PARTITION_ROWS = (32_768, 250_000)
+
+# Boosting waits for thousands of short tasks in a row, so a forest's long ones must leave it room.
+_CONCURRENT_FOREST_FITS = 3
 
 
 def fit_forests(train: TrainingSet, candidates: Sequence[Mapping]) -> list[TreeEnsemble]:
     """A class-balanced forest for each candidate's `n_estimators` and `max_depth`.
 
-    Regression trees on the 0/1 label split exactly as the Gini criterion does, and their nodes
-    hold the weighted default share. MLlib's classifier would merge leaves that agree on the class.
+    A tree's bootstrap draw is as large as `train`, or at most a candidate's `max_samples`. A fully
+    grown tree has nodes in proportion to its draw, so that parameter is what bounds its size.
     """
-    spark = train.rows.sparkSession
+    rows = mllib_rows(train, train.counts.balanced_weights())
     shapes = [(params["n_estimators"], params["max_depth"] or DEPTH_LIMIT) for params in candidates]
-    n_trees, depth = map(max, zip(*shapes))
-    is_bounded = train.counts.total <= FULL_GROWTH_ROWS or 2**depth <= MAX_LEAVES
-    first_trees = range(0, n_trees, TREES_PER_FIT)
-    rows = mllib_rows(train, train.counts.balanced_weights(), n_fits=len(first_trees))
+    kinds = [(params["max_depth"] is None, params.get("max_samples")) for params in candidates]
+    forests = {}
+    for kind in dict.fromkeys(kinds):
+        n_trees, depth = map(max, zip(*(own for own, its in zip(shapes, kinds) if its == kind)))
+        share = min((kind[1] or train.counts.total) / train.counts.total, 1.0)
+        forests[kind] = _grow_forest(rows, n_trees, depth, share, train.seed)
+    return [forests[kind].cut(*shape) for kind, shape in zip(kinds, shapes)]
+
+
+def _grow_forest(
+    rows: DataFrame, n_trees: int, depth: int, share: float, seed: int
+) -> TreeEnsemble:
+    """Grow regression trees on the 0/1 label, each on a draw of `share` of the rows.
+
+    They split exactly as the Gini criterion does, and their nodes hold the weighted default share.
+    MLlib's classifier would merge leaves that agree on the class.
+    """
 
     def grow(first_tree: int) -> Nodes:
+        size = min(TREES_PER_FIT, n_trees - first_tree)
         forest = RandomForestRegressor(
-            numTrees=min(TREES_PER_FIT, n_trees - first_tree),
+            numTrees=size,
             maxDepth=depth,
             maxBins=FOREST_BINS,
-            minInstancesPerNode=1 if is_bounded else math.ceil(train.counts.total / MAX_LEAVES),
+            subsamplingRate=share,
             minInfoGain=1e-12,
             featureSubsetStrategy="sqrt",
             weightCol="weight",
             cacheNodeIds=True,
-            seed=SEED + first_tree * 1_000_003,
+            seed=seed + first_tree * 1_000_003,
         )
-        nodes = export_nodes(spark, forest.fit(rows))
+        nodes = export_nodes(rows.sparkSession, forest.fit(rows), MAX_NODES * size // n_trees)
         return nodes._replace(tree_no=nodes.tree_no + first_tree)
 
-    parts = side_by_side(spark, grow, first_trees)
-    forest = TreeEnsemble.of(Nodes(*map(np.concatenate, zip(*parts))), boosted=False)
-    return [forest.cut(*shape) for shape in shapes]
+    first_trees = range(0, n_trees, TREES_PER_FIT)
+    parts = side_by_side(rows.sparkSession, grow, first_trees, _CONCURRENT_FOREST_FITS)
+    return TreeEnsemble.of(Nodes(*map(np.concatenate, zip(*parts))), boosted=False)
 
 
 def fit_boosted(train: TrainingSet, candidates: Sequence[Mapping]) -> list[TreeEnsemble]:
@@ -83,7 +95,7 @@ def fit_boosted(train: TrainingSet, candidates: Sequence[Mapping]) -> list[TreeE
     settings = [(params["max_depth"], params["learning_rate"]) for params in candidates]
     sizes = [params["n_estimators"] for params in candidates]
     most_trees = dict(sorted(zip(settings, sizes)))
-    rows = mllib_rows(train, train.counts.boosting_weights(), n_fits=len(most_trees))
+    rows = mllib_rows(train, train.counts.boosting_weights())
 
     def boost(setting: tuple[int, float]) -> TreeEnsemble:
         depth, rate = setting
@@ -93,7 +105,7 @@ def fit_boosted(train: TrainingSet, candidates: Sequence[Mapping]) -> list[TreeE
             stepSize=rate,
             maxBins=BOOSTING_BINS,
             weightCol="weight",
-            seed=SEED,
+            seed=train.seed,
         ).fit(rows)
         nodes = export_nodes(spark, fitted)
         # MLlib's weighted sum of trees is half the log-odds.
@@ -104,15 +116,9 @@ def fit_boosted(train: TrainingSet, candidates: Sequence[Mapping]) -> list[TreeE
     return [longest[setting].cut(size, DEPTH_LIMIT) for setting, size in zip(settings, sizes)]
 
 
-def mllib_rows(train: TrainingSet, weights: ClassWeights, n_fits: int = 1) -> DataFrame:
-    """The training set as MLlib reads it. Its draws follow the row order, so that is fixed here.
-
-    Every partition sends a histogram for every node, so there are only as many as `n_fits`
-    concurrent fits need to keep the cores busy.
-    """
-    cores = train.rows.sparkSession.sparkContext.defaultParallelism
-    wanted = min(cores, math.ceil(2 * cores / n_fits))
-    n_partitions = part_count(train.counts.total, wanted, _MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS)
+def mllib_rows(train: TrainingSet, weights: ClassWeights) -> DataFrame:
+    """The training set as MLlib reads it. Its draws follow the row order, so that is fixed here."""
+    n_partitions = part_count(train.counts.total, PARTITIONS, *PARTITION_ROWS)
     ordered = train.rows.repartition(n_partitions, "id").sortWithinPartitions("id")
     return checkpoint(
         ordered.select(
@@ -123,7 +129,7 @@ def mllib_rows(train: TrainingSet, weights: ClassWeights, n_fits: int = 1) -> Da
     )
 
 
-def export_nodes(spark: SparkSession, fitted: Model) -> Nodes:
+def export_nodes(spark: SparkSession, fitted: Model, max_nodes: int = MAX_NODES) -> Nodes:
     """The nodes of an MLlib tree ensemble, which only its saved form exposes."""
     folder = scratch_folder(spark, "mllib-trees")
     fitted.write().save(folder)
@@ -137,7 +143,7 @@ def export_nodes(spark: SparkSession, fitted: Model) -> Nodes:
         "nodeData.prediction AS leaf_value",
         "nodeData.impurityStats[0] AS cover",
     )
-    rows = collect_bounded(saved, MAX_NODES, "tree nodes")
+    rows = collect_bounded(saved, max_nodes, "tree nodes; lower max_depth or max_samples")
     remove_own_folder(spark, folder)
     rows = rows.sort_by([("tree_no", "ascending"), ("id", "ascending")])
     ids, lefts, rights = (rows[name].to_numpy() for name in ("id", "leftChild", "rightChild"))

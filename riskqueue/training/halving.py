@@ -61,7 +61,7 @@ def timeboxed_halving(
             if contenders:
                 nearby = best_contender(contenders).position + (positions - 0.5) / bracket_no
                 positions = np.clip(nearby, 0, 1)
-            networks = [Candidate(dataset.encoder.width, _params_at(at)) for at in positions]
+            networks = [Candidate(dataset.encoder.width, _params_at(at), seed) for at in positions]
             bracket = [Contender(bracket_no, *pair) for pair in zip(positions, networks)]
             _run_bracket(bracket, trainer, dataset, deadline)
             contenders += bracket
@@ -86,6 +86,7 @@ def _run_bracket(
                 contender.outcome = "abandoned"
         networks = [contender.network for contender in alive]
         in_time = _train_up_to(epochs, networks, trainer, deadline)
+        trainer.measure(networks)
         aucs = aucs_of([network.best_model() for network in networks], dataset.part("val"))
         for contender, auc in zip(alive, aucs):
             contender.val_auc = auc

@@ -8,7 +8,7 @@ measures those weights on the hold-out, and it serves any number of candidates a
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -48,23 +48,28 @@ class Candidate:
             ]
         )
         self.state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
-        self.epochs = self.stale_epochs = 0
+        self.epochs = self.last_gain = 0
         self.best_weights, self.best_loss = weights, np.inf
 
     @property
     def finished(self) -> bool:
         """Whether more epochs are not worth it, or not allowed."""
-        return self.stale_epochs >= PATIENCE or self.epochs >= MAX_EPOCHS
+        return self.epochs - self.last_gain > PATIENCE or self.epochs >= MAX_EPOCHS
 
     def best_model(self) -> DenseNetwork:
         """The network as it was at its lowest hold-out loss."""
         return DenseNetwork(self._layers(self.best_weights))
 
+    def record_loss(self, loss: float) -> None:
+        """Note the hold-out loss of the current weights; the random start never counts as best."""
+        if self.epochs and loss < self.best_loss:
+            if loss < self.best_loss - MIN_GAIN:
+                self.last_gain = self.epochs
+            self.best_weights, self.best_loss = self.state[0], loss
+
     def record_epoch(self, loss_before: float, state_after: np.ndarray) -> None:
         """Move on by one epoch, given the hold-out loss of the weights that it started from."""
-        self.stale_epochs = 0 if loss_before < self.best_loss - MIN_GAIN else self.stale_epochs + 1
-        if loss_before < self.best_loss:
-            self.best_weights, self.best_loss = self.state[0], loss_before
+        self.record_loss(loss_before)
         self.state = state_after.reshape(self.state.shape)
         self.epochs += 1
 
@@ -72,9 +77,14 @@ class Candidate:
         """A block's share of the epoch: its hold-out loss, then its new state times its size."""
         if not block.held_out:
             return np.append(0, self._trained_on(block) * len(block.labels))
+        return np.append(self.loss_on(block, loss_weights), np.zeros(self.state.size))
+
+    def loss_on(self, block: Block, loss_weights: np.ndarray) -> float:
+        """A block's share of the hold-out loss of the current weights."""
+        if not block.held_out:
+            return 0.0
         log_odds = _activations(self._layers(self.state[0]), block.inputs)[-1][:, 0]
-        loss = loss_weights[block.labels] @ log_loss(log_odds, block.labels)
-        return np.append(loss, np.zeros(self.state.size))
+        return loss_weights[block.labels] @ log_loss(log_odds, block.labels)
 
     def gradient(self, weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The gradient of (summed log-loss + alpha / 2 * squared weights) per row of the batch."""
@@ -128,6 +138,12 @@ class NetworkTrainer:
         for candidate, total in zip(candidates, np.split(totals, ends)):
             candidate.record_epoch(total[0], total[1:] / self.n_fitted)
 
+    def measure(self, candidates: Sequence[Candidate]) -> None:
+        """Let the last epoch count: its result is otherwise only measured by the next one."""
+        losses = self.blocks.total(partial(_losses_of_all, candidates, self.loss_weights))
+        for candidate, loss in zip(candidates, losses):
+            candidate.record_loss(loss)
+
 
 @contextmanager
 def network_trainer(train: TrainingSet, rebalance: bool = True) -> Iterator[NetworkTrainer]:
@@ -135,9 +151,9 @@ def network_trainer(train: TrainingSet, rebalance: bool = True) -> Iterator[Netw
 
     The hold-out is weighted to match, so that it measures the loss that is being minimized.
     """
-    assigned, sizes = stratified_split(train.rows, HOLD_OUT_FRACTIONS, "role")
+    assigned, sizes = stratified_split(train.rows, HOLD_OUT_FRACTIONS, "role", train.seed)
     fit, hold_out = (assigned.where(F.col("role") == role).drop("role") for role in sizes)
-    fitted, weights = TrainingSet(fit, sizes["fit"], train.width), EQUAL_WEIGHTS
+    fitted, weights = replace(train, rows=fit, counts=sizes["fit"]), EQUAL_WEIGHTS
     if rebalance and all(fitted.counts):
         fitted, weights = fitted.oversampled(), sizes["hold_out"].balanced_weights()
     with blocks_of(fitted, hold_out) as blocks:
@@ -149,10 +165,11 @@ def fit_networks(
     train: TrainingSet, candidates: Sequence[Mapping], rebalance: bool = True
 ) -> list[DenseNetwork]:
     """Train a network for each candidate's `hidden_layer_sizes` and L2 penalty `alpha`."""
-    networks = [Candidate(train.width, params) for params in candidates]
+    networks = [Candidate(train.width, params, train.seed) for params in candidates]
     with network_trainer(train, rebalance) as trainer:
         while active := [network for network in networks if not network.finished]:
             trainer.run_epoch(active)
+        trainer.measure(networks)
     return [network.best_model() for network in networks]
 
 
@@ -162,6 +179,12 @@ def _visit_with_all(
     return np.concatenate([candidate.visit(block, loss_weights) for candidate in candidates])
 
 
+def _losses_of_all(
+    candidates: Sequence[Candidate], loss_weights: np.ndarray, block: Block
+) -> np.ndarray:
+    return np.array([candidate.loss_on(block, loss_weights) for candidate in candidates])
+
+
 def _activations(layers: Sequence[Layer], inputs: np.ndarray) -> list[np.ndarray]:
     """The inputs, the output of each hidden layer, and the log-odds."""
     signals = [inputs]

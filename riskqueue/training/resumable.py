@@ -11,7 +11,7 @@ from riskqueue.sources.versioned import VersionedTable
 from riskqueue.training.dataset import Dataset
 from riskqueue.training.search import Grid, aucs_of, fit_family, index_of_best
 
-_RECORD_SCHEMA = "grid_index int, params string, sizes string, attempt_no int, val_auc double"
+_RECORD_SCHEMA = "grid_index int, params string, accounts string, attempt_no int, val_auc double"
 
 
 @dataclass(frozen=True)
@@ -28,10 +28,10 @@ class ResumableSearch:
 
         A candidate's model is saved before its record, so every record has a whole model.
         """
-        sizes = json.dumps(dataset.sizes)
+        accounts = dataset.fingerprint()
         done = self.records().collect()
-        expected = dict(enumerate(map(json.dumps, self.candidates)))
-        if any(row.params != expected.get(row.grid_index) or row.sizes != sizes for row in done):
+        expected = {(*pair, accounts) for pair in enumerate(map(json.dumps, self.candidates))}
+        if any((row.grid_index, row.params, row.accounts) not in expected for row in done):
             raise ValueError(f"{self.folder} holds a search over another grid or other accounts")
         attempt_no = 1 + max((row.attempt_no for row in done), default=0)
         missing = sorted(set(range(len(self.candidates))) - {row.grid_index for row in done})
@@ -40,7 +40,7 @@ class ResumableSearch:
             (model,) = fit_family(dataset.train, self.family, [params])
             (val_auc,) = aucs_of([model], dataset.part("val"))
             save_models(self.spark, self._model_dir(index), dataset.encoder, {self.family: model})
-            record = (index, json.dumps(params), sizes, attempt_no, val_auc)
+            record = (index, json.dumps(params), accounts, attempt_no, val_auc)
             self._table().append(local_table(self.spark, [record], _RECORD_SCHEMA))
         return len(missing) - len(missing[:max_fits])
 

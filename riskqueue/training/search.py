@@ -29,10 +29,16 @@ def grid(**choices: Sequence) -> list[dict]:
     return [dict(zip(choices, values)) for values in product(*choices.values())]
 
 
+# The most labelled accounts that one tree of unlimited depth is grown on; each draws its own.
+UNLIMITED_TREE_SAMPLES = 20_000
+
 # The candidates that each family is tuned over.
 GRIDS = {
     "logistic": grid(C=[0.01, 0.1, 1.0, 10.0]),
-    "forest": grid(n_estimators=[200, 400], max_depth=[6, 10, None]),
+    "forest": [
+        params if params["max_depth"] else {**params, "max_samples": UNLIMITED_TREE_SAMPLES}
+        for params in grid(n_estimators=[200, 400], max_depth=[6, 10, None])
+    ],
     "boosted": grid(n_estimators=[200, 400], max_depth=[3, 5], learning_rate=[0.05, 0.1]),
     "network": grid(hidden_layer_sizes=[(32,), (64, 32)], alpha=[0.0001, 0.001]),
 }

@@ -24,7 +24,7 @@ from riskqueue.plans.inputs import training_data
 from riskqueue.sources.model_store import load_encoder, load_model
 from riskqueue.sources.tables import read_table
 from riskqueue.training import blocks, ensembles, halving, network, resumable, search
-from riskqueue.training.dataset import TrainingSet
+from riskqueue.training.dataset import TrainingSet, prepare_dataset
 from tests.helpers import QUICK_GRIDS, account, pairwise_auc, write_tables
 
 
@@ -107,7 +107,7 @@ def test_the_objective_is_flat_at_the_reported_coefficients(spark, tiny_dir):
 
 
 def test_block_totals_cover_every_row_through_several_levels(dataset, monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 150)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 150)
     monkeypatch.setattr(blocks, "FAN_IN", 3)
     with blocks.blocks_of(dataset.train) as packed:
         found = packed.total(lambda block: np.array([1, len(block.labels), block.labels.sum()]))
@@ -141,10 +141,11 @@ def test_forests_have_their_shape_and_a_bounded_size(dataset, monkeypatch):
     inner, cover = ~deep.is_leaf, deep.nodes.cover
     np.testing.assert_allclose(cover[inner], cover[deep.left[inner]] + cover[deep.left[inner] + 1])
 
-    monkeypatch.setattr(ensembles, "FULL_GROWTH_ROWS", 100)
-    monkeypatch.setattr(ensembles, "MAX_LEAVES", 16)
-    (bounded,) = ensembles.fit_forests(dataset.train, candidates[1:])
+    (bounded,) = ensembles.fit_forests(dataset.train, [{**candidates[1], "max_samples": 16}])
     assert np.bincount(bounded.nodes.tree_no[bounded.is_leaf]).max() <= 16
+    monkeypatch.setattr(ensembles, "MAX_NODES", len(deep.is_leaf) - 1)
+    with pytest.raises(ValueError, match="tree nodes"):
+        ensembles.fit_forests(dataset.train, candidates[1:])
 
 
 def test_a_fully_grown_forest_is_explained_additively(dataset):
@@ -251,6 +252,15 @@ def test_a_crashed_search_resumes_without_refitting(spark, dataset, tmp_path, mo
         reopened(candidates[::-1]).run(dataset)
 
 
+def test_a_search_refuses_changed_accounts_but_not_reordered_ones(spark, tiny_dir, tmp_path):
+    accounts = read_table(spark, tiny_dir, "accounts")
+    started = resumable.ResumableSearch(spark, str(tmp_path), "logistic", QUICK_GRIDS["logistic"])
+    assert started.run(prepare_dataset(accounts), max_fits=1) == 1
+    with pytest.raises(ValueError, match="other accounts"):
+        started.run(prepare_dataset(accounts.withColumn("pay_3", F.col("pay_3") + 1)))
+    assert started.run(prepare_dataset(accounts.repartition(3))) == 0
+
+
 def test_the_search_job_runs_in_two_attempts(spark, tiny_dir, tmp_path):
     found = training.resumable_grid_search(spark, tiny_dir, str(tmp_path)).toPandas()
     found = found.sort_values("grid_index")
@@ -280,7 +290,19 @@ def test_halving_abandons_the_weaker_candidates(spark, small_dir, delay_auc):
 def test_a_spent_budget_ends_the_search_with_a_trained_result(dataset):
     contenders = halving.timeboxed_halving(dataset, budget_seconds=0)
     assert {(each.bracket_no, each.outcome) for each in contenders} == {(1, "out_of_time")}
-    assert halving.best_contender(contenders).val_auc > 0.65
+    best = halving.best_contender(contenders)
+    assert best.val_auc > 0.65
+    val = dataset.part("val").toPandas()
+
+    def balanced_loss(candidate: network.Candidate) -> float:
+        risk = candidate.best_model().probability(np.stack(val.features))
+        return -np.log(np.abs(1 - val.label - risk)).groupby(val.label).mean().mean()
+
+    for each in contenders:
+        assert each.network.epochs == 1
+        assert (each.network.best_weights == each.network.state[0]).all()
+    untrained = network.Candidate(dataset.encoder.width, best.network.params)
+    assert balanced_loss(best.network) < balanced_loss(untrained)
 
 
 def test_rebalancing_raises_recall_and_scores(spark, small_dir, dataset):
