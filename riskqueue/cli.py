@@ -1,6 +1,7 @@
 """The command line: list the jobs, run one, or do the whole run on a folder of CSV files."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -11,6 +12,7 @@ from riskqueue.plans import (
     batch_run,
     evaluation,
     explanation,
+    lifecycle,
     loading,
     preparation,
     profiling,
@@ -23,10 +25,13 @@ from riskqueue.plans import (
 from riskqueue.session import build_session
 from riskqueue.sources.tables import write_table
 from riskqueue.streaming import accounts, monitoring, priorities
+from riskqueue.training.contest import Explaining
+from riskqueue.training.dataset import Design
 
 _JOB_MODULES = (
     batch_run,
     study,
+    lifecycle,
     loading,
     profiling,
     preparation,
@@ -72,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job", help="a name that `list` shows")
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--output", help="the folder for the result and all that the job publishes")
+    _add_design_options(run)
     run.set_defaults(command=_run)
 
     batch = commands.add_parser("batch", help="from CSV files to the ranking and its reports")
@@ -80,10 +86,24 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument(
         "--select-on", choices=("test", "val"), default="test", help="the set that picks the winner"
     )
+    _add_design_options(batch)
+    batch.add_argument("--explain", type=int, help="explain only so many random test accounts")
+    batch.add_argument("--top", type=int, default=Explaining.top_n, help="how many inputs to name")
     batch.set_defaults(command=_batch)
     return parser
 
 
+def _add_design_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--fractions", type=float, nargs=3, metavar=("TRAIN", "VAL", "TEST"))
+    command.add_argument("--seed", type=int, help="decides the split and the fits' random choices")
+    command.add_argument("--predictors", nargs="+", help="columns of the feature table to use")
+
+
+def _design_choices(options: argparse.Namespace) -> dict:
+    given = {field.name: getattr(options, field.name) for field in dataclasses.fields(Design)}
+    return {name: value for name, value in given.items() if value is not None}
+
+
 def _list(_: argparse.Namespace) -> None:
     summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
     print("\n".join(f"{name:28}{summary}" for name, summary in summaries.items()))
@@ -91,9 +111,16 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
-    publishes = "output_dir" in inspect.signature(job).parameters
-    destination = {"output_dir": options.output} if publishes else {}
-    result = job(build_session(), options.data, **destination)
+    parameters, arguments = inspect.signature(job).parameters, {}
+    if "output_dir" in parameters:
+        if not options.output:
+            raise SystemExit(f"{options.job} publishes files, so it needs --output")
+        arguments["output_dir"] = options.output
+    if choices := _design_choices(options):
+        if "design" not in parameters:
+            raise SystemExit(f"{options.job} takes no fractions, seed or predictors")
+        arguments["design"] = Design(**choices)
+    result = job(build_session(), options.data, **arguments)
     if options.output:
         result = write_table(result, f"{options.output}/results", options.job)
     result.show(truncate=40)
@@ -101,7 +128,12 @@ def _run(options: argparse.Namespace) -> None:
 
 def _batch(options: argparse.Namespace) -> None:
     contest = batch_run.run_batch(
-        build_session(), options.input, options.reports, select_on=options.select_on
+        build_session(),
+        options.input,
+        options.reports,
+        select_on=options.select_on,
+        design=Design(**_design_choices(options)),
+        explaining=Explaining(options.explain, options.top),
     )
     for table in (contest.metrics, contest.comparison, contest.top_features):
         table.show(truncate=False)

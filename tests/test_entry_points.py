@@ -3,13 +3,15 @@
 import json
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
 from riskqueue import cli
 from riskqueue.plans import batch_run, loading_sql, ranking, study
-from riskqueue.plans.inputs import training_data
-from riskqueue.training.contest import hold_contest
+from riskqueue.plans.inputs import restored_archive, training_data
+from riskqueue.training.contest import Explaining, hold_contest
+from riskqueue.training.dataset import Design
 from tests.helpers import QUICK_GRIDS, pairwise_auc, report_rows, rows_of, run_sql
 
 
@@ -52,6 +54,26 @@ def test_a_run_reads_plain_files_and_explains_a_dense_winner(spark, tiny_dir, tm
     assert contest.explanations.count() == contest.ranking.count() > 0
 
 
+def test_a_run_takes_fractions_seed_predictors_and_the_size_of_its_explanation(
+    spark, tiny_dir, tmp_path
+):
+    design = Design((0.5, 0.1, 0.4), seed=7, predictors=["sex", "age", "max_delay"])
+    grids, folder = {"logistic": QUICK_GRIDS["logistic"]}, restored_archive(spark, tiny_dir)
+    contest = batch_run.run_batch(
+        spark, folder, str(tmp_path), grids, design=design, explaining=Explaining(20, top_n=2)
+    )
+    _, _, *sizes = contest.summary.first()
+    assert [size / sum(sizes) for size in sizes] == pytest.approx(design.fractions, abs=0.01)
+    assert [len(row.shap_values) for row in contest.explanations.collect()] == [4] * 20
+    assert contest.top_features.count() == 2
+
+
+@pytest.mark.parametrize("choices", [{"fractions": (0.6, 0.2, 0.3)}, {"predictors": ["label"]}])
+def test_impossible_designs_are_refused(choices):
+    with pytest.raises(ValueError, match="sum to 1|other than id, label"):
+        Design(**choices)
+
+
 def test_the_winner_can_be_picked_on_validation(spark, tiny_dir):
     dataset = training_data(spark, tiny_dir)
     grids = {family: QUICK_GRIDS[family] for family in ("logistic", "forest")}
@@ -61,8 +83,11 @@ def test_the_winner_can_be_picked_on_validation(spark, tiny_dir):
         hold_contest(dataset, grids, select_on="train")
 
 
-def test_the_study_covers_every_step(spark, tiny_dir):
+def test_the_study_covers_every_step_and_leaves_no_data_behind(spark, tiny_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.rglob("part-*"))
     findings = study.exploratory_study(spark, tiny_dir, QUICK_GRIDS).toPandas()
+    assert set(shared.rglob("part-*")) <= earlier
     found = findings.set_index(["section", "subject", "measure"]).sort_index()
     assert found.index.is_unique and sorted(findings.section_no.unique()) == list(range(1, 14))
     n_loaded = run_sql(loading_sql.LOADED_ACCOUNTS, tiny_dir).num_rows
@@ -82,3 +107,5 @@ def test_the_command_line_lists_and_runs_jobs(spark, tiny_dir, tmp_path, capsys,
     assert len(published) == len(rows_of(str(tmp_path / "results"), "priority_ranking")) > 0
     with pytest.raises(SystemExit):
         cli.main(["run", "no_such_job", "--data", tiny_dir])
+    with pytest.raises(SystemExit, match="needs --output"):
+        cli.main(["run", "priority_ranking", "--data", tiny_dir])
