@@ -11,6 +11,7 @@ The filter consists of segments, one per range of keys, which tasks can build in
 import itertools
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -66,16 +67,18 @@ class CountFilter:
         """Probe for each key's level, but not beyond `most`; it is 0 outside these segments."""
         most = np.broadcast_to(most, keys.shape)
         segments = segment_of(keys, len(self.bounds) - 1)
-        sizes = np.diff(self.bounds).astype(np.uint64)[segments]
+        sizes = np.diff(self.bounds).astype(np.uint64).take(segments)
         found = np.zeros(len(keys), np.uint8)
-        rising = np.flatnonzero((sizes > 0) & (most > 0))
+        starts, rising = self.bounds.take(segments), np.flatnonzero((sizes > 0) & (most > 0))
         for level in itertools.count(1):
             if not len(rising):
                 return found
-            places, masks = _entries(keys[rising], np.full(1, level, np.uint64), sizes[rising])
-            rising = rising[self.words[self.bounds[segments[rising]] + places] & masks == masks]
+            asked = np.full(1, level, np.uint64)
+            places, masks = _entries(keys.take(rising), asked, sizes.take(rising))
+            present = self.words.take(starts.take(rising) + places) & masks == masks
+            rising = rising.compress(present)
             found[rising] = level
-            rising = rising[most[rising] > level]
+            rising = rising.compress(most.take(rising) > level)
 
 
 def _entries(
@@ -83,7 +86,13 @@ def _entries(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The word and the bits in it that stand for each key at its level."""
     hashes = mix(keys + levels * ODD)
-    masks = np.zeros(len(keys), np.uint64)
-    for bit in range(_BITS_SET):
-        masks |= np.uint64(1) << ((hashes >> 6 * bit) & 63)
+    masks = _masks().take(hashes.astype(np.uint16))
     return (((hashes >> 32) * n_words) >> 32).view(np.int64), masks
+
+
+@cache
+def _masks() -> np.ndarray:
+    """A random choice of bits for each 16-bit number; looking one up is cheaper than making it."""
+    hashes = mix(np.arange(1, (1 << 16) + 1, dtype=np.uint64))
+    bits = [np.uint64(1) << ((hashes >> 6 * bit) & 63) for bit in range(_BITS_SET)]
+    return np.bitwise_or.reduce(bits)

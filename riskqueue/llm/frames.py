@@ -38,6 +38,13 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint_alone(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows`, and free the shuffle files behind them now and not at some later time."""
+    stored = checkpoint(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that every operator needs, in the types that it expects."""
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))

@@ -20,19 +20,19 @@ are scored whole, and other columns are ignored.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskqueue.llm import bloom, ngram_counts
 from riskqueue.llm.bloom import TYPICAL_COUNTS, CountFilter
-from riskqueue.llm.frames import Scratch, id_and_text, join_skewed
+from riskqueue.llm.frames import Scratch, checkpoint_alone, id_and_text, join_skewed
 from riskqueue.llm.ngram_counts import Counts, Tokens, count_table, dealt_counts, unpack
 from riskqueue.llm.words import Batches, map_batches, text_blocks
 from riskqueue.operators.batches import broadcast_model
@@ -42,19 +42,20 @@ PSEUDO_COUNT = 0.1
 MAX_BROADCAST_BYTES = 256 << 20
 COMMON_WORDS = 500_000
 
-# Filter 2n - 2 holds the counts of n-grams, and filter 2n - 1 how many words follow each.
-type Filters = dict[int, CountFilter]
+# Filter 2n - 2 holds the counts of n-grams. Filter 2n - 1 holds how many different words follow
+# them, but only where one follows repeatedly: any other context leaves probabilities as they are.
+type Filters = dict[int, Broadcast]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The filters as (`filter`, `segment`, `words`) rows, and each `word` with its exact `count`."""
+    """Each filter as (`segment`, `words`) rows, and the exact `count` of each `word`."""
 
     order: int
     n_segments: int
     n_tokens: int
     n_words: int
-    segments: DataFrame
+    filters: Mapping[int, DataFrame]
     vocabulary: DataFrame
 
     def score(
@@ -71,7 +72,7 @@ class LanguageModel:
         """
         spark, texts = docs.sparkSession, id_and_text(docs)
         word_mass = self.n_tokens + PSEUDO_COUNT * (self.n_words + 1)
-        *earlier, last = _portions(self.segments, max_broadcast_bytes)
+        *earlier, last = _portions(self.filters, max_broadcast_bytes)
         for portion in earlier:
             probe = partial(_probe, self.order, _broadcast(portion, self.n_segments))
             texts = checkpoint(map_batches(texts, probe, "doc_id long, text string, levels binary"))
@@ -81,7 +82,7 @@ class LanguageModel:
         work = partial(_score, self.order, word_mass, filters, broadcast_model(spark, common))
         schema = "doc_id long, n_tokens long, score double, log_counts double, rare array<long>"
         scored = map_batches(texts, work, schema).withColumn("row", F.monotonically_increasing_id())
-        with Scratch(spark, "language-model") as scratch:
+        with Scratch(docs.sparkSession, "language-model") as scratch:
             return checkpoint(_with_base(scratch.table(scored), self.vocabulary, word_mass))
 
 
@@ -95,40 +96,39 @@ def fit_language_model(
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_segments = n_bytes // segment_bytes + 1
 
-    def counted(size: int, repeated: Broadcast | None) -> DataFrame:
+    def counted(size: int, repeated: Filters) -> DataFrame:
         dealt = dealt_counts(texts, partial(_tally, size, repeated), n_segments)
-        return checkpoint(count_table(dealt, min_count=min(size, 2)))
+        return checkpoint_alone(count_table(dealt, min_count=min(size, 2)))
 
-    def segments_of(table: DataFrame, number: int, discount: int = 0) -> DataFrame:
-        build = partial(_build, number, discount)
-        return checkpoint(map_batches(table, build, "filter long, segment long, words binary"))
+    def add_filter(table: DataFrame) -> None:
+        built = map_batches(table, partial(_build, len(filters)), "segment long, words binary")
+        filters[len(filters)] = checkpoint_alone(built)
 
-    words = shorter = counted(1, None)
-    filters = [segments_of(words, 0)]
+    filters: dict[int, DataFrame] = {}
+    add_filter(words := counted(1, {}))
+    shorter, repeated = words, {}
     for size in range(2, order + 1):
-        repeated = None
         if size > 2:
-            repeated = _broadcast(_portions(filters[-1], MAX_BROADCAST_BYTES)[0], n_segments)
+            newest = {max(filters): filters[max(filters)]}
+            repeated = _broadcast(_portions(newest, MAX_BROADCAST_BYTES)[0], n_segments)
         longer = counted(size, repeated)
         both = shorter.withColumn("is_context", F.lit(True)).union(
             longer.withColumn("is_context", F.lit(False))
         )
-        filters.append(segments_of(dealt_counts(both, _followers, n_segments), len(filters)))
-        filters.append(segments_of(longer, len(filters), discount=1))
-        shorter = longer
+        add_filter(dealt_counts(both, _followers, n_segments))
+        add_filter(shorter := longer)
     vocabulary = checkpoint(map_batches(words, _word_rows, "word long, count long"))
     n_tokens, n_words = vocabulary.agg(F.sum("count"), F.count("*")).first()
-    segments = reduce(DataFrame.union, filters)
-    return LanguageModel(order, n_segments, n_tokens or 0, n_words, segments, vocabulary)
+    return LanguageModel(order, n_segments, n_tokens or 0, n_words, filters, vocabulary)
 
 
-def _tally(size: int, repeated: Broadcast | None, batches: Batches) -> Iterator[Counts]:
+def _tally(size: int, repeated: Filters, batches: Batches) -> Iterator[Counts]:
     """Count n-grams, apart from those that cannot repeat because a part of them does not."""
 
     def keys_of(texts: Sequence[str]) -> np.ndarray:
         tokens = Tokens.of(texts)
         keys, wanted = tokens.ngrams(size), tokens.have_context(size)
-        for shorter in repeated.value.values() if repeated else ():
+        for shorter in (shared.value for shared in repeated.values()):
             may_repeat = (shorter.levels(keys[-2], most=1) > 0) | ~shorter.covers(keys[-2])
             wanted &= may_repeat & np.roll(may_repeat, 1)
         return keys[-1][wanted]
@@ -137,20 +137,26 @@ def _tally(size: int, repeated: Broadcast | None, batches: Batches) -> Iterator[
 
 
 def _followers(batches: Batches) -> Iterator[Counts]:
-    """A context has as many different followers as occurrences, less the repeats among them."""
+    """Each context's count under its key, and the repeats after it under the next key."""
     for batch in batches:
         roles = batch["is_context"].to_pylist()
         for is_context, (_, (keys, counts)) in zip(roles, unpack([batch]), strict=True):
             if is_context:
                 yield ngram_counts.merged([(ngram_counts.as_context(keys), counts)])
             else:
-                yield ngram_counts.merged([(ngram_counts.context_of(keys), 1 - counts)])
+                yield ngram_counts.merged([(ngram_counts.context_of(keys) + 1, counts - 1)])
 
 
-def _build(number: int, discount: int, batches: Batches) -> Batches:
+def _build(number: int, batches: Batches) -> Batches:
     for segment, (keys, counts) in ngram_counts.totals(batches):
-        words = bloom.build_segment(keys, np.maximum(counts - discount, 1)).tobytes()
-        yield pa.record_batch({"filter": [number], "segment": [segment], "words": [words]})
+        if number % 2:
+            # A context has as many different followers as occurrences, less the repeats.
+            repeats = np.flatnonzero(keys & 1)
+            keys, counts = keys[repeats] - 1, counts[repeats - 1] - counts[repeats]
+        elif number:
+            counts = counts - 1
+        words = bloom.build_segment(keys, np.maximum(counts, 1)).tobytes()
+        yield pa.record_batch({"segment": [segment], "words": [words]})
 
 
 def _word_rows(batches: Batches) -> Batches:
@@ -158,32 +164,33 @@ def _word_rows(batches: Batches) -> Batches:
         yield pa.record_batch({"word": keys.view(np.int64), "count": counts})
 
 
-def _portions(segments: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """Cut the segments, in order, into portions that may be broadcast."""
-    sizes = sorted(segments.select("filter", "segment", F.length("words").alias("size")).collect())
-    portions: list[list[Row]] = []
-    room = 0
-    for segment in sizes:
-        if segment.size > max_bytes:
-            raise ValueError("A segment is too large to broadcast; fit with fewer segment_bytes")
-        if segment.size > room:
-            portions.append([])
-            room = max_bytes
-        portions[-1].append(segment)
-        room -= segment.size
-    place = F.array("filter", "segment")
+def _portions(filters: Mapping[int, DataFrame], max_bytes: int) -> list[dict[int, DataFrame]]:
+    """Cut the filters' segments, in order, into portions that may be broadcast."""
+    portions, room = [defaultdict(list)], max_bytes
+    for number, segments in filters.items():
+        for segment, size in sorted(segments.select("segment", F.length("words")).collect()):
+            if size > max_bytes:
+                raise ValueError("A segment is too large to broadcast; lower segment_bytes")
+            if size > room:
+                portions.append(defaultdict(list))
+                room = max_bytes
+            portions[-1][number].append(segment)
+            room -= size
+    segment = F.col("segment")
     return [
-        segments.where(place.between(F.lit(list(own[0][:2])), F.lit(list(own[-1][:2]))))
-        for own in portions
-    ] or [segments]
+        {number: filters[number][segment.between(own[0], own[-1])] for number, own in some.items()}
+        for some in portions
+    ]
 
 
-def _broadcast(portion: DataFrame, n_segments: int) -> Broadcast:
-    segments = defaultdict(dict)
-    for number, segment, words in portion.collect():
-        segments[number][segment] = np.frombuffer(words, np.uint64)
-    filters = {number: CountFilter.of(segments.pop(number), n_segments) for number in [*segments]}
-    return broadcast_model(portion.sparkSession, filters)
+def _broadcast(portion: Mapping[int, DataFrame], n_segments: int) -> Filters:
+    """Send the filters one by one, so that only one is ever gathered in one place."""
+
+    def send(segments: DataFrame) -> Broadcast:
+        words = {number: np.frombuffer(own, np.uint64) for number, own in segments.collect()}
+        return broadcast_model(segments.sparkSession, CountFilter.of(words, n_segments))
+
+    return {number: send(segments) for number, segments in portion.items()}
 
 
 def _levels(tokens: Tokens, rows: pa.RecordBatch, order: int, filters: Filters) -> np.ndarray:
@@ -192,29 +199,28 @@ def _levels(tokens: Tokens, rows: pa.RecordBatch, order: int, filters: Filters)
     if "levels" in rows.schema.names:
         stored = np.frombuffer(b"".join(rows["levels"].to_pylist()), np.uint8)
         levels |= stored.reshape(-1, len(levels)).T
-    keys = tokens.ngrams(order)
-    for number, counts in sorted(filters.items()):
-        size = number // 2 + 1
-        if number == 0:
-            most = np.full(len(tokens.hashes), len(TYPICAL_COUNTS) - 1, np.uint8)
-        elif number % 2:
-            most = levels[number - 1]
+    keys, (words, which) = tokens.ngrams(order), tokens.words
+    for number, shared in sorted(filters.items()):
+        size, is_context = number // 2 + 1, number % 2
+        asked = words if size == 1 else keys[size - 1]
+        asked = ngram_counts.as_context(asked) if is_context else asked
+        if size == 1:
+            found = shared.value.levels(asked)[which]
+            levels[number] |= np.minimum(found, levels[0]) if is_context else found
+        elif is_context:
+            levels[number] |= shared.value.levels(asked, most=levels[number - 1])
         else:
-            parts = levels[number - 2]
-            most = np.minimum(parts, np.roll(parts, 1)) * tokens.have_context(size)
-        asked = np.flatnonzero(most)
-        distinct, which = np.unique(keys[size - 1][asked], return_inverse=True)
-        ceilings = np.zeros(len(distinct), np.uint8)
-        ceilings[which] = most[asked]
-        distinct = ngram_counts.as_context(distinct) if number % 2 else distinct
-        levels[number, asked] |= counts.levels(distinct, ceilings)[which]
+            parts, followers = levels[number - 2], np.roll(levels[number - 1], 1)
+            possible = (followers > 0) & tokens.have_context(size)
+            most = np.minimum(parts, np.roll(parts, 1)) * possible
+            levels[number] |= shared.value.levels(asked, most)
     return levels
 
 
-def _probe(order: int, filters: Broadcast, batches: Batches) -> Batches:
+def _probe(order: int, filters: Filters, batches: Batches) -> Batches:
     for rows, texts in text_blocks(batches):
         tokens = Tokens.of(texts)
-        per_text = np.split(_levels(tokens, rows, order, filters.value).T, tokens.starts[1:])
+        per_text = np.split(_levels(tokens, rows, order, filters).T, tokens.starts[1:])
         levels = pa.array([own.tobytes() for own in per_text])
         yield rows.select(["doc_id", "text"]).append_column("levels", levels)
 
@@ -233,17 +239,16 @@ def _probabilities(tokens: Tokens, levels: np.ndarray, word_mass: float) -> np.n
 
 
 def _score(
-    order: int, word_mass: float, filters: Broadcast, common: Broadcast, batches: Batches
+    order: int, word_mass: float, filters: Filters, common: Broadcast, batches: Batches
 ) -> Batches:
     # A last entry that no word has keeps every search result a valid index.
     words = np.append(common.value[0], np.iinfo(np.int64).max)
     counts = np.append(common.value[1], 0)
     for rows, texts in text_blocks(batches):
         tokens = Tokens.of(texts)
-        chances = _probabilities(tokens, _levels(tokens, rows, order, filters.value), word_mass)
-        hashes = tokens.hashes.view(np.int64)
-        distinct, which = np.unique(hashes, return_inverse=True)
-        places = np.searchsorted(words, distinct)[which]
+        chances = _probabilities(tokens, _levels(tokens, rows, order, filters), word_mass)
+        hashes, (distinct, which) = tokens.hashes.view(np.int64), tokens.words
+        places = np.searchsorted(words, distinct.view(np.int64))[which]
         is_rare = words[places] != hashes
         offsets = np.append(0, np.cumsum(tokens.sums(is_rare))).astype(np.int32)
         yield pa.record_batch(

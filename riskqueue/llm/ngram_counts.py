@@ -7,7 +7,7 @@ are hashes, and tasks add up what they read before the shuffle, so frequent word
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -22,7 +22,7 @@ END = np.uint64(0x2545F4914F6CDD1D)
 
 _TABLE_DDL = "segment long, keys binary, counts binary"
 _WORD_BITS = np.uint64((1 << 24) - 1)
-_KEYS_AT_ONCE = 1 << 21
+_KEYS_AT_ONCE = 1 << 20
 
 type Counts = tuple[np.ndarray, np.ndarray]
 type Tally = Callable[[Batches], Iterable[Counts]]
@@ -43,6 +43,11 @@ class Tokens:
         starts = words.bounds[:-1] + np.arange(len(texts))
         return cls(np.insert(words.hashes, words.bounds[1:], END), starts, words.counts + 1)
 
+    @cached_property
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes in order, and which of them each token has."""
+        return np.unique(self.hashes, return_inverse=True)
+
     def ngrams(self, order: int) -> list[np.ndarray]:
         """For each size up to `order`, the key of the n-gram that ends at each token.
 
@@ -121,12 +126,14 @@ def unpack(batches: Batches) -> Iterator[tuple[int, Counts]]:
     for batch in batches:
         columns = batch.select(["segment", "keys", "counts"]).columns
         for segment, keys, counts in zip(*columns, strict=True):
-            unpacked = np.frombuffer(keys.as_buffer(), np.uint64)
-            yield segment.as_py(), (unpacked, np.frombuffer(counts.as_buffer(), np.int64))
+            keys, counts = np.frombuffer(keys.as_buffer(), np.uint64), counts.as_buffer()
+            width = len(counts) // len(keys) if len(keys) else 1
+            yield segment.as_py(), (keys, np.frombuffer(counts, f"u{width}").astype(np.int64))
 
 
 def _packed(segment: int, keys: np.ndarray, counts: np.ndarray) -> dict:
-    return {"segment": segment, "keys": keys.tobytes(), "counts": counts.tobytes()}
+    narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return {"segment": segment, "keys": keys.tobytes(), "counts": narrow.tobytes()}
 
 
 def _deal(tally: Tally, n_segments: int, batches: Batches) -> Batches:
