@@ -4,6 +4,9 @@ Reading parses a record's headers first and tests the pushed-down predicates on
 a record that fails is skipped, as is every payload if the given schema has no such column. Payloads
 are returned as stored. A damaged archive fails the read, naming the file.
 
+Spark 4.1 keeps a Python source's last pushed predicates for later queries on the same DataFrame
+that push none. Load afresh for each query, or use `web_archive.read_archives`, which prevents it.
+
 Partitions hold about `partitionBytes`. Small files share one, and a large file is split at the
 offsets in its `.offsets` file, which the writer provides. A file without one is read by a single
 task, since a payload can look just like the beginning of a record.

@@ -77,7 +77,9 @@ def read_archives(
     """All records at or below `path`; without `payloads`, none is unpacked."""
     register_warc(spark)
     schema = RECORDS_DDL if payloads else HEADS_DDL
-    return spark.read.format("warc").schema(schema).options(**options).load(path)
+    records = spark.read.format("warc").schema(schema).options(**options).load(path)
+    # A query that pushes no predicate down would inherit those of the query before it.
+    return records.where(F.col("offset") >= 0)
 
 
 def archived_pages(spark: SparkSession, path: str, **options: str) -> DataFrame:
