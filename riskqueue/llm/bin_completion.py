@@ -156,7 +156,7 @@ def _fillings(available: dict[int, int], room: int) -> Iterator[Filling]:
 
 
 def _is_dominated(filling: Filling, available: dict[int, int], room: int) -> bool:
-    """Whether an unused piece fits beside the filling, or in place of one or several shorter ones."""
+    """Whether an unused piece fits beside the filling, or in place of some shorter ones."""
     slack, used = room - sum(filling), Counter(filling)
     singles = several = 0
     for length in filling:

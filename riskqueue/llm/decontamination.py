@@ -28,6 +28,7 @@ from riskqueue.llm.frames import broadcast_if_small, id_and_text
 from riskqueue.llm.sharding import plan_shards
 from riskqueue.llm.words import Batches, Words, map_batches, plain_words, summed, text_blocks
 from riskqueue.operators.batches import broadcast_model
+from riskqueue.operators.sizing import local_table
 from riskqueue.workspace import checkpoint
 
 _OVERLAP_DDL = "doc_id long, item_id {}, score double, matched_words long, start long, end long"
@@ -39,7 +40,9 @@ class Matching:
 
     A seed has `seed_words` words that would meet by chance once in 2 ** `seed_bits` places. The
     rarest of every `seed_window` neighbouring n-grams is a seed in any case, so no verbatim run of
-    `seed_words` + `seed_window` - 1 words goes unseen.
+    `seed_words` + `seed_window` - 1 words goes unseen. The exception is wording that occurs over
+    `template_repeats` times among a block's items, such as their common instruction: it identifies
+    none of them, and is a seed only in an item that has no other.
 
     A verbatim copy scores 1. A passage is a copy from `min_score` on, provided that it shares
     `min_words` with the item or all of a shorter one, or if it is worth `verbatim_words` in a row.
@@ -48,6 +51,7 @@ class Matching:
     seed_words: int = 3
     seed_bits: float = 26.0
     seed_window: int = 3
+    template_repeats: int = 100
     min_score: float = 0.45
     min_words: int = 8
     verbatim_words: int = 13
@@ -62,7 +66,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, matching: Matching = Matchi
     """
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     schema = _OVERLAP_DDL.format(items.schema["item_id"].dataType.simpleString())
-    found = [docs.sparkSession.createDataFrame([], schema).limit(0)]
+    found = [local_table(docs.sparkSession, [], schema)]
     for block in _blocks(items, matching.block_bytes):
         index = _seed_index(block["text"].to_pylist(), texts, matching)
         shared = broadcast_model(docs.sparkSession, (index, block["item_id"].combine_chunks()))
@@ -115,10 +119,14 @@ def _seed_index(item_texts: list[str], corpus: DataFrame, matching: Matching) ->
     count = partial(_count_words, broadcast_model(corpus.sparkSession, vocabulary))
     counts = summed(corpus.select("text"), count, len(vocabulary) + 1)
     word_bits = np.log2((counts.sum() + 1) / (counts[which] + 1))
-    _, firsts = items.ngrams(matching.seed_words)
+    ngrams, firsts = items.ngrams(matching.seed_words)
     bits = sum(word_bits[firsts + step] for step in range(matching.seed_words))
-    rarest = window_minima(-bits, items.owners[firsts], matching.seed_window)
-    return PassageIndex.of(items, matching.seed_words, rarest | (bits >= matching.seed_bits))
+    owners = items.owners[firsts]
+    is_rare = window_minima(-bits, owners, matching.seed_window) | (bits >= matching.seed_bits)
+    _, same, repeats = np.unique(ngrams, return_inverse=True, return_counts=True)
+    is_own = is_rare & (repeats[same] <= matching.template_repeats)
+    chosen = np.where(np.isin(owners, owners[is_own]), is_own, is_rare)
+    return PassageIndex.of(items, matching.seed_words, chosen)
 
 
 def _count_words(vocabulary: Broadcast, batches: Batches) -> np.ndarray:
