@@ -11,9 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Iterative jobs and micro-batches come back to more generated classes than the default holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # HotSpot does not compile longer methods, so such stages run faster operator by operator.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every expression slows down building wide plans.

@@ -67,18 +67,21 @@ def _grow_forest(
 
     def grow(first_tree: int) -> Nodes:
         size = min(TREES_PER_FIT, n_trees - first_tree)
+        # The trees draw from a random pool as large as all their draws, and scan no other rows.
+        pool = min(share * size, 1.0)
         forest = RandomForestRegressor(
             numTrees=size,
             maxDepth=depth,
             maxBins=FOREST_BINS,
-            subsamplingRate=share,
+            subsamplingRate=share / pool,
             minInfoGain=1e-12,
             featureSubsetStrategy="sqrt",
             weightCol="weight",
             cacheNodeIds=True,
             seed=seed + first_tree * 1_000_003,
         )
-        nodes = export_nodes(rows.sparkSession, forest.fit(rows), MAX_NODES * size // n_trees)
+        fitted = forest.fit(rows.sample(pool, forest.getSeed() - 1))
+        nodes = export_nodes(rows.sparkSession, fitted, MAX_NODES * size // n_trees)
         return nodes._replace(tree_no=nodes.tree_no + first_tree)
 
     first_trees = range(0, n_trees, TREES_PER_FIT)

@@ -57,14 +57,14 @@ def test_a_run_reads_plain_files_and_explains_a_dense_winner(spark, tiny_dir, tm
 def test_a_run_takes_fractions_seed_predictors_and_the_size_of_its_explanation(
     spark, tiny_dir, tmp_path
 ):
-    design = Design((0.5, 0.1, 0.4), seed=7, predictors=["sex", "age", "max_delay"])
+    design = Design((0.5, 0.1, 0.4), seed=7, predictors=["limit_bal", "age", "max_delay"])
     grids, folder = {"logistic": QUICK_GRIDS["logistic"]}, restored_archive(spark, tiny_dir)
     contest = batch_run.run_batch(
         spark, folder, str(tmp_path), grids, design=design, explaining=Explaining(20, top_n=2)
     )
     _, _, *sizes = contest.summary.first()
     assert [size / sum(sizes) for size in sizes] == pytest.approx(design.fractions, abs=0.01)
-    assert [len(row.shap_values) for row in contest.explanations.collect()] == [4] * 20
+    assert [len(row.shap_values) for row in contest.explanations.collect()] == [3] * 20
     assert contest.top_features.count() == 2
 
 
