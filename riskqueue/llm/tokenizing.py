@@ -6,21 +6,21 @@ Special tokens are never added, and their names in a text are ordinary text.
 import json
 from collections.abc import Callable, Sequence
 from functools import lru_cache, partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from riskqueue.llm.words import ranges
-
 # Byte-level BPE as GPT-2 defines it: how text is split, and the bytes that stand for themselves.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The UTF-8 bytes with which a white-space character can begin.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+_ID_LIST = pa.list_(pa.uint32())
+_WORDS_AT_ONCE = 8192
+
 type Encoder = Callable[[Sequence[str]], list[np.ndarray]]
 
 
@@ -87,10 +87,9 @@ def _encode_by_word(encoding: tiktoken.Encoding, texts: Sequence[str]) -> list[n
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
     words = words.dictionary_encode()
 
-    encoded = list(map(encoding.encode_ordinary, words.dictionary.to_numpy(zero_copy_only=False)))
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    known = np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum())
-    which = words.indices.to_numpy()
-    ids = known[ranges((np.cumsum(sizes) - sizes)[which], sizes[which])]
-    ids_before = np.append(0, np.cumsum(sizes[which]))
-    return np.split(ids, ids_before[np.searchsorted(cuts, offsets[1:-1])])
+    steps = range(0, len(words.dictionary), _WORDS_AT_ONCE)
+    distinct = (words.dictionary.slice(first, _WORDS_AT_ONCE).to_numpy(False) for first in steps)
+    encoded = [pa.array(list(map(encoding.encode_ordinary, own)), _ID_LIST) for own in distinct]
+    per_word = pa.chunked_array(encoded, _ID_LIST).combine_chunks().take(words.indices)
+    text_starts = per_word.offsets.to_numpy()[np.searchsorted(cuts, offsets[1:-1])]
+    return np.split(per_word.values.to_numpy(), text_starts)

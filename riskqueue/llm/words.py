@@ -17,18 +17,28 @@ from pyspark.sql import DataFrame
 
 from riskqueue.operators.batches import ship_package
 
+BATCH_BYTES = 4 << 20
 BLOCK_BYTES = 1 << 18
 BLOCK_ROWS = 1 << 12
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 ODD_INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 type Batches = Iterator[pa.RecordBatch]
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` for code of this library, which the executors need not have installed."""
-    ship_package(rows.sparkSession)
+    """`mapInArrow` for code of this library, which the executors need not have installed.
+
+    Unless the session has its own limit, Arrow batches are kept to `BATCH_BYTES` from now on. Both
+    the JVM and Python hold several copies of a batch, and neither gives that memory back.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     return rows.mapInArrow(work, schema)
 
 
