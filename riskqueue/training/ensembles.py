@@ -1,7 +1,8 @@
 """Random forests and boosted trees, fitted by MLlib and converted to `TreeEnsemble`.
 
 Candidates share fits where one contains the other: fewer trees are the first of more trees, and
-a shallow forest is the top of a deeper one. Forests of unlimited depth are always fitted apart.
+a shallow forest is the top of a deeper one. Forests of unlimited depth are always fitted apart,
+and those with `max_samples` by `sampled_forest`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,6 +22,7 @@ from riskqueue.sources.folders import remove_own_folder
 from riskqueue.sources.model_store import nodes_of
 from riskqueue.training.concurrency import side_by_side
 from riskqueue.training.dataset import TrainingSet
+from riskqueue.training.sampled_forest import grow_sampled_forest
 from riskqueue.workspace import checkpoint, scratch_folder
 
 # The deepest tree that MLlib grows; it stands in for a `max_depth` of None.
@@ -35,9 +37,6 @@ BOOSTING_BINS = 64
 PARTITIONS = 64
 PARTITION_ROWS = (32_768, 250_000)
 
-# Boosting waits for thousands of short tasks in a row, so a forest's long ones must leave it room.
-_CONCURRENT_FOREST_FITS = 3
-
 
 def fit_forests(train: TrainingSet, candidates: Sequence[Mapping]) -> list[TreeEnsemble]:
     """A class-balanced forest for each candidate's `n_estimators` and `max_depth`.
@@ -45,47 +44,45 @@ def fit_forests(train: TrainingSet, candidates: Sequence[Mapping]) -> list[TreeE
     A tree's bootstrap draw is as large as `train`, or at most a candidate's `max_samples`. A fully
     grown tree has nodes in proportion to its draw, so that parameter is what bounds its size.
     """
-    rows = mllib_rows(train, train.counts.balanced_weights())
     shapes = [(params["n_estimators"], params["max_depth"] or DEPTH_LIMIT) for params in candidates]
     kinds = [(params["max_depth"] is None, params.get("max_samples")) for params in candidates]
     forests = {}
     for kind in dict.fromkeys(kinds):
         n_trees, depth = map(max, zip(*(own for own, its in zip(shapes, kinds) if its == kind)))
-        share = min((kind[1] or train.counts.total) / train.counts.total, 1.0)
-        forests[kind] = _grow_forest(rows, n_trees, depth, share, train.seed)
+        if max_samples := kind[1]:
+            forests[kind] = grow_sampled_forest(
+                train, n_trees, depth, max_samples, FOREST_BINS, MAX_NODES
+            )
+        else:
+            forests[kind] = _grow_forest(train, n_trees, depth)
     return [forests[kind].cut(*shape) for kind, shape in zip(kinds, shapes)]
 
 
-def _grow_forest(
-    rows: DataFrame, n_trees: int, depth: int, share: float, seed: int
-) -> TreeEnsemble:
-    """Grow regression trees on the 0/1 label, each on a draw of `share` of the rows.
+def _grow_forest(train: TrainingSet, n_trees: int, depth: int) -> TreeEnsemble:
+    """Grow regression trees on the 0/1 label, each on a draw as large as `train`.
 
     They split exactly as the Gini criterion does, and their nodes hold the weighted default share.
     MLlib's classifier would merge leaves that agree on the class.
     """
+    rows = mllib_rows(train, train.counts.balanced_weights())
 
     def grow(first_tree: int) -> Nodes:
         size = min(TREES_PER_FIT, n_trees - first_tree)
-        # The trees draw from a random pool as large as all their draws, and scan no other rows.
-        pool = min(share * size, 1.0)
         forest = RandomForestRegressor(
             numTrees=size,
             maxDepth=depth,
             maxBins=FOREST_BINS,
-            subsamplingRate=share / pool,
             minInfoGain=1e-12,
             featureSubsetStrategy="sqrt",
             weightCol="weight",
             cacheNodeIds=True,
-            seed=seed + first_tree * 1_000_003,
+            seed=train.seed + first_tree * 1_000_003,
         )
-        fitted = forest.fit(rows.sample(pool, forest.getSeed() - 1))
-        nodes = export_nodes(rows.sparkSession, fitted, MAX_NODES * size // n_trees)
+        nodes = export_nodes(rows.sparkSession, forest.fit(rows), MAX_NODES * size // n_trees)
         return nodes._replace(tree_no=nodes.tree_no + first_tree)
 
     first_trees = range(0, n_trees, TREES_PER_FIT)
-    parts = side_by_side(rows.sparkSession, grow, first_trees, _CONCURRENT_FOREST_FITS)
+    parts = side_by_side(rows.sparkSession, grow, first_trees)
     return TreeEnsemble.of(Nodes(*map(np.concatenate, zip(*parts))), boosted=False)
 
 

@@ -148,6 +148,19 @@ def test_forests_have_their_shape_and_a_bounded_size(dataset, monkeypatch):
         ensembles.fit_forests(dataset.train, candidates[1:])
 
 
+def test_trees_on_bounded_draws_match_those_of_mllib_in_size_and_quality(dataset):
+    unlimited = {"n_estimators": 50, "max_depth": None}
+    forests = ensembles.fit_forests(dataset.train, [unlimited, {**unlimited, "max_samples": 9999}])
+    plain, sampled = forests
+    assert len(sampled.roots) == 50
+    assert len(sampled.is_leaf) == pytest.approx(len(plain.is_leaf), rel=0.1)
+    inner, cover, left = ~sampled.is_leaf, sampled.nodes.cover, sampled.left
+    np.testing.assert_allclose(cover[inner], cover[left[inner]] + cover[left[inner] + 1])
+    for split in ("train", "val"):
+        expected, found = search.aucs_of(forests, dataset.part(split))
+        assert found == pytest.approx(expected, abs=0.03)
+
+
 def test_a_fully_grown_forest_is_explained_additively(dataset):
     (forest,) = ensembles.fit_forests(dataset.train, [{"n_estimators": 3, "max_depth": None}])
     found = shapley.explain(dataset.part("val"), forest).toPandas()
