@@ -3,7 +3,7 @@
 import itertools
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskqueue.sources.folders import remove_own_folder
@@ -12,17 +12,24 @@ from riskqueue.workspace import checkpoint, scratch_folder
 MAX_BROADCAST_ROWS = 200_000
 HOT_KEYS = 10_000
 
+_SOURCE_BYTES_PER_FILE = 16 << 20
+_MAX_FILES = 1 << 30
+
 
 class Scratch:
     """Parquet tables in the shared folder that last until the end of a `with` block.
 
     Unlike checkpoints, they can be read column by column and tell the optimizer their true size.
-    A result that is built on them must be checkpointed before the block ends.
+    They are far smaller than their `source`, so they get no more files than its size or the number
+    of cores calls for. A result that is built on them must be checkpointed before the block ends.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._spark = spark
-        self._folder = scratch_folder(spark, purpose)
+    def __init__(self, source: DataFrame, purpose: str) -> None:
+        self._spark = source.sparkSession
+        self._folder = scratch_folder(self._spark, purpose)
+        size = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        by_size = min(size // _SOURCE_BYTES_PER_FILE, _MAX_FILES)
+        self._n_files = max(by_size, self._spark.sparkContext.defaultParallelism)
         self._numbers = itertools.count()
 
     def __enter__(self) -> Self:
@@ -34,7 +41,7 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once and return them as stored."""
         path = f"{self._folder}/{next(self._numbers)}"
-        rows.write.parquet(path)
+        rows.coalesce(self._n_files).write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 

@@ -52,10 +52,10 @@ def near_duplicate_classes(docs: DataFrame, settings: JoinSettings = JoinSetting
     `n_links` counts the other documents at or above the threshold, exact copies included. A class
     holds all documents that a chain of links connects, and has the lowest of their ids.
     """
-    with Scratch(docs.sparkSession, "jaccard-join") as scratch:
+    with Scratch(docs, "jaccard-join") as scratch:
         members, tiles = _members_and_tiles(docs, settings, scratch)
         totals = partial(_link_totals, settings.threshold)
-        links = scratch.table(map_batches(tiles, totals, "node long, other long, partners long"))
+        links = checkpoint(map_batches(tiles, totals, "node long, other long, partners long"))
         roots = component_roots(links.select("node", "other"), scratch)
         per_set = (
             links.unionByName(roots, allowMissingColumns=True)
@@ -77,7 +77,7 @@ def similar_pairs(
 
     Links are between sets, each given once with the lower id first.
     """
-    with Scratch(docs.sparkSession, "jaccard-join") as scratch:
+    with Scratch(docs, "jaccard-join") as scratch:
         members, tiles = _members_and_tiles(docs, settings, scratch)
         schema = "left_id long, right_id long, similarity double"
         pairs = map_batches(tiles, partial(_link_pairs, settings.threshold), schema)
@@ -110,7 +110,7 @@ def _members_and_tiles(
     before = Window.partitionBy("set_id").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     visits = buckets.withColumn("earlier", F.collect_list("path").over(before))
     seats = _seats(visits.join(sets.select("set_id", "n_shingles", "sketch"), "set_id"))
-    likely = scratch.table(map_batches(_by_tile(seats), partial(_screen, settings), _SEAT_DDL))
+    likely = checkpoint(map_batches(_by_tile(seats), partial(_screen, settings), _SEAT_DDL))
 
     wanted = sets.select("set_id", "fingerprint", "n_docs").join(likely, "set_id", "left_semi")
     wanted_texts = texts.withColumnRenamed("doc_id", "set_id").join(

@@ -82,7 +82,7 @@ class LanguageModel:
         work = partial(_score, self.order, word_mass, filters, broadcast_model(spark, common))
         schema = "doc_id long, n_tokens long, score double, log_counts double, rare array<long>"
         scored = map_batches(texts, work, schema).withColumn("row", F.monotonically_increasing_id())
-        with Scratch(docs.sparkSession, "language-model") as scratch:
+        with Scratch(docs, "language-model") as scratch:
             return checkpoint(_with_base(scratch.table(scored), self.vocabulary, word_mass))
 
 

@@ -58,7 +58,7 @@ def find_personal_data(
     `seeds` may list further known identifiers as (`kind`, `value`), such as some staff numbers.
     """
     rows = docs.drop("formatted_spans", "discovered_spans")
-    with Scratch(docs.sparkSession, "personal-data") as scratch:
+    with Scratch(docs, "personal-data") as scratch:
         mentions = _mentions(rows, seeds, scratch)
         discovered = checkpoint(_discover(mentions, _patterns(mentions, settings, scratch)))
     spans = F.sort_array(F.collect_list(F.struct("kind", "start", "end")))
@@ -88,7 +88,7 @@ def learn_patterns(
     docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
 ) -> DataFrame:
     """For review, the confident patterns: `pattern`, `kind`, `confidence` and `support`."""
-    with Scratch(docs.sparkSession, "personal-data") as scratch:
+    with Scratch(docs, "personal-data") as scratch:
         return checkpoint(_patterns(_mentions(docs, seeds, scratch), settings, scratch))
 
 
