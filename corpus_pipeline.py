@@ -61,7 +61,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet for the next to read."""
     docs = read_corpus_table(spark, sf_dir)
-    with Scratch(spark, "corpus-pipeline") as scratch:
+    with Scratch(docs, "corpus-pipeline") as scratch:
         for _, stage in STAGES:
             docs = scratch.table(stage(spark, docs, sf_dir))
         return checkpoint(docs)
