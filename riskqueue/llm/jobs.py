@@ -12,6 +12,7 @@ from riskqueue.llm.language_model import fit_language_model
 from riskqueue.llm.licenses import scan_licenses
 from riskqueue.llm.personal_data import find_personal_data
 from riskqueue.llm.quality import assess_quality
+from riskqueue.sources.folders import child_names
 from riskqueue.sources.tables import table_path
 from riskqueue.workspace import output_folder
 
@@ -74,6 +75,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the pages as WARC files that hold each payload once, and list what they contain."""
     path = f"{output_folder(spark, output_dir)}/archives"
+    if child_names(spark, path):
+        raise FileExistsError(f"{path} already holds archives, to which the pages would be added")
     web_archive.archive_pages(read_corpus_table(spark, data_dir, "pages"), path)
     return web_archive.archived_pages(spark, path, partitionBytes=str(ARCHIVE_PARTITION_BYTES))
 
