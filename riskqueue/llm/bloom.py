@@ -9,7 +9,7 @@ The filter consists of segments, one per range of keys, which tasks can build in
 """
 
 import itertools
-from collections.abc import Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
 
@@ -18,10 +18,11 @@ import numpy as np
 from riskqueue.llm.words import ODD, mix, ranges
 
 BITS_PER_ENTRY = 12
+MAX_LEVEL = 63
 
 _BITS_SET = 5
-_MAX_LEVEL = 63
-_LOWEST_COUNTS = 2.0 ** np.arange(_MAX_LEVEL)
+_WORD_BYTES = 8
+_LOWEST_COUNTS = 2.0 ** np.arange(MAX_LEVEL)
 # A level stands for the geometric mean of its lowest and highest count.
 TYPICAL_COUNTS = np.append(0.0, np.sqrt(_LOWEST_COUNTS * (2 * _LOWEST_COUNTS - 1)))
 
@@ -47,29 +48,27 @@ def build_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CountFilter:
-    """Some or all segments of a filter; segment i has the `words` from `bounds[i]` on."""
+    """The `words` of all segments, and where in them each segment starts and how many it has."""
 
     words: np.ndarray
-    bounds: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
-    def of(cls, segments: Mapping[int, np.ndarray], n_segments: int) -> "CountFilter":
-        """Join the given segments."""
-        sizes = [len(segments.get(number, ())) for number in range(n_segments)]
-        words = np.concatenate([segments[number] for number in sorted(segments)])
-        return cls(words, np.cumsum([0, *sizes]))
-
-    def covers(self, keys: np.ndarray) -> np.ndarray:
-        """Whether each key's segment is here."""
-        return np.diff(self.bounds)[segment_of(keys, len(self.bounds) - 1)] > 0
-
-    def levels(self, keys: np.ndarray, most: np.ndarray | int = _MAX_LEVEL) -> np.ndarray:
-        """Probe for each key's level, but not beyond `most`; it is 0 outside these segments."""
-        most = np.broadcast_to(most, keys.shape)
-        segments = segment_of(keys, len(self.bounds) - 1)
-        sizes = np.diff(self.bounds).astype(np.uint64).take(segments)
-        found = np.zeros(len(keys), np.uint8)
-        starts, rising = self.bounds.take(segments), np.flatnonzero((sizes > 0) & (most > 0))
+    def of(cls, segments: Iterable[tuple[int, bytes]], n_segments: int) -> "CountFilter":
+        """Join numbered segments as they come; those that never come are empty."""
+        content = bytearray(_WORD_BYTES)
+        starts, sizes = np.zeros(n_segments, np.int64), np.ones(n_segments, np.uint64)
+        for number, words in segments:
+            starts[number], sizes[number] = len(content) // _WORD_BYTES, len(words) // _WORD_BYTES
+            content += words
+        return cls(np.frombuffer(content, np.uint64), starts, sizes)
+
+    def levels(self, keys: np.ndarray, most: np.ndarray | int = MAX_LEVEL) -> np.ndarray:
+        """Probe for each key's level, but not beyond `most`."""
+        most, segments = np.broadcast_to(most, keys.shape), segment_of(keys, len(self.sizes))
+        starts, sizes = self.starts.take(segments), self.sizes.take(segments)
+        found, rising = np.zeros(len(keys), np.uint8), np.flatnonzero(most)
         for level in itertools.count(1):
             if not len(rising):
                 return found

@@ -65,13 +65,14 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join `rows`, any share of which may have one key, with a stored, narrow row per key.
 
-    A short `lookup` is broadcast. Of a longer one, only the entries for the `HOT_KEYS` most
-    frequent keys are, so no shuffled key holds more than one in `HOT_KEYS` of the rows. `how` is
-    inner, left, left_semi or left_anti.
+    A short `lookup` is broadcast. Of a longer one, only the entries for the keys that hold over one
+    in `HOT_KEYS` of the rows are, of which there cannot be more than that; the other rows are
+    shuffled. `how` is inner, left, left_semi or left_anti.
     """
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), key, how)
-    frequent = rows.groupBy(key).count().orderBy(F.desc("count")).limit(HOT_KEYS)
+    counts = rows.groupBy(key).count()
+    frequent = counts.where(F.col("count") * HOT_KEYS > counts.agg(F.sum("count")).scalar())
     hot = F.broadcast(checkpoint(frequent.select(key)))
     hot_entries = F.broadcast(lookup.join(hot, key, "left_semi"))
     hot_rows = rows.join(hot, key, "left_semi").join(hot_entries, key, how)

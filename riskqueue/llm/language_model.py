@@ -9,8 +9,8 @@ s(h) alone and takes no room in a filter. Words have add-0.1 probabilities. Ever
 exactly over the whole corpus, and read back by probing. No n-gram can be more frequent than its
 parts, which ends most lookups early and removes most false positives.
 
-Filters are broadcast in portions of a bounded size. A model that needs several takes one pass over
-the texts for each, with the same result.
+The filters are broadcast after a check of their size. Beyond it, each distinct lookup is shuffled
+to the segment that can answer it instead, with the same result.
 
 Tokens are the words between ASCII white space, with A-Z lowered, and then one end mark; a null or
 empty text has only that. Each row is scored on its own, whatever its `doc_id`, and repeated rows
@@ -19,10 +19,9 @@ are scored whole, and other columns are ignored.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskqueue.llm import bloom, ngram_counts
-from riskqueue.llm.bloom import TYPICAL_COUNTS, CountFilter
+from riskqueue.llm.bloom import MAX_LEVEL, TYPICAL_COUNTS, CountFilter
 from riskqueue.llm.frames import Scratch, checkpoint_alone, id_and_text, join_skewed
 from riskqueue.llm.ngram_counts import Counts, Tokens, count_table, dealt_counts, unpack
 from riskqueue.llm.words import Batches, map_batches, text_blocks
@@ -42,20 +41,24 @@ PSEUDO_COUNT = 0.1
 MAX_BROADCAST_BYTES = 256 << 20
 COMMON_WORDS = 500_000
 
-# Filter 2n - 2 holds the counts of n-grams. Filter 2n - 1 holds how many different words follow
-# them, but only where one follows repeatedly: any other context leaves probabilities as they are.
-type Filters = dict[int, Broadcast]
+_PIECES_PER_FILTER = 4
+
+# Takes a filter's number and the highest possible level for each token, and gives their levels.
+type Probe = Callable[[int, np.ndarray | int], np.ndarray]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Each filter as (`segment`, `words`) rows, and the exact `count` of each `word`."""
+    """The `filters` as (`segment`, `words`) rows, and the exact `count` of each `word`.
+
+    Filter 2n - 2 holds the counts of n-grams. Filter 2n - 1 holds how many different words follow
+    them, but only where one follows repeatedly: other contexts leave probabilities as they are.
+    """
 
-    order: int
     n_segments: int
     n_tokens: int
     n_words: int
-    filters: Mapping[int, DataFrame]
+    filters: Sequence[DataFrame]
     vocabulary: DataFrame
 
     def score(
@@ -67,23 +70,38 @@ class LanguageModel:
         """Per row: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
 
         `score` is the model's log10 probability of the text. `base_score` is that under exact word
-        counts alone, a yardstick for what the context adds. The counts of the `common_words` are
-        broadcast for it, and the other words are joined with theirs.
+        counts alone, a yardstick for what the context adds. The counts of at most `common_words`
+        are broadcast for it, and the other words are joined with theirs.
         """
-        spark, texts = docs.sparkSession, id_and_text(docs)
         word_mass = self.n_tokens + PSEUDO_COUNT * (self.n_words + 1)
-        *earlier, last = _portions(self.filters, max_broadcast_bytes)
-        for portion in earlier:
-            probe = partial(_probe, self.order, _broadcast(portion, self.n_segments))
-            texts = checkpoint(map_batches(texts, probe, "doc_id long, text string, levels binary"))
-        common = self.vocabulary.orderBy(F.desc("count")).limit(common_words).toArrow()
-        common = ngram_counts.merged([tuple(column.to_numpy() for column in common.columns)])
-        filters = _broadcast(last, self.n_segments)
-        work = partial(_score, self.order, word_mass, filters, broadcast_model(spark, common))
+        common = broadcast_model(docs.sparkSession, _commonest(self.vocabulary, common_words))
+        shared = _broadcast(self.filters, self.n_segments, max_broadcast_bytes)
+        work = partial(_score, len(self.filters), word_mass, shared, common)
         schema = "doc_id long, n_tokens long, score double, log_counts double, rare array<long>"
-        scored = map_batches(texts, work, schema).withColumn("row", F.monotonically_increasing_id())
         with Scratch(docs, "language-model") as scratch:
-            return checkpoint(_with_base(scratch.table(scored), self.vocabulary, word_mass))
+            texts = id_and_text(docs) if shared else self._with_answers(id_and_text(docs), scratch)
+            scored = scratch.table(_numbered(map_batches(texts, work, schema)))
+            return checkpoint(_with_base(scored, self.vocabulary, word_mass))
+
+    def _with_answers(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        """Add `answers`: the `level` of each lookup that finds one, by its `slot` in the text."""
+        texts = scratch.table(_numbered(texts))
+        schema = "row long, slot long, filter long, segment long, key long"
+        lookups = map_batches(texts, partial(_lookups, len(self.filters), self.n_segments), schema)
+        parts = (own.withColumn("filter", F.lit(number)) for number, own in enumerate(self.filters))
+        meeting = (
+            lookups.select("filter", "segment", "key")
+            .distinct()
+            .unionByName(reduce(DataFrame.union, parts), allowMissingColumns=True)
+            .repartition("filter", "segment")
+            .sortWithinPartitions("filter", "segment", F.col("words").isNull())
+        )
+        entry = F.struct("filter", "key").alias("entry")
+        found = map_batches(meeting, _answer, "filter long, key long, level long")
+        found = scratch.table(found.select(entry, "level"))
+        answered = join_skewed(lookups.select("row", "slot", entry), found, "entry").groupBy("row")
+        answers = F.collect_list(F.struct("slot", "level")).alias("answers")
+        return texts.join(answered.agg(answers), "row", "left")
 
 
 def fit_language_model(
@@ -94,43 +112,40 @@ def fit_language_model(
         raise ValueError("The order must be at least 1")
     texts = id_and_text(docs).select("text")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_segments = n_bytes // segment_bytes + 1
+    n_segments, filters = n_bytes // segment_bytes + 1, []
 
-    def counted(size: int, repeated: Filters) -> DataFrame:
-        dealt = dealt_counts(texts, partial(_tally, size, repeated), n_segments)
+    def counted(size: int) -> DataFrame:
+        sieves = _broadcast(filters[-1:], n_segments, MAX_BROADCAST_BYTES) if size > 2 else []
+        dealt = dealt_counts(texts, partial(_tally, size, sieves), n_segments)
         return checkpoint_alone(count_table(dealt, min_count=min(size, 2)))
 
     def add_filter(table: DataFrame) -> None:
         built = map_batches(table, partial(_build, len(filters)), "segment long, words binary")
-        filters[len(filters)] = checkpoint_alone(built)
+        filters.append(checkpoint_alone(built))
 
-    filters: dict[int, DataFrame] = {}
-    add_filter(words := counted(1, {}))
-    shorter, repeated = words, {}
+    words = shorter = counted(1)
+    add_filter(words)
     for size in range(2, order + 1):
-        if size > 2:
-            newest = {max(filters): filters[max(filters)]}
-            repeated = _broadcast(_portions(newest, MAX_BROADCAST_BYTES)[0], n_segments)
-        longer = counted(size, repeated)
-        both = shorter.withColumn("is_context", F.lit(True)).union(
-            longer.withColumn("is_context", F.lit(False))
-        )
+        longer = counted(size)
+        contexts = shorter.withColumn("is_context", F.lit(True))
+        both = contexts.union(longer.withColumn("is_context", F.lit(False)))
         add_filter(dealt_counts(both, _followers, n_segments))
-        add_filter(shorter := longer)
+        add_filter(longer)
+        shorter = longer
     vocabulary = checkpoint(map_batches(words, _word_rows, "word long, count long"))
     n_tokens, n_words = vocabulary.agg(F.sum("count"), F.count("*")).first()
-    return LanguageModel(order, n_segments, n_tokens or 0, n_words, filters, vocabulary)
+    return LanguageModel(n_segments, n_tokens or 0, n_words, filters, vocabulary)
 
 
-def _tally(size: int, repeated: Filters, batches: Batches) -> Iterator[Counts]:
-    """Count n-grams, apart from those that cannot repeat because a part of them does not."""
+def _tally(size: int, sieves: Sequence[Broadcast], batches: Batches) -> Iterator[Counts]:
+    """Count n-grams; a filter of the shorter ones spares the shuffle those that cannot repeat."""
 
     def keys_of(texts: Sequence[str]) -> np.ndarray:
         tokens = Tokens.of(texts)
         keys, wanted = tokens.ngrams(size), tokens.have_context(size)
-        for shorter in (shared.value for shared in repeated.values()):
-            may_repeat = (shorter.levels(keys[-2], most=1) > 0) | ~shorter.covers(keys[-2])
-            wanted &= may_repeat & np.roll(may_repeat, 1)
+        for shorter in sieves:
+            repeats = shorter.value.levels(keys[-2], most=1) > 0
+            wanted &= repeats & np.roll(repeats, 1)
         return keys[-1][wanted]
 
     return ngram_counts.occurrences(keys_of(texts) for _, texts in text_blocks(batches))
@@ -164,65 +179,98 @@ def _word_rows(batches: Batches) -> Batches:
         yield pa.record_batch({"word": keys.view(np.int64), "count": counts})
 
 
-def _portions(filters: Mapping[int, DataFrame], max_bytes: int) -> list[dict[int, DataFrame]]:
-    """Cut the filters' segments, in order, into portions that may be broadcast."""
-    portions, room = [defaultdict(list)], max_bytes
-    for number, segments in filters.items():
-        for segment, size in sorted(segments.select("segment", F.length("words")).collect()):
-            if size > max_bytes:
-                raise ValueError("A segment is too large to broadcast; lower segment_bytes")
-            if size > room:
-                portions.append(defaultdict(list))
-                room = max_bytes
-            portions[-1][number].append(segment)
-            room -= size
-    segment = F.col("segment")
-    return [
-        {number: filters[number][segment.between(own[0], own[-1])] for number, own in some.items()}
-        for some in portions
-    ]
-
-
-def _broadcast(portion: Mapping[int, DataFrame], n_segments: int) -> Filters:
-    """Send the filters one by one, so that only one is ever gathered in one place."""
-
-    def send(segments: DataFrame) -> Broadcast:
-        words = {number: np.frombuffer(own, np.uint64) for number, own in segments.collect()}
-        return broadcast_model(segments.sparkSession, CountFilter.of(words, n_segments))
-
-    return {number: send(segments) for number, segments in portion.items()}
-
-
-def _levels(tokens: Tokens, rows: pa.RecordBatch, order: int, filters: Filters) -> np.ndarray:
-    """Each token's level in each filter, adding to what earlier passes left in `rows`."""
-    levels = np.zeros((2 * order - 1, len(tokens.hashes)), np.uint8)
-    if "levels" in rows.schema.names:
-        stored = np.frombuffer(b"".join(rows["levels"].to_pylist()), np.uint8)
-        levels |= stored.reshape(-1, len(levels)).T
-    keys, (words, which) = tokens.ngrams(order), tokens.words
-    for number, shared in sorted(filters.items()):
-        size, is_context = number // 2 + 1, number % 2
-        asked = words if size == 1 else keys[size - 1]
-        asked = ngram_counts.as_context(asked) if is_context else asked
-        if size == 1:
-            found = shared.value.levels(asked)[which]
-            levels[number] |= np.minimum(found, levels[0]) if is_context else found
-        elif is_context:
-            levels[number] |= shared.value.levels(asked, most=levels[number - 1])
-        else:
-            parts, followers = levels[number - 2], np.roll(levels[number - 1], 1)
-            possible = (followers > 0) & tokens.have_context(size)
-            most = np.minimum(parts, np.roll(parts, 1)) * possible
-            levels[number] |= shared.value.levels(asked, most)
-    return levels
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Tell rows apart even if their ids do not; the numbers hold once the rows are stored."""
+    return rows.withColumn("row", F.monotonically_increasing_id())
+
+
+def _commonest(vocabulary: DataFrame, max_words: int) -> Counts:
+    """The words above the lowest level that leaves at most `max_words`."""
+    level = F.floor(F.log2("count"))
+    n_words, floor = 0, MAX_LEVEL
+    for own, size in sorted(vocabulary.groupBy(level).count().collect(), reverse=True):
+        if (n_words := n_words + size) <= max_words:
+            floor = own
+    columns = vocabulary.where(level >= floor).toArrow().columns
+    return ngram_counts.merged([tuple(column.to_numpy() for column in columns)])
+
+
+def _broadcast(filters: Sequence[DataFrame], n_segments: int, max_bytes: int) -> list[Broadcast]:
+    """Send the filters, gathering only one at a time; none is sent if they exceed `max_bytes`."""
+    if (reduce(DataFrame.union, filters).agg(F.sum(F.length("words"))).first()[0] or 0) > max_bytes:
+        return []
+    pieces = (own.coalesce(_PIECES_PER_FILTER).toLocalIterator() for own in filters)
+    spark = filters[0].sparkSession
+    return [broadcast_model(spark, CountFilter.of(own, n_segments)) for own in pieces]
+
+
+def _keys(ngrams: Sequence[np.ndarray], number: int) -> np.ndarray:
+    """What the filter of that number is asked, given the keys of the n-grams of each size."""
+    keys = ngrams[number // 2]
+    return ngram_counts.as_context(keys) if number % 2 else keys
 
 
-def _probe(order: int, filters: Filters, batches: Batches) -> Batches:
+def _lookups(n_filters: int, n_segments: int, batches: Batches) -> Batches:
     for rows, texts in text_blocks(batches):
         tokens = Tokens.of(texts)
-        per_text = np.split(_levels(tokens, rows, order, filters).T, tokens.starts[1:])
-        levels = pa.array([own.tobytes() for own in per_text])
-        yield rows.select(["doc_id", "text"]).append_column("levels", levels)
+        ngrams = tokens.ngrams(n_filters // 2 + 1)
+        for number in range(n_filters):
+            keys = _keys(ngrams, number)
+            yield pa.record_batch(
+                {
+                    "row": np.repeat(rows["row"].to_numpy(), tokens.counts),
+                    "slot": tokens.places * n_filters + number,
+                    "filter": np.full(len(keys), number),
+                    "segment": bloom.segment_of(keys, n_segments),
+                    "key": keys.view(np.int64),
+                }
+            )
+
+
+def _answer(batches: Batches) -> Batches:
+    """Probe each segment with the keys that follow it in the partition."""
+    current = segment = None
+    for batch in batches:
+        places = np.column_stack([batch["filter"], batch["segment"]])
+        runs = np.unique(places, axis=0, return_index=True, return_counts=True)
+        for place, first, size in zip(*runs, strict=True):
+            rows = batch.slice(first, size)
+            if words := rows["words"][0].as_py():
+                current, segment, rows = tuple(place), CountFilter.of([(0, words)], 1), rows[1:]
+            if tuple(place) == current:
+                levels = segment.levels(rows["key"].to_numpy().view(np.uint64)).astype(np.int64)
+                answers = rows.select(["filter", "key"]).append_column("level", pa.array(levels))
+                yield answers.filter(levels > 0)
+
+
+def _filter_probe(tokens: Tokens, filters: Sequence[Broadcast]) -> Probe:
+    ngrams, (words, which) = tokens.ngrams(len(filters) // 2 + 1), tokens.words
+
+    def probe(number: int, most: np.ndarray | int) -> np.ndarray:
+        if number < 2:
+            return np.minimum(filters[number].value.levels(_keys([words], number))[which], most)
+        return filters[number].value.levels(_keys(ngrams, number), most)
+
+    return probe
+
+
+def _answer_probe(tokens: Tokens, answers: pa.ListArray, n_filters: int) -> Probe:
+    slots, found = (column.to_numpy() for column in answers.flatten().flatten())
+    starts = np.repeat(tokens.starts, answers.value_lengths().fill_null(0))
+    levels = np.zeros((len(tokens.hashes), n_filters), np.uint8)
+    levels.flat[starts * n_filters + slots] = found
+    return lambda number, most: np.minimum(levels[:, number], most)
+
+
+def _levels(tokens: Tokens, probe: Probe, n_filters: int) -> np.ndarray:
+    """Each token's level in each filter, within what the filters before it allow."""
+    levels = [probe(0, MAX_LEVEL)]
+    for number in range(2, n_filters, 2):
+        parts = levels[-1]
+        followers = probe(number - 1, parts)
+        possible = (np.roll(followers, 1) > 0) & tokens.have_context(number // 2 + 1)
+        levels += [followers, probe(number, np.minimum(parts, np.roll(parts, 1)) * possible)]
+    return np.array(levels)
 
 
 def _probabilities(tokens: Tokens, levels: np.ndarray, word_mass: float) -> np.ndarray:
@@ -239,14 +287,18 @@ def _probabilities(tokens: Tokens, levels: np.ndarray, word_mass: float) -> np.n
 
 
 def _score(
-    order: int, word_mass: float, filters: Filters, common: Broadcast, batches: Batches
+    n_filters: int, word_mass: float, shared: list[Broadcast], common: Broadcast, batches: Batches
 ) -> Batches:
     # A last entry that no word has keeps every search result a valid index.
     words = np.append(common.value[0], np.iinfo(np.int64).max)
     counts = np.append(common.value[1], 0)
     for rows, texts in text_blocks(batches):
         tokens = Tokens.of(texts)
-        chances = _probabilities(tokens, _levels(tokens, rows, order, filters), word_mass)
+        if shared:
+            probe = _filter_probe(tokens, shared)
+        else:
+            probe = _answer_probe(tokens, rows["answers"], n_filters)
+        chances = _probabilities(tokens, _levels(tokens, probe, n_filters), word_mass)
         hashes, (distinct, which) = tokens.hashes.view(np.int64), tokens.words
         places = np.searchsorted(words, distinct.view(np.int64))[which]
         is_rare = words[places] != hashes

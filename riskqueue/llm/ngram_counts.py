@@ -43,6 +43,11 @@ class Tokens:
         starts = words.bounds[:-1] + np.arange(len(texts))
         return cls(np.insert(words.hashes, words.bounds[1:], END), starts, words.counts + 1)
 
+    @cached_property
+    def places(self) -> np.ndarray:
+        """The number of tokens before each in its own text."""
+        return np.arange(len(self.hashes)) - np.repeat(self.starts, self.counts)
+
     @cached_property
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct hashes in order, and which of them each token has."""
@@ -61,7 +66,7 @@ class Tokens:
 
     def have_context(self, size: int) -> np.ndarray:
         """Whether the n-gram of that size which ends at each token stays within its text."""
-        return np.arange(len(self.hashes)) - np.repeat(self.starts, self.counts) >= size - 2
+        return self.places >= size - 2
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Add up a value per token for each text."""
