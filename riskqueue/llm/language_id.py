@@ -139,9 +139,12 @@ def term_counts(texts: Sequence[str]) -> SparseRows:
 
 
 def tf_idf(texts: Sequence[str], idf: np.ndarray) -> SparseRows:
-    """Damped `term_counts` times `idf`, scaled to length 1 per text."""
+    """The square roots of `term_counts` times `idf`, scaled to length 1 per text.
+
+    Logarithms would let a short foreign passage weigh almost as much as the rest of a long text.
+    """
     rows = term_counts(texts)
-    values = (1 + np.log(rows.values)) * idf.take(rows.features)
+    values = np.sqrt(rows.values) * idf.take(rows.features)
     lengths = np.sqrt(rows.sums(values**2)).astype(np.float32)
     return rows._replace(values=values / np.repeat(lengths, np.diff(rows.bounds)))
 

@@ -40,7 +40,7 @@ def test_odd_rows_get_a_verdict_from_their_whole_text(spark, identifier):
     docs = with_clashing_columns(corpus(spark, [(None, text, "aa") for text in texts * 2]))
     found = identifier.identify(docs).collect()
     assert [row.lang_pred for row in found] == ["und", "und", "und", "cc", "bb"] * 2
-    assert [row.score > 0.5 for row in found] == [False, False, False, True, True] * 2
+    assert [row.score > 0.9 for row in found] == [False, False, False, True, True] * 2
     kept = identifier.keep_confident(docs, languages=["bb"])
     assert kept.columns == docs.columns and [row.text for row in kept.collect()] == texts[-1:] * 2
 
