@@ -13,6 +13,7 @@ Other columns are carried along, but `lang_pred` and `score` are replaced.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -192,10 +193,17 @@ def _mean_change(
 
 
 def _change(optimizer: Ftrl, start: Broadcast, batches: Batches) -> np.ndarray:
+    """Mini-batches run across the ends of Arrow batches, which depend on the session."""
     idf, before = start.value
     state = before.copy()
-    for rows, texts in text_blocks(batches):
-        optimizer.learn(state, tf_idf(texts, idf), rows["label"].to_numpy())
+    examples = (
+        example
+        for rows, texts in text_blocks(batches)
+        for example in zip(texts, rows["label"].to_pylist(), strict=True)
+    )
+    for step in batched(examples, optimizer.batch_rows):
+        texts, labels = zip(*step)
+        optimizer.learn(state, tf_idf(texts, idf), np.array(labels))
     return (state - before).ravel()
 
 

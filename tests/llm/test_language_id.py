@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskqueue.llm import ftrl, jobs, language_id
 from riskqueue.llm.language_id import Training, fit_language_identifier
-from tests.helpers import rows_of
+from tests.helpers import rows_of, settings
 from tests.llm.helpers import by_id, corpus, prose, with_clashing_columns
 
 LETTERS = {"aa": "aeioubcdfg", "bb": "aeioumnprs", "cc": "абвгдежзик"}
@@ -61,6 +61,15 @@ def test_the_fit_ignores_partitioning_and_counts_all_texts_beyond_its_sample(spa
     np.testing.assert_allclose(one.idf[1:], 1 + np.log(121 / (1 + frequencies[1:])), rtol=1e-6)
 
 
+def test_the_fit_ignores_where_arrow_batches_end(spark):
+    docs = corpus(spark, labelled_rows())
+    whole = fit_language_identifier(docs)
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "600"}):
+        piecemeal = fit_language_identifier(docs)
+    np.testing.assert_array_equal(whole.weights, piecemeal.weights)
+    assert whole.temperature == piecemeal.temperature
+
+
 def test_without_labels_every_language_is_undetermined(spark, identifier):
     docs = corpus(spark, [(1, "some words")])
     for training_docs in (corpus(spark, []), docs.withColumn("lang", F.lit(None))):
