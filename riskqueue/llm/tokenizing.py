@@ -20,6 +20,7 @@ _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3
 
 _ID_LIST = pa.list_(pa.uint32())
 _WORDS_AT_ONCE = 8192
+_LONG_WORD = 1 << 15
 
 type Encoder = Callable[[Sequence[str]], list[np.ndarray]]
 
@@ -35,12 +36,17 @@ def load_encoder(definition: str) -> Encoder:
         encoding = tiktoken.Encoding(
             "byte-level", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
-        return partial(_encode_by_word, encoding)
+        return partial(_encode_by_word, encoding, definition)
+    return partial(_encode_whole, _tokenizer(definition))
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return partial(_encode_whole, tokenizer)
+    return tokenizer
 
 
 def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
@@ -72,7 +78,20 @@ def _encode_whole(tokenizer: Tokenizer, texts: Sequence[str]) -> list[np.ndarray
     return [np.array(encoding.ids, np.uint32) for encoding in encodings]
 
 
-def _encode_by_word(encoding: tiktoken.Encoding, texts: Sequence[str]) -> list[np.ndarray]:
+def _encode_words(encoding: tiktoken.Encoding, definition: str, words: Sequence[str]) -> pa.Array:
+    """Very long words go to `tokenizers`: `tiktoken` runs out of stack on long white space."""
+    ids = [
+        encoding.encode_ordinary(word)
+        if len(word) < _LONG_WORD
+        else _tokenizer(definition).encode(word, add_special_tokens=False).ids
+        for word in words
+    ]
+    return pa.array(ids, _ID_LIST)
+
+
+def _encode_by_word(
+    encoding: tiktoken.Encoding, definition: str, texts: Sequence[str]
+) -> list[np.ndarray]:
     """Cut the texts before each space that precedes a word, which no token reaches across."""
     _, offsets, content = pa.array(texts, pa.large_string()).buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1)
@@ -89,7 +108,7 @@ def _encode_by_word(encoding: tiktoken.Encoding, texts: Sequence[str]) -> list[n
 
     steps = range(0, len(words.dictionary), _WORDS_AT_ONCE)
     distinct = (words.dictionary.slice(first, _WORDS_AT_ONCE).to_numpy(False) for first in steps)
-    encoded = [pa.array(list(map(encoding.encode_ordinary, own)), _ID_LIST) for own in distinct]
+    encoded = [_encode_words(encoding, definition, own) for own in distinct]
     per_word = pa.chunked_array(encoded, _ID_LIST).combine_chunks().take(words.indices)
     text_starts = per_word.offsets.to_numpy()[np.searchsorted(cuts, offsets[1:-1])]
     return np.split(per_word.values.to_numpy(), text_starts)

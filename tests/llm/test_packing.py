@@ -81,6 +81,12 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(texts):
     assert [ids.tolist() for ids in load_encoder(definition())(texts)] == [*map(plain_ids, texts)]
 
 
+@pytest.mark.parametrize("repeated", [" ", "\n", "a"])
+def test_a_run_of_over_a_million_characters_gets_the_tokenizers_ids(repeated):
+    texts = ["a short one", f"before {repeated * 1_100_000}after it"]
+    assert [ids.tolist() for ids in load_encoder(definition())(texts)] == [*map(plain_ids, texts)]
+
+
 @pytest.mark.parametrize("name", [jobs.TOKENIZER, "word_bpe_49k.json"])
 def test_any_tokenizer_reads_special_names_as_text(name):
     texts = ["Some Words <|endoftext|>", ""]
