@@ -72,6 +72,8 @@ def register_warc(spark: SparkSession) -> None:
     """Make the format known to a session, and let Spark push predicates down to it."""
     ship_package(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks a format up in the calling thread's active session, and a new thread has none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcSource)
 
 

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -52,6 +53,18 @@ def test_the_job_reads_back_what_the_pages_hold(spark, small_dir, tmp_path):
     assert {row["page_id"]: row["payload_digest"] for row in found.to_pylist()} == digests
 
 
+def test_archives_can_be_written_and_read_from_another_thread(spark, tmp_path):
+    given = pages(spark, [(1, "u", "same"), (2, "u", "same")])
+
+    def round_trip() -> dict[int, str]:
+        web_archive.archive_pages(given, str(tmp_path))
+        stored = web_archive.archived_pages(spark, str(tmp_path))
+        return {row.page_id: row.record_type for row in stored.collect()}
+
+    with ThreadPoolExecutor(1) as pool:
+        assert pool.submit(round_trip).result() == {1: "revisit", 2: "response"}
+
+
 def test_odd_pages_and_revisits(spark, tmp_path, large_lookups):
     huge = "é" + prose(400_000, seed=0)
     rows = [(-1, "u\r\nWARC-Type: x", DECOY), (2, None, DECOY), (2, None, DECOY), (3, "u", huge)]
