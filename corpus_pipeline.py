@@ -12,7 +12,7 @@ from riskqueue.llm.decontamination import drop_contaminated
 from riskqueue.llm.frames import Scratch
 from riskqueue.llm.jaccard_join import drop_near_duplicates
 from riskqueue.llm.jobs import packing_manifest, read_corpus_table
-from riskqueue.llm.language_id import fit_language_identifier
+from riskqueue.llm.language_id import fit_language_identifier, has_letter
 from riskqueue.llm.personal_data import mask_personal_data
 from riskqueue.workspace import checkpoint
 
@@ -21,9 +21,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents whose language is unclear to a classifier fitted on their labels.
 
     Texts that are null or have no letter go. A document with a null `lang` stays if its language
-    is clear. If no document has a label, there is no known language and all of them go.
+    is clear. Without any label there is nothing to judge by, so all texts with a letter stay.
     """
-    return fit_language_identifier(docs).keep_confident(docs)
+    identifier = fit_language_identifier(docs)
+    if not identifier.languages:
+        return docs.where(has_letter(F.col("text")))
+    return identifier.keep_confident(docs)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

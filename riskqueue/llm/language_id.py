@@ -117,6 +117,11 @@ def fit_language_identifier(docs: DataFrame, training: Training = Training()) ->
     return _calibrated(fitted, sample.where(held_back))
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text can be in a language at all."""
+    return text.rlike(r"\p{L}")
+
+
 def term_counts(texts: Sequence[str]) -> SparseRows:
     """How often each hashed n-gram of letters occurs in each text; all else reads as a gap."""
     gap = " " * (NGRAM_CHARACTERS - 1)
@@ -165,7 +170,7 @@ def _inverse_frequencies(rows: DataFrame) -> np.ndarray:
 
 def _sample(rows: DataFrame, training: Training) -> tuple[list[str], DataFrame]:
     """The languages, and a sample of distinct texts with their `label` and `rank` in it."""
-    labelled = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = rows.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     drawn = labelled.withColumn("draw", unit_draw("language sample", "text", seed=training.seed))
     sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("size"))
     sizes = collect_bounded(sizes, MAX_LANGUAGES, "languages").sort_by("lang").to_pydict()

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.udf import UserDefinedFunction
 
 import corpus_pipeline
@@ -82,3 +83,10 @@ def test_the_command_line_stores_the_result_of_a_job(spark, tiny_dir, tmp_path,
     command_line.main(["license_matches", "--data", tiny_dir, "--output", str(tmp_path)])
     stored = spark.read.parquet(f"{tmp_path}/license_matches.parquet")
     assert stored.count() == jobs.license_matches(spark, tiny_dir).count() > 0
+
+
+def test_a_corpus_without_labels_keeps_its_texts(spark, tiny_dir):
+    rows = [(1, "some words"), (2, "12 34"), (3, None)]
+    docs = corpus(spark, rows).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, tiny_dir)
+    assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [1]
