@@ -2,15 +2,20 @@
 
 An inverted index leads from the word n-grams of a text to places in the passages. Hits on nearby
 diagonals, that is with a similar shift between text and passage, form a candidate. Each candidate
-is aligned by Smith-Waterman within a band around its diagonals, all candidates side by side.
+is aligned by Smith-Waterman within a band around its diagonals, many candidates side by side.
+
+Any number of passages may share a seed. Its hits are worked through in batches, and passages that
+differ only in words that a text lacks are aligned with that text once.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from riskqueue.llm.words import Words, ranges
+from riskqueue.llm.words import Words, mix, ranges
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Candidates are this many diagonals wide, and their band reaches as far again on either side.
@@ -19,6 +24,7 @@ MAX_PASSAGE_WORDS = (1 << 20) - 3 * DRIFT_WORDS
 
 _BAND = np.arange(3 * DRIFT_WORDS)
 _CANDIDATES_AT_ONCE = 2048
+_HITS_AT_ONCE = 1 << 18
 _SIEVE_BITS = 22
 # A cell packs its score, its number of matched words and the text position at which it began.
 _SCORE, _MATCHED = 1 << 40, 1 << 20
@@ -59,8 +65,7 @@ class PassageIndex:
         order = np.argsort(seeds)
         owners = passages.owners[firsts[order]]
         places = firsts[order] - passages.bounds[owners]
-        sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        sieve[_sieve_places(seeds)] = True
+        sieve = _sieve(seeds)
         return cls(
             passages.hashes, passages.bounds, seed_words, seeds[order], owners, places, sieve
         )
@@ -71,24 +76,87 @@ class PassageIndex:
 
     def align(self, words: Words, min_hits: np.ndarray | int = 1) -> Alignments:
         """The best alignment of each candidate with `min_hits`, which may differ by passage."""
-        candidates, n_hits = self._candidates(words)
-        needed = np.broadcast_to(min_hits, len(self.bounds) - 1)[candidates[:, 1]]
-        candidates = candidates[n_hits >= needed]
-        candidates = candidates[np.argsort(-self.lengths(candidates[:, 1]), kind="stable")]
-        groups = np.array_split(candidates, len(candidates) // _CANDIDATES_AT_ONCE + 1)
-        found = np.concatenate([self._smith_waterman(words, *group.T) for group in groups])
-        return Alignments(*np.unique(found, axis=0).T)
-
-    def _candidates(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Rows of text, passage and lowest diagonal, and the number of hits of each."""
+        found = [np.column_stack(batch) for batch in self.align_in_batches(words, min_hits)]
+        nothing = np.empty((0, len(Alignments._fields)), np.int64)
+        return Alignments(*np.unique(np.concatenate([nothing, *found]), axis=0).T)
+
+    def align_in_batches(
+        self, words: Words, min_hits: np.ndarray | int = 1, min_score: np.ndarray | int = 0
+    ) -> Iterator[Alignments]:
+        """Those of `align` that reach their passage's `min_score`; one may come several times."""
+        min_hits, min_score = (
+            np.broadcast_to(least, len(self.bounds) - 1) for least in (min_hits, min_score)
+        )
+        held = None
+        for candidates, n_hits in self._candidates(words):
+            candidates = candidates[n_hits >= min_hits[candidates[:, 1]]]
+            if not len(candidates):
+                continue
+            if held is None:
+                held = _sieve(_in_text(words.hashes, words.owners))
+            candidates = candidates[np.argsort(-self.lengths(candidates[:, 1]), kind="stable")]
+            ceilings, outlines = self._outlines(held, *candidates.T)
+            hopeful = ceilings >= min_score[candidates[:, 1]]
+            aligned = self._align_once_each(words, candidates[hopeful], outlines[hopeful])
+            yield aligned.take(aligned.score >= min_score[aligned.passage])
+
+    def _candidates(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of rows of text, passage and lowest diagonal, and the number of hits of each."""
+        if not len(self.seeds) or not len(words.hashes):
+            return
         ngrams, firsts = words.ngrams(self.seed_words)
         possible = np.flatnonzero(self.sieve.take(_sieve_places(ngrams)))
         low, high = (self.seeds.searchsorted(ngrams[possible], side) for side in ("left", "right"))
-        entries, firsts = ranges(low, high - low), np.repeat(firsts[possible], high - low)
-        texts = words.owners[firsts]
-        diagonals = firsts - words.bounds[texts] - self.seed_places[entries]
-        hits = (texts, self.seed_passages[entries], diagonals - diagonals % DRIFT_WORDS)
-        return np.unique(np.column_stack(hits), axis=0, return_counts=True)
+        firsts, sizes = np.append(firsts[possible], len(words.hashes)), high - low
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _HITS_AT_ONCE, prepend=-1))
+        below = MAX_PASSAGE_WORDS // DRIFT_WORDS
+        shape = (len(words.counts), len(self.bounds), below + words.counts.max() // DRIFT_WORDS + 1)
+        keys, n_hits = np.empty(0, np.int64), np.empty(0)
+        for start, stop in pairwise([*cuts, len(sizes)]):
+            entries = ranges(low[start:stop], sizes[start:stop])
+            places = np.repeat(firsts[start:stop], sizes[start:stop])
+            texts = words.owners[places]
+            bands = (places - words.bounds[texts] - self.seed_places[entries]) // DRIFT_WORDS
+            hits = np.ravel_multi_index((texts, self.seed_passages[entries], bands + below), shape)
+            keys, same = np.unique(np.append(keys, hits), return_inverse=True)
+            n_hits = np.bincount(same, np.append(n_hits, np.ones(len(hits))))
+            texts, passages, bands = np.unravel_index(keys, shape)
+            diagonals = (bands - below) * DRIFT_WORDS
+            # A candidate waits for the next batch as long as later words can still hit it.
+            reach = words.bounds[texts] + diagonals + DRIFT_WORDS + self.lengths(passages)
+            done = np.minimum(reach, words.bounds[texts + 1]) <= firsts[stop]
+            yield np.column_stack([texts, passages, diagonals])[done], n_hits[done]
+            keys, n_hits = keys[~done], n_hits[~done]
+
+    def _outlines(
+        self, held: np.ndarray, texts: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A score that each candidate cannot exceed, and a hash of all that decides its alignment.
+
+        Both follow from which words of the passage its text may hold, by the sieve `held`. The
+        candidates are sorted by falling passage length.
+        """
+        lengths, starts = self.lengths(passages), self.bounds[passages]
+        runs, ceilings = np.zeros((2, len(texts)), np.int64)
+        outlines = _in_text(mix(diagonals.astype(np.uint64)), texts)
+        for row in range(lengths.max(initial=0)):
+            n = np.count_nonzero(lengths > row)
+            wanted = _in_text(self.hashes[starts[:n] + row], texts[:n])
+            is_held = held.take(_sieve_places(wanted))
+            runs = np.maximum(runs[:n] + np.where(is_held, MATCH, max(MISMATCH, GAP)), 0)
+            np.maximum(ceilings[:n], runs, out=ceilings[:n])
+            outlines[:n] += mix(wanted + row) * is_held
+        return ceilings, outlines
+
+    def _align_once_each(
+        self, words: Words, candidates: np.ndarray, outlines: np.ndarray
+    ) -> Alignments:
+        """Align the first candidate of each outline, and give its result to the others."""
+        _, firsts, same = np.unique(outlines, return_index=True, return_inverse=True)
+        found = np.empty((len(candidates), len(Alignments._fields)), np.int64)
+        for group in np.array_split(np.sort(firsts), len(firsts) // _CANDIDATES_AT_ONCE + 1):
+            found[group] = self._smith_waterman(words, *candidates[group].T)
+        return Alignments(*found[firsts[same]].T)._replace(passage=candidates[:, 1])
 
     def _smith_waterman(
         self, words: Words, texts: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
@@ -128,5 +196,15 @@ def window_minima(values: np.ndarray, owners: np.ndarray, window: int) -> np.nda
     return chosen
 
 
+def _in_text(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    return mix(hashes + texts.astype(np.uint64))
+
+
+def _sieve(hashes: np.ndarray) -> np.ndarray:
+    sieve = np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[_sieve_places(hashes)] = True
+    return sieve
+
+
 def _sieve_places(ngrams: np.ndarray) -> np.ndarray:
     return (ngrams >> (64 - _SIEVE_BITS)).view(np.int64)

@@ -40,12 +40,14 @@ class Matching:
 
     A seed has `seed_words` words that would meet by chance once in 2 ** `seed_bits` places. The
     rarest of every `seed_window` neighbouring n-grams is a seed in any case, so no verbatim run of
-    `seed_words` + `seed_window` - 1 words goes unseen. The exception is wording that occurs over
-    `template_repeats` times among a block's items, such as their common instruction: it identifies
-    none of them, and is a seed only in an item that has no other.
+    `seed_words` + `seed_window` - 1 words goes unseen.
 
     A verbatim copy scores 1. A passage is a copy from `min_score` on, provided that it shares
     `min_words` with the item or all of a shorter one, or if it is worth `verbatim_words` in a row.
+
+    Wording that over `template_repeats` of all items share is an instruction in those items of
+    which it makes up less than `min_score`. It is seeded and aligned like any other, but a passage
+    that has no other seed of the item must reach `min_score`.
     """
 
     seed_words: int = 3
@@ -67,9 +69,10 @@ def find_overlaps(docs: DataFrame, items: DataFrame, matching: Matching = Matchi
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     schema = _OVERLAP_DDL.format(items.schema["item_id"].dataType.simpleString())
     found = [local_table(docs.sparkSession, [], schema)]
-    for block in _blocks(items, matching.block_bytes):
-        index = _seed_index(block["text"].to_pylist(), texts, matching)
-        shared = broadcast_model(docs.sparkSession, (index, block["item_id"].combine_chunks()))
+    distinct = checkpoint(items.select("item_id", "text").where(F.length("text") > 0).distinct())
+    for block in _blocks(distinct, matching.block_bytes):
+        indexes = _seed_indexes(block["text"].to_pylist(), distinct, texts, matching)
+        shared = broadcast_model(docs.sparkSession, (*indexes, block["item_id"].combine_chunks()))
         found.append(checkpoint(map_batches(texts, partial(_search, shared, matching), schema)))
         shared.unpersist()
     return reduce(DataFrame.union, found).distinct()
@@ -104,16 +107,18 @@ def drop_contaminated(
     return named.join(broadcast_if_small(leaking), "doc_id", "left_anti").select(docs["*"])
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(distinct: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, in blocks that exceed `block_bytes` only to hold a single item."""
-    distinct = checkpoint(items.select("item_id", "text").where(F.length("text") > 0).distinct())
     plan = plan_shards(distinct, block_bytes, keys=distinct.columns)
     assigned = plan.assign(distinct)
     for (shard_id,) in plan.shards.select("shard_id").collect():
         yield assigned.where(F.col("shard_id") == shard_id).toArrow()
 
 
-def _seed_index(item_texts: list[str], corpus: DataFrame, matching: Matching) -> PassageIndex:
+def _seed_indexes(
+    item_texts: list[str], all_items: DataFrame, corpus: DataFrame, matching: Matching
+) -> tuple[PassageIndex, PassageIndex]:
+    """Every seed of a block: those in the items' content, and those in their instructions."""
     items = Words.of(item_texts, plain_words())
     vocabulary, which = np.unique(items.hashes, return_inverse=True)
     count = partial(_count_words, broadcast_model(corpus.sparkSession, vocabulary))
@@ -123,10 +128,17 @@ def _seed_index(item_texts: list[str], corpus: DataFrame, matching: Matching) ->
     bits = sum(word_bits[firsts + step] for step in range(matching.seed_words))
     owners = items.owners[firsts]
     is_rare = window_minima(-bits, owners, matching.seed_window) | (bits >= matching.seed_bits)
-    _, same, repeats = np.unique(ngrams, return_inverse=True, return_counts=True)
-    is_own = is_rare & (repeats[same] <= matching.template_repeats)
-    chosen = np.where(np.isin(owners, owners[is_own]), is_own, is_rare)
-    return PassageIndex.of(items, matching.seed_words, chosen)
+    known, same = np.unique(ngrams, return_inverse=True)
+    count = partial(_count_holders, broadcast_model(corpus.sparkSession, known), matching)
+    repeats = summed(all_items.select("text"), count, len(known))
+    is_shared = repeats[same] > matching.template_repeats
+    shared_words = np.unique(firsts[is_shared, None] + np.arange(matching.seed_words))
+    n_shared = np.bincount(items.owners[shared_words], minlength=len(items.counts))
+    is_instruction = is_shared & (n_shared < matching.min_score * items.counts)[owners]
+    return (
+        PassageIndex.of(items, matching.seed_words, is_rare & ~is_instruction),
+        PassageIndex.of(items, matching.seed_words, is_rare & is_instruction),
+    )
 
 
 def _count_words(vocabulary: Broadcast, batches: Batches) -> np.ndarray:
@@ -140,26 +152,43 @@ def _count_words(vocabulary: Broadcast, batches: Batches) -> np.ndarray:
     return counts
 
 
+def _count_holders(ngrams: Broadcast, matching: Matching, batches: Batches) -> np.ndarray:
+    """How many texts hold each of the sorted n-grams."""
+    known = ngrams.value
+    counts = np.zeros(len(known), np.int64)
+    for _, texts in text_blocks(batches):
+        words = Words.of(texts, plain_words())
+        found, firsts = words.ngrams(matching.seed_words)
+        low, high = (known.searchsorted(found, side) for side in ("left", "right"))
+        pairs = np.unique((low * len(texts) + words.owners[firsts])[high > low])
+        np.add.at(counts, pairs // len(texts), 1)
+    return counts
+
+
 def _search(shared: Broadcast, matching: Matching, batches: Batches) -> Batches:
-    index, item_ids = shared.value
+    content, instructions, item_ids = shared.value
+    lengths = np.diff(content.bounds)
+    close_score = np.floor(matching.min_score * MATCH * lengths)
+    searches = ((content, MATCH * matching.verbatim_words), (instructions, np.inf))
     for rows, texts in text_blocks(batches):
         words = Words.of(texts, plain_words())
-        aligned = index.align(words)
-        lengths = index.lengths(aligned.passage)
-        scores = aligned.score / (MATCH * lengths)
-        is_close = (scores >= matching.min_score) & (
-            aligned.matched >= np.minimum(matching.min_words, lengths)
-        )
-        is_copy = is_close | (aligned.score >= MATCH * matching.verbatim_words)
-        copies = aligned.take(is_copy)
-        starts, ends = words.spans(copies.first, copies.end)
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"].take(words.owners[copies.first]),
-                "item_id": item_ids.take(copies.passage),
-                "score": scores[is_copy],
-                "matched_words": copies.matched,
-                "start": starts,
-                "end": ends,
-            }
-        )
+        for index, sure_score in searches:
+            least = np.minimum(close_score, sure_score)
+            for aligned in index.align_in_batches(words, min_score=least):
+                scores = aligned.score / (MATCH * lengths[aligned.passage])
+                is_close = (scores >= matching.min_score) & (
+                    aligned.matched >= np.minimum(matching.min_words, lengths[aligned.passage])
+                )
+                is_copy = is_close | (aligned.score >= sure_score)
+                copies = aligned.take(is_copy)
+                starts, ends = words.spans(copies.first, copies.end)
+                yield pa.record_batch(
+                    {
+                        "doc_id": rows["doc_id"].take(words.owners[copies.first]),
+                        "item_id": item_ids.take(copies.passage),
+                        "score": scores[is_copy],
+                        "matched_words": copies.matched,
+                        "start": starts,
+                        "end": ends,
+                    }
+                )

@@ -4,8 +4,9 @@ import random
 import re
 
 import numpy as np
+import pytest
 
-from riskqueue.llm import jobs
+from riskqueue.llm import alignment, jobs
 from riskqueue.llm.alignment import GAP, MATCH, MISMATCH, PassageIndex
 from riskqueue.llm.decontamination import (
     Matching,
@@ -85,6 +86,56 @@ def test_an_instruction_that_all_items_share_is_no_evidence(spark):
     assert [row[:3] for row in find_overlaps(docs, items(spark, rows)).collect()] == [(2, 70, 1)]
 
 
+@pytest.mark.parametrize("n_items", [100, 101])
+def test_a_passage_is_found_however_many_items_share_it(spark, n_items):
+    passage = prose(200, 900)
+    tests = items(spark, [(number, f"{passage} {prose(10, number)}") for number in range(n_items)])
+    excerpt = " ".join(passage.split()[50:70])
+    docs = corpus(spark, enumerate([passage, f"{passage} {prose(10, 70)}", excerpt, prose(9, 901)]))
+    found = by_id(contamination_report(docs, tests))
+    assert [(found[key].n_items, found[key].item_id, found[key].score) for key in range(3)] == [
+        (n_items, 0, 200 / 210),
+        (n_items, 70, 1),
+        (n_items, 0, 20 / 210),
+    ]
+    assert [row.doc_id for row in drop_contaminated(docs, tests).collect()] == [3]
+
+
+def test_an_instruction_leads_to_a_copy_that_has_no_other_seed(spark):
+    rows = [(number, f"{prose(15, 900)} {prose(30, number)}") for number in range(150)]
+    docs = corpus(spark, [(1, edited(rows[70][1], range(15, 45, 3)))])
+    (found,) = find_overlaps(docs, items(spark, rows)).collect()
+    assert (found.item_id, found.matched_words) == (70, 35)
+
+
+def test_an_instruction_is_recognized_across_blocks(spark):
+    rows = [(number, f"{prose(15, 900)} {prose(30, number)}") for number in range(120)]
+    docs = corpus(spark, [(1, f"{prose(15, 900)} {prose(30, 901)}"), (2, rows[70][1])])
+    found = find_overlaps(docs, items(spark, rows), Matching(block_bytes=28_000))
+    assert [row[:3] for row in found.collect()] == [(2, 70, 1)]
+
+
+def test_passages_align_together_in_small_batches_as_they_do_alone(monkeypatch):
+    def index(passages: list[str]) -> PassageIndex:
+        words = Words.of(passages, plain_words())
+        return PassageIndex.of(words, 3, np.ones(len(words.ngrams(3)[0]), bool))
+
+    passages = [f"{prose(n % 3, n)} {edited(ITEM, [n % 5])} {prose(n, n)}" for n in range(20)]
+    texts = [ITEM, "", f"{passages[7]} {prose(90, 50)} {passages[12]}", ITEM[:90], ITEM[:30]]
+    documents = Words.of(texts, plain_words())
+    alone = {
+        (number, *row[1:])
+        for number, passage in enumerate(passages)
+        for row in zip(*index([passage]).align(documents, 4))
+    }
+    for n_hits in (7, 100_000):
+        monkeypatch.setattr(alignment, "_HITS_AT_ONCE", n_hits)
+        assert set(zip(*index(passages).align(documents, 4))) == alone
+        batches = index(passages).align_in_batches(documents, 4, min_score=77)
+        good = {row for batch in batches for row in zip(*batch)}
+        assert good == {row for row in alone if row[3] >= 77} != set()
+
+
 def test_items_in_several_blocks_are_all_found(spark):
     rows = [(number, prose(20, number)) for number in range(12)]
     found = find_overlaps(corpus(spark, rows), items(spark, rows), Matching(block_bytes=900))
