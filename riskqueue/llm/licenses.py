@@ -3,7 +3,8 @@
 The templates are winnowed (Schleimer, Wilkerson and Aiken, 2003): of every few neighbouring word
 n-grams, the one with the lowest hash is a fingerprint. An inverted index of the fingerprints is
 broadcast. Where a document has enough of a template's fingerprints in the right order, a banded
-alignment measures how much of the template is there, and where. Nothing is shuffled.
+alignment measures how much of the template is there, and where. Pieces that continue one another
+are then chained, however much text lies between them. Nothing is shuffled.
 
 Case, punctuation and comment marks do not matter. Null and empty texts have no matches. Each row is
 scanned on its own, whatever its `doc_id`, so repeated rows repeat their matches. Of overlapping
@@ -12,16 +13,18 @@ whole, and other columns are ignored.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from riskqueue.llm.alignment import Alignments, PassageIndex, window_minima
+from riskqueue.llm.alignment import MATCH, MISMATCH, Alignments, PassageIndex, window_minima
 from riskqueue.llm.frames import id_and_text
 from riskqueue.llm.license_templates import TEMPLATES
 from riskqueue.llm.words import Batches, Words, map_batches, plain_words, text_blocks
@@ -30,11 +33,15 @@ from riskqueue.operators.batches import broadcast_model
 FINGERPRINT_WORDS = 3
 WINDOW = 3
 MAX_TEMPLATE_CHARACTERS = 32 << 20
+# A break in a chain costs the worth of this many words, so scattered phrases never add up.
+BREAK_WORDS = 8
 
 _MATCH_DDL = (
     "doc_id long, license string, coverage double, matched_words long, start long, end long"
 )
 _MIN_FINGERPRINT_SHARE = 0.1
+# A verbatim piece that is worth a break has at least this many fingerprints.
+_PIECE_HITS = (BREAK_WORDS + 2 - FINGERPRINT_WORDS) // WINDOW
 _KEY_PHRASE = re.compile(r"\[(.*?)]", re.DOTALL)
 
 
@@ -48,17 +55,33 @@ class _Catalog:
     key_phrases: list[list[bytes]]
 
 
+class _Chain(NamedTuple):
+    """Stretches of one text that hold `matched` words of a template in their order."""
+
+    passage: int
+    score: int
+    matched: int
+    stretches: tuple[slice, ...]
+
+
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_coverage: float = 0.8
+    docs: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    min_coverage: float = 0.8,
+    partial_words: int = 64,
 ) -> DataFrame:
     """One row per match: `doc_id`, `license`, `coverage`, `matched_words`, `start` and `end`.
 
     `templates` are pairs of a license and its wording. `coverage` is the share of the wording's
     words that were found in order. Places are code points, with the end left out.
+
+    A match has the wording's key phrases, and either `min_coverage` or `partial_words` of its
+    words. One that is interrupted reaches from its first piece to its last.
     """
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Expected at most {MAX_TEMPLATE_CHARACTERS} characters of templates")
-    scan = partial(_scan, broadcast_model(docs.sparkSession, _catalog(templates)), min_coverage)
+    catalog = broadcast_model(docs.sparkSession, _catalog(templates))
+    scan = partial(_scan, catalog, min_coverage, partial_words)
     return map_batches(id_and_text(docs), scan, _MATCH_DDL)
 
 
@@ -75,17 +98,18 @@ def _catalog(templates: Sequence[tuple[str, str]]) -> _Catalog:
         for own in wordings
     ]
     min_hits = np.ceil(_MIN_FINGERPRINT_SHARE * np.bincount(index.seed_passages))
+    min_hits = np.minimum(min_hits, _PIECE_HITS)
     licenses = pa.array([name for name, _ in templates], pa.string())
     return _Catalog(index, licenses, min_hits, phrases)
 
 
-def _scan(shared: Broadcast, min_coverage: float, batches: Batches) -> Batches:
+def _scan(shared: Broadcast, min_coverage: float, partial_words: int, batches: Batches) -> Batches:
     catalog = shared.value
     for rows, texts in text_blocks(batches):
         words = Words.of(texts, plain_words())
         aligned = catalog.index.align(words, catalog.min_hits)
-        covering = aligned.take(_coverage(aligned, catalog) >= min_coverage)
-        matches = _best_apart(covering, words, catalog)
+        chains = [*_pieces(aligned), *_chains(aligned, words, catalog.index)]
+        matches = _best_apart(chains, words, catalog, min_coverage, partial_words)
         starts, ends = words.spans(matches.first, matches.end)
         yield pa.record_batch(
             {
@@ -103,13 +127,84 @@ def _coverage(aligned: Alignments, catalog: _Catalog) -> np.ndarray:
     return aligned.matched / catalog.index.lengths(aligned.passage)
 
 
-def _best_apart(aligned: Alignments, words: Words, catalog: _Catalog) -> Alignments:
-    """From the best down, the alignments that have their key phrases and overlap no better one."""
-    taken, chosen = np.zeros(len(words.hashes), bool), np.zeros(len(aligned.score), bool)
-    for one in np.lexsort((aligned.passage, -_coverage(aligned, catalog), -aligned.score)):
-        stretch = slice(aligned.first[one], aligned.end[one])
-        content = words.hashes[stretch].tobytes()
-        has_phrases = all(phrase in content for phrase in catalog.key_phrases[aligned.passage[one]])
-        if has_phrases and not taken[stretch].any():
-            taken[stretch] = chosen[one] = True
-    return aligned.take(chosen)
+def _pieces(aligned: Alignments) -> Iterator[_Chain]:
+    for passage, first, end, score, matched in np.column_stack(aligned).tolist():
+        yield _Chain(passage, score, matched, (slice(first, end),))
+
+
+def _chains(aligned: Alignments, words: Words, index: PassageIndex) -> Iterator[_Chain]:
+    """The chains of several alignments of one template within one text."""
+    worthy = aligned.take(aligned.score > MATCH * BREAK_WORDS)
+    ordered = _pieces(worthy.take(np.lexsort((worthy.end, worthy.passage))))
+    groups = groupby(ordered, lambda own: (own.passage, words.owners[own.stretches[0].start]))
+    for (passage, _), group in groups:
+        if len(pieces := list(group)) > 1:
+            template = index.hashes[index.bounds[passage] : index.bounds[passage + 1]]
+            yield from _link(pieces, words, template)
+
+
+def _link(pieces: list[_Chain], words: Words, template: np.ndarray) -> Iterator[_Chain]:
+    """For each piece, by rising end, the best chain that it continues, if that beats both alone.
+
+    Words are counted by a bit-parallel longest common subsequence (Hyyro, 2004), whose state has a
+    zero bit per matched word. Repeated and reordered pieces thus count no template word twice.
+    """
+    places: dict[int, int] = {}
+    for place, word in enumerate(template.tolist()):
+        places[word] = places.get(word, 0) | 1 << place
+    unmatched = (1 << len(template)) - 1
+
+    def read(state: int, stretch: slice) -> int:
+        for word in words.hashes[stretch].tolist():
+            hits = state & places.get(word, 0)
+            state = ((state + hits) | (state - hits)) & unmatched
+        return state
+
+    # Of chains that have reached the same state, only the nearest is continued.
+    by_state: dict[int, _Chain] = {}
+    for piece in pieces:
+        (own,) = piece.stretches
+        best, best_state = piece, read(unmatched, own)
+        for state, chain in reversed(by_state.items()):
+            *earlier, last = chain.stretches
+            ceiling = chain.score + MATCH * (state.bit_count() - BREAK_WORDS)
+            if last.stop >= own.stop or ceiling <= max(chain.score, best.score):
+                continue
+            added = slice(max(last.stop, own.start), own.stop)
+            after = read(state, added)
+            gained = state.bit_count() - after.bit_count()
+            wasted = added.stop - added.start - gained
+            score = chain.score + MATCH * (gained - BREAK_WORDS) + MISMATCH * wasted
+            if score > max(chain.score, best.score):
+                tail = [last, added] if last.stop < own.start else [slice(last.start, own.stop)]
+                matched = len(template) - after.bit_count()
+                best, best_state = _Chain(piece.passage, score, matched, (*earlier, *tail)), after
+        by_state.pop(best_state, None)
+        by_state[best_state] = best
+        if best is not piece:
+            yield best
+
+
+def _best_apart(
+    chains: list[_Chain], words: Words, catalog: _Catalog, min_coverage: float, partial_words: int
+) -> Alignments:
+    """From the best down, the matches that share no word with a better one; partial ones last."""
+    lengths = np.diff(catalog.index.bounds)
+
+    def is_partial(chain: _Chain) -> bool:
+        return chain.matched / lengths[chain.passage] < min_coverage
+
+    def rank(chain: _Chain) -> tuple:
+        coverage = chain.matched / lengths[chain.passage]
+        return is_partial(chain), -chain.score, -coverage, chain.passage
+
+    enough = (own for own in chains if own.matched >= partial_words or not is_partial(own))
+    taken, chosen = np.zeros(len(words.hashes), bool), []
+    for passage, score, matched, stretches in sorted(enough, key=rank):
+        places = np.r_[stretches]
+        content = words.hashes[places].tobytes()
+        has_phrases = all(phrase in content for phrase in catalog.key_phrases[passage])
+        if has_phrases and not taken[places].any():
+            taken[places] = True
+            chosen.append((passage, stretches[0].start, stretches[-1].stop, score, matched))
+    return Alignments(*np.array(chosen, np.int64).reshape(-1, len(Alignments._fields)).T)

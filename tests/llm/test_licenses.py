@@ -1,5 +1,6 @@
 """License scans, on texts with planted notices."""
 
+import re
 import textwrap
 
 import numpy as np
@@ -33,6 +34,46 @@ def test_an_edited_license_in_a_comment_gives_its_coverage_and_place(spark):
     assert text[match.start : match.end] == comment.strip(" *.")
 
 
+def wording_of(license_name: str) -> str:
+    return " ".join(unmarked(next(own for name, own in TEMPLATES if name == license_name)).split())
+
+
+@pytest.mark.parametrize("name", ["MIT", "BSD-2-Clause", "BSD-3-Clause"])
+def test_an_interrupted_license_is_one_whole_match(spark, name):
+    def interrupted(places: list[int], n_words: int) -> str:
+        words = wording_of(name).split()
+        for place in places:
+            words[place] += f" {prose(n_words, place)}"
+        return " ".join(words)
+
+    shapes = [([85], 70), ([85], 5000), ([40, 80, 120], 40), ([11, 60, 145], 200)]
+    texts = [interrupted(*shape) for shape in shapes]
+    found = scan_licenses(corpus(spark, enumerate(texts))).drop("matched_words").collect()
+    assert sorted(found) == [(key, name, 1, 0, len(text) - 1) for key, text in enumerate(texts)]
+
+
+def test_a_long_part_of_a_license_gives_its_true_coverage(spark):
+    grant, opening, rest = wording_of("MIT").partition("The software is provided")
+    conditions = wording_of("BSD-2-Clause").partition("This software is provided")[0]
+    texts = [grant, opening + rest, f"{opening}{rest} {prose(200, 1)} {grant}", conditions]
+    found = sorted(row[:4] for row in scan_licenses(corpus(spark, enumerate(texts), 1)).collect())
+    assert found[:2] == [(0, "MIT", 87 / 163, 87), (2, "MIT", 87 / 163, 87)]
+    part, whole = (len(re.findall(r"\w+", own)) for own in (conditions, wording_of("BSD-2-Clause")))
+    assert found[2:] == [(3, "BSD-2-Clause", part / whole, part)]
+
+
+def test_chaining_keeps_repeated_and_enclosed_matches_apart(spark):
+    whole, filler = wording_of("MIT"), prose(100, 1)
+    grant, opening, rest = whole.partition("The software is provided")
+    texts = [
+        f"{grant} {filler} {grant} {filler} {whole} {whole}",
+        f"{grant} {filler} {wording_of('ISC')} {filler} {opening}{rest}",
+    ]
+    found = scan_licenses(corpus(spark, enumerate(texts))).orderBy("doc_id", "start").collect()
+    repeated = [(0, "MIT", coverage) for coverage in (87 / 163, 87 / 163, 1, 1)]
+    assert [row[:3] for row in found] == [*repeated, (1, "MIT", 1), (1, "ISC", 1)]
+
+
 def test_similar_words_without_the_key_phrase_are_no_match(spark):
     texts = [
         "Released under the Zlib License.",
