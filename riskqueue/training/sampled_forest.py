@@ -1,25 +1,28 @@
 """Forests whose trees are each grown on a bounded random draw of the training accounts.
 
-Such trees need no further passes over the table. Spark deals a random pool of accounts to each few
-trees, and one task grows them. MLlib would instead shuffle a histogram for each of the millions of
-tiny nodes of a deep forest.
+Such trees need no further passes over the table. Spark draws the accounts of each tree and groups
+them by tree, so no group exceeds one draw. MLlib would instead shuffle a histogram for each of the
+millions of tiny nodes of a deep forest.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskqueue.functions.draws import unit_draw
+from riskqueue.functions.draws import draw
 from riskqueue.models.trees import LEAF, Nodes, TreeEnsemble
 from riskqueue.operators.batches import ship_package, to_matrix
+from riskqueue.operators.lookups import MAX_BROADCAST_ROWS
+from riskqueue.operators.ordering import with_rank
 from riskqueue.operators.sizing import collect_bounded
 from riskqueue.sources.model_store import nodes_of
 from riskqueue.training.dataset import TrainingSet
 from riskqueue.workspace import checkpoint
 
-TREES_PER_POOL = 25
+TREES_PER_TASK = 8
 
 _NODES_DDL = (
     "tree_no int, node_no bigint, feature_no int, threshold double, leaf_value double, cover double"
@@ -32,31 +35,38 @@ def grow_sampled_forest(
 ) -> TreeEnsemble:
     """Grow class-balanced trees, each on a bootstrap draw of at most `max_samples` accounts."""
     ship_package(train.rows.sparkSession)
-    n_drawn, n_pools = min(max_samples, train.counts.total), math.ceil(n_trees / TREES_PER_POOL)
     class_weights, seed = np.array(train.counts.balanced_weights()), train.seed
 
-    def grow_all(pool: pa.Table) -> pa.Table:
-        pool, first = pool.sort_by("id"), pool["pool"][0].as_py() * TREES_PER_POOL
-        labels, (bins, cuts) = pool["label"].to_numpy(), _binned(pool["features"], n_bins)
-        trees = []
-        for tree_no in range(first, min(first + TREES_PER_POOL, n_trees)):
-            random = np.random.default_rng([seed, tree_no])
-            drawn, copies = np.unique(random.integers(len(pool), size=n_drawn), return_counts=True)
-            weights = copies * class_weights[labels[drawn]]
-            nodes = _grow(bins[drawn], cuts, labels[drawn], weights, depth, random)
-            trees.append((np.full(len(nodes[0]), tree_no, np.int32), *nodes))
-        return pa.table([*map(np.concatenate, zip(*trees))], Nodes._fields)
-
-    # A pool is about as large as the draws of all its trees together.
-    share = n_drawn * TREES_PER_POOL / train.counts.total
-    offered = train.rows.withColumn("pool", F.explode(F.lit(list(range(n_pools)))))
-    pools = offered.where(unit_draw("pool", "pool", "id", seed=seed) < share)
-    per_task = pools.repartitionById(n_pools, "pool").groupBy("pool")
-    grown = checkpoint(per_task.applyInArrow(grow_all, _NODES_DDL))
+    def grow_tree(drawn: pa.Table) -> pa.Table:
+        drawn, tree_no = drawn.sort_by("pick"), drawn["tree_no"][0].as_py()
+        labels, (bins, cuts) = drawn["label"].to_numpy(), _binned(drawn["features"], n_bins)
+        weights = drawn["copies"].to_numpy() * class_weights[labels]
+        nodes = _grow(bins, cuts, labels, weights, depth, np.random.default_rng([seed, tree_no]))
+        return pa.table([np.full(len(nodes[0]), tree_no, np.int32), *nodes], Nodes._fields)
+
+    draws = _bootstrap_draws(train, n_trees, min(max_samples, train.counts.total))
+    grown = checkpoint(draws.groupBy("tree_no").applyInArrow(grow_tree, _NODES_DDL))
     nodes = collect_bounded(grown, max_nodes, "tree nodes; lower max_samples")
     return TreeEnsemble.of(nodes_of(nodes), boosted=False)
 
 
+def _bootstrap_draws(train: TrainingSet, n_trees: int, n_drawn: int) -> DataFrame:
+    """Per `tree_no`, the accounts of `n_drawn` draws with replacement, and the `copies` of each."""
+    n_tasks = math.ceil(n_trees / TREES_PER_TASK)
+    trees = train.rows.sparkSession.range(n_trees).selectExpr("int(id) AS tree_no")
+    pick = F.pmod(draw("bootstrap", "tree_no", "draw_no", seed=train.seed), train.counts.total) + 1
+    picks = (
+        trees.repartitionById(n_tasks, "tree_no")
+        .withColumn("draw_no", F.explode(F.sequence(F.lit(1), F.lit(n_drawn))))
+        .groupBy("tree_no", pick.alias("pick"))
+        .agg(F.count("*").alias("copies"))
+    )
+    accounts = with_rank(train.rows, ["id"], "pick").select("pick", "label", "features")
+    if train.counts.total <= MAX_BROADCAST_ROWS:
+        return picks.join(F.broadcast(accounts), "pick")
+    return picks.join(accounts.hint("merge"), "pick").repartitionById(n_tasks, "tree_no")
+
+
 def _binned(features: pa.ChunkedArray, n_bins: int) -> tuple[np.ndarray, np.ndarray]:
     """Each input's bin, and per feature the highest value of each bin."""
     columns = to_matrix(features).T

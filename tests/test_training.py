@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from riskqueue.functions.draws import SEED
@@ -23,7 +24,15 @@ from riskqueue.plans import training
 from riskqueue.plans.inputs import training_data
 from riskqueue.sources.model_store import load_encoder, load_model
 from riskqueue.sources.tables import read_table
-from riskqueue.training import blocks, ensembles, halving, network, resumable, search
+from riskqueue.training import (
+    blocks,
+    ensembles,
+    halving,
+    network,
+    resumable,
+    sampled_forest,
+    search,
+)
 from riskqueue.training.dataset import TrainingSet, prepare_dataset
 from tests.helpers import QUICK_GRIDS, account, pairwise_auc, write_tables
 
@@ -161,6 +170,27 @@ def test_trees_on_bounded_draws_match_those_of_mllib_in_size_and_quality(dataset
         assert found == pytest.approx(expected, abs=0.03)
 
 
+def test_no_group_holds_more_accounts_than_one_tree_draws(dataset, monkeypatch):
+    apply_in_arrow, sizes = GroupedData.applyInArrow, []
+
+    def measure_and_apply(groups, *arguments):
+        sizes.extend(row["count"] for row in groups.count().collect())
+        return apply_in_arrow(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measure_and_apply)
+    bounded = {"n_estimators": 30, "max_depth": None, "max_samples": 100}
+    ensembles.fit_forests(dataset.train, [bounded])
+    assert max(sizes) <= 100 < dataset.train.counts.total and len(sizes) == 30
+
+
+def test_bounded_draws_are_the_same_without_a_broadcast(dataset, monkeypatch):
+    bounded = {"n_estimators": 10, "max_depth": None, "max_samples": 100}
+    (broadcast,) = ensembles.fit_forests(dataset.train, [bounded])
+    monkeypatch.setattr(sampled_forest, "MAX_BROADCAST_ROWS", 0)
+    (shuffled,) = ensembles.fit_forests(dataset.train, [bounded])
+    np.testing.assert_array_equal(broadcast.nodes, shuffled.nodes)
+
+
 def test_a_fully_grown_forest_is_explained_additively(dataset):
     (forest,) = ensembles.fit_forests(dataset.train, [{"n_estimators": 3, "max_depth": None}])
     found = shapley.explain(dataset.part("val"), forest).toPandas()
