@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskqueue.sources.versioned import KeyedTable
-from riskqueue.workspace import checkpoint, temporary_results
+from riskqueue.workspace import temporary_results
 
 # Takes a micro-batch and its number.
 BatchAction = Callable[[DataFrame, int], None]
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def received_micros() -> Column:
     """`received_at` in microseconds since 1970, whatever the session's time zone."""
@@ -19,6 +21,11 @@ def received_micros() -> Column:
     return F.expr(f"bigint(CAST({since_epoch} AS decimal(20, 6)) * 1000000)")
 
 
+def resumable_writer(stream: DataFrame, folder: str, job: str) -> DataStreamWriter:
+    """A writer that keeps its progress and the stream's state in `folder`."""
+    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoints/{job}")
+
+
 def per_batch(stream: DataFrame, folder: str, job: str, apply: BatchAction) -> DataStreamWriter:
     """A writer that hands each micro-batch to `apply`, and keeps its progress in `folder`.
 
@@ -29,32 +36,16 @@ def per_batch(stream: DataFrame, folder: str, job: str, apply: BatchAction) -> D
         with temporary_results(batch.sparkSession):
             apply(batch, batch_no)
 
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoints/{job}")
-    return writer.foreachBatch(apply_and_tidy_up)
+    return resumable_writer(stream, folder, job).foreachBatch(apply_and_tidy_up)
 
 
-def once_each(
-    feed: DataFrame, key: str, folder: str, job: str, apply: BatchAction
-) -> DataStreamWriter:
-    """Like `per_batch`, but `apply` gets only the first copy of each `key`, however late it comes.
+def once_each(feed: DataFrame, key: str) -> DataFrame:
+    """The stream of the first copy of each `key`, however late it comes.
 
-    The keys seen so far are stored by the hour of their `received_at`. Copies share that, so a
-    micro-batch reads only the hours that it touches. No watermark is involved, and no row is lost
-    to disorder or to a wrong clock.
+    No watermark is involved, so no row is lost to disorder or to a wrong clock, and Spark's state
+    holds every key. Unless the session names a state store, it uses RocksDB from now on, which
+    keeps those keys out of the heap.
     """
-    seen = KeyedTable(
-        feed.sparkSession,
-        f"{folder}/seen/{job}",
-        f"{key} bigint, received_at timestamp_ntz",
-        [key],
-        ["received_at"],
-        bucket_by="date(received_at), hour(received_at)",
-    )
-
-    def apply_to_new_rows(batch: DataFrame, batch_no: int) -> None:
-        earlier = seen.lookup(batch, before=batch_no)
-        new_rows = checkpoint(batch.dropDuplicates([key]).join(earlier, key, "left_anti"))
-        apply(new_rows, batch_no)
-        seen.merge(new_rows, batch_no)
-
-    return per_batch(feed, folder, job, apply_to_new_rows)
+    if feed.sparkSession.conf.get(_STATE_STORE_SETTING, None) is None:
+        feed.sparkSession.conf.set(_STATE_STORE_SETTING, _ROCKS_DB)
+    return feed.dropDuplicates([key])

@@ -41,9 +41,7 @@ def activity_writer(score_log: DataFrame, folder: str) -> DataStreamWriter:
     the counts do not depend on where micro-batches happen to end.
     """
     in_time = score_log.where(f"received_at <= scored_at + INTERVAL {MAX_LATENESS_HOURS} HOURS")
-    events = in_time.selectExpr(
-        "score_id", "received_at", "model", "risk_score", "date(scored_at) AS score_day"
-    )
+    events = in_time.selectExpr("score_id", "model", "risk_score", "date(scored_at) AS score_day")
     totals, valid = _daily_totals(score_log.sparkSession, folder), has_valid_score()
 
     def count(batch: DataFrame, batch_no: int) -> None:
@@ -55,7 +53,7 @@ def activity_writer(score_log: DataFrame, folder: str) -> DataStreamWriter:
         )
         totals.add(amounts, batch_no)
 
-    return once_each(events, "score_id", folder, "activity", count)
+    return per_batch(once_each(events, "score_id"), folder, "activity", count)
 
 
 def confusion_writer(score_log: DataFrame, folder: str) -> DataStreamWriter:

@@ -11,21 +11,26 @@ from riskqueue.operators.alerts import current_delays, rising_delays
 from riskqueue.operators.latest import latest_updates
 from riskqueue.operators.priority import PRIORITY_DDL, TOP_COUNT, most_urgent, priority_order
 from riskqueue.operators.scoring import score_priorities
+from riskqueue.operators.sizing import local_table
 from riskqueue.schema import UPDATE_RECENCY
-from riskqueue.sources import stores
+from riskqueue.sources import folders, stores
 from riskqueue.sources.model_store import load_scorer
 from riskqueue.sources.tables import read_table
 from riskqueue.sources.versioned import BUCKET, VersionedTable
-from riskqueue.streaming.feeds import once_each, per_batch
+from riskqueue.streaming.feeds import once_each, per_batch, resumable_writer
 from riskqueue.streaming.replay import replay_feed
 from riskqueue.workspace import output_folder
 
 TOP_LIST = "top_priority"
+SCORE_LOG = "score_log"
 
 
 def read_score_log(spark: SparkSession, folder: str) -> DataFrame:
     """What `score_writer` has committed."""
-    return _score_log(spark, folder).read()
+    path, schema = f"{folder}/{SCORE_LOG}", f"update_id bigint, {PRIORITY_DDL}"
+    if not folders.child_names(spark, path):
+        return local_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def alert_log(spark: SparkSession, folder: str) -> VersionedTable:
@@ -38,12 +43,9 @@ def score_writer(
     updates: DataFrame, folder: str, encoder: Encoder, model: RiskModel
 ) -> DataStreamWriter:
     """Append the risk and priority of every update to the score log, exactly once."""
-    log = _score_log(updates.sparkSession, folder)
-
-    def append(batch: DataFrame, batch_no: int) -> None:
-        log.append(score_priorities(batch, encoder, model, ["update_id", "id"]), batch_no)
-
-    return once_each(updates, "update_id", folder, "score", append)
+    scored = score_priorities(once_each(updates, "update_id"), encoder, model, ["update_id", "id"])
+    writer = resumable_writer(scored, folder, "score")
+    return writer.format("parquet").option("path", f"{folder}/{SCORE_LOG}")
 
 
 def top_priority_writer(
@@ -128,7 +130,3 @@ def stream_delay_alerts(
     stores.seed(stores.delay_store(spark, folder), portfolio)
     replay_feed(spark, data_dir, "account_updates", alert_writer, folder)
     return alert_log(spark, folder).read()
-
-
-def _score_log(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/score_log", f"update_id bigint, {PRIORITY_DDL}")

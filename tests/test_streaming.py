@@ -122,6 +122,17 @@ def test_a_copy_in_a_later_batch_is_not_scored_again(spark, tiny_dir, tmp_path):
     assert [(row.update_id, row.risk_score is None) for row in log] == [(1, False), (2, True)]
 
 
+def test_spark_holds_the_seen_keys_and_any_reader_can_open_the_log(spark, tiny_dir, tmp_path):
+    first, second = (update(key, 7, 2, true_at=0, arrives=key) for key in (1, 2))
+    model = load_encoder(spark, tiny_dir), load_model(spark, tiny_dir, "logistic")
+    assert priorities.read_score_log(spark, str(tmp_path)).isEmpty()
+    batches = [[first], [{**first, "received_at": hour(50)}, second]]
+    run_in_batches(spark, tmp_path, "account_updates", batches, priorities.score_writer, *model)
+    log = spark.read.parquet(str(tmp_path / "score_log"))
+    assert sorted(row.update_id for row in log.collect()) == [1, 2]
+    assert (tmp_path / "checkpoints/score/state").is_dir()
+
+
 def test_an_update_with_a_placeholder_arrival_time_is_scored(spark, tiny_dir, tmp_path):
     undated = {**update(1, 7, 2, true_at=0, arrives=0), "received_at": datetime(1970, 1, 1)}
     model = load_encoder(spark, tiny_dir), load_model(spark, tiny_dir, "logistic")
