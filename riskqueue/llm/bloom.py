@@ -8,10 +8,12 @@ access.
 The filter consists of segments, one per range of keys, which tasks can build independently.
 """
 
+import io
 import itertools
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
+from typing import BinaryIO
 
 import numpy as np
 
@@ -46,6 +48,18 @@ def build_segment(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return words
 
 
+def write_segments(
+    segments: Iterable[tuple[int, bytes]], n_segments: int, file: BinaryIO
+) -> tuple[np.ndarray, np.ndarray]:
+    """Write the words of a `CountFilter` to an empty file, and return its starts and sizes."""
+    file.write(bytes(_WORD_BYTES))
+    starts, sizes = np.zeros(n_segments, np.int64), np.ones(n_segments, np.uint64)
+    for number, words in segments:
+        starts[number], sizes[number] = file.tell() // _WORD_BYTES, len(words) // _WORD_BYTES
+        file.write(words)
+    return starts, sizes
+
+
 @dataclass(frozen=True)
 class CountFilter:
     """The `words` of all segments, and where in them each segment starts and how many it has."""
@@ -57,12 +71,9 @@ class CountFilter:
     @classmethod
     def of(cls, segments: Iterable[tuple[int, bytes]], n_segments: int) -> "CountFilter":
         """Join numbered segments as they come; those that never come are empty."""
-        content = bytearray(_WORD_BYTES)
-        starts, sizes = np.zeros(n_segments, np.int64), np.ones(n_segments, np.uint64)
-        for number, words in segments:
-            starts[number], sizes[number] = len(content) // _WORD_BYTES, len(words) // _WORD_BYTES
-            content += words
-        return cls(np.frombuffer(content, np.uint64), starts, sizes)
+        content = io.BytesIO()
+        layout = write_segments(segments, n_segments, content)
+        return cls(np.frombuffer(content.getvalue(), np.uint64), *layout)
 
     def levels(self, keys: np.ndarray, most: np.ndarray | int = MAX_LEVEL) -> np.ndarray:
         """Probe for each key's level, but not beyond `most`."""

@@ -9,8 +9,10 @@ s(h) alone and takes no room in a filter. Words have add-0.1 probabilities. Ever
 exactly over the whole corpus, and read back by probing. No n-gram can be more frequent than its
 parts, which ends most lookups early and removes most false positives.
 
-The filters are broadcast after a check of their size. Beyond it, each distinct lookup is shuffled
-to the segment that can answer it instead, with the same result.
+Small filters are broadcast. Larger ones become files that the workers of an executor map together,
+again up to a size limit. For the filters beyond it, texts are gathered into sheets of about a
+million tokens. A sheet sends each segment one packed array of the distinct keys that the other
+filters leave possible, and gets a byte back for each. All three ways give the same result.
 
 Tokens are the words between ASCII white space, with A-Z lowered, and then one end mark; a null or
 empty text has only that. Each row is scored on its own, whatever its `doc_id`, and repeated rows
@@ -19,13 +21,18 @@ are scored whole, and other columns are ignored.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+import tempfile
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +42,45 @@ from riskqueue.llm.frames import Scratch, checkpoint_alone, id_and_text, join_sk
 from riskqueue.llm.ngram_counts import Counts, Tokens, count_table, dealt_counts, unpack
 from riskqueue.llm.words import Batches, map_batches, text_blocks
 from riskqueue.operators.batches import broadcast_model
-from riskqueue.workspace import checkpoint
+from riskqueue.operators.sizing import part_count
+from riskqueue.workspace import checkpoint, temporary_results
 
 PSEUDO_COUNT = 0.1
 MAX_BROADCAST_BYTES = 256 << 20
 COMMON_WORDS = 500_000
 
+# Every worker holds its own copy of a broadcast, so a file that they share may be this much larger.
+_WORKERS_PER_FILE = 8
 _PIECES_PER_FILTER = 4
+_PIECE_BYTES = 16 << 20
+_SHEET_TOKENS = 1 << 20
+_SHEETS_PER_TASK = 4
+_SHEET_DDL = "doc_ids array<long>, counts binary, words binary, which binary, levels binary"
 
 # Takes a filter's number and the highest possible level for each token, and gives their levels.
 type Probe = Callable[[int, np.ndarray | int], np.ndarray]
 
+# The ids and the tokens of some texts, and the way to their levels.
+type Reading = tuple[pa.Array, Tokens, Probe]
+
+
+@dataclass(frozen=True)
+class _MappedFilter:
+    """A filter in one of the job's files, with the `value` that its broadcast would have."""
+
+    name: str
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    @cached_property
+    def value(self) -> CountFilter:
+        """The filter, read from the file only where it is probed."""
+        words = np.memmap(SparkFiles.get(self.name), np.uint64, mode="r")
+        return CountFilter(np.asarray(words), self.starts, self.sizes)
+
+
+type SharedFilters = Sequence[Broadcast | _MappedFilter]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -76,32 +111,35 @@ class LanguageModel:
         word_mass = self.n_tokens + PSEUDO_COUNT * (self.n_words + 1)
         common = broadcast_model(docs.sparkSession, _commonest(self.vocabulary, common_words))
         shared = _broadcast(self.filters, self.n_segments, max_broadcast_bytes)
-        work = partial(_score, len(self.filters), word_mass, shared, common)
         schema = "doc_id long, n_tokens long, score double, log_counts double, rare array<long>"
         with Scratch(docs, "language-model") as scratch:
-            texts = id_and_text(docs) if shared else self._with_answers(id_and_text(docs), scratch)
-            scored = scratch.table(_numbered(map_batches(texts, work, schema)))
+            with temporary_results(docs.sparkSession):
+                rows, read = id_and_text(docs), partial(_read_texts, shared)
+                if len(shared) < len(self.filters):
+                    rows = self._answered_sheets(rows, shared)
+                    read = partial(_read_sheets, len(self.filters))
+                work = partial(_score, len(self.filters), word_mass, read, common)
+                scored = scratch.table(_numbered(map_batches(rows, work, schema)))
             return checkpoint(_with_base(scored, self.vocabulary, word_mass))
 
-    def _with_answers(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
-        """Add `answers`: the `level` of each lookup that finds one, by its `slot` in the text."""
-        texts = scratch.table(_numbered(texts))
-        schema = "row long, slot long, filter long, segment long, key long"
-        lookups = map_batches(texts, partial(_lookups, len(self.filters), self.n_segments), schema)
-        parts = (own.withColumn("filter", F.lit(number)) for number, own in enumerate(self.filters))
+    def _answered_sheets(self, texts: DataFrame, shared: SharedFilters) -> DataFrame:
+        """Each sheet of `texts`, followed by its `answers` from the filters beyond `shared`."""
+        sheets = checkpoint(_numbered(map_batches(texts, partial(_sheets, shared), _SHEET_DDL)))
+        ask = partial(_lookups, len(self.filters), self.n_segments)
+        parts = [own.withColumn("filter", F.lit(number)) for number, own in enumerate(self.filters)]
         meeting = (
-            lookups.select("filter", "segment", "key")
-            .distinct()
-            .unionByName(reduce(DataFrame.union, parts), allowMissingColumns=True)
-            .repartition("filter", "segment")
+            map_batches(sheets, ask, "row long, filter long, segment long, keys binary")
+            .unionByName(reduce(DataFrame.union, parts[len(shared) :]), allowMissingColumns=True)
+            .repartitionById(self.n_segments, F.col("segment").cast("int"))
             .sortWithinPartitions("filter", "segment", F.col("words").isNull())
         )
-        entry = F.struct("filter", "key").alias("entry")
-        found = map_batches(meeting, _answer, "filter long, key long, level long")
-        found = scratch.table(found.select(entry, "level"))
-        answered = join_skewed(lookups.select("row", "slot", entry), found, "entry").groupBy("row")
-        answers = F.collect_list(F.struct("slot", "level")).alias("answers")
-        return texts.join(answered.agg(answers), "row", "left")
+        found = map_batches(meeting, _answer, "row long, filter long, segment long, answers binary")
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        return (
+            sheets.unionByName(checkpoint_alone(found), allowMissingColumns=True)
+            .repartition(part_count(sheets.count(), cores, 1, _SHEETS_PER_TASK), "row")
+            .sortWithinPartitions("row", "filter", "segment")
+        )
 
 
 def fit_language_model(
@@ -137,7 +175,7 @@ def fit_language_model(
     return LanguageModel(n_segments, n_tokens or 0, n_words, filters, vocabulary)
 
 
-def _tally(size: int, sieves: Sequence[Broadcast], batches: Batches) -> Iterator[Counts]:
+def _tally(size: int, sieves: SharedFilters, batches: Batches) -> Iterator[Counts]:
     """Count n-grams; a filter of the shorter ones spares the shuffle those that cannot repeat."""
 
     def keys_of(texts: Sequence[str]) -> np.ndarray:
@@ -195,13 +233,24 @@ def _commonest(vocabulary: DataFrame, max_words: int) -> Counts:
     return ngram_counts.merged([tuple(column.to_numpy() for column in columns)])
 
 
-def _broadcast(filters: Sequence[DataFrame], n_segments: int, max_bytes: int) -> list[Broadcast]:
-    """Send the filters, gathering only one at a time; none is sent if they exceed `max_bytes`."""
-    if (reduce(DataFrame.union, filters).agg(F.sum(F.length("words"))).first()[0] or 0) > max_bytes:
-        return []
-    pieces = (own.coalesce(_PIECES_PER_FILTER).toLocalIterator() for own in filters)
-    spark = filters[0].sparkSession
-    return [broadcast_model(spark, CountFilter.of(own, n_segments)) for own in pieces]
+def _broadcast(filters: Sequence[DataFrame], n_segments: int, max_bytes: int) -> SharedFilters:
+    """Send as many of the first filters as fit: up to `max_bytes` in memory, then as files."""
+    spark, shared, total = filters[0].sparkSession, [], 0
+    for own in filters:
+        size = own.agg(F.sum(F.length("words"))).first()[0] or 0
+        if (total := total + size) > max_bytes * _WORKERS_PER_FILE:
+            break
+        segments = own.coalesce(max(_PIECES_PER_FILTER, size // _PIECE_BYTES)).toLocalIterator()
+        if total <= max_bytes:
+            shared.append(broadcast_model(spark, CountFilter.of(segments, n_segments)))
+        else:
+            folder = tempfile.mkdtemp(dir=SparkFiles.getRootDirectory())
+            path = Path(folder, f"counts-{uuid.uuid4().hex}")
+            with path.open("wb") as file:
+                layout = bloom.write_segments(segments, n_segments, file)
+            spark.sparkContext.addFile(path.as_uri())
+            shared.append(_MappedFilter(path.name, *layout))
+    return shared
 
 
 def _keys(ngrams: Sequence[np.ndarray], number: int) -> np.ndarray:
@@ -210,21 +259,68 @@ def _keys(ngrams: Sequence[np.ndarray], number: int) -> np.ndarray:
     return ngram_counts.as_context(keys) if number % 2 else keys
 
 
-def _lookups(n_filters: int, n_segments: int, batches: Batches) -> Batches:
+def _records(batches: Batches) -> Iterator[dict]:
+    return (record for batch in batches for record in batch.to_pylist())
+
+
+def _sheets(shared: SharedFilters, batches: Batches) -> Batches:
+    held, size = [], 0
     for rows, texts in text_blocks(batches):
         tokens = Tokens.of(texts)
+        held.append((rows["doc_id"].to_pylist(), tokens.hashes, tokens.counts))
+        if (size := size + len(tokens.hashes)) >= _SHEET_TOKENS:
+            yield _packed_sheet(shared, held)
+            held, size = [], 0
+    if held:
+        yield _packed_sheet(shared, held)
+
+
+def _packed_sheet(shared: SharedFilters, blocks: Iterable[tuple]) -> pa.RecordBatch:
+    """One row with the tokens of many texts, and their levels in the broadcast filters."""
+    ids, hashes, counts = zip(*blocks, strict=True)
+    words, which = np.unique(np.concatenate(hashes), return_inverse=True)
+    tokens = Tokens.from_words(words, which, np.concatenate(counts))
+    levels = _levels(tokens, _filter_probe(tokens, shared), len(shared))
+    return pa.record_batch(
+        {
+            "doc_ids": pa.array([[key for own in ids for key in own]], pa.list_(pa.int64())),
+            "counts": [tokens.counts.tobytes()],
+            "words": [words.tobytes()],
+            "which": [which.astype(np.uint32).tobytes()],
+            "levels": [levels.tobytes()],
+        }
+    )
+
+
+def _unpacked_sheet(sheet: dict, n_filters: int) -> tuple[Tokens, np.ndarray, int]:
+    """A sheet's tokens, their highest possible levels, and for how many filters these are final."""
+    tokens = Tokens.from_words(
+        np.frombuffer(sheet["words"], np.uint64),
+        np.frombuffer(sheet["which"], np.uint32),
+        np.frombuffer(sheet["counts"], np.int64),
+    )
+    known = np.frombuffer(sheet["levels"], np.uint8).reshape(-1, len(tokens.hashes))
+    most = _levels(tokens, lambda no, most: known[no] if no < len(known) else most, n_filters)
+    return tokens, most, len(known)
+
+
+def _lookups(n_filters: int, n_segments: int, batches: Batches) -> Batches:
+    for sheet in _records(batches):
+        tokens, most, n_known = _unpacked_sheet(sheet, n_filters)
         ngrams = tokens.ngrams(n_filters // 2 + 1)
-        for number in range(n_filters):
-            keys = _keys(ngrams, number)
-            yield pa.record_batch(
-                {
-                    "row": np.repeat(rows["row"].to_numpy(), tokens.counts),
-                    "slot": tokens.places * n_filters + number,
-                    "filter": np.full(len(keys), number),
-                    "segment": bloom.segment_of(keys, n_segments),
-                    "key": keys.view(np.int64),
-                }
-            )
+        for number in range(n_known, n_filters):
+            keys = np.sort(_keys(ngrams, number)[most[number] > 0])
+            keys = keys[np.diff(keys, prepend=keys[:1] + 1) != 0]
+            segments = bloom.segment_of(keys, n_segments)
+            if len(firsts := np.flatnonzero(np.diff(segments, prepend=-1))):
+                yield pa.record_batch(
+                    {
+                        "row": np.full(len(firsts), sheet["row"]),
+                        "filter": np.full(len(firsts), number),
+                        "segment": segments[firsts],
+                        "keys": [own.tobytes() for own in np.split(keys, firsts[1:])],
+                    }
+                )
 
 
 def _answer(batches: Batches) -> Batches:
@@ -237,13 +333,36 @@ def _answer(batches: Batches) -> Batches:
             rows = batch.slice(first, size)
             if words := rows["words"][0].as_py():
                 current, segment, rows = tuple(place), CountFilter.of([(0, words)], 1), rows[1:]
-            if tuple(place) == current:
-                levels = segment.levels(rows["key"].to_numpy().view(np.uint64)).astype(np.int64)
-                answers = rows.select(["filter", "key"]).append_column("level", pa.array(levels))
-                yield answers.filter(levels > 0)
+            elif tuple(place) != current:
+                segment = CountFilter.of([], 1)
+            if asked := rows["keys"].to_pylist():
+                levels = segment.levels(np.frombuffer(b"".join(asked), np.uint64))
+                ends = np.cumsum([len(own) for own in asked]) // np.uint64().itemsize
+                answers = pa.array([own.tobytes() for own in np.split(levels, ends[:-1])])
+                yield rows.select(["row", "filter", "segment"]).append_column("answers", answers)
+
 
+def _read_texts(shared: SharedFilters, batches: Batches) -> Iterator[Reading]:
+    for rows, texts in text_blocks(batches):
+        tokens = Tokens.of(texts)
+        yield rows["doc_id"], tokens, _filter_probe(tokens, shared)
 
-def _filter_probe(tokens: Tokens, filters: Sequence[Broadcast]) -> Probe:
+
+def _read_sheets(n_filters: int, batches: Batches) -> Iterator[Reading]:
+    """Segments are ranges of keys, so a filter's answers come in the order of the distinct keys."""
+    for _, rows in groupby(_records(batches), itemgetter("row")):
+        sheet = next(rows)
+        tokens, levels, _ = _unpacked_sheet(sheet, n_filters)
+        ngrams = tokens.ngrams(n_filters // 2 + 1)
+        for number, parts in groupby(rows, itemgetter("filter")):
+            answers = np.frombuffer(b"".join(part["answers"] for part in parts), np.uint8)
+            asked = np.flatnonzero(levels[number])
+            _, which = np.unique(_keys(ngrams, number)[asked], return_inverse=True)
+            levels[number, asked] = answers[which]
+        yield pa.array(sheet["doc_ids"], pa.int64()), tokens, _answer_probe(levels)
+
+
+def _filter_probe(tokens: Tokens, filters: SharedFilters) -> Probe:
     ngrams, (words, which) = tokens.ngrams(len(filters) // 2 + 1), tokens.words
 
     def probe(number: int, most: np.ndarray | int) -> np.ndarray:
@@ -254,23 +373,21 @@ def _filter_probe(tokens: Tokens, filters: Sequence[Broadcast]) -> Probe:
     return probe
 
 
-def _answer_probe(tokens: Tokens, answers: pa.ListArray, n_filters: int) -> Probe:
-    slots, found = (column.to_numpy() for column in answers.flatten().flatten())
-    starts = np.repeat(tokens.starts, answers.value_lengths().fill_null(0))
-    levels = np.zeros((len(tokens.hashes), n_filters), np.uint8)
-    levels.flat[starts * n_filters + slots] = found
-    return lambda number, most: np.minimum(levels[:, number], most)
+def _answer_probe(levels: np.ndarray) -> Probe:
+    return lambda number, most: np.minimum(levels[number], most)
 
 
 def _levels(tokens: Tokens, probe: Probe, n_filters: int) -> np.ndarray:
     """Each token's level in each filter, within what the filters before it allow."""
-    levels = [probe(0, MAX_LEVEL)]
-    for number in range(2, n_filters, 2):
-        parts = levels[-1]
-        followers = probe(number - 1, parts)
-        possible = (np.roll(followers, 1) > 0) & tokens.have_context(number // 2 + 1)
-        levels += [followers, probe(number, np.minimum(parts, np.roll(parts, 1)) * possible)]
-    return np.array(levels)
+    levels = np.empty((n_filters, len(tokens.hashes)), np.uint8)
+    for number in range(n_filters):
+        most = levels[number - 1] if number else MAX_LEVEL
+        if number and number % 2 == 0:
+            parts, followers = levels[number - 2 : number]
+            possible = (np.roll(followers, 1) > 0) & tokens.have_context(number // 2 + 1)
+            most = np.minimum(parts, np.roll(parts, 1)) * possible
+        levels[number] = probe(number, most)
+    return levels
 
 
 def _probabilities(tokens: Tokens, levels: np.ndarray, word_mass: float) -> np.ndarray:
@@ -287,17 +404,16 @@ def _probabilities(tokens: Tokens, levels: np.ndarray, word_mass: float) -> np.n
 
 
 def _score(
-    n_filters: int, word_mass: float, shared: list[Broadcast], common: Broadcast, batches: Batches
+    n_filters: int,
+    word_mass: float,
+    read: Callable[[Batches], Iterator[Reading]],
+    common: Broadcast,
+    batches: Batches,
 ) -> Batches:
     # A last entry that no word has keeps every search result a valid index.
     words = np.append(common.value[0], np.iinfo(np.int64).max)
     counts = np.append(common.value[1], 0)
-    for rows, texts in text_blocks(batches):
-        tokens = Tokens.of(texts)
-        if shared:
-            probe = _filter_probe(tokens, shared)
-        else:
-            probe = _answer_probe(tokens, rows["answers"], n_filters)
+    for doc_ids, tokens, probe in read(batches):
         chances = _probabilities(tokens, _levels(tokens, probe, n_filters), word_mass)
         hashes, (distinct, which) = tokens.hashes.view(np.int64), tokens.words
         places = np.searchsorted(words, distinct.view(np.int64))[which]
@@ -305,7 +421,7 @@ def _score(
         offsets = np.append(0, np.cumsum(tokens.sums(is_rare))).astype(np.int32)
         yield pa.record_batch(
             {
-                "doc_id": rows["doc_id"],
+                "doc_id": doc_ids,
                 "n_tokens": tokens.counts,
                 "score": tokens.sums(np.log10(chances)),
                 "log_counts": tokens.sums(np.log10(counts[places] + PSEUDO_COUNT) * ~is_rare),

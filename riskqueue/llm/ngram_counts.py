@@ -43,6 +43,13 @@ class Tokens:
         starts = words.bounds[:-1] + np.arange(len(texts))
         return cls(np.insert(words.hashes, words.bounds[1:], END), starts, words.counts + 1)
 
+    @classmethod
+    def from_words(cls, distinct: np.ndarray, which: np.ndarray, counts: np.ndarray) -> "Tokens":
+        """The tokens that have these `words` and `counts`."""
+        tokens = cls(distinct[which], np.cumsum(counts) - counts, counts)
+        vars(tokens)["words"] = distinct, which
+        return tokens
+
     @cached_property
     def places(self) -> np.ndarray:
         """The number of tokens before each in its own text."""

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from riskqueue.llm import bloom, jobs, jobs_sql
+from riskqueue.llm import bloom, jobs, jobs_sql, language_model
 from riskqueue.llm.language_model import fit_language_model
 from tests.helpers import assert_same_table, rows_of
 from tests.llm.helpers import (
@@ -90,6 +90,26 @@ def test_word_order_matters_and_filters_too_large_to_broadcast_agree(spark, larg
         assert tuple(by_join[key]) == pytest.approx(tuple(row))
 
 
+@pytest.mark.parametrize("share", [0.5, 0.08, 0])
+def test_large_filters_give_the_same_scores_without_a_row_per_token(spark, monkeypatch, share):
+    sentences, pick = [prose(8, seed) for seed in range(200)], random.Random(0)
+    texts = [" ".join(pick.choices(sentences, k=40)) for _ in range(60)]
+    docs = corpus(spark, enumerate([*texts, prose(300, 999), None]))
+    model = fit_language_model(docs.where("doc_id < 50"), segment_bytes=40_000)
+    whole = by_id(model.score(docs))
+    size = sum(len(row.words) for own in model.filters for row in own.collect())
+    map_batches, n_rows = language_model.map_batches, []
+
+    def map_and_count(*arguments):
+        n_rows.append((mapped := map_batches(*arguments)).count())
+        return mapped
+
+    monkeypatch.setattr(language_model, "map_batches", map_and_count)
+    assert by_id(model.score(docs, max_broadcast_bytes=int(share * size))) == whole
+    assert max(n_rows) < model.n_tokens / 10
+    assert (len(n_rows) == 1) == (share == 0.5)
+
+
 def test_odd_rows_are_each_scored_whole(spark):
     texts = [*ODD_TEXTS, "x " * 400_000 + "last", "X x", "X x"]
     rows = [(None if number == 3 else min(number, 8), text) for number, text in enumerate(texts)]
