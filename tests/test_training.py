@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from functools import partial
 
 import numpy as np
@@ -9,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
@@ -157,6 +159,53 @@ def test_forests_have_their_shape_and_a_bounded_size(dataset, monkeypatch):
         ensembles.fit_forests(dataset.train, candidates[1:])
 
 
+def count_jobs(spark, fit, *arguments) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        fit(*arguments)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def test_more_trees_need_no_more_passes(spark, dataset):
+    few, many = (
+        count_jobs(spark, ensembles.fit_forests, dataset.train, [params])
+        for params in search.grid(n_estimators=[100, 400], max_depth=[2])
+    )
+    assert many < 1.5 * few
+
+
+def test_a_forest_is_the_same_however_its_blocks_are_shared_out(dataset, monkeypatch):
+    monkeypatch.setattr("riskqueue.training.forest.BLOCK_ROWS", 500)
+    candidates = [{"n_estimators": 5, "max_depth": 3}]
+    (together,) = ensembles.fit_forests(dataset.train, candidates)
+    monkeypatch.setattr("riskqueue.training.forest.BLOCKS_PER_TASK", 1)
+    monkeypatch.setattr(ensembles, "TREES_PER_FIT", 3)
+    (apart,) = ensembles.fit_forests(dataset.train, candidates)
+    np.testing.assert_array_equal(together.nodes, apart.nodes)
+    np.testing.assert_allclose(apart.nodes.cover[apart.roots], dataset.train.counts.total, rtol=0.1)
+
+
+def test_a_forest_matches_that_of_mllib_in_size_and_quality(dataset):
+    train, weights = dataset.train, dataset.train.counts.balanced_weights()
+    (forest,) = ensembles.fit_forests(train, [{"n_estimators": 50, "max_depth": None}])
+    expected = RandomForestRegressor(
+        numTrees=50,
+        maxDepth=ensembles.DEPTH_LIMIT,
+        minInfoGain=1e-12,
+        featureSubsetStrategy="sqrt",
+        weightCol="weight",
+        seed=SEED,
+    ).fit(ensembles.mllib_rows(train, weights))
+    assert len(forest.is_leaf) == pytest.approx(expected.totalNumNodes, rel=0.05)
+    val = TrainingSet(dataset.part("val"), dataset.sizes["val"], train.width)
+    scored = expected.transform(ensembles.mllib_rows(val, weights)).drop("features").toPandas()
+    (auc,) = search.aucs_of([forest], val.rows)
+    assert auc == pytest.approx(pairwise_auc(scored.label, scored.prediction), abs=0.03)
+
+
 def test_trees_on_bounded_draws_match_those_of_mllib_in_size_and_quality(dataset):
     unlimited = {"n_estimators": 50, "max_depth": None}
     forests = ensembles.fit_forests(dataset.train, [unlimited, {**unlimited, "max_samples": 9999}])
