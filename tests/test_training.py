@@ -28,6 +28,7 @@ from riskqueue.sources.model_store import load_encoder, load_model
 from riskqueue.sources.tables import read_table
 from riskqueue.training import (
     blocks,
+    boosting,
     ensembles,
     halving,
     network,
@@ -169,6 +170,23 @@ def count_jobs(spark, fit, *arguments) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def test_boosted_candidates_share_their_passes(spark, dataset):
+    candidates = search.grid(n_estimators=[6], max_depth=[2, 3], learning_rate=[0.05, 0.1])
+    alone = count_jobs(spark, ensembles.fit_boosted, dataset.train, candidates[-1:])
+    assert count_jobs(spark, ensembles.fit_boosted, dataset.train, candidates) < 1.5 * alone
+
+
+def test_boosted_trees_ignore_blocks_checkpoints_and_other_candidates(dataset, monkeypatch):
+    candidates = search.grid(n_estimators=[5], max_depth=[2, 3], learning_rate=[0.2])
+    (alone,) = ensembles.fit_boosted(dataset.train, candidates[1:])
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 500)
+    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "UPDATES_PER_CHECKPOINT", 2)
+    _, in_grid = ensembles.fit_boosted(dataset.train, candidates)
+    np.testing.assert_array_equal(in_grid.nodes, alone.nodes)
+    np.testing.assert_allclose(alone.nodes.cover[alone.roots], 2 * dataset.train.counts[0])
+
+
 def test_more_trees_need_no_more_passes(spark, dataset):
     few, many = (
         count_jobs(spark, ensembles.fit_forests, dataset.train, [params])
