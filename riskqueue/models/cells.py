@@ -1,14 +1,30 @@
 """The geometry within one cell of the nearest-neighbour search; every table here is bounded."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
 from riskqueue.operators.batches import to_lists, to_matrix
 
+CENTER_SAMPLE = 16_384
+
 _MAX_CENTERS = 512
 _PARTS_PER_FULL_CELL = 16
 _CENTER_ITERATIONS = 6
 _ROWS_PER_STEP = 256
+_VISITORS_PER_STEP = 16_384
+
+# A hit is a row's number, a member's distance, id and label, and the border of the member's cell.
+_NO_HITS = tuple(np.empty(0, kind) for kind in (int, float, np.int64, np.int32, float))
+
+
+class _Divided(NamedTuple):
+    """A cell's `parts`, and for each of them its members or its own division."""
+
+    parts: pa.Table
+    contents: dict[int, "pa.Table | _Divided"]
 
 
 def choose_centers(sample: pa.Table, min_rows: int, max_rows: int) -> pa.Table:
@@ -59,8 +75,76 @@ def descend(rows: pa.Table, parts: pa.Table) -> pa.Table:
     return copies.append_column("cell", parts["part"].take(part_nos))
 
 
-def nearest(rows: pa.Table, members: pa.Table, count: int) -> pa.ListArray:
-    """For each row, up to `count` other members of the cell within its radius, nearest first."""
+def descend_each(rows: pa.Table, centers: pa.Table) -> pa.Table:
+    """`descend` for rows of any cells; those whose cell has no `centers` stay as they are."""
+    parts = dict(_by_cell(centers))
+    moves = np.isin(rows["cell"].to_numpy(), list(parts))
+    moved = (descend(own, parts[cell]) for cell, own in _by_cell(rows.filter(moves)))
+    alike = (pa.table(own.select(rows.column_names).columns, rows.schema) for own in moved)
+    return pa.concat_tables([rows.filter(~moves), *alike])
+
+
+def search_region(
+    rows: pa.Table, members: pa.Table, count: int, max_rows: int
+) -> Iterator[pa.Table]:
+    """Give each row the `count` nearest that it has `found` in the region's cells within reach.
+
+    `borders` says for each of them how far out its cell begins, and `farthest` is the distance of
+    the last one, or infinite if there are fewer.
+    """
+    content = _divide(members, count + 1, max_rows)
+    for start in range(0, len(rows), _VISITORS_PER_STEP):
+        some = rows.slice(start, _VISITORS_PER_STEP)
+        visits = _visits(some.append_column("row_no", [np.arange(len(some))]), content)
+        hits = [_NO_HITS, *(_hits(*visit, count) for visit in visits)]
+        row_nos, distances, ids, labels, borders = map(np.concatenate, zip(*hits))
+        order = np.lexsort((ids, distances, row_nos))
+        sizes = np.bincount(row_nos, minlength=len(some))
+        places = np.arange(len(order)) - np.repeat(sizes.cumsum() - sizes, sizes)
+        kept, farthest = order[places < count], np.full(len(some), np.inf)
+        farthest[sizes >= count] = distances[order[places == count - 1]]
+        offsets = np.append(0, np.minimum(sizes, count).cumsum()).astype(np.int32)
+        found = pa.StructArray.from_arrays(
+            [distances[kept], ids[kept], labels[kept]], ["distance", "id", "label"]
+        )
+        yield (
+            some.append_column("found", pa.ListArray.from_arrays(offsets, found))
+            .append_column("borders", pa.ListArray.from_arrays(offsets, borders[kept]))
+            .append_column("farthest", [farthest])
+        )
+
+
+def _by_cell(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    rows, cells = rows.combine_chunks(), rows["cell"].to_numpy()
+    order = cells.argsort(kind="stable")
+    distinct, firsts = np.unique(cells[order], return_index=True)
+    return zip(distinct.tolist(), map(rows.take, np.split(order, firsts[1:])))
+
+
+def _divide(members: pa.Table, min_rows: int, max_rows: int) -> pa.Table | _Divided:
+    if len(members) <= max_rows:
+        return members
+    sample = members.filter(members["lot"].to_numpy() * len(members) < CENTER_SAMPLE)
+    sample = sample.append_column("count", pa.repeat(len(members), len(sample)))
+    parts = choose_centers(sample, min_rows, max_rows)
+    parts = parts.append_column("part", parts["part_no"])
+    homes = _by_cell(descend(members, parts))
+    return _Divided(parts, {part: _divide(own, min_rows, max_rows) for part, own in homes})
+
+
+def _visits(rows: pa.Table, content: pa.Table | _Divided) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """The visitors and the members of each undivided cell that has both."""
+    if not isinstance(content, _Divided):
+        if len(content):
+            yield rows, content
+        return
+    for part, own in _by_cell(descend(rows, content.parts)):
+        if part in content.contents:
+            yield from _visits(own, content.contents[part])
+
+
+def _hits(rows: pa.Table, members: pa.Table, count: int) -> tuple[np.ndarray, ...]:
+    """For each row, up to `count` other members; outside its own cell, those within its radius."""
     members = members.sort_by("id")
     points, ids = to_matrix(members["features"]), members["id"].to_numpy()
     inputs, width = to_matrix(rows["features"]), min(count + 1, len(points))
@@ -72,13 +156,11 @@ def nearest(rows: pa.Table, members: pa.Table, count: int) -> pa.ListArray:
     distances[ids[picks] == rows["id"].to_numpy()[:, None]] = np.inf
     order = distances.argsort(axis=1, kind="stable")[:, :count]
     picks, distances = (np.take_along_axis(part, order, axis=1) for part in (picks, distances))
-    within = distances < rows["radius"].to_numpy()[:, None]
-    found = pa.StructArray.from_arrays(
-        [distances[within], ids[picks[within]], members["label"].to_numpy()[picks[within]]],
-        ["distance", "id", "label"],
-    )
-    offsets = np.append(0, within.sum(axis=1).cumsum()).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, found)
+    borders = rows["border"].to_numpy()
+    within = distances < np.where(borders > 0, rows["radius"].to_numpy(), np.inf)[:, None]
+    owners, picks = np.nonzero(within)[0], picks[within]
+    row_nos, labels = rows["row_no"].to_numpy(), members["label"].to_numpy()
+    return row_nos[owners], distances[within], ids[picks], labels[picks], borders[owners]
 
 
 def _remoteness(rows: np.ndarray, others: np.ndarray) -> np.ndarray:

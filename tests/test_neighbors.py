@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import GroupedData
 
 from riskqueue.operators import neighbors
 from riskqueue.operators.sizing import local_table
@@ -41,6 +42,30 @@ def test_full_recall_is_exact_despite_copies_and_outliers(spark, monkeypatch):
     assert share_right(found.toPandas(), points, 3) == 1
 
 
+def test_accounts_travel_once_per_region_and_not_per_cell(spark, monkeypatch):
+    cogroup, moved = GroupedData.cogroup, []
+
+    def count_and_cogroup(visitors, contents):
+        moved.extend(row["count"] for row in visitors.count().collect())
+        return cogroup(visitors, contents)
+
+    monkeypatch.setattr(GroupedData, "cogroup", count_and_cogroup)
+    points = pd.DataFrame(np.random.default_rng(2).uniform(size=(20_000, 2)))
+    accounts = as_frame(spark, points)
+    found = neighbors.nearest_neighbors(accounts, accounts, count=3, recall=1, max_cell_rows=32)
+    assert share_right(found.toPandas(), points, 3, every=20) == 1
+    assert sum(moved) < 3 * len(points)
+
+
+def test_nested_regions_with_shuffled_centres_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "_CELLS_PER_REGION", 1)
+    monkeypatch.setattr(neighbors, "_MAX_BROADCAST_CENTERS", 0)
+    points = pd.DataFrame(np.random.default_rng(3).uniform(size=(12_000, 2)))
+    accounts, known = as_frame(spark, points), as_frame(spark, points)
+    found = neighbors.nearest_neighbors(accounts, known, count=3, recall=1, max_cell_rows=32)
+    assert share_right(found.toPandas(), points, 3, every=20) == 1
+
+
 def test_the_default_recall_finds_nearly_all_neighbours_of_accounts(spark, small_dir):
     points = encoded_accounts(spark, small_dir)
     accounts = as_frame(spark, points)
