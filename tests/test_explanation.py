@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Callable
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from riskqueue.models.dense import DenseNetwork, Layer
+from riskqueue.models.dense import DenseNetwork, Layer, sigmoid
 from riskqueue.models.encoder import Encoder, ModelInput
 from riskqueue.models.trees import LEAF, Nodes, TreeEnsemble
 from riskqueue.operators import importance, shapley
@@ -104,6 +105,38 @@ def test_sampled_values_are_close_to_those_from_all_subsets(spark, n_accounts):
     assert not values[:, -1].any()
 
 
+def random_network(*sizes: int) -> DenseNetwork:
+    random = np.random.default_rng(7)
+    shapes = pairwise([*sizes, 1])
+    return DenseNetwork(
+        tuple(Layer(random.normal(0, 0.5, shape), random.normal(size=shape[1])) for shape in shapes)
+    )
+
+
+@pytest.mark.parametrize("sizes", [(12,), (12, 6), (3, 6, 4)])
+def test_credits_equal_those_from_swapping_one_input_at_a_time(sizes):
+    model, deck = random_network(*sizes), np.random.default_rng(8).normal(size=(4, sizes[0]))
+    donors, orders = shapley._draw_walks(np.arange(len(deck)), sizes[0])
+    starts = deck @ model.layers[0].weights + model.layers[0].biases
+    credits = shapley._credits(model, deck, deck, starts, donors, orders)
+    for walk in np.ndindex(orders.shape[:2]):
+        mixed = deck[donors[walk]]
+        for feature_no in orders[walk]:
+            before = model.probability(mixed).mean()
+            mixed[:, feature_no] = deck[walk[0], feature_no]
+            gain = model.probability(mixed).mean() - before
+            assert credits[walk][feature_no] == pytest.approx(gain, abs=1e-14)
+
+
+def test_a_deck_is_not_scored_swap_by_swap(monkeypatch):
+    ids, inputs, calls = np.arange(60), np.random.default_rng(9).normal(size=(60, 35)), []
+    deck = pa.table({"id": ids, "place": ids, "features": inputs.tolist()})
+    monkeypatch.setattr(shapley, "sigmoid", lambda own: calls.append(own.size) or sigmoid(own))
+    shapley._explain_deck(random_network(35, 32), 0.5, deck)
+    assert sum(calls) == 60 * 36 * shapley.ORDERS * shapley.DONORS_PER_ORDER
+    assert len(calls) < 36
+
+
 def test_saved_tree_models_are_explained_additively(spark, tiny_dir):
     inputs = encoded_accounts(spark, tiny_dir)
     outputs = {
