@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from riskqueue.models import tree_paths
 from riskqueue.models.dense import DenseNetwork, Layer, sigmoid
 from riskqueue.models.encoder import Encoder, ModelInput
 from riskqueue.models.trees import LEAF, Nodes, TreeEnsemble
@@ -87,6 +88,31 @@ def test_tree_values_equal_those_from_all_subsets(spark, boosted):
         assert row.shap_values[-1] == 0
 
 
+def test_more_accounts_need_no_more_integrals(monkeypatch):
+    model, exp, sizes = random_trees(True), np.exp, []
+    inputs = np.random.default_rng(5).normal(size=(70_000, WIDTH)).round(1)
+    monkeypatch.setattr(np, "exp", lambda terms: sizes.append(terms.size) or exp(terms))
+    tree_paths.shapley_values(model, inputs[:2000])
+    for_few = sum(sizes)
+    found = tree_paths.shapley_values(model, inputs)
+    assert sum(sizes) == 2 * for_few
+    for row, values in zip(inputs[::7000], found[::7000]):
+        assert values == pytest.approx(exact_shapley(tree_worth(model, row)), abs=1e-12)
+
+
+def test_long_paths_give_the_same_values_in_a_large_batch_as_in_small_ones():
+    random, width, nodes = np.random.default_rng(8), 30, []
+    for depth in range(width):
+        nodes.append((0, 2**depth, depth, 1.0, 0.0, 0.8**depth))
+        nodes.append((0, 2 ** (depth + 1) + 1, LEAF, 0.0, random.random(), 0.2 * 0.8**depth))
+    nodes.append((0, 2**width, LEAF, 0.0, 1.0, 0.8**width))
+    model = TreeEnsemble.of(Nodes(*map(np.array, zip(*nodes))), boosted=False)
+    inputs = random.normal(size=(3000, width)).round(1)
+    inputs[:3, 2] = math.nan, math.inf, -math.inf
+    expected = np.vstack([tree_paths.shapley_values(model, part) for part in np.split(inputs, 6)])
+    np.testing.assert_allclose(tree_paths.shapley_values(model, inputs), expected, 0, 1e-12)
+
+
 @pytest.mark.parametrize("n_accounts", [1, 40, 600])
 def test_sampled_values_are_close_to_those_from_all_subsets(spark, n_accounts):
     random = np.random.default_rng(6)
