@@ -27,6 +27,7 @@ from riskqueue.plans.inputs import training_data
 from riskqueue.sources.model_store import load_encoder, load_model
 from riskqueue.sources.tables import read_table
 from riskqueue.training import (
+    binning,
     blocks,
     boosting,
     ensembles,
@@ -187,6 +188,23 @@ def test_boosted_trees_ignore_blocks_checkpoints_and_other_candidates(dataset, m
     np.testing.assert_allclose(alone.nodes.cover[alone.roots], 2 * dataset.train.counts[0])
 
 
+@pytest.mark.parametrize(
+    ("n_cuts", "n_bundles"), [([1, 63, 0, 1, 11, 1, 3, 32], 4), ([0, 0], 1), ([1, 1], 2)]
+)
+def test_inputs_with_few_bins_share_a_histogram_and_lose_nothing(n_cuts, n_bundles):
+    n_cuts = np.array(n_cuts)
+    bundles = binning.Bundles(np.where(np.arange(64) < n_cuts[:, None], np.arange(64), np.inf))
+    bins = np.random.default_rng(2).integers(n_cuts + 1, size=(900, len(n_cuts))).astype(np.uint8)
+    codes = bundles.codes(bins)
+    assert len(codes) == n_bundles
+    counts = np.array([np.bincount(own, minlength=bundles.shape[1]) for own in codes])
+    expected = [np.bincount(own, minlength=64) for own in bins.T]
+    np.testing.assert_array_equal(bundles.by_input(counts), expected)
+    for feature_no, last_bin in enumerate((n_cuts // 2).tolist()):
+        bundle_no, mask, last = bundles.test(feature_no, last_bin)
+        assert (((codes[bundle_no] & mask) > last) == (bins[:, feature_no] > last_bin)).all()
+
+
 def test_more_trees_need_no_more_passes(spark, dataset):
     few, many = (
         count_jobs(spark, ensembles.fit_forests, dataset.train, [params])
